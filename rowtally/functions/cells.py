@@ -45,33 +45,19 @@ def as_struct(cells: Sequence[Cell]) -> Column:
 
 
 def cell_text(cell: Cell) -> Column:
-    """The value as a reader sees it; null stays null."""
+    """The value as a reader sees it, bytes in hex; null stays null."""
+    if isinstance(cell.type, T.BinaryType):
+        return F.hex(cell.value)
     return cell.value if isinstance(cell.type, T.StringType) else cell.value.cast("string")
 
 
-def cell_code(cell: Cell) -> Column:
-    """A text that is never null and is equal for two cells of one type exactly if their values are.
+def hash_cells(cells: Sequence[Cell], seed: int) -> Column:
+    """A 64-bit hash of typed values under which null equals only null, NaN equals NaN and -0.0 equals 0.0.
 
-    Codes delimit themselves, so joining them with commas is unambiguous.
+    Spark's hash skips nulls, so each value is preceded by where its nulls are.
     """
-    value, kind = cell.value, cell.type
-    if isinstance(kind, T.StringType):
-        code = F.concat(F.octet_length(value), F.lit(":"), value)
-    elif isinstance(kind, T.BinaryType):
-        code = F.concat(F.lit("x"), F.hex(value))
-    elif isinstance(kind, T.ArrayType):
-        elements = F.transform(value, lambda element: cell_code(Cell(cell.name, element, kind.elementType)))
-        code = F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
-    elif isinstance(kind, T.StructType):
-        fields = [cell_code(Cell(field.name, value[field.name], field.dataType)) for field in kind]
-        code = F.when(value.isNotNull(), F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}")))
-    elif isinstance(kind, FLOAT_TYPES):
-        code = (value + 0).cast("string")  # Adding zero turns -0.0 into 0.0.
-    elif isinstance(kind, T.TimestampType):
-        code = F.unix_micros(value).cast("string")  # Local time repeats an hour when clocks go back.
-    else:
-        code = value.cast("string")
-    return F.coalesce(code, F.lit("~"))
+    parts = [part for cell in cells for part in (_null_pattern(cell.value, cell.type), cell.value)]
+    return F.xxhash64(F.lit(seed), *parts)
 
 
 def microseconds(cell: Cell) -> Column:
@@ -88,6 +74,14 @@ def annotate(source: Cell, target: Cell) -> Column:
     return F.when(F.equal_null(source.value, target.value), cell_text(source)).otherwise(both)
 
 
+def _null_pattern(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.ArrayType):
+        return F.struct(value.isNull(), F.array_size(value), F.transform(value, lambda item: _null_pattern(item, kind.elementType)))
+    if isinstance(kind, T.StructType):
+        return F.struct(value.isNull(), *[_null_pattern(value[field.name], field.dataType) for field in kind])
+    return value.isNull()
+
+
 def _spelled(cell: Cell) -> Column:
     if isinstance(cell.type, T.BooleanType):
         text = F.when(cell.value, TRUE_SPELLING).when(~cell.value, FALSE_SPELLING)

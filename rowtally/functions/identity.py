@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtally.functions.cells import Cell, cell_code, cell_text
+from rowtally.functions.cells import Cell, cell_text, hash_cells
 
 # What joins a row's values in its text, and what joins and splits them in its identifier.
 TEXT_SEPARATOR = ","
@@ -37,7 +37,7 @@ def identifier(cells: Sequence[Cell]) -> Column:
 
 def digest_of(text: Column | str) -> Column:
     """The MD5 of a text as 16 bytes, half the size of its hex form in a shuffle."""
-    return F.unhex(F.md5(text))
+    return _bytes_of(F.md5(text))
 
 
 def as_fingerprint(digest: Column | str) -> Column:
@@ -52,7 +52,7 @@ def text_digest(cells: Sequence[Cell]) -> Column:
 
 def strict_digest(cells: Sequence[Cell]) -> Column:
     """Identity cell by cell: null equals only null, NaN equals NaN, and an empty list is not null."""
-    return digest_of(F.concat_ws(",", *[cell_code(cell) for cell in cells]))
+    return _bytes_of(F.concat(*[F.lpad(F.hex(hash_cells(cells, seed)), 16, "0") for seed in (1, 2)]))
 
 
 def ignoring(columns: Iterable[str], identity: Identity = text_digest) -> Identity:
@@ -83,8 +83,8 @@ def normalized(identity: Identity = text_digest) -> Identity:
 
 def normalize_text(text: Column) -> Column:
     """Form NFC in lower case, with single blanks between words; null if nothing is left."""
-    spaced = F.regexp_replace(F.lower(composed(text)), r"[ \t\r\n]{2,}|[\t\r\n]", " ")
-    return F.regexp_substr(F.trim(spaced), F.lit("(?s).+"))
+    spaced = F.regexp_replace(F.lower(composed(text)), r"[ \t\r\n]+", " ")
+    return F.nullif(F.trim(spaced), F.lit(""))
 
 
 def composed(text: Column) -> Column:
@@ -93,6 +93,11 @@ def composed(text: Column) -> Column:
     return F.when(F.octet_length(text) > F.length(text), by_icu).otherwise(text)
 
 
+def _bytes_of(hex_digits: Column) -> Column:
+    """Declared never null, or Spark would compute the digest a second time to test that before every join."""
+    return F.coalesce(F.unhex(hex_digits), F.lit(b""))
+
+
 def _joined(cells: Sequence[Cell], separator: str) -> Column:
     """Joins non-null values; a list gives each non-null element as a value of its own."""
     texts = [

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowtally.functions.cells import Cell, cell_code
+from rowtally.functions.cells import Cell, hash_cells
 from rowtally.functions.identity import TOKEN_SEPARATOR, identifier
 
 # The Jaccard index from which an unmatched row counts as an edit of another.
@@ -27,10 +27,7 @@ def row_tokens(cells: Sequence[Cell]) -> Column:
 
 def cell_facts(cells: Sequence[Cell]) -> Column:
     """A token set that respects columns: one token per non-null cell, never split."""
-    facts = [
-        F.when(cell.value.isNotNull(), F.concat(F.lit(f"{position}="), cell_code(cell)))
-        for position, cell in enumerate(cells)
-    ]
+    facts = [F.when(cell.value.isNotNull(), hash_cells([cell], position)) for position, cell in enumerate(cells)]
     return F.array_compact(F.array(*facts))
 
 

@@ -84,7 +84,7 @@ def _scopes(cells: DataFrame, source: DataFrame) -> DataFrame:
     totals = cells.groupBy("column_name", "rule").agg(F.count("*").alias("cell_count"))
     covering = stage(hits.join(totals, ["column_name", "rule"]).where(F.col("count") >= F.col("cell_count") * _LEAST_COVERAGE))
     met = source.select(F.explode(_conditions(cells_of(source))).alias("condition"))
-    wanted = covering.narrowed(lambda df: df.select("condition").distinct())
+    wanted = covering.narrowed(covering.df.select("condition").distinct())
     sizes = lookup(met, wanted, "condition", "left_semi").groupBy("condition").agg(F.count("*").alias("rows_in_scope"))
     best = f"""max(struct(count / rows_in_scope * if(condition = '{ANY_ROW}', {_LEAST_LIFT}, 1) AS merit,
                           condition AS applies_where, rows_in_scope, count / rows_in_scope AS hit_rate)) AS best"""

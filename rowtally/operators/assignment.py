@@ -37,7 +37,7 @@ def greedy_matching(edges: Staged) -> DataFrame:
         winners = stage(_certain_winners(large))
         kept.append(winners.df)
         for end in _ENDS:
-            large = lookup(large, winners.narrowed(lambda df: df.select(end)), end, "left_anti")
+            large = lookup(large, winners.narrowed(winners.df.select(end)), end, "left_anti")
         edges = stage(large)
     return union_all(kept) if kept else edges.df
 
@@ -50,8 +50,8 @@ def best_total_matching(edges: Staged) -> DataFrame:
 
 def _solve_small_components(edges: Staged, kernel: Callable[[pa.Table], pa.Table]) -> tuple[DataFrame, DataFrame | None]:
     """The matching within all small components, and the staged edges of the large ones if there are any."""
-    labels = connected_components(edges.df.select(_ENDS)).narrowed(lambda df: df.toDF("source_id", "component"))
-    small = lookup(edges.df, labels, "source_id")
+    labels = connected_components(edges.df.select(_ENDS))
+    small = lookup(edges.df, labels.narrowed(labels.df.toDF("source_id", "component")), "source_id")
     oversized = stage(small.groupBy("component").count().where(F.col("count") > TASK_EDGES))
     large = None
     if oversized.rows:
@@ -96,7 +96,7 @@ def _augment_in_parallel(edges: DataFrame) -> DataFrame:
         moves = winners.df.select(F.inline("moves"))
         staying = held.df.join(moves, "source_id", "left_anti").join(moves, "target_id", "left_anti")
         held = stage(staying.unionByName(moves))
-        losers = bids.narrowed(lambda df: df.select("source_id").join(winners.df, "source_id", "left_anti"))
+        losers = bids.narrowed(bids.df.select("source_id").join(winners.df, "source_id", "left_anti"))
         waiting = stage(lookup(waiting.df, losers, "source_id", "left_semi"))
     return held.df.select(_EDGE)
 
@@ -109,7 +109,7 @@ def _vacating_costs(edges: DataFrame, held: Staged) -> Staged:
     """
     no_moves = "slice(array(struct(source_id, target_id, jaccard, weight)), 1, 0) AS moves"
     costs = stage(held.df.selectExpr("target_id", "weight AS cost", "target_id AS tree", no_moves))
-    holdings = held.narrowed(lambda df: df.selectExpr("source_id", "target_id AS held_id", "weight AS held_weight"))
+    holdings = held.narrowed(held.df.selectExpr("source_id", "target_id AS held_id", "weight AS held_weight"))
     alternatives = stage(lookup(edges, holdings, "source_id").where("target_id != held_id"))
     improved = alternatives.rows
     while improved:
@@ -119,7 +119,7 @@ def _vacating_costs(edges: DataFrame, held: Staged) -> Staged:
         compared = costs.df.join(detours, "target_id", "left").withColumn("improved", F.expr("detour.cost < cost"))
         cheaper = [f"if(improved, detour.{name}, {name}) AS {name}" for name in ("cost", "tree", "moves")]
         costs = stage(compared.selectExpr("target_id", *cheaper, "improved"), improved=F.count_if("improved"))
-        improved, costs = costs.metrics["improved"], costs.narrowed(lambda df: df.drop("improved"))
+        improved, costs = costs.metrics["improved"], costs.narrowed(costs.df.drop("improved"))
     return costs
 
 

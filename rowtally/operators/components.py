@@ -30,10 +30,11 @@ def connected_components(edges: DataFrame) -> Staged:
         roots.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots")),
         links=F.expr("count_if(array_size(roots) > 1)"),
     )
-    labels = merged.narrowed(lambda df: df.drop("roots"))
+    labels = merged.narrowed(merged.df.drop("roots"))
     if not merged.metrics["links"]:
         return labels
 
     links = merged.df.select("component", F.explode("roots").alias("root")).where("component != root").distinct()
-    coarse = connected_components(links).narrowed(lambda df: df.toDF("component", "whole"))
-    return stage(lookup(labels.df, coarse, "component", "left").selectExpr("node", "coalesce(whole, component) AS component"))
+    coarse = connected_components(links)
+    joined = lookup(labels.df, coarse.narrowed(coarse.df.toDF("component", "whole")), "component", "left")
+    return stage(joined.selectExpr("node", "coalesce(whole, component) AS component"))

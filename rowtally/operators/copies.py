@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtally.functions.cells import FLOAT_TYPES, quoted
+from rowtally.functions.cells import FLOAT_TYPES, cell_text, cells_of, quoted
 from rowtally.session import shuffle_partitions
 
 # The most copies of one row that are produced in one piece.
@@ -13,14 +13,14 @@ CHUNK_COPIES = 50_000
 def collapse_copies(rows: DataFrame) -> DataFrame:
     """One row per distinct row of a table with a struct `row`, counted in `copies` before the shuffle.
 
-    Grouping rewrites -0.0 as 0.0, which would change a row's text, so floats are carried past it.
+    Grouping rewrites -0.0 as 0.0, which would change a row's text, so zeros are grouped by their text too.
     """
-    floats = [quoted(field.name) for field in rows.schema["row"].dataType if isinstance(field.dataType, FLOAT_TYPES)]
-    carried = [F.first(f"row.{name}").alias(f"float_{position}") for position, name in enumerate(floats)]
-    row = F.col("row")
-    for position, name in enumerate(floats):
-        row = row.withField(name, F.col(f"float_{position}"))
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"), *carried)
+    floats = [cell for cell in cells_of(rows, "row") if isinstance(cell.type, FLOAT_TYPES)]
+    row, zeros = F.col("row"), []
+    for number, cell in enumerate(floats):
+        zeros.append(F.when(cell.value == 0, cell_text(cell)).alias(f"zero_{number}"))
+        row = row.withField(quoted(cell.name), F.coalesce(F.col(f"zero_{number}").cast(cell.type), cell.value))
+    counted = rows.groupBy(*rows.columns, *zeros).agg(F.count("*").alias("copies"))
     return counted.withColumn("row", row).select(*rows.columns, "copies")
 
 

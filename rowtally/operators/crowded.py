@@ -33,6 +33,11 @@ TILE_POSTINGS = 2_000
 CHUNK_MEMBERS = 256
 
 
+def may_crowd(source_sets: int, target_sets: int) -> bool:
+    """Whether there are enough sets to crowd a bucket at all."""
+    return source_sets * target_sets > BUCKET_PAIRS or source_sets + target_sets > BUCKET_POSTINGS
+
+
 def crowded_buckets(postings: DataFrame, *measures: Column) -> DataFrame:
     """(`bucket`, `source_postings`, `target_postings`, `count`, `pairs`) and `measures` of each crowded bucket."""
     return (
@@ -113,7 +118,7 @@ def match_crowded(postings: DataFrame, threshold: Fraction) -> TailMatches:
     found = _split_and_join(tail_postings, threshold, MAX_SPLITS)
     return TailMatches(
         members.select("tail", "id"),
-        tails.narrowed(lambda df: df.select("tail", "count")),
+        tails.narrowed(tails.df.select("tail", "count")),
         found.groupBy("source_id", "target_id", "sizes").agg(F.max("shared").alias("shared")),
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowtally.functions.cells import cells_of
 from rowtally.functions.identity import Identity, as_fingerprint, strict_digest, text_digest
 from rowtally.operators.copies import collapse_copies, expand_copies
-from rowtally.operators.lookup import lookup
+from rowtally.operators.lookup import likely_partners, lookup
 from rowtally.operators.sides import SOURCE, TARGET, count_sides, on_side, pack, stack
 from rowtally.sources.scratch import Staged, stage
 
@@ -22,6 +22,7 @@ MATCHED_SAMPLE_ROWS = 1000
 
 _MATCHED = "(source_copies > 0 AND target_copies > 0)"
 _REPEATED = "(source_copies > 1 OR target_copies > 1)"
+_LOT = "xxhash64(digest) AS lot"
 
 
 def with_digest(rows: DataFrame, identity: Identity = text_digest) -> DataFrame:
@@ -37,17 +38,20 @@ def tally(rows: DataFrame) -> DataFrame:
 def rows_behind(rows: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
     """Joins rows to some entries of their tally, whose counts tell which digests are hot."""
     staged = stage(entries)
-    return lookup(rows, staged, "digest", how, staged.df.selectExpr("digest", "source_copies + target_copies AS count"))
+    counts = staged.df.selectExpr("digest", "source_copies + target_copies AS count")
+    candidates = rows if how == "left_anti" else likely_partners(rows, staged, "digest")
+    return lookup(candidates, staged, "digest", how, counts)
 
 
 def unmatched_rows(source: DataFrame, target: DataFrame, identity: Identity = text_digest) -> DataFrame:
     """Every copy of each row that the other table lacks: (`side`, `row`). Copy counts do not affect matching."""
-    return _unmatched(source, target, identity).select("side", "row")
+    rows = with_digest(stack(source, target), identity)
+    return rows_behind(rows, tally(rows).where(f"NOT {_MATCHED}"), "left_semi").select("side", "row")
 
 
 def distinct_unmatched(source: DataFrame, target: DataFrame, identity: Identity = text_digest) -> DataFrame:
     """The unmatched rows, each once: (`side`, `row`, `copies`)."""
-    return collapse_copies(_unmatched(source, target, identity)).drop("digest")
+    return collapse_copies(unmatched_rows(source, target, identity))
 
 
 def matched_rows(source: DataFrame, target: DataFrame, identity: Identity = text_digest) -> DataFrame:
@@ -63,7 +67,8 @@ def matched_sample(
     """At most `size` matched source rows, chosen by digest: spread over the table and the same in every run."""
     rows = with_digest(stack(source, target), identity)
     chosen = tally(rows).where(_MATCHED).orderBy("digest").limit(size)
-    return _first_by_digest(collapse_copies(rows_behind(rows.where(on_side(SOURCE)), chosen, "left_semi")), size)
+    sample = rows_behind(rows.where(on_side(SOURCE)), chosen, "left_semi")
+    return _draw(collapse_copies(sample.selectExpr("row", _LOT)), size)
 
 
 def fingerprint_counts(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -147,7 +152,7 @@ class ExactComparison:
 
     @property
     def matched_sample(self) -> DataFrame:
-        return _first_by_digest(self.findings.df.where(on_side(SOURCE)).where("matched"), self.sample_size)
+        return _draw(self.findings.df.where(on_side(SOURCE)).where("matched"), self.sample_size)
 
     def duplicate_counts(self) -> tuple[int, int]:
         """How many rows of the source and of the target match another row of their own table."""
@@ -163,7 +168,7 @@ class ExactComparison:
 def exact_findings(source: DataFrame, target: DataFrame, identity: Identity, sample_size: int) -> DataFrame:
     """The distinct rows that are unmatched, duplicated or wanted for the matched sample.
 
-    Columns: `side`, `row`, `digest`, `matched`, `duplicated`, `copies`.
+    Columns: `side`, `row`, `lot`, `matched`, `duplicated`, `copies`.
     """
     rows = with_digest(stack(source, target), identity)
     counts = tally(rows)
@@ -173,7 +178,7 @@ def exact_findings(source: DataFrame, target: DataFrame, identity: Identity, sam
         rows_behind(rows, entries).selectExpr(
             "side",
             "row",
-            "digest",
+            _LOT,
             f"{_MATCHED} AS matched",
             "if(side = 'source', source_copies, target_copies) > 1 AS duplicated",
         )
@@ -192,17 +197,12 @@ def stage_counted(rows: DataFrame) -> Staged:
     return stage(rows, most_copies=F.max("copies"))
 
 
-def _unmatched(source: DataFrame, target: DataFrame, identity: Identity) -> DataFrame:
-    rows = with_digest(stack(source, target), identity)
-    return rows_behind(rows, tally(rows).where(f"NOT {_MATCHED}"), "left_semi")
-
-
 def _with_both_digests(source: DataFrame, target: DataFrame) -> DataFrame:
     rows = with_digest(stack(source, target), strict_digest)
     return rows.withColumn("text_digest", text_digest(cells_of(rows, "row")))
 
 
-def _first_by_digest(distinct_rows: DataFrame, size: int) -> DataFrame:
-    """Takes `size` rows, resorting to second copies only if there are too few distinct ones."""
-    first = distinct_rows.orderBy("digest", "row").limit(size).withColumn("copies", F.least("copies", F.lit(size)))
-    return expand_copies(first, size).orderBy("copy", "digest", "row").limit(size).select("row.*")
+def _draw(distinct_rows: DataFrame, size: int) -> DataFrame:
+    """Takes the `size` rows with the lowest `lot`, resorting to second copies only if there are too few distinct ones."""
+    first = distinct_rows.orderBy("lot", "row").limit(size).withColumn("copies", F.least("copies", F.lit(size)))
+    return expand_copies(first, size).orderBy("copy", "lot", "row").limit(size).select("row.*")

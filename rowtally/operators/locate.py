@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtally.functions.cells import cell_code, cells_of
+from rowtally.functions.cells import cells_of, hash_cells
 from rowtally.functions.identity import fingerprint
 from rowtally.operators.exact import with_digest
 from rowtally.operators.schema import align_types
 from rowtally.operators.sides import SIDES, SOURCE, TARGET, count_sides, labelled_union, stack
+from rowtally.sources.frames import positions
 
 
 def match_rates(source: DataFrame, target: DataFrame, group: Column) -> DataFrame:
@@ -50,12 +51,9 @@ def column_blame(source: DataFrame, target: DataFrame) -> DataFrame:
     so all columns are tried in a single aggregation, without a join.
     """
     rows = stack(source, target)
-    hashes = [
-        F.xxhash64(F.lit(position), cell_code(cell)).alias(f"h{position}")
-        for position, cell in enumerate(cells_of(rows, "row"))
-    ]
-    names = [f"h{position}" for position in range(len(hashes))]
-    distinct = rows.groupBy(*hashes).agg(*count_sides("copies"))
+    hashes = {f"h{position}": hash_cells([cell], position) for position, cell in enumerate(cells_of(rows, "row"))}
+    names = list(hashes)
+    distinct = rows.withColumns(hashes).groupBy(names).agg(*count_sides("copies"))
     without_one = distinct.selectExpr(
         "source_copies",
         "target_copies",
@@ -67,7 +65,7 @@ def column_blame(source: DataFrame, target: DataFrame) -> DataFrame:
         F.expr("if(max(target_copies) > 0, sum(if(target_copies = 0, source_copies, 0)), 0) AS source_rows"),
         F.expr("if(max(source_copies) > 0, sum(if(source_copies = 0, target_copies, 0)), 0) AS target_rows"),
     )
-    every_column = source.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id)", "0L", "0L")
+    every_column = positions(rows.sparkSession, len(names)).selectExpr("position", "0L", "0L")
     return (
         groups.select("position", "source_rows", "target_rows")
         .union(every_column)

@@ -1,9 +1,11 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Many-to-one joins that choose their strategy from measured sizes and stay balanced under hot keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtally.functions.cells import quoted
+from rowtally.operators.bloom import WORD_ROW_BYTES, BloomLayout, possibly_present
+from rowtally.session import broadcast_limit
 from rowtally.sources.scratch import Staged, stage
 
 # A key with more rows than this is hot, and is spread over slices of about this size.
@@ -11,6 +13,10 @@ SLICE_ROWS = 100_000
 MAX_SLICES = 10_000
 # Bounds the broadcast list of hot keys. Any further key holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
+# Where rows per key must be estimated, about this many are looked at per slice.
+_PROBES_PER_SLICE = 100
+# A Bloom filter that is fuller than this lets too many rows through to be worth its broadcast.
+_MOST_KEYS_PER_WORD = 16
 
 
 def lookup(
@@ -21,20 +27,17 @@ def lookup(
     key_counts: DataFrame | None = None,
     balanced: bool = False,
 ) -> DataFrame:
-    """Joins `rows` to `facts`, which has one row per key; `how` is inner, left, left_semi or left_anti.
+    """Joins `rows` to `facts`, which has few rows per key; `how` is inner, left, left_semi or left_anti.
 
     Facts whose measured size is within the session's broadcast limit are broadcast, and the rows stay
-    where they are. Beyond it both sides are shuffled, with hot keys salted. `key_counts` (`key`,
-    `count`) tells how many rows each key has; without it they are counted, which evaluates `rows` twice.
-    `balanced` promises that no key is hot.
+    where they are. Beyond it both sides are shuffled, with hot keys salted unless the caller knows the
+    rows to be `balanced`. `key_counts` (`key`, `count`) tells how many rows each key has; without it the
+    counts are estimated in an extra pass over `rows`. They affect the balance, never the result.
     """
     if facts.fits_broadcast:
         return rows.join(F.broadcast(facts.df), key, how)
-    if balanced:
-        return rows.join(facts.df, key, how)
-
-    hot = _hot_keys(rows.groupBy(key).count() if key_counts is None else key_counts, key)
-    if not hot.rows:
+    hot = None if balanced else _hot_keys(_estimated_counts(rows, key) if key_counts is None else key_counts, key)
+    if hot is None or not hot.rows:
         return rows.join(facts.df, key, how)
 
     # Different rows spread by content and copies by partition; a retried task repeats both.
@@ -48,6 +51,24 @@ def lookup(
     return salted_rows.drop("salts").join(salted_facts.drop("salts"), [key, "salt"], how).drop("salt")
 
 
+def likely_partners(rows: DataFrame, facts: Staged, key: str) -> DataFrame:
+    """Drops most rows whose key `facts` lacks, so that a selective lookup shuffles little else than its result.
+
+    This applies where the facts are too large to broadcast but a Bloom filter of their keys is not.
+    """
+    words = min(facts.rows // 4 + 1, broadcast_limit(rows.sparkSession) // WORD_ROW_BYTES)
+    if facts.fits_broadcast or facts.rows > words * _MOST_KEYS_PER_WORD:
+        return rows
+    layout = BloomLayout(words, bits_per_key=3)
+    probed = layout.locate(rows, key).join(F.broadcast(layout.build(facts.df, key)), "word")
+    return probed.where(possibly_present()).select(rows.columns)
+
+
+def _estimated_counts(rows: DataFrame, key: str) -> DataFrame:
+    fraction = min(1.0, _PROBES_PER_SLICE / SLICE_ROWS)
+    return rows.sample(fraction, seed=0).groupBy(key).agg((F.count("*") / fraction).alias("count"))
+
+
 def _hot_keys(key_counts: DataFrame, key: str) -> Staged:
     hottest = key_counts.where(F.col("count") > SLICE_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     return stage(hottest.select(key, F.least(F.ceil(F.col("count") / SLICE_ROWS), F.lit(MAX_SLICES)).alias("salts")))

@@ -73,7 +73,6 @@ def score_pairs(pairs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataF
 
 def _with_partner(classification: Classification, rows: DataFrame) -> DataFrame:
     """Adds the `partner` row and `partners_pick`, the id that the partner prefers in turn."""
-    partners = classification.rows.narrowed(
-        lambda df: df.selectExpr("id AS partner_id", "row AS partner", "partner_id AS partners_pick")
-    )
+    staged = classification.rows
+    partners = staged.narrowed(staged.df.selectExpr("id AS partner_id", "row AS partner", "partner_id AS partners_pick"))
     return lookup(rows.where("partner_id IS NOT NULL"), partners, "partner_id")

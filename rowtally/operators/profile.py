@@ -1,4 +1,7 @@
-"""Comparing tables column by column, without matching any rows."""
+"""Comparing tables column by column, without matching any rows.
+
+Values that are only told apart, not shown, are shuffled as 128-bit hashes (`high`, `low`).
+"""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -7,28 +10,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtally.functions.cells import cell_code, cell_text, cells_of, quoted
-from rowtally.functions.identity import digest_of
-from rowtally.operators.sides import SIDES, SOURCE, TARGET, count_sides, stack
+from rowtally.functions.cells import cell_text, cells_of, hash_cells, quoted
+from rowtally.operators.sides import SIDES, count_sides, stack
+from rowtally.sources.frames import positions
 
 
 def column_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per column and side: null cells, distinct values (exactly) and the length of the longest value's text."""
     rows = stack(source, target)
     cells = cells_of(rows, "row")
-    described = F.array(*[F.struct(cell_code(cell), F.length(cell_text(cell))) for cell in cells])
-    values = rows.select("side", F.posexplode(described).alias("position", "cell")).select(
-        "side", "position", _compact(F.col("cell.col1")).alias("value"), F.col("cell.col2").alias("length")
-    )
-    counted = values.groupBy("position", "value", "length").agg(*count_sides("count"))
-    every_column = source.sparkSession.range(0, len(cells), 1, 1).selectExpr("int(id) AS position")
+    described = [
+        F.struct(F.lit(position), hash_cells([cell], 1), hash_cells([cell], 2), F.length(cell_text(cell)))
+        for position, cell in enumerate(cells)
+    ]
+    values = rows.select("side", F.inline(F.array(*described)).alias("position", "high", "low", "length"))
+    counted = values.groupBy("position", "high", "low", "length").agg(*count_sides("count"))
     measures = [
         "coalesce(sum(if(length IS NULL, {side}_count, 0)), 0) AS {side}_nulls",
         "count_if(length IS NOT NULL AND {side}_count > 0) AS {side}_distinct",
         "max(if({side}_count > 0, length, NULL)) AS {side}_longest",
     ]
     return (
-        counted.unionByName(every_column, allowMissingColumns=True)
+        counted.unionByName(positions(rows.sparkSession, len(cells)), allowMissingColumns=True)
         .groupBy(F.get(F.lit(source.columns), "position").alias("column_name"))
         .agg(*[F.expr(measure.format(side=side)) for measure in measures for side in SIDES])
     )
@@ -61,7 +64,7 @@ def map_columns_by_values(source: DataFrame, target: DataFrame) -> DataFrame:
     values = _present_values(source, 0).unionByName(_present_values(target, width))
     words = range((width + len(target.columns) + 63) // 64)
     masks = [f"bit_or(if(position DIV 64 = {word}, shiftleft(1L, position % 64), 0L))" for word in words]
-    holders = values.groupBy("value").agg(F.expr(f"array({', '.join(masks)}) AS masks")).groupBy("masks").count()
+    holders = values.groupBy("high", "low").agg(F.expr(f"array({', '.join(masks)}) AS masks")).groupBy("masks").count()
 
     def members(first: int, count: int) -> Column:
         """The holders among `count` columns from `first`, after a null that stands for "any"."""
@@ -69,11 +72,12 @@ def map_columns_by_values(source: DataFrame, target: DataFrame) -> DataFrame:
         return F.expr(f"explode(array_prepend(filter(sequence(0, {count - 1}), p -> {holds}), NULL))")
 
     overlaps = (
-        holders.withColumn(SOURCE, members(0, width))
-        .withColumn(TARGET, members(width, len(target.columns)))
+        holders.withColumn("position", members(0, width))
+        .withColumn("target_position", members(width, len(target.columns)))
+        .unionByName(positions(source.sparkSession, width), allowMissingColumns=True)
         .groupBy(
-            F.get(F.lit(source.columns), SOURCE).alias("source_column"),
-            F.get(F.lit(target.columns), TARGET).alias("target_column"),
+            F.get(F.lit(source.columns), "position").alias("source_column"),
+            F.get(F.lit(target.columns), "target_position").alias("target_column"),
         )
         .agg(F.sum("count").alias("shared"))
         .selectExpr(
@@ -92,19 +96,28 @@ def candidate_keys(table: DataFrame, max_columns: int = 2) -> DataFrame:
     """How well each combination of up to `max_columns` columns identifies the table's distinct rows."""
     names = table.columns
     keys = [key for size in range(1, max_columns + 1) for key in combinations(range(len(names)), size)]
-    coded = table.select(*[cell_code(cell).alias(f"c{position}") for position, cell in enumerate(cells_of(table))])
-    distinct = coded.select(*[_compact(F.col(name)).alias(name) for name in coded.columns]).distinct()
-    values = ", ".join("concat(" + ", x'2C', ".join(f"c{position}" for position in key) + ")" for key in keys)
+    hashes = {
+        f"{half}{position}": hash_cells([cell], 2 * position + seed)
+        for position, cell in enumerate(cells_of(table))
+        for seed, half in enumerate(("high", "low"))
+    }
+    distinct = table.select(*hashes.values()).toDF(*hashes).distinct()
+
+    def combined(half: str, key: Sequence[int]) -> str:
+        return " ^ ".join(f"{half}{position}" for position in key)
+
+    values = ", ".join(f"{number}, {combined('high', key)}, {combined('low', key)}" for number, key in enumerate(keys))
     counts = (
-        distinct.selectExpr(f"posexplode(array({values})) AS (key, value)")
-        .groupBy("key", "value")
+        distinct.selectExpr(f"stack({len(keys)}, {values}) AS (position, high, low)")
+        .groupBy("position", "high", "low")
         .count()
-        .groupBy("key")
-        .agg(F.count("*").alias("combinations"), F.expr("count_if(count = 1) AS identified_rows"))
+        .unionByName(positions(table.sparkSession, len(keys)), allowMissingColumns=True)
+        .groupBy("position")
+        .agg(F.count("count").alias("combinations"), F.expr("count_if(count = 1) AS identified_rows"))
     )
     labels = F.lit([",".join(names[position] for position in key) for key in keys])
     return counts.select(
-        F.get(labels, "key").alias("column_names"),
+        F.get(labels, "position").alias("column_names"),
         "combinations",
         "identified_rows",
         F.expr("combinations = identified_rows AS is_key"),
@@ -134,9 +147,4 @@ def quantiles_by_group(
 
 def _present_values(table: DataFrame, first_position: int) -> DataFrame:
     texts = table.select(F.posexplode(F.array(*[cell_text(cell) for cell in cells_of(table)]))).where("col IS NOT NULL")
-    return texts.select((F.col("pos") + first_position).alias("position"), _compact(F.col("col")).alias("value"))
-
-
-def _compact(text: Column) -> Column:
-    """A stand-in of bounded size for a text that is only compared for equality."""
-    return F.when(F.octet_length(text) > 32, digest_of(text)).otherwise(text.cast("binary"))
+    return texts.selectExpr(f"pos + {first_position} AS position", "xxhash64(1, col) AS high", "xxhash64(2, col) AS low")

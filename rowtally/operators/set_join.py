@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtally.functions.similarity import DEFAULT_THRESHOLD, exact_threshold, reaches, shared_tokens
-from rowtally.operators.crowded import TailMatches, best_offers, crowded_buckets, match_crowded
+from rowtally.operators.crowded import TailMatches, best_offers, crowded_buckets, match_crowded, may_crowd
 from rowtally.operators.lookup import lookup
 from rowtally.operators.postings import first_postings, into_lanes, is_inner, join_postings
 from rowtally.operators.sides import SIDES, SOURCE, TARGET, labelled_union, on_side
 from rowtally.operators.token_order import OrderedSets, frequent_tokens, order_tokens, stage_sets, stage_sides
-from rowtally.session import broadcast_limit
+from rowtally.session import broadcast_limit, run_together
 from rowtally.sources.scratch import stage
 
 # Postings of longer sets do not carry their tokens, which would cost the square of their size.
@@ -76,13 +76,14 @@ def search(
     postings = first_postings(sets, fraction)
     postings = postings.where(is_inner(fraction)) if inner_only else into_lanes(postings, fraction, F.col("frequent"))
 
-    crowded = stage(crowded_buckets(postings.where("frequent")), two_sided=F.expr("count_if(pairs > 0)"))
     tail_matches = None
-    if crowded.rows:
-        marked = lookup(postings, crowded, "bucket", "left", key_counts=crowded.df)
-        postings = marked.where("pairs IS NULL")
-        if crowded.metrics["two_sided"]:
-            tail_matches = match_crowded(marked.where("pairs > 0"), fraction)
+    if may_crowd(source.count, target.count):
+        crowded = stage(crowded_buckets(postings.where("frequent")), two_sided=F.expr("count_if(pairs > 0)"))
+        if crowded.rows:
+            marked = lookup(postings, crowded, "bucket", "left", key_counts=crowded.df)
+            postings = marked.where("pairs IS NULL")
+            if crowded.metrics["two_sided"]:
+                tail_matches = match_crowded(marked.where("pairs > 0"), fraction)
     return Matches(_join_directly(postings, source, target, fraction), tail_matches)
 
 
@@ -91,16 +92,20 @@ def audited_pairs(source: OrderedSets, target: OrderedSets, threshold: float, mi
 
     Every pair of equal sizes is found, and every pair with an index of at least 2t/(1+t) for threshold t.
     What else is missed depends on the data, so it is measured: a sample of sets, picked by content, is also
-    searched exactly. If it shows a loss above half of `missing_share`, the exact search is run after all.
+    searched exactly. If it shows a loss above half of `missing_share`, the exact search is run after all,
+    as it is for sides no larger than the sample.
     """
-    rate = min(1.0, AUDIT_SETS / max(source.count, 1))
-    sample = stage_sets(source.df.where(F.pmod(F.xxhash64("tokens"), F.lit(2**40)) < rate * 2**40))
-    quick = stage(search(source, target, threshold, inner_only=True).pairs()).df
-    audited = stage(search(sample, target, threshold).pairs())
-    missed = stage(audited.df.join(quick, ["source_id", "target_id"], "left_anti"))
-    if rate < 1 and missed.rows > audited.rows * missing_share / 2:
-        return search(source, target, threshold).pairs()
-    return quick.unionByName(missed.df)
+    if source.count > AUDIT_SETS:
+        sample = stage_sets(source.df.where(F.pmod(F.xxhash64("tokens"), F.lit(source.count)) < AUDIT_SETS))
+        quick, audited = run_together(
+            source.df.sparkSession,
+            lambda sets: stage(search(sets, target, threshold, inner_only=sets is source).pairs()),
+            [source, sample],
+        )
+        missed = audited.rows - quick.df.join(sample.df.selectExpr("id AS source_id"), "source_id").count()
+        if missed <= audited.rows * missing_share / 2:
+            return quick.df
+    return search(source, target, threshold).pairs()
 
 
 def _join_directly(postings: DataFrame, source: OrderedSets, target: OrderedSets, threshold: Fraction) -> DataFrame:

@@ -110,12 +110,12 @@ class SimilarityGraph:
 
 def attach(pairs: DataFrame, nodes: Staged, column: str, names: Sequence[str]) -> DataFrame:
     """Adds `column` of the nodes whose `id` is a pair's `source_id` and `target_id`, under two `names`."""
+    named = pairs = pairs if nodes.fits_broadcast else stage(pairs).df
     for side, name in zip(SIDES, names, strict=True):
-        if not nodes.fits_broadcast:
-            pairs = stage(pairs).df
-        facts = nodes.narrowed(lambda df: df.selectExpr(f"id AS {side}_id", f"{column} AS {name}"))
-        pairs = lookup(pairs, facts, f"{side}_id", "left")
-    return pairs
+        end = f"{side}_id"
+        facts = nodes.narrowed(nodes.df.selectExpr(f"id AS {end}", f"{column} AS {name}"))
+        named = lookup(named, facts, end, "left", key_counts=pairs.groupBy(end).count())
+    return named
 
 
 def similar_row_pairs(

@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtally.functions.cells import cells_of
-from rowtally.functions.identity import digest_of, row_text
-from rowtally.operators.exact import tally
+from rowtally.functions.identity import row_text
+from rowtally.operators.bloom import BloomLayout, possibly_present
+from rowtally.operators.exact import tally, with_digest
 from rowtally.operators.lookup import lookup
 from rowtally.operators.schema import align_types
 from rowtally.operators.sides import SOURCE, TARGET, labelled_union, pack, stack
@@ -48,24 +49,23 @@ def approx_overlap(source: DataFrame, target: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TextFilter:
-    """A blocked Bloom filter of a table's row texts, a third the size of its digests.
-
-    The filter is itself a table of 64-bit words (`word`, `bits`), so it need not fit on one machine.
-    """
+    """A Bloom filter of a table's row texts, a third the size of its digests. It need not fit on one machine."""
 
+    layout: BloomLayout
     words: Staged
-    size: int
 
     @classmethod
     def of(cls, table: DataFrame) -> "TextFilter":
-        size = table.agg(F.approx_count_distinct(F.xxhash64("*"))).first()[0] // _TEXTS_PER_WORD + 1
-        words = _located(table, size).groupBy("word").agg(F.bit_or("own_bits").alias("bits"))
-        return cls(stage(words), size)
+        rows = pack(table)
+        texts = rows.agg(F.approx_count_distinct("row")).first()[0]
+        layout = BloomLayout(texts // _TEXTS_PER_WORD + 1, _BITS_PER_TEXT)
+        return cls(layout, stage(layout.build(rows, row_text(cells_of(rows, "row")))))
 
     def certainly_absent(self, table: DataFrame) -> DataFrame:
         """The rows of `table` whose text the filter rules out. A few absent texts go unnoticed."""
-        probed = lookup(_located(table, self.size), self.words, "word", "left")
-        return probed.where("coalesce(bits, 0) & own_bits != own_bits").select("row.*")
+        rows = pack(table)
+        probed = lookup(self.layout.locate(rows, row_text(cells_of(rows, "row"))), self.words, "word", "left")
+        return probed.where(~possibly_present()).select("row.*")
 
 
 def screen_unmatched(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -75,24 +75,11 @@ def screen_unmatched(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def sampled_match_rate(source: DataFrame, target: DataFrame, one_in: int = 10) -> DataFrame:
     """Each side's match rate among one in `one_in` distinct texts, picked by hash so that both sides agree."""
-    rows = stack(source, target)
-    hashed = rows.select("side", digest_of(row_text(cells_of(rows, "row"))).alias("digest"))
-    counts = tally(hashed.where(F.xxhash64("digest") % one_in == 0)).selectExpr(
+    rows = with_digest(stack(source, target))
+    counts = tally(rows.where(F.xxhash64("digest") % one_in == 0)).selectExpr(
         "count_if(source_copies > 0) AS source_texts",
         "count_if(target_copies > 0) AS target_texts",
         "count_if(source_copies > 0 AND target_copies > 0) AS matched_texts",
     )
     per_side = "stack(2, 'source', source_texts, 'target', target_texts) AS (side, sampled_texts)"
     return counts.selectExpr(per_side, "matched_texts").withColumn("match_rate", F.try_divide("matched_texts", "sampled_texts"))
-
-
-def _located(table: DataFrame, size: int) -> DataFrame:
-    """(`row`, `word`, `own_bits`): where in a filter of `size` words each row's text belongs."""
-    rows = pack(table)
-    hashed = rows.withColumn("hash", F.xxhash64(row_text(cells_of(rows, "row")))).withColumn("mixed", F.xxhash64("hash"))
-    return hashed.select("row", F.pmod("hash", F.lit(size)).alias("word"), _bits("mixed").alias("own_bits"))
-
-
-def _bits(hash_column: str) -> Column:
-    picks = [f"shiftleft(1L, int(shiftright({hash_column}, {6 * pick}) & 63))" for pick in range(_BITS_PER_TEXT)]
-    return F.expr(" | ".join(picks))

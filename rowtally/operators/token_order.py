@@ -1,6 +1,5 @@
 """Prepares token sets for the similarity join: tokens become 64-bit hashes, listed rarest first."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,28 +51,17 @@ def stage_sets(ordered: DataFrame) -> OrderedSets:
 
 def stage_sides(ordered: DataFrame) -> tuple[OrderedSets, OrderedSets]:
     """Stages a result of `order_tokens` that has a `side` column; gives the source's and the target's sets."""
-    staged = stage(ordered, **_side_measures())
-    return _sides(staged.df, staged.metrics)
-
-
-def measure_sides(ordered: DataFrame) -> tuple[OrderedSets, OrderedSets]:
-    """Like `stage_sides`, for sets that are already saved."""
-    return _sides(ordered, ordered.agg(*[measure.alias(side) for side, measure in _side_measures().items()]).first())
-
-
-def _sides(ordered: DataFrame, measured: Mapping[str, list[int]]) -> tuple[OrderedSets, OrderedSets]:
-    source, target = (OrderedSets(ordered.where(on_side(side)), *measured[side]) for side in SIDES)
+    staged = stage(ordered, **{side: _measures(f"if(side = '{side}', size, NULL)") for side in SIDES})
+    source, target = (OrderedSets(staged.df.where(on_side(side)), *staged.metrics[side]) for side in SIDES)
     return source, target
 
 
-def _side_measures() -> dict[str, Column]:
-    return {side: _measures(f"if(side = '{side}', size, NULL)") for side in SIDES}
-
-
 def _measures(size: str) -> Column:
     """The number of sets, the longest, and a bound for their postings: two per token, each with half a set."""
     return F.expr(f"array(count({size}), nvl(max({size}), 0), nvl(sum({size} * ({size} * 8L + 160)), 0))")
 
 
 def _exploded(sets: DataFrame) -> DataFrame:
-    return sets.withColumn("token", F.explode("tokens")).drop("tokens").withColumn("token", F.xxhash64("token"))
+    # Before a plain explode, Spark would compute the tokens twice more just to test that there are any.
+    tokens = sets.withColumn("token", F.explode_outer("tokens")).where("token IS NOT NULL")
+    return tokens.withColumn("token", F.xxhash64("token")).drop("tokens")

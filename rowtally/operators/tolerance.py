@@ -1,7 +1,7 @@
 """Comparison that forgives small differences in numbers and times.
 
 Closeness is not transitive, so no digest can stand for it. Each tolerant column is laid on a grid whose
-cells are a little wider than the tolerance, and a row looks for partners in its own cell and the adjacent
+cells are about as wide as the tolerance, and a row looks for partners in its own cell and the adjacent
 ones. That is an equi-join, however many rows agree in all the other columns.
 """
 
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowtally.functions.cells import FLOAT_TYPES, TIME_TYPES, Cell, cells_of, microseconds
 from rowtally.functions.identity import strict_digest
@@ -37,8 +38,10 @@ class Absolute:
     def close(self, left: Column, right: Column) -> Column:
         return F.try_subtract(F.greatest(left, right), F.least(left, right)) <= self.amount
 
-    def position(self, value: Column) -> Column:
-        return value.cast("double") / self.amount
+    def grid_cell(self, value: Column, whole_numbers: bool) -> Column:
+        if whole_numbers:
+            return F.call_function("div", value, F.lit(math.ceil(self.amount)))
+        return _cell_at(value.cast("double") / self.amount)
 
 
 @dataclass(frozen=True)
@@ -55,10 +58,10 @@ class Relative:
         left, right = left.cast("double"), right.cast("double")
         return F.abs(left - right) <= self.share * F.greatest(F.abs(left), F.abs(right))
 
-    def position(self, value: Column) -> Column:
-        """A logarithmic scale, shifted past the smallest double so that the two signs stay apart."""
+    def grid_cell(self, value: Column, whole_numbers: bool) -> Column:
+        """A cell on a logarithmic scale, shifted past the smallest double so that the two signs stay apart."""
         value = value.cast("double")
-        return F.signum(value) * (F.log(F.abs(value)) + 750) / -math.log1p(-self.share)
+        return _cell_at(F.signum(value) * (F.log(F.abs(value)) + 750) / -math.log1p(-self.share))
 
 
 Tolerance = Absolute | Relative
@@ -93,10 +96,10 @@ def unmatched_within(source: DataFrame, target: DataFrame, tolerances: Mapping[s
 def _with_close_partner(probes: DataFrame, points: DataFrame, axes: Mapping[str, Tolerance]) -> DataFrame:
     """The digests of the probes that are close to a point of the other side."""
     first, *others = axes
-    grid = {f"{axis}_cell": _grid_cell(F.col(axis), tolerance) for axis, tolerance in axes.items()}
+    grid = {f"{axis}_cell": _grid_cell(points, axis, tolerance) for axis, tolerance in axes.items()}
     probes = probes.withColumns(grid)
     for name in grid:
-        probes = probes.withColumn(name, F.expr(f"explode(array({name} - 1, {name}, {name} + 1))"))
+        probes = probes.withColumn(name, F.expr(f"explode(array(try_add({name}, -1), {name}, try_add({name}, 1)))"))
 
     extremes = [
         F.expr(f"{extreme}({first}) FILTER (WHERE {side}_copies > 0) AS {side}_{extreme}")
@@ -132,7 +135,12 @@ def _is_finite(value: Column) -> Column:
     return F.abs(value.cast("double")) < math.inf
 
 
-def _grid_cell(value: Column, tolerance: Tolerance) -> Column:
-    """The value's cell. Values that have no place on the grid get a cell of their own, far away."""
-    position = tolerance.position(value) / _CELL_WIDTH
-    return F.when(F.abs(position) < 2.0**62, F.floor(position)).otherwise(F.shiftright(F.xxhash64(value, value.isNull()), 1))
+def _grid_cell(points: DataFrame, axis: str, tolerance: Tolerance) -> Column:
+    """A point's cell along one axis. A value that has no place on the grid gets a cell of its own."""
+    value = F.col(axis)
+    on_grid = tolerance.grid_cell(value, isinstance(points.schema[axis].dataType, T.IntegralType))
+    return F.coalesce(on_grid, F.xxhash64(value, value.isNull()))
+
+
+def _cell_at(tolerances_from_zero: Column) -> Column:
+    return F.floor(F.when(F.abs(tolerances_from_zero) < 2.0**62, tolerances_from_zero / _CELL_WIDTH))

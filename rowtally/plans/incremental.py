@@ -1,15 +1,18 @@
 """Keeping the list of changed and one-sided rows current while the target is being corrected."""
 
+import functools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtally.functions.identity import digest_of, identifier, text_digest
 from rowtally.functions.similarity import DEFAULT_THRESHOLD, split_tokens
-from rowtally.operators.lookup import lookup
+from rowtally.operators.lookup import likely_partners, lookup
 from rowtally.operators.schema import converted_cells, require_comparable
 from rowtally.operators.set_join import search
-from rowtally.operators.sides import SOURCE, TARGET, labelled_union, pack, union_all
-from rowtally.operators.token_order import frequent_tokens, measure_sides, order_tokens, stage_sides
+from rowtally.operators.sides import SOURCE, labelled_union, pack, union_all
+from rowtally.operators.token_order import OrderedSets, frequent_tokens, order_tokens, stage_sides
 from rowtally.plans.corrected import CorrectedTable
 from rowtally.session import run_together
 from rowtally.sources.scratch import Staged, stage
@@ -22,7 +25,7 @@ _TOKEN_SAMPLE = 20
 class RunningComparison:
     """A saved comparison into which batches of fixes are merged, ending equal to a fresh comparison.
 
-    Each changed identifier remembers one similar partner as its witness. A batch searches only for the
+    Each changed identifier remembers one similar partner as its *witness*. A batch searches only for the
     identifiers that became unmatched or lost their witness; what it finds also turns the orphans that they
     resemble into changed rows. Creating the object saves the comparison before any fix, or resumes from
     what `path` already holds.
@@ -35,16 +38,10 @@ class RunningComparison:
         self._threshold = threshold
         self._source = AppendTable(spark, f"{path}/source")
         self._target = CorrectedTable(spark, f"{path}/target", target.columns, self._describe)
+        self._token_counts = AppendTable(spark, f"{path}/token_counts")
         self._open = KeyedTable(spark, f"{path}/open", "id")
-
-        distinct = self._describe(pack(source)).groupBy("digest", "identifier").agg(F.count("*").alias("copies"))
-        self._source.append(0, distinct)
-        self._target.start_from(target)
-        token_counts = AppendTable(spark, f"{path}/token_counts")
-        if self._open.has(0):
-            self._frequent = stage(token_counts.read())
-        else:
-            self._compare_from_scratch(token_counts)
+        if not self._open.has(0):
+            self._compare_from_scratch(source, target)
 
     def merge(self, number: int, fixes: DataFrame) -> None:
         """Merges batch `number`, counted from 1. Repeating a batch, whole or stopped halfway, changes nothing."""
@@ -52,24 +49,20 @@ class RunningComparison:
             return
         self._target.merge(number, fixes)
         before = self._open.read()
-        shifts = self._as_sets(self._shifts(number).withColumnRenamed("copies", "shift"))
-        touched = stage(
-            shifts.join(before.select("id", "copies", "witness"), "id", "left")
-            .withColumns({"is_new": F.expr("copies IS NULL"), "copies": F.expr("coalesce(copies, 0) + shift")})
-            .drop("shift")
+        touched = self._touched(number, before)
+        gone = touched.df.where("copies = 0")
+        remaining = before.join(touched.df, "id", "left_anti").unionByName(
+            touched.df.where("copies > 0"), allowMissingColumns=True
         )
-        gone = touched.narrowed(lambda df: df.where("copies = 0").selectExpr("id AS witness", "true AS lost_witness"))
-        untouched = before.join(touched.df, "id", "left_anti")
-        current = untouched.unionByName(touched.df.where("copies > 0"), allowMissingColumns=True)
-        current = lookup(current, gone, "witness", "left")
+        lost_witnesses = touched.narrowed(gone.selectExpr("id AS witness", "true AS lost_witness"))
+        current = lookup(remaining, lost_witnesses, "witness", "left")
 
-        found = self._witnesses(current.where("is_new OR lost_witness"), current)
         revised = (
-            current.join(found, "id", "left")
+            current.join(self._witnesses(*stage_sides(current.drop("identifier"))), "id", "left")
             .where("is_new IS NOT NULL OR lost_witness OR (witness IS NULL AND found IS NOT NULL)")
             .withColumn("witness", F.expr("if(lost_witness, found, coalesce(witness, found))"))
         )
-        changes = union_all(rows.select(before.columns) for rows in (revised, touched.df.where("copies = 0")))
+        changes = union_all(rows.select(before.columns) for rows in (revised, gone))
         self._open.upsert(number, changes.withColumn("removed", F.expr("copies = 0")))
 
     def verdicts(self) -> DataFrame:
@@ -78,51 +71,68 @@ class RunningComparison:
             "side", "identifier", "if(witness IS NULL, 'orphan', 'changed') AS verdict", "copies"
         )
 
-    def _compare_from_scratch(self, token_counts: AppendTable) -> None:
-        source = self._source.read()
-        unmatched = stage(_unmatched_copies(source, self._target.rows.read())).df
-        sample = source.where(F.xxhash64("digest") % _TOKEN_SAMPLE == 0)
+    def _compare_from_scratch(self, source: DataFrame, target: DataFrame) -> None:
+        distinct = self._describe(pack(source)).groupBy("digest", "identifier").agg(F.count("*").alias("copies"))
+        self._source.append(0, distinct)
+        self._target.start_from(target)
+
+        unmatched = stage(_unmatched_copies(self._ledger(copies=self._target.rows.read()), ["copies"])).df
+        sample = self._source.read().where(F.xxhash64("digest") % _TOKEN_SAMPLE == 0)
         counted = union_all(rows.select(split_tokens("identifier").alias("tokens")) for rows in (unmatched, sample))
-        token_counts.append(0, frequent_tokens(counted))
-        self._frequent = stage(token_counts.read())
+        self._token_counts.append(0, frequent_tokens(counted))
 
         sides = stage_sides(self._as_sets(unmatched))
         best = search(*sides, self._threshold).best_partners().selectExpr("id", "partner_id AS witness")
         self._open.upsert(0, union_all(side.df for side in sides).join(best, "id", "left"))
 
-    def _shifts(self, number: int) -> DataFrame:
-        """By how many `copies` a batch changes each side's unmatched identifiers."""
+    def _touched(self, number: int, before: DataFrame) -> Staged:
+        """The identifiers whose unmatched `copies` a batch changes, as they are after it, and whether each `is_new`."""
         digests = stage(self._target.log.read_batch(number).select("digest").distinct())
-        source = _with_digests(self._source.read(), digests)
-        before = _unmatched_copies(source, _with_digests(self._target.rows.read(before=number), digests))
-        after = _unmatched_copies(source, _with_digests(self._target.rows.read(), digests))
-        signed = after.unionByName(before.withColumn("copies", -F.col("copies")))
-        return signed.groupBy("side", "identifier").agg(F.sum("copies").alias("copies")).where("copies != 0")
-
-    def _witnesses(self, probes: DataFrame, current: DataFrame) -> DataFrame:
-        """(`id`, `found`): a partner for each probe that has one, and for each set that resembles a probe."""
-        source_probes, target_probes = stage_sides(probes)
-        sources, targets = measure_sides(current)
+        ledger = self._ledger(old=self._target.rows.read(before=number), new=self._target.rows.read())
+        concerned = lookup(likely_partners(ledger, digests, "digest"), digests, "digest", "left_semi")
+        shifts = _unmatched_copies(concerned, ["old", "new"]).where("old != new")
+        return stage(
+            self._as_sets(shifts)
+            .join(before.select("id", "copies", "witness"), "id", "left")
+            .withColumns({"is_new": F.expr("copies IS NULL"), "copies": F.expr("coalesce(copies, 0) + new - old")})
+            .drop("old", "new")
+        )
+
+    def _witnesses(self, sources: OrderedSets, targets: OrderedSets) -> DataFrame:
+        """(`id`, `found`): a partner for each set in need of a witness, and for each set that resembles one of those."""
+        source_probes, target_probes = stage_sides(sources.df.union(targets.df).where("is_new OR lost_witness"))
         searches = [(source_probes, targets), (sources, target_probes)]
         partners = run_together(self._spark, lambda sides: search(*sides, self._threshold).best_partners(), searches)
         return union_all(partners).groupBy("id").agg(F.min("partner_id").alias("found"))
 
+    def _ledger(self, **targets: DataFrame) -> DataFrame:
+        """(`version`, `digest`, `identifier`, `copies`) of the source and of named versions of the target."""
+        source = self._source.read()
+        return labelled_union("version", {SOURCE: source} | {name: rows.select(source.columns) for name, rows in targets.items()})
+
     def _as_sets(self, identifiers: DataFrame) -> DataFrame:
-        columns = {"id": digest_of(F.concat("side", "identifier")), "tokens": split_tokens("identifier")}
-        sets = identifiers.withColumns(columns)
-        return sets.drop("tokens").join(order_tokens(sets.select("id", "tokens"), self._frequent), "id")
+        keyed = identifiers.withColumn("id", digest_of(F.concat("side", "identifier")))
+        return keyed.join(order_tokens(keyed.select("id", split_tokens("identifier").alias("tokens")), self._frequent), "id")
+
+    @functools.cached_property
+    def _frequent(self) -> Staged:
+        return stage(self._token_counts.read())
 
     def _describe(self, rows: DataFrame) -> DataFrame:
         cells = converted_cells(rows, self._schema, "row")
         return rows.withColumns({"digest": text_digest(cells), "identifier": identifier(cells)}).drop("row")
 
 
-def _with_digests(rows: DataFrame, digests: Staged) -> DataFrame:
-    return lookup(rows, digests, "digest", "left_semi", balanced=True)
-
-
-def _unmatched_copies(source: DataFrame, target: DataFrame) -> DataFrame:
-    """(`side`, `identifier`, `copies`) from each side's distinct rows (`digest`, `identifier`, `copies`)."""
-    rows = labelled_union("side", {SOURCE: source, TARGET: target.select(source.columns)})
-    one_sided = rows.withColumn("alone", F.expr("min(side) OVER (PARTITION BY digest) = max(side) OVER (PARTITION BY digest)"))
-    return one_sided.where("alone").groupBy("side", "identifier").agg(F.sum("copies").alias("copies"))
+def _unmatched_copies(ledger: DataFrame, versions: Sequence[str]) -> DataFrame:
+    """Per `side` and `identifier`: a column per version of the target, with the rows unmatched under it."""
+    names = [SOURCE, *versions]
+    held = ledger.groupBy("digest", "identifier").agg(*[F.expr(f"sum(if(version = '{name}', copies, 0)) AS {name}") for name in names])
+    present = held.selectExpr("*", *[f"max({name}) OVER (PARTITION BY digest) > 0 AS in_{name}" for name in names])
+    lost = ", ".join(f"if(in_{name}, 0, source)" for name in versions)
+    added = ", ".join(f"if(in_source, 0, {name})" for name in versions)
+    return (
+        present.selectExpr("identifier", f"stack(2, 'source', {lost}, 'target', {added}) AS (side, {', '.join(versions)})")
+        .where(" OR ".join(f"{name} > 0" for name in versions))
+        .groupBy("side", "identifier")
+        .agg(*[F.sum(name).alias(name) for name in versions])
+    )

@@ -56,6 +56,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
     return spark.createDataFrame(pa.table(list(map(list, columns)), names=schema.names), schema)
 
 
+def positions(spark: SparkSession, count: int) -> DataFrame:
+    """The `position`s 0 to `count` - 1. Added to an aggregation's input, they keep groups that have no rows."""
+    return spark.range(0, count, 1, 1).selectExpr("int(id) AS position")
+
+
 def _supported(kind: pa.DataType) -> pa.DataType:
     """The nearest Arrow type that Spark has."""
     if pa.types.is_dictionary(kind):

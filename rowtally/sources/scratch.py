@@ -7,7 +7,7 @@ while it is written, so later steps can choose a join strategy from its real siz
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -33,9 +33,9 @@ class Staged:
     def fits_broadcast(self) -> bool:
         return self.bytes <= broadcast_limit(self.df.sparkSession)
 
-    def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Staged":
-        """A filter or projection of this table. The measured size stays as an upper bound."""
-        return replace(self, df=narrow(self.df))
+    def narrowed(self, part: DataFrame) -> "Staged":
+        """A filter or projection of this table, for which the measured size stays an upper bound."""
+        return replace(self, df=part)
 
 
 def stage(table: DataFrame, read_with: SparkSession | None = None, **metrics: Column) -> Staged:

@@ -26,5 +26,5 @@ class KnownRows:
             staged = stage(batch, read_with=known.df.sparkSession)
             batch, wanted = staged.df, stage(staged.df.select("digest").distinct())
             known = stage(lookup(known.df, wanted, "digest", "left_semi", balanced=True))
-        marked = lookup(batch, known.narrowed(lambda df: df.withColumn("matched", F.lit(True))), "digest", "left")
+        marked = lookup(batch, known.narrowed(known.df.withColumn("matched", F.lit(True))), "digest", "left")
         return marked.withColumn("matched", F.col("matched").isNotNull())

@@ -49,3 +49,7 @@ def assert_same_as_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     types = [_SPARK_TYPE_NAMES.get(name, name) for name in (str(kind).lower() for kind in expected.types)]
     assert result.dtypes == list(zip(expected.columns, types, strict=True)), (result.dtypes, expected.columns, types)
     return assert_same_rows(result, expected.fetchall())
+
+
+def physical_plan(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
