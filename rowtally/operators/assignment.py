@@ -1,17 +1,18 @@
 """One-to-one matchings over edges (`source_id`, `target_id`, `jaccard`) whose ids are unique across sides.
 
 Edges of different components never compete, so components of bounded size are solved inside tasks, many
-to a task. A component beyond `TASK_EDGES` is never gathered: it is solved, just as exactly, by joins.
+to a task. A component beyond `TASK_EDGES` is never gathered: joins wear it down, just as exactly.
 """
 
 import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtally.operators import graph_kernels
+from rowtally.operators.augmenting import augment_in_parallel
 from rowtally.operators.components import connected_components
 from rowtally.operators.lookup import lookup
 from rowtally.operators.ordering import number_rows
@@ -19,51 +20,57 @@ from rowtally.operators.sides import union_all
 from rowtally.sources.scratch import Staged, stage
 
 # The largest component that one task solves, and how many edges of small components are solved together.
-TASK_EDGES = 500_000
+TASK_EDGES = 1_000_000
 PACK_EDGES = 10_000
+# How many edges per node join the core of a large component in one pass.
+CORE_EDGES_PER_NODE = 3
+# Indexes are summed as whole numbers of this unit, so that ties are exact.
+WEIGHT_UNIT = 1e-12
 
 _ENDS = ["source_id", "target_id"]
 _EDGE = [*_ENDS, "jaccard"]
+_EDGE_SCHEMA = "source_id long, target_id long, jaccard double"
 
 
 def greedy_matching(edges: Staged) -> DataFrame:
     """Keeps an edge exactly if no kept edge with a higher index, or the same and lower ids, touches it."""
     kept = []
-    while edges.rows:
-        solved, large = _solve_small_components(edges, graph_kernels.greedy)
-        kept.append(solved)
+    while True:
+        packs, large = _split_by_size(edges)
+        kept.append(_greedy_in_tasks(packs))
         if large is None:
-            break
+            return union_all(kept)
         winners = stage(_certain_winners(large))
         kept.append(winners.df)
         for end in _ENDS:
             large = lookup(large, winners.narrowed(winners.df.select(end)), end, "left_anti")
         edges = stage(large)
-    return union_all(kept) if kept else edges.df
 
 
 def best_total_matching(edges: Staged) -> DataFrame:
     """The edges of a matching with the greatest sum of indexes."""
-    solved, large = _solve_small_components(edges, graph_kernels.best_total)
-    return solved if large is None else solved.unionByName(_augment_in_parallel(large))
+    return _priced_matching(edges, _solve_on_a_core).select(_EDGE)
 
 
-def _solve_small_components(edges: Staged, kernel: Callable[[pa.Table], pa.Table]) -> tuple[DataFrame, DataFrame | None]:
-    """The matching within all small components, and the staged edges of the large ones if there are any."""
+def _split_by_size(edges: Staged) -> tuple[DataFrame, DataFrame | None]:
+    """The edges of small components, each component in one `pack`; and the staged edges of large ones, if any."""
     labels = connected_components(edges.df.select(_ENDS))
-    small = lookup(edges.df, labels.narrowed(labels.df.toDF("source_id", "component")), "source_id")
-    oversized = stage(small.groupBy("component").count().where(F.col("count") > TASK_EDGES))
-    large = None
-    if oversized.rows:
-        marked = lookup(small, oversized, "component", "left", key_counts=oversized.df)
-        small, large = marked.where("count IS NULL"), stage(marked.where("count IS NOT NULL").select(_EDGE)).df
+    small, large = lookup(edges.df, labels.narrowed(labels.df.toDF("source_id", "component")), "source_id"), None
+    if edges.rows > TASK_EDGES:
+        oversized = stage(small.groupBy("component").count().where(F.col("count") > TASK_EDGES))
+        if oversized.rows:
+            marked = lookup(small, oversized, "component", "left", key_counts=oversized.df)
+            small, large = marked.where("count IS NULL"), stage(marked.where("count IS NOT NULL").select(_EDGE)).df
     packs = max(1, math.ceil(edges.rows / PACK_EDGES))
-    return _solve_packs(small.withColumn("pack", F.pmod(F.xxhash64("component"), F.lit(packs))), kernel), large
+    return small.select(*_EDGE, F.pmod(F.xxhash64("component"), F.lit(packs)).alias("pack")), large
 
 
-def _solve_packs(edges: DataFrame, kernel: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    packs = edges.select("pack", *_EDGE)
-    return packs.groupBy("pack").applyInArrow(kernel, packs.schema.toNullable()).drop("pack")
+def _in_tasks(packs: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return packs.groupBy("pack").applyInArrow(lambda edges: kernel(edges.drop_columns("pack")), schema)
+
+
+def _greedy_in_tasks(packs: DataFrame) -> DataFrame:
+    return _in_tasks(packs, graph_kernels.greedy, _EDGE_SCHEMA)
 
 
 def _certain_winners(edges: DataFrame) -> DataFrame:
@@ -75,67 +82,41 @@ def _certain_winners(edges: DataFrame) -> DataFrame:
     ranked = number_rows(edges, [F.desc("jaccard"), *_ENDS])
     firsts = [ranked.groupBy(end).agg(F.min("ordinal").alias("ordinal")).select("ordinal") for end in _ENDS]
     mutual = ranked.join(firsts[0].join(firsts[1], "ordinal"), "ordinal", "left_semi").select(_EDGE)
-    leading = ranked.where(F.col("ordinal") <= TASK_EDGES).withColumn("pack", F.lit(0))
-    return mutual.unionByName(_solve_packs(leading, graph_kernels.greedy)).distinct()
+    leading = ranked.where(F.col("ordinal") <= TASK_EDGES).select(*_EDGE, F.lit(0).alias("pack"))
+    return mutual.unionByName(_greedy_in_tasks(leading)).distinct()
 
 
-def _augment_in_parallel(edges: DataFrame) -> DataFrame:
-    """Successive shortest paths, many at a time.
+def _priced_matching(edges: Staged, solve_large: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A best matching with each edge's `weight`, and the `price` of its target that proves it best."""
+    packs, large = _split_by_size(edges)
+    solved = _in_tasks(_weighted(packs), graph_kernels.best_total, f"{_EDGE_SCHEMA}, weight long, price long")
+    return solved if large is None else solved.unionByName(solve_large(_weighted(large)))
 
-    The matching is always the best one for the sources admitted so far. Each waiting source bids for the
-    target that gains most after the cost of vacating it. The cheapest ways to vacate targets form a forest,
-    so the best bid of each tree can be carried out without touching another's path. A source that cannot
-    gain now never will, because costs only rise.
-    """
-    weighted = edges.withColumn("weight", F.round(F.col("jaccard") * graph_kernels.WEIGHT_SCALE).cast("long"))
-    held, waiting = stage(weighted.limit(0)), stage(weighted)
-    while waiting.rows:
-        offers = _offers(waiting.df, _vacating_costs(weighted, held)).where("gain > 0")
-        bids = stage(_best_offer(offers, "source_id"))
-        winners = stage(_best_offer(bids.df, "tree"))
-        moves = winners.df.select(F.inline("moves"))
-        staying = held.df.join(moves, "source_id", "left_anti").join(moves, "target_id", "left_anti")
-        held = stage(staying.unionByName(moves))
-        losers = bids.narrowed(bids.df.select("source_id").join(winners.df, "source_id", "left_anti"))
-        waiting = stage(lookup(waiting.df, losers, "source_id", "left_semi"))
-    return held.df.select(_EDGE)
-
-
-def _vacating_costs(edges: DataFrame, held: Staged) -> Staged:
-    """For each held target: the least `cost` of freeing it, the `moves` that do so, and the `tree` they end in.
-
-    At first each holder simply goes without. Passes then let holders move on to other targets, until no
-    cost falls (Bellman and Ford).
+
+def _solve_on_a_core(edges: DataFrame) -> DataFrame:
+    """Solves large components on a few edges per node, adding more only where the prices show a gain.
+
+    Components are mostly large because they are dense, and their core is small or falls apart. Once no
+    edge outside the core is worth more than its two ends get now, the matching is best for all edges.
     """
-    no_moves = "slice(array(struct(source_id, target_id, jaccard, weight)), 1, 0) AS moves"
-    costs = stage(held.df.selectExpr("target_id", "weight AS cost", "target_id AS tree", no_moves))
-    holdings = held.narrowed(held.df.selectExpr("source_id", "target_id AS held_id", "weight AS held_weight"))
-    alternatives = stage(lookup(edges, holdings, "source_id").where("target_id != held_id"))
-    improved = alternatives.rows
-    while improved:
-        detours = _best_offer(_offers(alternatives.df, costs), "held_id").selectExpr(
-            "held_id AS target_id", "struct(held_weight - gain AS cost, tree, moves) AS detour"
-        )
-        compared = costs.df.join(detours, "target_id", "left").withColumn("improved", F.expr("detour.cost < cost"))
-        cheaper = [f"if(improved, detour.{name}, {name}) AS {name}" for name in ("cost", "tree", "moves")]
-        costs = stage(compared.selectExpr("target_id", *cheaper, "improved"), improved=F.count_if("improved"))
-        improved, costs = costs.metrics["improved"], costs.narrowed(costs.df.drop("improved"))
-    return costs
-
-
-def _offers(edges: DataFrame, costs: Staged) -> DataFrame:
-    """Adds to each edge the `gain` of taking it, the `moves` that this entails, and the `tree` they end in."""
-    move = "array(struct(source_id, target_id, jaccard, weight))"
-    return lookup(edges, costs, "target_id", "left").withColumns(
-        {
-            "gain": F.expr("weight - coalesce(cost, 0)"),
-            "tree": F.expr("coalesce(tree, target_id)"),
-            "moves": F.expr(f"coalesce(concat({move}, moves), {move})"),
-        }
-    )
-
-
-def _best_offer(offers: DataFrame, key: str) -> DataFrame:
-    """The offer with the highest gain per key. Ties are scattered, so that equal bidders pick different targets."""
-    rank = F.struct("gain", F.xxhash64(*_ENDS))
-    return offers.groupBy(key).agg(F.max_by(F.struct(*offers.columns), rank).alias("best")).select("best.*")
+    core, tempting = edges.select(_EDGE).limit(0), edges.withColumn("gain", F.col("weight"))
+    while True:
+        grown = stage(union_all([core, *[_most_tempting(tempting, end) for end in _ENDS]]).distinct())
+        matching = stage(_priced_matching(grown, augment_in_parallel))
+        profits = matching.narrowed(matching.df.selectExpr("source_id", "weight - price AS profit"))
+        prices = matching.narrowed(matching.df.select("target_id", "price"))
+        priced = lookup(lookup(edges, profits, "source_id", "left"), prices, "target_id", "left")
+        gainful = stage(priced.withColumn("gain", F.expr("weight - nvl(profit, 0) - nvl(price, 0)")).where("gain > 0"))
+        if not gainful.rows:
+            return matching.df
+        core, tempting = grown.df, gainful.df
+
+
+def _most_tempting(edges: DataFrame, end: str) -> DataFrame:
+    """Each node's edges of highest `gain`. Spark cuts every partition to its own before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(end).orderBy(F.desc("gain"), F.xxhash64(*_ENDS)))
+    return edges.withColumn("place", place).where(F.col("place") <= CORE_EDGES_PER_NODE).select(_EDGE)
+
+
+def _weighted(edges: DataFrame) -> DataFrame:
+    return edges.withColumn("weight", F.floor(F.col("jaccard") / WEIGHT_UNIT + 0.5))

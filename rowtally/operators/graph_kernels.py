@@ -9,8 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# Scores are summed as integers of this unit, so that ties are exact.
-WEIGHT_SCALE = 10**12
+_UNPAIRED = -1
 
 
 def local_roots(batches: Iterable[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
@@ -30,54 +29,72 @@ def greedy(edges: pa.Table) -> pa.Table:
     """Takes edges by falling `jaccard`, then rising ids, skipping those whose source or target is taken."""
     ranked = edges.sort_by([("jaccard", "descending"), ("source_id", "ascending"), ("target_id", "ascending")])
     taken, kept = set(), []
-    for position, ends in enumerate(zip(ranked["source_id"].to_pylist(), ranked["target_id"].to_pylist())):
+    for edge, ends in enumerate(zip(ranked["source_id"].to_pylist(), ranked["target_id"].to_pylist(), strict=True)):
         if taken.isdisjoint(ends):
             taken.update(ends)
-            kept.append(position)
+            kept.append(edge)
     return ranked.take(kept)
 
 
 def best_total(edges: pa.Table) -> pa.Table:
-    """A matching of greatest total `jaccard`, by shortest augmenting paths with target prices (Kuhn, 1955)."""
+    """A matching of greatest total `weight`, by shortest augmenting paths (Kuhn, 1955).
+
+    Each chosen edge gets its target's `price`. At these prices no source would rather have another target.
+    """
     edges = edges.sort_by([("source_id", "ascending"), ("target_id", "ascending")])
-    sources, targets = edges["source_id"].to_pylist(), edges["target_id"].to_pylist()
-    weights = [round(score * WEIGHT_SCALE) for score in edges["jaccard"].to_pylist()]
-    options = defaultdict(list)
-    for edge, source in enumerate(sources):
-        options[source].append(edge)
-
-    price, held_by, holds = defaultdict(int), {}, {}
-    for newcomer in options:
-        # A step is (loss so far, whether it displaces someone, edge or -1 for staying unpaired, source).
+    market = _Market(edges)
+    for source in market.edges_of:
+        market.admit(source)
+    prices = pa.array([market.price[target] for target in market.edge_to], pa.int64())
+    return edges.take(list(market.edge_to.values())).append_column("price", prices)
+
+
+class _Market:
+    """The best matching of the sources admitted so far. An edge is known by its row number."""
+
+    def __init__(self, edges: pa.Table):
+        self.source, self.target, self.weight = (edges[name].to_pylist() for name in ("source_id", "target_id", "weight"))
+        self.edges_of = defaultdict(list)
+        for edge, source in enumerate(self.source):
+            self.edges_of[source].append(edge)
+        self.price = defaultdict(int)
+        self.edge_from, self.edge_to = {}, {}
+
+    def admit(self, newcomer: int) -> None:
+        """Finds the cheapest chain of displacements that ends at a free target or with someone going without."""
+        # A step is (loss so far, whether it displaces someone, the edge taken, the source that takes it).
         steps, reached, mover, loss = [], {}, newcomer, 0
         while True:
-            heapq.heappush(steps, (loss, False, -1, mover))
-            for edge in options[mover]:
-                if (target := targets[edge]) not in reached:
-                    heapq.heappush(steps, (loss + price[target] - weights[edge], target in held_by, edge, mover))
+            heapq.heappush(steps, (loss, False, _UNPAIRED, mover))
+            for edge in self.edges_of[mover]:
+                if (target := self.target[edge]) not in reached:
+                    heapq.heappush(steps, (loss + self.price[target] - self.weight[edge], target in self.edge_to, edge, mover))
             loss, displaces, edge, mover = heapq.heappop(steps)
-            while displaces and targets[edge] in reached:
+            while displaces and self.target[edge] in reached:
                 loss, displaces, edge, mover = heapq.heappop(steps)
             if not displaces:
                 break
-            reached[targets[edge]] = (loss, edge)
-            lost_edge = held_by[targets[edge]]
-            mover, loss = sources[lost_edge], loss + weights[lost_edge] - price[targets[edge]]
+            target = self.target[edge]
+            reached[target] = (loss, edge)
+            lost_edge = self.edge_to[target]
+            mover, loss = self.source[lost_edge], loss + self.weight[lost_edge] - self.price[target]
 
         for target, (loss_there, _) in reached.items():
-            price[target] += loss - loss_there
-        while True:
-            vacated = holds.pop(mover, None)
-            if edge >= 0:
-                holds[mover] = held_by[targets[edge]] = edge
-            if vacated is None:
-                break
-            edge = reached[targets[vacated]][1]
-            mover = sources[edge]
-    return edges.take(sorted(holds.values()))
+            self.price[target] += loss - loss_there
+        while (vacated := self._move(mover, edge)) is not None:
+            edge = reached[self.target[vacated]][1]
+            mover = self.source[edge]
+
+    def _move(self, source: int, edge: int) -> int | None:
+        """Gives a source another edge, or none, and returns the edge that it had."""
+        vacated = self.edge_from.pop(source, None)
+        if edge != _UNPAIRED:
+            self.edge_from[source] = self.edge_to[self.target[edge]] = edge
+        return vacated
 
 
 def _roots(edges: pa.Table) -> pa.RecordBatch:
+    """Hooks each root under the lowest root next to it and flattens the trees, until no edge joins two trees."""
     ends = np.concatenate([edges["left"].to_numpy(), edges["right"].to_numpy()])
     _, first, index = np.unique(_scrambled(ends), return_index=True, return_inverse=True)
     nodes, parent = ends[first], np.arange(len(first))

@@ -67,7 +67,13 @@ def test_kernels_equal_brute_force(scores):
     edges = [(*ends, score) for ends, score in scores.items()]
     table = pa.table(list(map(list, zip(*edges, strict=True))), names=["source_id", "target_id", "jaccard"])
     assert_same_rows(graph_kernels.greedy(table), greedy_by_definition(edges))
-    assert_best_total(rows_of(graph_kernels.best_total(table)), edges)
+
+    weights = [round(score / assignment.WEIGHT_UNIT) for score in scores.values()]
+    chosen = rows_of(graph_kernels.best_total(table.append_column("weight", [weights])))
+    assert_best_total([edge[:3] for edge in chosen], edges)
+    gets = {node: share for s, t, _, weight, price in chosen for node, share in ((s, weight - price), (t, price))}
+    assert min(gets.values()) >= 0
+    assert all(gets.get(s, 0) + gets.get(t, 0) >= weight for (s, t), weight in zip(scores, weights, strict=True))
 
 
 def test_components_of_long_chains_and_hubs(spark, configure, at_any_size):
@@ -80,8 +86,9 @@ def test_components_of_long_chains_and_hubs(spark, configure, at_any_size):
     assert {frozenset(n for n, c in labels if c == label) for _, label in labels} == components_of(edges)
 
 
-@pytest.mark.parametrize("task_edges", [1000, 4])
-def test_matchings_are_exact_inside_and_across_tasks(spark, monkeypatch, task_edges):
+@pytest.mark.parametrize(("task_edges", "core_edges"), [(1000, 3), (9, 1), (4, 5)])
+def test_matchings_are_exact_inside_and_across_tasks(spark, monkeypatch, task_edges, core_edges):
+    monkeypatch.setattr(assignment, "CORE_EDGES_PER_NODE", core_edges)
     monkeypatch.setattr(assignment, "TASK_EDGES", task_edges)
     monkeypatch.setattr(assignment, "PACK_EDGES", 20)
     edges = tangles(seed=5)
