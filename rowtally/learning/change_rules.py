@@ -12,19 +12,25 @@ from pyspark.sql import types as T
 from rowtally.functions.cells import TIME_TYPES, Cell, cell_text, cells_of
 from rowtally.learning.rule_proposals import proposals
 from rowtally.operators.edits import changed_cells
-from rowtally.operators.lookup import lookup
+from rowtally.operators.lookup import lookup, sparse_lookup
 from rowtally.operators.sides import SOURCE
 from rowtally.sources.scratch import stage
 
 UNEXPLAINED = "unexplained"
 ANY_ROW = "any row"
+# A rule must explain one in this many edited cells, or chance would yield rules without end in a large table.
+MOST_RULES = 10_000
 
 # A condition must hold for this share of a rule's cells, and make the rule this much more likely.
 _LEAST_COVERAGE = 0.8
 _LEAST_LIFT = 1.5
+# That chance alone gathered a rule's cells under a condition must be less likely than exp(-evidence).
+_LEAST_EVIDENCE = 15
 # Longer values make no readable condition.
 _LONGEST_CONDITION_VALUE = 40
 
+_RULE = ["column_name", "rule"]
+
 
 def change_rules(pairs: DataFrame, source: DataFrame, least_cells: int = 3) -> DataFrame:
     """One row per column and rule for pairs (`source`, `target`) whose source rows come from `source`.
@@ -34,13 +40,12 @@ def change_rules(pairs: DataFrame, source: DataFrame, least_cells: int = 3) -> D
     `rows_in_scope` source rows meet and of which the share `hit_rate` was edited by the rule.
     """
     cells = _explained_cells(pairs, least_cells)
-    rules = cells.groupBy("column_name", "rule").agg(
+    rules = cells.groupBy(_RULE).agg(
         F.count("*").alias("cell_count"),
         F.expr("min(struct(nvl(length(source_value), 0), source_value, target_value)) AS example"),
     )
-    return rules.join(_scopes(cells, source), ["column_name", "rule"]).selectExpr(
-        "column_name",
-        "rule",
+    return _with_scopes(rules, cells, source).selectExpr(
+        *_RULE,
         "cell_count",
         "cell_count / sum(cell_count) OVER (PARTITION BY column_name) AS column_share",
         "applies_where",
@@ -63,43 +68,55 @@ def _explained_cells(pairs: DataFrame, least_cells: int) -> DataFrame:
             "proposals",
             _conditions(row).alias("conditions"),
         )
-    ).df
-    votes = cells.select("id", "column_name", F.posexplode("proposals").alias("preference", "rule"))
-    votes = votes.withColumn("rule_id", F.xxhash64("column_name", "rule"))
-    support = stage(votes.groupBy("rule_id").count().where(F.col("count") >= least_cells))
+    )
+    enough = F.col("count") >= max(least_cells, cells.rows // MOST_RULES)
+    votes = cells.df.select("id", "column_name", F.posexplode("proposals").alias("preference", "rule"))
+    votes = votes.withColumn("rule_id", F.xxhash64(*_RULE))
+    support = stage(votes.groupBy("rule_id").count().where(enough))
     chosen = stage(
         lookup(votes, support, "rule_id", key_counts=support.df)
         .groupBy("id")
         .agg(F.expr("min(struct(-count, preference, rule, rule_id)) AS best"))
         .select("id", "best.rule", "best.rule_id")
     ).df
-    kept = stage(chosen.groupBy("rule_id").count().where(F.col("count") >= least_cells))
+    kept = stage(chosen.groupBy("rule_id").count().where(enough))
     explained = lookup(chosen, kept, "rule_id", "left_semi", key_counts=kept.df)
-    return cells.join(explained, "id", "left").fillna({"rule": UNEXPLAINED})
+    return cells.df.join(explained, "id", "left").fillna({"rule": UNEXPLAINED})
 
 
-def _scopes(cells: DataFrame, source: DataFrame) -> DataFrame:
-    """Per rule, the condition under which it is most frequent, if that is clearly better than none."""
-    hits = cells.select("column_name", "rule", F.explode("conditions").alias("condition")).groupBy("column_name", "rule", "condition").count()
-    totals = cells.groupBy("column_name", "rule").agg(F.count("*").alias("cell_count"))
-    covering = stage(hits.join(totals, ["column_name", "rule"]).where(F.col("count") >= F.col("cell_count") * _LEAST_COVERAGE))
-    met = source.select(F.explode(_conditions(cells_of(source))).alias("condition"))
-    wanted = covering.narrowed(covering.df.select("condition").distinct())
-    sizes = lookup(met, wanted, "condition", "left_semi").groupBy("condition").agg(F.count("*").alias("rows_in_scope"))
-    best = f"""max(struct(count / rows_in_scope * if(condition = '{ANY_ROW}', {_LEAST_LIFT}, 1) AS merit,
-                          condition AS applies_where, rows_in_scope, count / rows_in_scope AS hit_rate)) AS best"""
-    return covering.df.join(sizes, "condition").groupBy("column_name", "rule").agg(F.expr(best)).select("column_name", "rule", "best.*")
+def _with_scopes(rules: DataFrame, cells: DataFrame, source: DataFrame) -> DataFrame:
+    """Adds to each rule the condition under which it is most frequent, if one is clearly better than none."""
+    met_by_cells = cells.select(*_RULE, F.explode("conditions").alias("applies_where"))
+    hits = met_by_cells.groupBy(*_RULE, "applies_where").agg(F.count("*").alias("hits"))
+    candidates = stage(hits.join(rules, _RULE).where(f"hits >= cell_count * {_LEAST_COVERAGE}"))
+
+    met_by_rows = source.select(F.explode(_conditions(cells_of(source))).alias("applies_where"))
+    wanted = candidates.narrowed(candidates.df.select("applies_where").distinct())
+    sizes = sparse_lookup(met_by_rows, wanted, "applies_where").groupBy("applies_where").count()
+    return (
+        candidates.df.join(sizes.withColumnRenamed("count", "rows_in_scope"), "applies_where")
+        .selectExpr(
+            "*",
+            "hits / rows_in_scope AS hit_rate",
+            "hits / rows_in_scope / cell_count * max(rows_in_scope) OVER (PARTITION BY column_name, rule) AS lift",
+        )
+        .where(f"applies_where = '{ANY_ROW}' OR (lift >= {_LEAST_LIFT} AND (hits - 1) * ln(lift) >= {_LEAST_EVIDENCE})")
+        .withColumn("place", F.expr("rank() OVER (PARTITION BY column_name, rule ORDER BY lift DESC, applies_where)"))
+        .where("place = 1")
+    )
 
 
 def _conditions(row: list[Cell]) -> Column:
     """The readable conditions that a row meets: one per cell, and the year and month of each time."""
     conditions = [F.lit(ANY_ROW)]
     for cell in row:
-        text, name = cell_text(cell), F.lit(cell.name)
-        equals = F.when(F.length(text) <= _LONGEST_CONDITION_VALUE, F.concat(name, F.lit(" = '"), text, F.lit("'")))
-        conditions.append(F.when(cell.value.isNull(), f"{cell.name} is null").otherwise(equals))
+        text = cell_text(cell)
+        equals = F.concat(F.lit(f"{cell.name} = '"), text, F.lit("'"))
+        readable = F.length(text) <= _LONGEST_CONDITION_VALUE
+        conditions.append(F.when(cell.value.isNull(), f"{cell.name} is null").when(readable, equals))
         if isinstance(cell.type, TIME_TYPES):
-            conditions += [F.concat(name, F.lit(" in "), F.substring(text, 1, len(unit))) for unit in ("yyyy", "yyyy-MM")]
+            periods = [F.substring(text, 1, len(period)) for period in ("yyyy", "yyyy-MM")]
+            conditions += [F.concat(F.lit(f"{cell.name} in "), period) for period in periods]
         elif isinstance(cell.type, T.StringType):
             conditions.append(F.when(F.octet_length(text) > F.length(text), f"{cell.name} is not ASCII"))
     return F.array_compact(F.array(*conditions))

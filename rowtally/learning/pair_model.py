@@ -1,5 +1,6 @@
 """A model that tells an edited copy of a row from a row that merely looks alike."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -10,13 +11,16 @@ from pyspark.sql import types as T
 
 from rowtally.errors import ReconciliationError
 from rowtally.functions.cells import TIME_TYPES, Cell, cell_pairs, cell_text, microseconds
-from rowtally.operators.sides import SOURCE
+from rowtally.operators.sides import SIDES, SOURCE
 from rowtally.sources.editions import Editions
-from rowtally.sources.scratch import stage
+from rowtally.sources.scratch import Staged, stage
+
+logger = logging.getLogger(__name__)
 
 # Texts further apart than this many edits are simply different, which keeps long texts cheap to compare.
 _MOST_EDITS = 8
 _HOUR = 3_600_000_000
+_EXAMPLES_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -31,15 +35,18 @@ class PairModel:
 
     @classmethod
     def train(cls, pairs: DataFrame, trees: int = 30, depth: int = 8) -> "PairModel":
-        """Learns from pairs (`source`, `target`, `label`); those with a null label are ignored."""
-        labelled = pairs.where("label IS NOT NULL")
-        examples = stage(_with_features(labelled).select("features", F.col("label").cast("double")))
+        """Learns from pairs (`source`, `target`, `label`). Without any label, the model believes one half."""
+        examples = _examples(pairs.where("label IS NOT NULL"))
         if not examples.rows:
-            raise ReconciliationError("There are no labelled pairs to learn from")
+            logger.warning("There are no labelled pairs to learn from")
+            blanks = [F.lit(None).cast(pairs.schema[side].dataType).alias(side) for side in SIDES]
+            examples = _examples(pairs.sparkSession.range(1).select(*blanks, F.lit(0.5).alias("label")))
+        # The forest draws its samples by position, so positions are made to depend on content alone.
+        arranged = examples.df.repartition(examples.rows // _EXAMPLES_PER_TASK + 1, "lot").sortWithinPartitions("lot")
         learner = RandomForestRegressor(
             numTrees=trees, maxDepth=depth, minInstancesPerNode=2, featureSubsetStrategy="onethird", seed=0
         )
-        return cls(learner.fit(examples.df.withColumn("features", array_to_vector("features"))), _row_type(pairs))
+        return cls(learner.fit(arranged.withColumn("features", array_to_vector("features"))), _row_type(pairs))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PairModel":
@@ -70,6 +77,11 @@ def _row_type(pairs: DataFrame) -> str:
     return pairs.schema[SOURCE].dataType.simpleString()
 
 
+def _examples(labelled: DataFrame) -> Staged:
+    described = _with_features(labelled.withColumn("lot", F.xxhash64("*")))
+    return stage(described.select("lot", "features", F.col("label").cast("double")))
+
+
 def _with_features(pairs: DataFrame) -> DataFrame:
     """Adds the array `features`: the distances within each column, and how many cells differ and are missing."""
     distances, conflicts, gaps = [], [], []

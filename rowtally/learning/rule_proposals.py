@@ -1,6 +1,6 @@
 """The families of rules that an edited cell can propose. Within a family, earlier rules win ties."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,8 @@ _TEXT_RULES = [
     ("new = initcap(old)", "'capitalise words'"),
     ("new = trim(old)", "'trim blanks'"),
     ("trim(new) = trim(old) AND length(new) > length(old)", "'pad with blanks'"),
+    ("new = replace(old, ' ', '  ')", "'double the blanks'"),
+    (r"new = regexp_replace(old, r'\r?\n', '')", "'drop the line breaks'"),
     ("same_composed", "'change the Unicode form'"),
     ("new = misread", "'read UTF-8 as Windows-1252'"),
     ("collate(new, 'UNICODE_AI') = collate(old, 'UNICODE_AI') AND NOT same_composed", "'drop or change accents'"),
@@ -29,7 +31,7 @@ _TEXT_RULES = [
         )
         for length in (0, 1, 2)
     ],
-    ("sort_array(split(old, '[ ,]+')) = sort_array(split(new, '[ ,]+')) AND parting = 1", "'reorder the words'"),
+    ("sort_array(split(old, '[ ,_]+')) = sort_array(split(new, '[ ,_]+')) AND parting = 1", "'reorder the words'"),
 ]
 _NUMBER_RULES = [
     *[(f"new_number = round(old_number, {digits})", f"'round to {digits} decimals'") for digits in range(4)],
@@ -62,9 +64,11 @@ _BOOLEAN_RULES = [("old != new", "'invert'")]
 _GENERAL_RULES = [
     ("new IS NULL", "'set to null'"),
     ("new != ''", "concat('copy from ', donor)"),
+    ("startswith(new, old)", "concat('merge with ', merged)"),
+    ("new = overlay(old, reverse(substr(old, parting, 2)), parting)", "'swap two neighbouring characters'"),
     ("old IS NULL", """concat('fill null with "', new, '"')"""),
     ("true", """concat('recode "', old, '" as "', new, '"')"""),
-    ("true", """concat('set to "', new, '"')"""),
+    ("old IS NOT NULL", """concat('set to "', new, '"')"""),
 ]
 _FAMILIES = [
     (T.StringType, _TEXT_RULES),
@@ -79,16 +83,35 @@ _WINDOWS_BYTES = bytes(range(0x80, 0xA0))
 
 
 def proposals(cells: DataFrame, row: list[Cell]) -> DataFrame:
-    """Adds the array `proposals` to changed cells: the description of every rule that fits. `row` is the source row."""
+    """Adds to changed cells the array `proposals`, which describes every rule that fits. `row` is the source row."""
+    families = [
+        F.when(
+            F.col("column_name").isin([cell.name for cell in row if isinstance(cell.type, family)]),
+            F.expr("array(" + ", ".join(f"if({fits}, {description}, NULL)" for fits, description in rules) + ")"),
+        )
+        for family, rules in _FAMILIES
+    ]
+    fitting = F.array_distinct(F.array_compact(F.flatten(F.array_compact(F.array(*families)))))
+    return _with_terms(cells, row).select(*cells.columns, fitting.alias("proposals"))
+
+
+def _with_terms(cells: DataFrame, row: list[Cell]) -> DataFrame:
+    """Adds the terms that the rules speak of. `parting` is the first position at which the two texts differ."""
     old, new = F.col("source_value"), F.col("target_value")
     as_latin = F.decode(old.cast("binary"), "ISO-8859-1")
-    described = cells.withColumns(
+    latin, windows = _WINDOWS_BYTES.decode("latin-1"), _WINDOWS_BYTES.decode("cp1252", "replace")
+
+    def column_holding(text: Column) -> Column:
+        return F.coalesce(*[F.when(cell_text(cell) == text, cell.name) for cell in row])
+
+    return cells.withColumns(
         {
             "old": old,
             "new": new,
             "same_composed": composed(old) == composed(new),
-            "misread": F.translate(as_latin, _WINDOWS_BYTES.decode("latin-1"), _WINDOWS_BYTES.decode("cp1252", "replace")),
-            "donor": F.coalesce(*[F.when(cell_text(cell) == new, cell.name) for cell in row]),
+            "misread": F.translate(as_latin, latin, windows),
+            "donor": column_holding(new),
+            "merged": column_holding(F.nullif(F.substr(new, F.length(old) + 2), F.lit(""))),
         }
     ).selectExpr(
         "*",
@@ -100,12 +123,3 @@ def proposals(cells: DataFrame, row: list[Cell]) -> DataFrame:
         "try_cast(new AS timestamp_ntz) AS new_time",
         "timestampdiff(MICROSECOND, old_time, new_time) AS shift",
     )
-    families = [
-        F.when(
-            F.col("column_name").isin([cell.name for cell in row if isinstance(cell.type, family)]),
-            F.expr("array(" + ", ".join(f"if({fits}, {description}, NULL)" for fits, description in rules) + ")"),
-        )
-        for family, rules in _FAMILIES
-    ]
-    fitting = F.array_distinct(F.array_compact(F.flatten(F.array_compact(F.array(*families)))))
-    return described.select(*cells.columns, fitting.alias("proposals"))

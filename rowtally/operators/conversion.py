@@ -7,9 +7,8 @@ from pyspark.sql import types as T
 from rowtally.functions.cells import Cell, as_struct, cells_of
 from rowtally.functions.convert import convert, same_type
 from rowtally.functions.identity import strict_digest
-from rowtally.operators.lookup import lookup
+from rowtally.operators.lookup import pick_keys, sparse_lookup
 from rowtally.operators.schema import converted_cells, require_comparable
-from rowtally.sources.scratch import stage
 
 
 def conversion_losses(target: DataFrame, schema: T.StructType) -> DataFrame:
@@ -35,15 +34,10 @@ def duplicates_from_conversion(target: DataFrame, schema: T.StructType) -> DataF
     converted = converted_cells(target, schema)
     raw = strict_digest([cell for cell, _ in _conversions(target, schema)])
     rows = target.select(as_struct(converted).alias("row"), strict_digest(converted).alias("digest"), raw.alias("raw"))
-    merged = stage(
-        rows.groupBy("digest", "raw")
-        .count()
-        .groupBy("digest")
-        .agg(F.count("*").alias("raw_variants"), F.sum("count").alias("copies"))
-        .where("raw_variants > 1")
-    )
-    found = lookup(rows.drop("raw"), merged, "digest", key_counts=merged.df.selectExpr("digest", "copies AS count"))
-    return found.select("row", "raw_variants", "copies").distinct()
+    variants = rows.groupBy("digest", "raw").count()
+    origins = variants.groupBy("digest").agg(F.count("*").alias("raw_variants"), F.sum("count").alias("copies"))
+    merged, key_counts = pick_keys(origins, "digest", "copies", "raw_variants > 1")
+    return sparse_lookup(rows.drop("raw"), merged, "digest", key_counts).select("row", "raw_variants", "copies").distinct()
 
 
 def _conversions(target: DataFrame, schema: T.StructType) -> list[tuple[Cell, Cell]]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowtally.functions.cells import cells_of
 from rowtally.functions.identity import Identity, as_fingerprint, strict_digest, text_digest
 from rowtally.operators.copies import collapse_copies, expand_copies
-from rowtally.operators.lookup import likely_partners, lookup
+from rowtally.operators.lookup import lookup, pick_keys, sparse_lookup
 from rowtally.operators.sides import SOURCE, TARGET, count_sides, on_side, pack, stack
 from rowtally.sources.scratch import Staged, stage
 
@@ -22,6 +22,7 @@ MATCHED_SAMPLE_ROWS = 1000
 
 _MATCHED = "(source_copies > 0 AND target_copies > 0)"
 _REPEATED = "(source_copies > 1 OR target_copies > 1)"
+_COPIES = "source_copies + target_copies"
 _LOT = "xxhash64(digest) AS lot"
 
 
@@ -35,18 +36,16 @@ def tally(rows: DataFrame) -> DataFrame:
     return rows.groupBy("digest").agg(*count_sides("copies"))
 
 
-def rows_behind(rows: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
-    """Joins rows to some entries of their tally, whose counts tell which digests are hot."""
-    staged = stage(entries)
-    counts = staged.df.selectExpr("digest", "source_copies + target_copies AS count")
-    candidates = rows if how == "left_anti" else likely_partners(rows, staged, "digest")
-    return lookup(candidates, staged, "digest", how, counts)
+def rows_behind(rows: DataFrame, counts: DataFrame, wanted: str) -> DataFrame:
+    """Joins rows to those entries of their tally `counts` that meet the SQL condition `wanted`."""
+    entries, key_counts = pick_keys(counts, "digest", _COPIES, wanted)
+    return sparse_lookup(rows, entries, "digest", key_counts)
 
 
 def unmatched_rows(source: DataFrame, target: DataFrame, identity: Identity = text_digest) -> DataFrame:
     """Every copy of each row that the other table lacks: (`side`, `row`). Copy counts do not affect matching."""
     rows = with_digest(stack(source, target), identity)
-    return rows_behind(rows, tally(rows).where(f"NOT {_MATCHED}"), "left_semi").select("side", "row")
+    return rows_behind(rows, tally(rows), f"NOT {_MATCHED}").select("side", "row")
 
 
 def distinct_unmatched(source: DataFrame, target: DataFrame, identity: Identity = text_digest) -> DataFrame:
@@ -57,8 +56,8 @@ def distinct_unmatched(source: DataFrame, target: DataFrame, identity: Identity
 def matched_rows(source: DataFrame, target: DataFrame, identity: Identity = text_digest) -> DataFrame:
     """Every source row that the target has, as often as the source has it."""
     rows = with_digest(stack(source, target), identity)
-    missing = tally(rows).where("target_copies = 0")
-    return rows_behind(rows.where(on_side(SOURCE)), missing, "left_anti").select("row.*")
+    missing, key_counts = pick_keys(tally(rows), "digest", "source_copies", "target_copies = 0")
+    return lookup(rows.where(on_side(SOURCE)), missing, "digest", "left_anti", key_counts).select("row.*")
 
 
 def matched_sample(
@@ -66,8 +65,8 @@ def matched_sample(
 ) -> DataFrame:
     """At most `size` matched source rows, chosen by digest: spread over the table and the same in every run."""
     rows = with_digest(stack(source, target), identity)
-    chosen = tally(rows).where(_MATCHED).orderBy("digest").limit(size)
-    sample = rows_behind(rows.where(on_side(SOURCE)), chosen, "left_semi")
+    chosen = stage(tally(rows).where(_MATCHED).orderBy("digest").limit(size))
+    sample = sparse_lookup(rows.where(on_side(SOURCE)), chosen, "digest")
     return _draw(collapse_copies(sample.selectExpr("row", _LOT)), size)
 
 
@@ -87,7 +86,7 @@ def duplicate_rows(table: DataFrame, identity: Identity = text_digest) -> DataFr
     """All n copies, not n - 1, of each row that one table repeats."""
     rows = with_digest(pack(table), identity)
     repeated = stage(rows.groupBy("digest").count().where("count > 1"))
-    return lookup(rows, repeated, "digest", "left_semi", key_counts=repeated.df).select("row.*")
+    return sparse_lookup(rows, repeated, "digest", key_counts=repeated.df).select("row.*")
 
 
 def copy_count_diff(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -123,8 +122,8 @@ def compare_strict(source: DataFrame, target: DataFrame) -> DataFrame:
     counts = rows.groupBy("digest").agg(F.min("text_digest").alias("text_digest"), *count_sides("copies"))
     same_text = Window.partitionBy("text_digest")
     hidden = F.least(F.max("source_copies").over(same_text), F.max("target_copies").over(same_text)) > 0
-    differing = counts.withColumn("hidden_by_text", hidden).where(f"NOT {_MATCHED}").drop("text_digest")
-    return rows_behind(rows.drop("text_digest"), differing).select("side", "row", "hidden_by_text")
+    marked = counts.withColumn("hidden_by_text", hidden).drop("text_digest")
+    return rows_behind(rows.drop("text_digest"), marked, f"NOT {_MATCHED}").select("side", "row", "hidden_by_text")
 
 
 @dataclass(frozen=True)
@@ -175,7 +174,7 @@ def exact_findings(source: DataFrame, target: DataFrame, identity: Identity, sam
     faultless = f"{_MATCHED} AND NOT {_REPEATED}"
     entries = counts.where(f"NOT ({faultless})").union(counts.where(faultless).orderBy("digest").limit(sample_size))
     return collapse_copies(
-        rows_behind(rows, entries).selectExpr(
+        rows_behind(rows, entries, "true").selectExpr(
             "side",
             "row",
             _LOT,

@@ -51,11 +51,25 @@ def lookup(
     return salted_rows.drop("salts").join(salted_facts.drop("salts"), [key, "salt"], how).drop("salt")
 
 
-def likely_partners(rows: DataFrame, facts: Staged, key: str) -> DataFrame:
-    """Drops most rows whose key `facts` lacks, so that a selective lookup shuffles little else than its result.
+def sparse_lookup(
+    rows: DataFrame, facts: Staged, key: str, key_counts: DataFrame | None = None, balanced: bool = False
+) -> DataFrame:
+    """An inner `lookup` in which few rows find a fact, so that it pays to drop the others before a shuffle."""
+    return lookup(likely_partners(rows, facts, key), facts, key, "inner", key_counts, balanced)
+
+
+def pick_keys(summary: DataFrame, key: str, count: str, wanted: str) -> tuple[Staged, DataFrame]:
+    """The `facts` and `key_counts` of a lookup, from one pass over a table with a row for every key.
 
-    This applies where the facts are too large to broadcast but a Bloom filter of their keys is not.
+    `wanted` is SQL for the keys to join, and `count` for a key's number of rows. Hot keys are kept among
+    the counts even if they are not wanted, since their rows are shuffled all the same.
     """
+    kept = stage(summary.where(f"({wanted}) OR {count} > {SLICE_ROWS}"))
+    return kept.narrowed(kept.df.where(wanted)), kept.df.selectExpr(key, f"{count} AS count")
+
+
+def likely_partners(rows: DataFrame, facts: Staged, key: str) -> DataFrame:
+    """Drops most rows whose key `facts` lacks, if the facts are too large to broadcast but a Bloom filter is not."""
     words = min(facts.rows // 4 + 1, broadcast_limit(rows.sparkSession) // WORD_ROW_BYTES)
     if facts.fits_broadcast or facts.rows > words * _MOST_KEYS_PER_WORD:
         return rows

@@ -15,7 +15,7 @@ def plan_repairs(source: DataFrame, target: DataFrame) -> DataFrame:
     """(`repair`, `copies`, `row`) for each distinct row that the tables hold in different numbers."""
     rows = with_digest(stack(source, target), strict_digest)
     return (
-        rows_behind(rows, tally(rows).where("source_copies != target_copies"))
+        rows_behind(rows, tally(rows), "source_copies != target_copies")
         .selectExpr(
             "if(source_copies > target_copies, 'insert', 'delete') AS repair",
             "abs(source_copies - target_copies) AS copies",

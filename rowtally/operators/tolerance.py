@@ -15,8 +15,7 @@ from pyspark.sql import types as T
 
 from rowtally.functions.cells import FLOAT_TYPES, TIME_TYPES, Cell, cells_of, microseconds
 from rowtally.functions.identity import strict_digest
-from rowtally.operators.exact import rows_behind
-from rowtally.operators.lookup import lookup
+from rowtally.operators.lookup import lookup, sparse_lookup
 from rowtally.operators.sides import SIDES, count_sides, stack
 from rowtally.sources.scratch import stage
 
@@ -89,8 +88,9 @@ def unmatched_within(source: DataFrame, target: DataFrame, tolerances: Mapping[s
     ).df
     differing = points.where("source_copies = 0 OR target_copies = 0")
     forgiven = _with_close_partner(differing, points, axes)
-    remaining = differing.join(forgiven, "digest", "left_anti").select("digest", "source_copies", "target_copies")
-    return rows_behind(rows, remaining, "left_semi").select("side", "row")
+    remaining = stage(differing.join(forgiven, "digest", "left_anti").select("digest"))
+    key_counts = points.selectExpr("digest", "source_copies + target_copies AS count")
+    return sparse_lookup(rows, remaining, "digest", key_counts).select("side", "row")
 
 
 def _with_close_partner(probes: DataFrame, points: DataFrame, axes: Mapping[str, Tolerance]) -> DataFrame:

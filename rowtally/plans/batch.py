@@ -11,6 +11,7 @@ from rowtally.plans.reconcile import Options, compare
 from rowtally.session import run_together
 from rowtally.sources.editions import Editions
 from rowtally.sources.frames import small_table
+from rowtally.sources.scratch import scratch_scope
 from rowtally.sources.tables import save_table
 
 logger = logging.getLogger(__name__)
@@ -51,7 +52,7 @@ def reconcile_batch(
         progress = Editions(spark, f"{run_path}/progress/{name}")
         if finished := progress.latest():
             return Verdict(**finished.manifest)
-        with progress.publishing() as edition:
+        with progress.publishing() as edition, scratch_scope(spark):
             verdict = _reconcile_pair(name, *pairs[name], f"{run_path}/reports/{name}", options)
             edition.manifest.update(verdict._asdict())
         return verdict

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtally.operators.fixes import keyed_fixes, keyed_rows, net_effects
-from rowtally.operators.lookup import lookup
+from rowtally.operators.lookup import sparse_lookup
 from rowtally.operators.sides import pack
 from rowtally.sources.scratch import stage
 from rowtally.sources.tables import AppendTable, KeyedTable
@@ -45,9 +45,9 @@ class CorrectedTable:
         self.log.append(number, self._describe(keyed_fixes(fixes, self._columns)))
         touched = self.log.read_batch(number).drop("turn", "deletes").distinct()
         keys = stage(touched.select("row_key").distinct())
-        originals = lookup(self.rows.read().select("row_key", "original_copies"), keys, "row_key", "left_semi", balanced=True)
+        originals = sparse_lookup(self.rows.read().select("row_key", "original_copies"), keys, "row_key", balanced=True)
         recounted = (
-            touched.join(net_effects(lookup(self.log.read(), keys, "row_key", "left_semi")), "row_key")
+            touched.join(net_effects(sparse_lookup(self.log.read(), keys, "row_key")), "row_key")
             .join(originals, "row_key", "left")
             .fillna({"original_copies": 0})
             .withColumn("copies", F.expr("if(deleted, 0, original_copies) + inserted"))

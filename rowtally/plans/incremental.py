@@ -1,6 +1,5 @@
 """Keeping the list of changed and one-sided rows current while the target is being corrected."""
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,14 +7,14 @@ from pyspark.sql import functions as F
 
 from rowtally.functions.identity import digest_of, identifier, text_digest
 from rowtally.functions.similarity import DEFAULT_THRESHOLD, split_tokens
-from rowtally.operators.lookup import likely_partners, lookup
+from rowtally.operators.lookup import lookup, sparse_lookup
 from rowtally.operators.schema import converted_cells, require_comparable
 from rowtally.operators.set_join import search
 from rowtally.operators.sides import SOURCE, labelled_union, pack, union_all
 from rowtally.operators.token_order import OrderedSets, frequent_tokens, order_tokens, stage_sides
 from rowtally.plans.corrected import CorrectedTable
 from rowtally.session import run_together
-from rowtally.sources.scratch import Staged, stage
+from rowtally.sources.scratch import Staged, scratch_scope, stage
 from rowtally.sources.tables import AppendTable, KeyedTable
 
 # Any source row can become unmatched later, so the token order also looks at one in this many of them.
@@ -41,13 +40,22 @@ class RunningComparison:
         self._token_counts = AppendTable(spark, f"{path}/token_counts")
         self._open = KeyedTable(spark, f"{path}/open", "id")
         if not self._open.has(0):
-            self._compare_from_scratch(source, target)
+            with scratch_scope(spark):
+                self._compare_from_scratch(source, target)
 
     def merge(self, number: int, fixes: DataFrame) -> None:
         """Merges batch `number`, counted from 1. Repeating a batch, whole or stopped halfway, changes nothing."""
-        if self._open.has(number):
-            return
-        self._target.merge(number, fixes)
+        if not self._open.has(number):
+            with scratch_scope(self._spark):
+                self._target.merge(number, fixes)
+                self._revise_verdicts(number)
+
+    def verdicts(self) -> DataFrame:
+        """(`side`, `identifier`, `verdict`, `copies`) of the unmatched rows: 'changed' or 'orphan'."""
+        verdict = "if(witness IS NULL, 'orphan', 'changed') AS verdict"
+        return self._open.read().selectExpr("side", "identifier", verdict, "copies")
+
+    def _revise_verdicts(self, number: int) -> None:
         before = self._open.read()
         touched = self._touched(number, before)
         gone = touched.df.where("copies = 0")
@@ -65,12 +73,6 @@ class RunningComparison:
         changes = union_all(rows.select(before.columns) for rows in (revised, gone))
         self._open.upsert(number, changes.withColumn("removed", F.expr("copies = 0")))
 
-    def verdicts(self) -> DataFrame:
-        """(`side`, `identifier`, `verdict`, `copies`) of the unmatched rows: 'changed' or 'orphan'."""
-        return self._open.read().selectExpr(
-            "side", "identifier", "if(witness IS NULL, 'orphan', 'changed') AS verdict", "copies"
-        )
-
     def _compare_from_scratch(self, source: DataFrame, target: DataFrame) -> None:
         distinct = self._describe(pack(source)).groupBy("digest", "identifier").agg(F.count("*").alias("copies"))
         self._source.append(0, distinct)
@@ -89,8 +91,7 @@ class RunningComparison:
         """The identifiers whose unmatched `copies` a batch changes, as they are after it, and whether each `is_new`."""
         digests = stage(self._target.log.read_batch(number).select("digest").distinct())
         ledger = self._ledger(old=self._target.rows.read(before=number), new=self._target.rows.read())
-        concerned = lookup(likely_partners(ledger, digests, "digest"), digests, "digest", "left_semi")
-        shifts = _unmatched_copies(concerned, ["old", "new"]).where("old != new")
+        shifts = _unmatched_copies(sparse_lookup(ledger, digests, "digest"), ["old", "new"]).where("old != new")
         return stage(
             self._as_sets(shifts)
             .join(before.select("id", "copies", "witness"), "id", "left")
@@ -112,11 +113,8 @@ class RunningComparison:
 
     def _as_sets(self, identifiers: DataFrame) -> DataFrame:
         keyed = identifiers.withColumn("id", digest_of(F.concat("side", "identifier")))
-        return keyed.join(order_tokens(keyed.select("id", split_tokens("identifier").alias("tokens")), self._frequent), "id")
-
-    @functools.cached_property
-    def _frequent(self) -> Staged:
-        return stage(self._token_counts.read())
+        sets = keyed.select("id", split_tokens("identifier").alias("tokens"))
+        return keyed.join(order_tokens(sets, stage(self._token_counts.read())), "id")
 
     def _describe(self, rows: DataFrame) -> DataFrame:
         cells = converted_cells(rows, self._schema, "row")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from rowtally.errors import ReconciliationError
 from rowtally.operators.repair import apply_repairs, plan_repairs, same_rows
 from rowtally.operators.schema import align_types
+from rowtally.sources.scratch import scratch_scope
 from rowtally.sources.tables import save_table
 
 
@@ -24,8 +25,9 @@ def repair_target(source: DataFrame, target: DataFrame, path: str) -> Repair:
     running the job on it again finds nothing to repair.
     """
     converted = align_types(target, source.schema)
-    repairs = save_table(plan_repairs(source, converted), f"{path}/repairs")
-    repaired = save_table(apply_repairs(converted, repairs), f"{path}/repaired")
+    with scratch_scope(source.sparkSession):
+        repairs = save_table(plan_repairs(source, converted), f"{path}/repairs")
+        repaired = save_table(apply_repairs(converted, repairs), f"{path}/repaired")
     if not same_rows(source, repaired):
         raise ReconciliationError(f"The table under {path}/repaired differs from the source; did an input change?")
     return Repair(repairs, repaired)

@@ -1,5 +1,9 @@
 """Small files and folder listings on whatever file system the session can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -42,12 +46,29 @@ class Location:
         if system.exists(path) or not system.rename(partial, path):
             raise FileExistsError(self.path)
 
-    def create_temporary_folder(self) -> None:
-        """Creates this folder, which must be new, and has it removed when the application ends."""
-        system, path = self._resolve()
-        if system.exists(path) or not system.mkdirs(path):
-            raise FileExistsError(self.path)
+    def new_folder_until_exit(self) -> "Location":
+        """Makes a new folder within this one, which is removed when the application ends."""
+        folder = self._new_folder()
+        system, path = folder._resolve()
         system.deleteOnExit(path)
+        return folder
+
+    @contextmanager
+    def new_folder_for_block(self) -> Iterator["Location"]:
+        """Makes a new folder within this one, which is removed when the block ends."""
+        folder = self._new_folder()
+        system, path = folder._resolve()
+        try:
+            yield folder
+        finally:
+            system.delete(path, True)
+
+    def _new_folder(self) -> "Location":
+        folder = self / f"scratch-{uuid.uuid4().hex}"
+        system, path = folder._resolve()
+        if system.exists(path) or not system.mkdirs(path):
+            raise FileExistsError(folder.path)
+        return folder
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -7,7 +7,9 @@ while it is written, so later steps can choose a join strategy from its real siz
 import functools
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -19,6 +21,8 @@ from rowtally.functions.cells import quoted
 from rowtally.session import broadcast_limit
 from rowtally.sources.files import Location
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -57,9 +61,20 @@ def stage(table: DataFrame, read_with: SparkSession | None = None, **metrics: Co
     return Staged(spark.read.schema(table.schema).parquet(path), measured["rows"], measured["bytes"], measured)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Frees what is staged within the block at its end. Jobs that save their outcome run in such a block."""
+    with _scratch_folder(spark).new_folder_for_block() as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def new_scratch_path(spark: SparkSession) -> str:
-    """An unused path that is removed when the application ends."""
-    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """An unused path that is removed when the current `scratch_scope` ends, or else the application."""
+    return (_scratch_folder(spark) / uuid.uuid4().hex).path
 
 
 def new_output_path(spark: SparkSession, name: str) -> str:
@@ -78,11 +93,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _scratch_folder(spark: SparkSession) -> Location:
+    return _scope.get() or _application_folder(spark, shared_folder(spark))
+
+
 @functools.lru_cache(maxsize=16)
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    folder = Location(spark, parent) / f"scratch-{uuid.uuid4().hex}"
-    folder.create_temporary_folder()
-    return folder.path
+def _application_folder(spark: SparkSession, parent: str) -> Location:
+    return Location(spark, parent).new_folder_until_exit()
 
 
 def _bytes_sql(value: str, kind: T.DataType) -> str:

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtally.sources.scratch import scratch_scope
 from rowtally.sources.tables import BatchedTable
 
 # No row is ever too late, so state never expires. It belongs on disk rather than on the executors' heaps.
@@ -52,7 +53,8 @@ class StreamJob:
         if self.table.has(number):
             # Saved just before a stop. The batch must still run, because that is what advances Spark's state.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope(self.stream.sparkSession):
             self.merge(number, batch)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtally.operators.exact import with_digest
-from rowtally.operators.lookup import lookup
+from rowtally.operators.lookup import lookup, sparse_lookup
 from rowtally.operators.sides import pack
 from rowtally.sources.scratch import stage
 
@@ -25,6 +25,6 @@ class KnownRows:
         if not known.fits_broadcast:
             staged = stage(batch, read_with=known.df.sparkSession)
             batch, wanted = staged.df, stage(staged.df.select("digest").distinct())
-            known = stage(lookup(known.df, wanted, "digest", "left_semi", balanced=True))
+            known = stage(sparse_lookup(known.df, wanted, "digest", balanced=True))
         marked = lookup(batch, known.narrowed(known.df.withColumn("matched", F.lit(True))), "digest", "left")
         return marked.withColumn("matched", F.col("matched").isNotNull())

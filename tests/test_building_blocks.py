@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from rowtally.operators import lookup as lookups
 from rowtally.operators.copies import collapse_copies, expand_copies
-from rowtally.operators.lookup import likely_partners, lookup
+from rowtally.operators.exact import matched_rows
+from rowtally.operators.lookup import likely_partners, lookup, sparse_lookup
 from rowtally.operators.ordering import RunningTotals, sort_rows, with_order_id
 from rowtally.operators.sides import pack
-from rowtally.sources.scratch import shared_folder, stage
+from rowtally.session import run_together
+from rowtally.sources.files import Location
+from rowtally.sources.scratch import scratch_scope, shared_folder, stage
 from rowtally.sources.tables import AppendTable, KeyedTable
 from tests import model
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -36,6 +39,13 @@ def test_a_lookup_spreads_copies_of_one_row(spark, as_if_large, configure, monke
     assert largest_partition_share(lookup(rows, stage(spark.range(30_000).toDF("k")), "k")) < 0.25
 
 
+def test_a_hot_row_is_spread_even_if_it_matches(spark, as_if_large, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "16")
+    monkeypatch.setattr(lookups, "SLICE_ROWS", 500)
+    source = spark.range(0, 30_000, 1, 24).selectExpr("if(id % 3 > 0, 0, id) AS k")
+    assert largest_partition_share(matched_rows(source, source.where("k < 29000"))) < 0.25
+
+
 def test_facts_are_broadcast_only_within_the_limit(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "4000")
     rows = spark.range(50_000).toDF("k")
@@ -46,6 +56,8 @@ def test_facts_are_broadcast_only_within_the_limit(spark, configure):
     candidates = likely_partners(rows, many, "k")
     assert candidates.where("k % 25 = 0").count() == 2000
     assert candidates.count() < 5000
+    plan = physical_plan(sparse_lookup(rows, many, "k"))
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
 
 
 def test_copies_collapse_and_expand_again(spark, as_if_large):
@@ -98,6 +110,13 @@ def test_staged_tables_go_to_the_checkpoint_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in stage(spark.range(1)).df.inputFiles()[0]
 
 
+def test_a_scope_frees_only_what_was_staged_within_it(spark):
+    outside = stage(spark.range(1))
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, stage, [spark.range(1)])
+    assert [Location(spark, table.df.inputFiles()[0]).exists() for table in (outside, inside)] == [True, False]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

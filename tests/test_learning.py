@@ -66,6 +66,10 @@ def test_the_model_copes_with_odd_rows_and_refuses_other_tables(spark):
     pairs = spark.createDataFrame(ODD_PAIRS + extreme, PAIR_SCHEMA).selectExpr("*", "source.id = target.id AS label")
     trained = PairModel.train(pairs, trees=5)
     assert all(0 <= probability <= 1 for (probability,) in rows_of(trained.score(pairs).select("probability")))
+    shuffled = PairModel.train(pairs.repartition(3), trees=5)
+    assert_same_rows(shuffled.score(pairs), trained.score(pairs))
+    unlearned = PairModel.train(pairs.where("label IS NULL"))
+    assert set(rows_of(unlearned.score(pairs).select("probability"))) == {(0.5,)}
     with pytest.raises(ReconciliationError, match="trained on"):
         trained.score(spark.sql("SELECT struct(1) AS source, struct(1) AS target"))
 
