@@ -76,7 +76,8 @@ def annotate(source: Cell, target: Cell) -> Column:
 
 def _null_pattern(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.ArrayType):
-        return F.struct(value.isNull(), F.array_size(value), F.transform(value, lambda item: _null_pattern(item, kind.elementType)))
+        items = F.transform(value, lambda item: _null_pattern(item, kind.elementType))
+        return F.struct(value.isNull(), F.array_size(value), items)
     if isinstance(kind, T.StructType):
         return F.struct(value.isNull(), *[_null_pattern(value[field.name], field.dataType) for field in kind])
     return value.isNull()

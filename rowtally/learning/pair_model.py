@@ -89,7 +89,8 @@ def _with_features(pairs: DataFrame) -> DataFrame:
         distances += _distances(source, target)
         conflicts.append(source.value != target.value)
         gaps.append(source.value.isNull() != target.value.isNull())
-    described = pairs.withColumns({"distances": F.array(*distances), "conflicts": F.array(*conflicts), "gaps": F.array(*gaps)})
+    measures = {"distances": distances, "conflicts": conflicts, "gaps": gaps}
+    described = pairs.withColumns({name: F.array(*columns) for name, columns in measures.items()})
     features = """transform(
         concat(distances, cast(conflicts AS array<double>),
                array(cardinality(filter(conflicts, x -> x)), cardinality(filter(gaps, x -> x)))),

@@ -41,7 +41,7 @@ _NUMBER_RULES = [
 ]
 _TIME_RULES = [
     *[
-        (f"new_time = try_cast(concat(left(old, {len(kept)}), '{filled}') AS timestamp_ntz)", f"'truncate to the {unit}'")
+        (f"new_time = try_cast(left(old, {len(kept)}) || '{filled}' AS timestamp_ntz)", f"'truncate to the {unit}'")
         for unit, kept, filled in [
             ("millisecond", "yyyy-MM-dd HH:mm:ss.SSS", ""),
             ("second", "yyyy-MM-dd HH:mm:ss", ""),

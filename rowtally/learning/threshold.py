@@ -24,9 +24,12 @@ def best_threshold(pairs: DataFrame, default: float = DEFAULT_THRESHOLD) -> Data
     totals = RunningTotals(ordered.df, same=F.col("same"), other=F.col("other"))
 
     def f1(true_positives: Column, false_positives: Column) -> Column:
-        return F.when(true_positives > 0, 2 * true_positives / (true_positives + false_positives + totals.total("same"))).otherwise(0.0)
+        predicted_and_actual = true_positives + false_positives + totals.total("same")
+        return F.when(true_positives > 0, 2 * true_positives / predicted_and_actual).otherwise(0.0)
 
-    counted = ordered.df.withColumns({"true_positives": totals.through_row("same"), "false_positives": totals.through_row("other")})
+    counted = ordered.df.withColumns(
+        {"true_positives": totals.through_row("same"), "false_positives": totals.through_row("other")}
+    )
     return (
         counted.select(
             F.col("jaccard").alias("best_threshold"),

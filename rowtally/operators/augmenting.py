@@ -16,7 +16,7 @@ _MOVE = "array(struct(source_id, target_id, jaccard, weight))"
 
 
 def augment_in_parallel(edges: DataFrame) -> DataFrame:
-    """The best matching among saved edges (`source_id`, `target_id`, `jaccard`, `weight`), with each target's `price`."""
+    """The best matching among saved edges (`source_id`, `target_id`, `jaccard`, `weight`), with each `price`."""
     held, waiting = stage(edges.limit(0)), stage(edges)
     while True:
         costs = _vacating_costs(edges, held)
@@ -37,7 +37,8 @@ def _vacating_costs(edges: DataFrame, held: Staged) -> Staged:
     At first each holder simply goes without. Passes then let holders move on to other targets, until no
     cost falls (Bellman and Ford).
     """
-    costs = stage(held.df.selectExpr("target_id", "weight AS cost", "target_id AS tree", f"slice({_MOVE}, 1, 0) AS moves"))
+    no_moves = f"slice({_MOVE}, 1, 0) AS moves"
+    costs = stage(held.df.selectExpr("target_id", "weight AS cost", "target_id AS tree", no_moves))
     holdings = held.narrowed(held.df.selectExpr("source_id", "target_id AS held_id", "weight AS held_weight"))
     alternatives = stage(lookup(edges, holdings, "source_id").where("target_id != held_id"))
     improved = alternatives.rows

@@ -37,7 +37,8 @@ def duplicates_from_conversion(target: DataFrame, schema: T.StructType) -> DataF
     variants = rows.groupBy("digest", "raw").count()
     origins = variants.groupBy("digest").agg(F.count("*").alias("raw_variants"), F.sum("count").alias("copies"))
     merged, key_counts = pick_keys(origins, "digest", "copies", "raw_variants > 1")
-    return sparse_lookup(rows.drop("raw"), merged, "digest", key_counts).select("row", "raw_variants", "copies").distinct()
+    found = sparse_lookup(rows.drop("raw"), merged, "digest", key_counts)
+    return found.select("row", "raw_variants", "copies").distinct()
 
 
 def _conversions(target: DataFrame, schema: T.StructType) -> list[tuple[Cell, Cell]]:
@@ -45,7 +46,9 @@ def _conversions(target: DataFrame, schema: T.StructType) -> list[tuple[Cell, Ce
     require_comparable(schema, target.schema)
     raw = {cell.name: cell for cell in cells_of(target)}
     return [
-        (raw[cell.name], cell) for cell in converted_cells(target, schema) if not same_type(cell.type, raw[cell.name].type)
+        (raw[cell.name], cell)
+        for cell in converted_cells(target, schema)
+        if not same_type(cell.type, raw[cell.name].type)
     ]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rowtally.functions.identity import digest_of
 from rowtally.operators.lookup import lookup
 from rowtally.operators.postings import advance, into_lanes, join_postings, least_overlap, next_tokens
-from rowtally.operators.sides import SIDES, SOURCE, TARGET, count_sides, on_side, union_all
+from rowtally.operators.sides import SIDES, SOURCE, TARGET, count_sides, on_side
 from rowtally.session import shuffle_partitions
 from rowtally.sources.scratch import Staged, stage
 

@@ -19,7 +19,8 @@ def changed_cells(pairs: DataFrame) -> DataFrame:
         for source, target in cell_pairs(pairs)
     ]
     cells = pairs.withColumn("cell", F.explode(F.array(*differences))).where("cell IS NOT NULL")
-    return cells.selectExpr("*", "cell[0] AS column_name", "cell[1] AS source_value", "cell[2] AS target_value").drop("cell")
+    parts = ["cell[0] AS column_name", "cell[1] AS source_value", "cell[2] AS target_value"]
+    return cells.selectExpr("*", *parts).drop("cell")
 
 
 def change_kinds(pairs: DataFrame) -> DataFrame:

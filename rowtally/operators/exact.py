@@ -23,7 +23,7 @@ MATCHED_SAMPLE_ROWS = 1000
 _MATCHED = "(source_copies > 0 AND target_copies > 0)"
 _REPEATED = "(source_copies > 1 OR target_copies > 1)"
 _COPIES = "source_copies + target_copies"
-_LOT = "xxhash64(digest) AS lot"
+_LOT = "hex(digest) AS lot"
 
 
 def with_digest(rows: DataFrame, identity: Identity = text_digest) -> DataFrame:
@@ -202,6 +202,6 @@ def _with_both_digests(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def _draw(distinct_rows: DataFrame, size: int) -> DataFrame:
-    """Takes the `size` rows with the lowest `lot`, resorting to second copies only if there are too few distinct ones."""
+    """The `size` rows with the lowest `lot`; second copies only if there are too few distinct rows."""
     first = distinct_rows.orderBy("lot", "row").limit(size).withColumn("copies", F.least("copies", F.lit(size)))
     return expand_copies(first, size).orderBy("copy", "lot", "row").limit(size).select("row.*")

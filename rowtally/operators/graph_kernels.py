@@ -53,7 +53,9 @@ class _Market:
     """The best matching of the sources admitted so far. An edge is known by its row number."""
 
     def __init__(self, edges: pa.Table):
-        self.source, self.target, self.weight = (edges[name].to_pylist() for name in ("source_id", "target_id", "weight"))
+        self.source = edges["source_id"].to_pylist()
+        self.target = edges["target_id"].to_pylist()
+        self.weight = edges["weight"].to_pylist()
         self.edges_of = defaultdict(list)
         for edge, source in enumerate(self.source):
             self.edges_of[source].append(edge)
@@ -68,7 +70,8 @@ class _Market:
             heapq.heappush(steps, (loss, False, _UNPAIRED, mover))
             for edge in self.edges_of[mover]:
                 if (target := self.target[edge]) not in reached:
-                    heapq.heappush(steps, (loss + self.price[target] - self.weight[edge], target in self.edge_to, edge, mover))
+                    loss_there = loss + self.price[target] - self.weight[edge]
+                    heapq.heappush(steps, (loss_there, target in self.edge_to, edge, mover))
             loss, displaces, edge, mover = heapq.heappop(steps)
             while displaces and self.target[edge] in reached:
                 loss, displaces, edge, mover = heapq.heappop(steps)

@@ -55,7 +55,8 @@ def sparse_lookup(
     rows: DataFrame, facts: Staged, key: str, key_counts: DataFrame | None = None, balanced: bool = False
 ) -> DataFrame:
     """An inner `lookup` in which few rows find a fact, so that it pays to drop the others before a shuffle."""
-    return lookup(likely_partners(rows, facts, key), facts, key, "inner", key_counts, balanced)
+    candidates = rows if facts.fits_broadcast else likely_partners(rows, facts, key)
+    return lookup(candidates, facts, key, "inner", key_counts, balanced)
 
 
 def pick_keys(summary: DataFrame, key: str, count: str, wanted: str) -> tuple[Staged, DataFrame]:
@@ -69,9 +70,9 @@ def pick_keys(summary: DataFrame, key: str, count: str, wanted: str) -> tuple[St
 
 
 def likely_partners(rows: DataFrame, facts: Staged, key: str) -> DataFrame:
-    """Drops most rows whose key `facts` lacks, if the facts are too large to broadcast but a Bloom filter is not."""
+    """Drops most rows whose key `facts` lacks, provided that a Bloom filter of the keys can be broadcast."""
     words = min(facts.rows // 4 + 1, broadcast_limit(rows.sparkSession) // WORD_ROW_BYTES)
-    if facts.fits_broadcast or facts.rows > words * _MOST_KEYS_PER_WORD:
+    if words < 1 or facts.rows > words * _MOST_KEYS_PER_WORD:
         return rows
     layout = BloomLayout(words, bits_per_key=3)
     probed = layout.locate(rows, key).join(F.broadcast(layout.build(facts.df, key)), "word")

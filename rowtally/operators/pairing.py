@@ -43,7 +43,7 @@ def pair_with_best_target(classification: Classification) -> DataFrame:
 def pair_by_best_partner(classification: Classification) -> DataFrame:
     """Pairs each distinct changed row of either side with its most similar opposite; a mutual pick counts once."""
     picks = _with_partner(classification, classification.rows.df).where("side = 'source' OR partners_pick != id")
-    return picks.selectExpr("if(side = 'source', row, partner) AS source", "if(side = 'source', partner, row) AS target")
+    return picks.selectExpr(*[f"if(side = '{side}', row, partner) AS {side}" for side in SIDES])
 
 
 def annotate_pairs(pairs: DataFrame) -> DataFrame:
@@ -74,5 +74,7 @@ def score_pairs(pairs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataF
 def _with_partner(classification: Classification, rows: DataFrame) -> DataFrame:
     """Adds the `partner` row and `partners_pick`, the id that the partner prefers in turn."""
     staged = classification.rows
-    partners = staged.narrowed(staged.df.selectExpr("id AS partner_id", "row AS partner", "partner_id AS partners_pick"))
+    partners = staged.narrowed(
+        staged.df.selectExpr("id AS partner_id", "row AS partner", "partner_id AS partners_pick")
+    )
     return lookup(rows.where("partner_id IS NOT NULL"), partners, "partner_id")

@@ -69,7 +69,8 @@ def into_lanes(postings: DataFrame, threshold: Fraction, where: Column) -> DataF
                 WHEN is_inner THEN array(0L, 1L)
                 ELSE array(0L) END"""
     )
-    laned = postings.withColumns({"divided": where, "is_inner": is_inner(threshold)}).withColumn("lane", F.explode(lanes))
+    marked = postings.withColumns({"divided": where, "is_inner": is_inner(threshold)})
+    laned = marked.withColumn("lane", F.explode(lanes))
     return laned.withColumn("bucket", F.expr("bucket ^ lane")).drop("divided", "is_inner", "lane")
 
 

@@ -6,7 +6,7 @@ Values that are only told apart, not shown, are shuffled as 128-bit hashes (`hig
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +46,8 @@ def value_frequency_diff(source: DataFrame, target: DataFrame, columns: Sequence
     ]
     return (
         rows.select("side", F.posexplode(F.array(*lists)).alias("position", "texts"))
-        .select("side", F.get(F.lit(list(columns)), "position").alias("column_name"), F.explode("texts").alias("cell_value"))
+        .withColumn("column_name", F.get(F.lit(list(columns)), "position"))
+        .select("side", "column_name", F.explode("texts").alias("cell_value"))
         .groupBy("column_name", "cell_value")
         .agg(*count_sides("count"))
         .withColumn("surplus", F.expr("target_count - source_count"))
@@ -147,4 +148,5 @@ def quantiles_by_group(
 
 def _present_values(table: DataFrame, first_position: int) -> DataFrame:
     texts = table.select(F.posexplode(F.array(*[cell_text(cell) for cell in cells_of(table)]))).where("col IS NOT NULL")
-    return texts.selectExpr(f"pos + {first_position} AS position", "xxhash64(1, col) AS high", "xxhash64(2, col) AS low")
+    hashes = ["xxhash64(1, col) AS high", "xxhash64(2, col) AS low"]
+    return texts.selectExpr(f"pos + {first_position} AS position", *hashes)

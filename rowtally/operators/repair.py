@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowtally.functions.identity import strict_digest
 from rowtally.operators.copies import expand_copies
-from rowtally.operators.exact import rows_behind, tally, with_digest
+from rowtally.operators.exact import rows_behind, stage_counted, tally, with_digest
 from rowtally.operators.lookup import lookup
 from rowtally.operators.sides import pack, stack
 from rowtally.sources.scratch import stage
@@ -27,7 +27,8 @@ def plan_repairs(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def apply_repairs(table: DataFrame, repairs: DataFrame) -> DataFrame:
     """The table after a saved list of repairs. Only rows that lose copies are grouped; the rest pass through."""
-    deletes = stage(with_digest(repairs.where("repair = 'delete'"), strict_digest).selectExpr("digest", "copies AS surplus"))
+    surplus = with_digest(repairs.where("repair = 'delete'"), strict_digest)
+    deletes = stage(surplus.selectExpr("digest", "copies AS surplus"))
     marked = lookup(with_digest(pack(table), strict_digest), deletes, "digest", "left")
     thinned = (
         marked.where("surplus IS NOT NULL")
@@ -35,8 +36,9 @@ def apply_repairs(table: DataFrame, repairs: DataFrame) -> DataFrame:
         .agg((F.count("*") - F.col("surplus")).alias("copies"))
         .drop("surplus")
     )
-    counted = thinned.unionByName(repairs.where("repair = 'insert'").select("row", "copies"))
-    return marked.where("surplus IS NULL").select("row.*").union(expand_copies(counted).select("row.*"))
+    counted = stage_counted(thinned.unionByName(repairs.where("repair = 'insert'").select("row", "copies")))
+    copies = expand_copies(counted.df, counted.metrics["most_copies"])
+    return marked.where("surplus IS NULL").select("row.*").union(copies.select("row.*"))
 
 
 def same_rows(source: DataFrame, target: DataFrame) -> bool:

@@ -82,4 +82,5 @@ def sampled_match_rate(source: DataFrame, target: DataFrame, one_in: int = 10) -
         "count_if(source_copies > 0 AND target_copies > 0) AS matched_texts",
     )
     per_side = "stack(2, 'source', source_texts, 'target', target_texts) AS (side, sampled_texts)"
-    return counts.selectExpr(per_side, "matched_texts").withColumn("match_rate", F.try_divide("matched_texts", "sampled_texts"))
+    sides = counts.selectExpr(per_side, "matched_texts")
+    return sides.withColumn("match_rate", F.try_divide("matched_texts", "sampled_texts"))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from rowtally.functions.cells import FLOAT_TYPES, TIME_TYPES, Cell, cells_of, microseconds
 from rowtally.functions.identity import strict_digest
-from rowtally.operators.lookup import lookup, sparse_lookup
+from rowtally.operators.lookup import likely_partners, lookup, sparse_lookup
 from rowtally.operators.sides import SIDES, count_sides, stack
 from rowtally.sources.scratch import stage
 
@@ -86,9 +86,9 @@ def unmatched_within(source: DataFrame, target: DataFrame, tolerances: Mapping[s
             *[_number(cells[name]).alias(axis) for name, axis in zip(tolerances, axes, strict=True)],
         ).agg(*count_sides("copies"))
     ).df
-    differing = points.where("source_copies = 0 OR target_copies = 0")
-    forgiven = _with_close_partner(differing, points, axes)
-    remaining = stage(differing.join(forgiven, "digest", "left_anti").select("digest"))
+    differing = stage(points.where("source_copies = 0 OR target_copies = 0"))
+    forgiven = _with_close_partner(differing.df, likely_partners(points, differing, "fixed"), axes)
+    remaining = stage(differing.df.join(forgiven, "digest", "left_anti").select("digest"))
     key_counts = points.selectExpr("digest", "source_copies + target_copies AS count")
     return sparse_lookup(rows, remaining, "digest", key_counts).select("side", "row")
 
@@ -108,7 +108,10 @@ def _with_close_partner(probes: DataFrame, points: DataFrame, axes: Mapping[str,
     ]
     occupied = stage(
         points.withColumns(grid)
-        .groupBy(F.xxhash64("fixed", *grid).alias("cell"), *[F.col(name).alias(f"their_{name}") for name in ["fixed", *others]])
+        .groupBy(
+            F.xxhash64("fixed", *grid).alias("cell"),
+            *[F.col(name).alias(f"their_{name}") for name in ["fixed", *others]],
+        )
         .agg(*extremes, *[F.expr(f"max({side}_copies) > 0 AS in_{side}") for side in SIDES])
     )
 

@@ -16,7 +16,8 @@ def discrepancy_trend(source: DataFrame, before: DataFrame, after: DataFrame) ->
     """
     tables = {"source": source, "before": before, "after": after}
     rows = labelled_union("version", {name: pack(align_types(table, source.schema)) for name, table in tables.items()})
-    presence = with_digest(rows).groupBy("digest").agg(*[F.expr(f"bool_or(version = '{name}') AS in_{name}") for name in tables])
+    flags = [F.expr(f"bool_or(version = '{name}') AS in_{name}") for name in tables]
+    presence = with_digest(rows).groupBy("digest").agg(*flags)
     return presence.where("in_source != in_before OR in_source != in_after").select(
         F.expr("if(in_source, 'source', 'target') AS side"),
         as_fingerprint("digest").alias("fingerprint"),

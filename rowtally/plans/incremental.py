@@ -100,7 +100,7 @@ class RunningComparison:
         )
 
     def _witnesses(self, sources: OrderedSets, targets: OrderedSets) -> DataFrame:
-        """(`id`, `found`): a partner for each set in need of a witness, and for each set that resembles one of those."""
+        """(`id`, `found`): a partner for each set that needs a witness, and for each set that resembles one."""
         source_probes, target_probes = stage_sides(sources.df.union(targets.df).where("is_new OR lost_witness"))
         searches = [(source_probes, targets), (sources, target_probes)]
         partners = run_together(self._spark, lambda sides: search(*sides, self._threshold).best_partners(), searches)
@@ -109,7 +109,8 @@ class RunningComparison:
     def _ledger(self, **targets: DataFrame) -> DataFrame:
         """(`version`, `digest`, `identifier`, `copies`) of the source and of named versions of the target."""
         source = self._source.read()
-        return labelled_union("version", {SOURCE: source} | {name: rows.select(source.columns) for name, rows in targets.items()})
+        versions = {name: rows.select(source.columns) for name, rows in targets.items()}
+        return labelled_union("version", {SOURCE: source, **versions})
 
     def _as_sets(self, identifiers: DataFrame) -> DataFrame:
         keyed = identifiers.withColumn("id", digest_of(F.concat("side", "identifier")))
@@ -124,12 +125,14 @@ class RunningComparison:
 def _unmatched_copies(ledger: DataFrame, versions: Sequence[str]) -> DataFrame:
     """Per `side` and `identifier`: a column per version of the target, with the rows unmatched under it."""
     names = [SOURCE, *versions]
-    held = ledger.groupBy("digest", "identifier").agg(*[F.expr(f"sum(if(version = '{name}', copies, 0)) AS {name}") for name in names])
+    copies = [F.expr(f"sum(if(version = '{name}', copies, 0)) AS {name}") for name in names]
+    held = ledger.groupBy("digest", "identifier").agg(*copies)
     present = held.selectExpr("*", *[f"max({name}) OVER (PARTITION BY digest) > 0 AS in_{name}" for name in names])
     lost = ", ".join(f"if(in_{name}, 0, source)" for name in versions)
     added = ", ".join(f"if(in_source, 0, {name})" for name in versions)
+    per_side = f"stack(2, 'source', {lost}, 'target', {added}) AS (side, {', '.join(versions)})"
     return (
-        present.selectExpr("identifier", f"stack(2, 'source', {lost}, 'target', {added}) AS (side, {', '.join(versions)})")
+        present.selectExpr("identifier", per_side)
         .where(" OR ".join(f"{name} > 0" for name in versions))
         .groupBy("side", "identifier")
         .agg(*[F.sum(name).alias(name) for name in versions])

@@ -19,15 +19,18 @@ class Repair(NamedTuple):
 
 
 def repair_target(source: DataFrame, target: DataFrame, path: str) -> Repair:
-    """Saves the fewest repairs under `repairs`, and the converted target with them applied under `repaired`.
+    """Saves a copy of the converted target under `table` and the fewest repairs under `repairs`, and applies them.
 
-    The target itself is not touched. The saved copy is read back and checked against the source, so
-    running the job on it again finds nothing to repair.
+    The target itself is not touched, and may change meanwhile. The repaired copy is read back and checked
+    against the source, so running the job on it again finds nothing to repair.
     """
-    converted = align_types(target, source.schema)
+    table_path = f"{path}/table"
+    table = save_table(align_types(target, source.schema), table_path)
     with scratch_scope(source.sparkSession):
-        repairs = save_table(plan_repairs(source, converted), f"{path}/repairs")
-        repaired = save_table(apply_repairs(converted, repairs), f"{path}/repaired")
+        repairs = save_table(plan_repairs(source, table), f"{path}/repairs")
+        if repairs.isEmpty():
+            return Repair(repairs, table)
+        repaired = save_table(apply_repairs(table, repairs), table_path)
     if not same_rows(source, repaired):
-        raise ReconciliationError(f"The table under {path}/repaired differs from the source; did an input change?")
+        raise ReconciliationError(f"The repaired table under {table_path} differs from the source; has that changed?")
     return Repair(repairs, repaired)

@@ -81,7 +81,8 @@ def top_value_substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_VALUE_SUBSTITUTIONS_SQL = f"""{_CELLS_SQL}
 SELECT column_name,
        row_number() OVER (PARTITION BY column_name
-                          ORDER BY count(*) DESC, source_value NULLS FIRST, target_value NULLS FIRST)::INTEGER AS ordinal,
+                          ORDER BY count(*) DESC, source_value NULLS FIRST, target_value NULLS FIRST
+                          )::INTEGER AS ordinal,
        source_value, target_value, count(*) AS cell_count
 FROM cells GROUP BY column_name, source_value, target_value QUALIFY ordinal <= 10
 """

@@ -41,7 +41,8 @@ def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROW_COUNT_CHECK_SQL = " UNION ALL ".join(
     f"""({pair.positions(keep_copies=counting == "bag")}
-        SELECT '{pair.name}' AS table_pair, '{counting}' AS counting, n AS source_rows, m AS target_rows, n = m AS is_equal
+        SELECT '{pair.name}' AS table_pair, '{counting}' AS counting,
+               n AS source_rows, m AS target_rows, n = m AS is_equal
         FROM sizes)"""
     for pair in (RECORDS, LABS)
     for counting in ("bag", "set")
@@ -72,7 +73,10 @@ CELL_ANNOTATE_SQL = f"SELECT review_id, {LABS.annotated('source_', 'target_')} F
 
 
 def cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changed visits in order, with both values in each differing cell. Unequal counts are logged and give no rows."""
+    """The changed visits in order, with both values in each differing cell.
+
+    If the sides have unequal numbers of changed rows, both numbers are logged and there are no rows.
+    """
     source, target = records(spark, data_dir)
     try:
         return pairing.cell_diff(classify_unmatched(source, target)).select("ordinal", "row.*")

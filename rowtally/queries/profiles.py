@@ -43,13 +43,15 @@ _PRINTED_AS_BY_SPARK = {
 _VALUES_SQL = " UNION ALL ".join(
     f"""SELECT DISTINCT '{pair}' AS table_pair, '{side}' AS side, col, val
         FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE ({replaced}) FROM {pair}_{side}))
-        UNPIVOT (val FOR col IN (COLUMNS(*)))"""
+        RIGHT JOIN (SELECT NULL::VARCHAR AS even_if_empty) ON true
+        UNPIVOT INCLUDE NULLS (val FOR col IN (COLUMNS(* EXCLUDE even_if_empty)))"""
     for pair, replaced in _PRINTED_AS_BY_SPARK.items()
     for side in SIDES
 )
 COLUMN_MAPPING_BY_VALUES_SQL = f"""
-WITH held AS (SELECT *, count(*) OVER (PARTITION BY table_pair, side, col) AS n FROM ({_VALUES_SQL}))
-SELECT s.table_pair, s.col AS source_column, t.col AS target_column, coalesce(count(*) / (s.n + t.n - count(*)), 0) AS jaccard
+WITH held AS (SELECT *, count(val) OVER (PARTITION BY table_pair, side, col) AS n FROM ({_VALUES_SQL}))
+SELECT s.table_pair, s.col AS source_column, t.col AS target_column,
+       coalesce(count(*) / (s.n + t.n - count(*)), 0) AS jaccard
 FROM held s LEFT JOIN held t ON t.table_pair = s.table_pair AND t.val = s.val AND t.side = 'target'
 WHERE s.side = 'source' GROUP BY s.table_pair, s.col, t.col, s.n, t.n
 QUALIFY row_number() OVER (PARTITION BY s.table_pair, s.col ORDER BY jaccard DESC, t.col) = 1
@@ -103,7 +105,8 @@ differing AS (SELECT * FROM stacked a ANTI JOIN stacked b ON a.side <> b.side AN
 
 def match_rate_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact comparison of the visits, broken down by facility."""
-    rates = locate.match_rates(*records(spark, data_dir), F.col("facility_id")).withColumnRenamed("group", "facility_id")
+    rates = locate.match_rates(*records(spark, data_dir), F.col("facility_id"))
+    rates = rates.withColumnRenamed("group", "facility_id")
     named = rates.join(load(spark, data_dir, "facilities_source"), "facility_id", "left")
     return named.select("facility_id", "facility_name", *rates.columns[1:])
 
@@ -114,7 +117,8 @@ SELECT facility_id, facility_name,
        count(*) FILTER (side = 'source' AND lacking) AS unmatched_source,
        count(*) FILTER (side = 'target' AND lacking) AS unmatched_target,
        (source_rows - unmatched_source) / nullif(source_rows, 0) AS match_rate
-FROM (SELECT *, txt IN (SELECT txt FROM unmatched) AS lacking FROM stacked) LEFT JOIN facilities_source USING (facility_id)
+FROM (SELECT *, txt IN (SELECT txt FROM unmatched) AS lacking FROM stacked)
+LEFT JOIN facilities_source USING (facility_id)
 GROUP BY facility_id, facility_name
 """
 

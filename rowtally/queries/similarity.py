@@ -38,7 +38,8 @@ def jaccard_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JACCARD_SCORE_SQL = f"""
 SELECT *, shared_tokens / all_tokens AS jaccard, jaccard >= 0.5 AS is_similar
-FROM (SELECT review_id, len(list_intersect(s, t))::INTEGER AS shared_tokens, len(list_distinct(s || t))::INTEGER AS all_tokens
+FROM (SELECT review_id, len(list_intersect(s, t))::INTEGER AS shared_tokens,
+             len(list_distinct(s || t))::INTEGER AS all_tokens
       FROM (SELECT review_id, {LABS.tokens("source_")} AS s, {LABS.tokens("target_")} AS t FROM pair_reviews))
 """
 
@@ -58,12 +59,15 @@ def similar_pairs_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select(*identifiers, "jaccard", F.col("shared").alias("equal_cells"))
 
 
+_FACTS = " + ".join(f"({name} IS NOT NULL)::INTEGER" for name in LABS.columns)
+_SHARED_FACTS = " + ".join(
+    f"(s.{name} IS NOT NULL AND s.{name} IS NOT DISTINCT FROM t.{name})::INTEGER" for name in LABS.columns
+)
 SIMILAR_PAIRS_BY_CELL_SQL = f"""{LABS.steps()},
-facts AS (SELECT DISTINCT *, {" + ".join(f"({name} IS NOT NULL)::INTEGER" for name in LABS.columns)} AS n FROM unmatched),
+facts AS (SELECT DISTINCT *, {_FACTS} AS n FROM unmatched),
 agreements AS (
     SELECT s.identifier AS source_identifier, t.identifier AS target_identifier, s.n + t.n AS n,
-           {" + ".join(f"(s.{name} IS NOT NULL AND s.{name} IS NOT DISTINCT FROM t.{name})::INTEGER" for name in LABS.columns)}
-           AS equal_cells
+           {_SHARED_FACTS} AS equal_cells
     FROM facts s, facts t WHERE s.side = 'source' AND t.side = 'target')
 SELECT source_identifier, target_identifier, equal_cells / (n - equal_cells) AS jaccard, equal_cells
 FROM agreements WHERE 3 * equal_cells >= n

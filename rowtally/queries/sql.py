@@ -35,7 +35,8 @@ class PairSql:
         return ", ".join(f"{key} NULLS FIRST" for key in keys)
 
     def equal(self, left: str, right: str, but: tuple[str, ...] = ()) -> str:
-        return " AND ".join(f"{left}.{name} IS NOT DISTINCT FROM {right}.{name}" for name in self.columns if name not in but)
+        names = [name for name in self.columns if name not in but]
+        return " AND ".join(f"{left}.{name} IS NOT DISTINCT FROM {right}.{name}" for name in names)
 
     def steps(self, target: str | None = None) -> str:
         """A WITH clause with `stacked`, `unmatched`, `scores`, `alike`, `classified` and `row_pairs`."""
@@ -140,7 +141,8 @@ FACILITIES = PairSql(
 
 FIXED_TARGET = f"""(
     SELECT {RECORDS.names}
-    FROM (SELECT * FROM records_target UNION ALL BY NAME SELECT DISTINCT * FROM target_fixes WHERE fix_kind = 'insert') r
+    FROM (SELECT * FROM records_target
+          UNION ALL BY NAME SELECT DISTINCT * FROM target_fixes WHERE fix_kind = 'insert') r
     WHERE NOT EXISTS (
         SELECT 1 FROM target_fixes d
         WHERE d.fix_kind = 'delete' AND {RECORDS.equal("d", "r")}

@@ -23,4 +23,5 @@ def replay(table: DataFrame, path: str, batches: int = 3) -> DataFrame:
             table.write.option("maxRecordsPerFile", per_file).parquet((edition.folder / "files").path)
     folder = (copies.latest().folder / "files").path
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
+    return reader.parquet(folder)

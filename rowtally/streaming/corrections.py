@@ -76,20 +76,22 @@ def classify_arrivals(
     known = KnownRows(source)
     lost = unmatched_rows(source, target).where(on_side(SOURCE))
     identifiers = lost.select(identifier(cells_of(lost, "row")).alias("identifier")).distinct()
-    sets = stage(identifiers.select(F.monotonically_increasing_id().alias("id"), split_tokens("identifier").alias("tokens")))
+    tokens = identifiers.select(split_tokens("identifier").alias("tokens"))
+    sets = stage(tokens.withColumn("id", F.monotonically_increasing_id()))
     frequent = stage(frequent_tokens(sets.df))
     missing = stage_sets(order_tokens(sets.df, frequent))
 
     verdicts = AppendTable(spark, f"{path}/verdicts", "fix_id long, verdict string, best_jaccard double")
     inserts = _converted(fixes.where("fix_kind = 'insert'"), source)
-    arrivals = inserts.select(F.col("fix_id").alias("id"), "digest", row_tokens(cells_of(inserts, "row")).alias("tokens"))
+    arrivals = inserts.select(F.expr("fix_id AS id"), "digest", row_tokens(cells_of(inserts, "row")).alias("tokens"))
 
     def merge(number: int, batch: DataFrame) -> None:
         marked = stage(known.mark(batch), read_with=spark).df
         strangers = stage_sets(order_tokens(marked.where("NOT matched").select("id", "tokens"), frequent))
         best = search(missing, strangers, threshold).best_partners().where(on_side(TARGET))
         verdict = "CASE WHEN matched THEN 'matched' WHEN jaccard IS NULL THEN 'orphan' ELSE 'changed' END AS verdict"
-        verdicts.append(number, marked.join(best, "id", "left").selectExpr("id AS fix_id", verdict, "jaccard AS best_jaccard"))
+        judged = marked.join(best, "id", "left")
+        verdicts.append(number, judged.selectExpr("id AS fix_id", verdict, "jaccard AS best_jaccard"))
 
     return StreamJob(arrivals.dropDuplicates(["id"]), path, verdicts, merge, verdicts.read)
 

@@ -109,7 +109,9 @@ def annotated(source: tuple, target: tuple) -> tuple:
         return str(value) if value is None or isinstance(value, bool) else value_text(value)
 
     return tuple(
-        value_text(old) if comparable(old) == comparable(new) else f"actual: {spelled(old)}\n mismatched: {spelled(new)}"
+        value_text(old)
+        if comparable(old) == comparable(new)
+        else f"actual: {spelled(old)}\n mismatched: {spelled(new)}"
         for old, new in zip(source, target, strict=True)
     )
 

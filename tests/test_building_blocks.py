@@ -27,7 +27,8 @@ def largest_partition_share(table) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
-    rows = spark.range(300).selectExpr("CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN id DIV 4 END AS k", "id % 8 AS v")
+    key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN id DIV 4 END AS k"
+    rows = spark.range(300).selectExpr(key, "id % 8 AS v")
     facts = stage(spark.range(0, 60, 2).selectExpr("id AS k", "-id AS fact"))
     assert_same_rows(lookup(rows, facts, "k", how), rows.join(facts.df, "k", how))
 

@@ -134,9 +134,11 @@ def test_duplicate_groups(spark, arrivals, tmp_path):
 
 
 def test_open_differences(arrivals, tmp_path, as_if_large):
-    result = run_with_stops(lambda: loads.open_differences(arrivals(SOURCE), arrivals(TARGET[::-1], name="target"), str(tmp_path)))
+    streams = arrivals(SOURCE), arrivals(TARGET[::-1], name="target")
+    result = run_with_stops(lambda: loads.open_differences(*streams, str(tmp_path)))
     sides = {"source": model.unmatched(SOURCE, TARGET), "target": model.unmatched(TARGET, SOURCE)}
-    assert_same_rows(result, [(key, side, n) for side in sides for key, n in Counter(map(fingerprint, sides[side])).items()])
+    copies = Counter((fingerprint(row), side) for side in sides for row in sides[side])
+    assert_same_rows(result, [(*key, count) for key, count in copies.items()])
 
 
 def test_an_empty_stream_gives_an_empty_result(arrivals, tmp_path):
@@ -155,7 +157,8 @@ def test_daily_fix_quality(frames, arrivals, tmp_path, at_any_size):
         kinds = [kind == "insert", kind == "delete"]
         flags = [*kinds, *[flag and model.text(row) in known for flag in kinds], logged - issued > timedelta(hours=1)]
         days.setdefault(issued.date(), []).append(flags)
-    result = run_with_stops(lambda: corrections.daily_fix_quality(frames[0], arrivals(FIXES, FIX_SCHEMA), str(tmp_path)))
+    fixes = arrivals(FIXES, FIX_SCHEMA)
+    result = run_with_stops(lambda: corrections.daily_fix_quality(frames[0], fixes, str(tmp_path)))
     assert_same_rows(result, [(day, *map(sum, zip(*flags, strict=True))) for day, flags in days.items()])
 
 

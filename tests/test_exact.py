@@ -47,19 +47,22 @@ def test_the_five_results(frames, at_any_size):
 
 
 def test_fingerprints_are_the_md5_of_the_row_text(frames):
-    counts = Counter((side, hashlib.md5(model.text(row).encode()).hexdigest()) for side in SIDES for row in SIDES[side][0])
+    texts = [(side, model.text(row)) for side in SIDES for row in SIDES[side][0]]
+    counts = Counter((side, hashlib.md5(text.encode()).hexdigest()) for side, text in texts)
     assert_same_rows(exact.fingerprint_counts(*frames), [(*key, copies) for key, copies in counts.items()])
 
 
 def test_strict_comparison_sees_moved_values(frames):
     by_text = {(side, comparable(row)) for side, row in both_ways(SOURCE, TARGET)}
-    expected = [(side, row, (side, comparable(row)) not in by_text) for side, row in both_ways(SOURCE, TARGET, comparable)]
+    by_cell = both_ways(SOURCE, TARGET, comparable)
+    expected = [(side, row, (side, comparable(row)) not in by_text) for side, row in by_cell]
     assert any(hidden for _, _, hidden in expected)
     assert_same_rows(exact.compare_strict(*frames), expected)
 
 
 def test_strict_comparison_tells_nested_nulls_apart(spark):
-    values = [None, [], [None], [[]], [[None]], [["a"], None], [None, ["a"]], [["a", None]], [["a"], ["b"]], [["a", "b"]], [["ab"]]]
+    values = [None, [], [None], [[]], [[None]], [["a"], None], [None, ["a"]], [["a", None]]]
+    values += [[["a"], ["b"]], [["a", "b"]], [["ab"]]]
     table = spark.createDataFrame([(value,) for value in values], "nested array<array<string>>")
     assert exact.duplicate_rows(table, exact.strict_digest).isEmpty()
 
@@ -67,7 +70,7 @@ def test_strict_comparison_tells_nested_nulls_apart(spark):
 def test_negative_zero_differs_by_text_but_not_by_value(spark):
     source, target = (spark.createDataFrame(rows, "x double") for rows in ([(0.0,)], [(-0.0,), (-0.0,)]))
     found = rows_of(exact.distinct_unmatched(source, target))
-    assert {(side, str(row["x"]), copies) for side, row, copies in found} == {("source", "0.0", 1), ("target", "-0.0", 2)}
+    assert sorted((side, str(row["x"]), n) for side, row, n in found) == [("source", "0.0", 1), ("target", "-0.0", 2)]
     assert exact.compare_strict(source, target).isEmpty()
 
 
@@ -82,9 +85,11 @@ def test_normalized_text(spark):
     def plain(row):
         return row[0], re.sub("[ \t\r\n]+", " ", unicodedata.normalize("NFC", row[1] or "").lower()).strip(" ")
 
-    pairs = [("Zoë", "ZOË"), ("Zoë", "Zoe"), (" a \t\r\nb ", "a b"), ("a b", "ab"), (" ", None), ("ΟΔΟΣ", "οδος"), ("a\xa0", "a")]
+    pairs = [("Zoë", "ZOE\N{COMBINING DIAERESIS}"), (" a \t\r\nb ", "a b"), (" ", None), ("ΟΔΟΣ", "οδος")]
+    pairs += [("Zoë", "Zoe"), ("a b", "ab"), ("a\N{NO-BREAK SPACE}", "a")]
     source, target = (list(enumerate(texts)) for texts in zip(*pairs, strict=True))
-    found = exact.unmatched_rows(*(spark.createDataFrame(rows, "n long, s string") for rows in (source, target)), normalized())
+    frames = [spark.createDataFrame(rows, "n long, s string") for rows in (source, target)]
+    found = exact.unmatched_rows(*frames, normalized())
     assert assert_same_rows(found, both_ways(source, target, plain)) == 6
 
 
@@ -112,12 +117,14 @@ def test_tolerances_equal_brute_force(spark, at_any_size):
         if not any(close(own, theirs) for theirs in tables[other])
     ]
     source, target = (spark.createDataFrame(rows, "k string, x double, t timestamp_ntz") for rows in tables.values())
-    assert 50 < assert_same_rows(unmatched_within(source, target, {"x": Relative(1e-6), "t": Absolute(1000)}), expected) < 550
+    found = unmatched_within(source, target, {"x": Relative(1e-6), "t": Absolute(1000)})
+    assert 50 < assert_same_rows(found, expected) < 550
 
 
 def test_an_absolute_tolerance_is_exact_for_huge_integers(spark):
     top = 2**63 - 1
-    source, target = (spark.createDataFrame([(n,) for n in ns], "n long") for ns in ([top, 2**60, -top], [top - 1, 2**60 + 2]))
+    source = spark.createDataFrame([(top,), (2**60,), (-top,)], "n long")
+    target = spark.createDataFrame([(top - 1,), (2**60 + 2,)], "n long")
     expected = [("source", (2**60,)), ("source", (-top,)), ("target", (2**60 + 2,))]
     assert_same_rows(unmatched_within(source, target, {"n": Absolute(1)}), expected)
 
@@ -126,8 +133,9 @@ def test_accepted_differences_are_set_aside_per_side(spark, frames):
     rows = both_ways(SOURCE, TARGET)
     accepted = [("target", model.identifier(row)) for _, row in rows[::2]] * 2
     worklist = split_by_acceptance(*frames, spark.createDataFrame(accepted, "side string, identifier string"))
-    assert_same_rows(worklist.accepted, [(side, row) for side, row in rows if (side, model.identifier(row)) in accepted])
-    assert_same_rows(worklist.open, [(side, row) for side, row in rows if (side, model.identifier(row)) not in accepted])
+    listed = [(side, row) for side, row in rows if (side, model.identifier(row)) in accepted]
+    assert_same_rows(worklist.accepted, listed)
+    assert bag(worklist.open) == bag(rows) - bag(listed)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

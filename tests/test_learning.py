@@ -31,8 +31,10 @@ def test_the_best_threshold_equals_brute_force(spark):
         tp, fp, fn = (cases.count(case) for case in ((True, True), (True, False), (False, True)))
         return 2 * tp / (2 * tp + fp + fn), tp, fp, fn
 
-    best = max((score for score, label in zip(scores, labels, strict=True) if label is not None), key=lambda s: (outcome(s)[0], s))
-    pairs = spark.createDataFrame([(*pair, label) for pair, label in zip(ODD_PAIRS, labels, strict=True)], f"{PAIR_SCHEMA}, label boolean")
+    occurring = [score for score, label in zip(scores, labels, strict=True) if label is not None]
+    best = max(occurring, key=lambda score: (outcome(score)[0], score))
+    rows = [(*pair, label) for pair, label in zip(ODD_PAIRS, labels, strict=True)]
+    pairs = spark.createDataFrame(rows, f"{PAIR_SCHEMA}, label boolean")
     assert rows_of(best_threshold(pairs)) == [(best, *outcome(best), outcome(0.5)[0])]
     assert best_threshold(pairs.where("label IS NULL")).isEmpty()
     assert best_threshold(pairs.where("NOT label")).first().best_f1 == 0
@@ -52,7 +54,8 @@ def test_column_weights_equal_a_fit_pair_by_pair(spark, monkeypatch, local_patte
         joint = [(share * chance(pattern, same), (1 - share) * chance(pattern, other)) for pattern in patterns]
         classes = [[pair[k] / sum(pair) for pair in joint] for k in (0, 1)]
         share = clamped(sum(classes[0]) / len(patterns))
-        same, other = ([clamped(math.sumprod(column, w) / sum(w)) for column in zip(*patterns, strict=True)] for w in classes)
+        columns = list(zip(*patterns, strict=True))
+        same, other = ([clamped(math.sumprod(column, w) / sum(w)) for column in columns] for w in classes)
 
     monkeypatch.setattr(weights, "LOCAL_PATTERNS", local_patterns)
     pairs = spark.createDataFrame(ODD_PAIRS, PAIR_SCHEMA)
@@ -62,7 +65,7 @@ def test_column_weights_equal_a_fit_pair_by_pair(spark, monkeypatch, local_patte
 
 
 def test_the_model_copes_with_odd_rows_and_refuses_other_tables(spark):
-    extreme = [((1, "a", "b", value, True, [], None), (1, "a", "b", -value, True, [], None)) for value in (math.inf, 1.7e308, 0.0)]
+    extreme = [tuple((1, "a", "b", y, True, [], None) for y in (x, -x)) for x in (math.inf, 1.7e308, 0.0)]
     pairs = spark.createDataFrame(ODD_PAIRS + extreme, PAIR_SCHEMA).selectExpr("*", "source.id = target.id AS label")
     trained = PairModel.train(pairs, trees=5)
     assert all(0 <= probability <= 1 for (probability,) in rows_of(trained.score(pairs).select("probability")))
@@ -136,6 +139,8 @@ def test_planted_rules_and_their_scopes_are_found(spark):
 
     table = spark.createDataFrame(pairs, f"source struct<{schema}>, target struct<{schema}>")
     rules = change_rules(table, spark.createDataFrame(rows, schema)).cache()
-    found = rules.where("column_name != 'site'").select("column_name", "rule", "cell_count", "applies_where", "hit_rate")
-    assert_same_rows(found, [(column, rule, 10, f"site = '{site}'", 0.5) for site, (column, rule, _) in enumerate(faults)])
+    found = rules.select("column_name", "rule", "cell_count", "applies_where", "hit_rate")
+    found = found.where("column_name != 'site'")
+    planted = [(column, rule, 10, f"site = '{site}'", 0.5) for site, (column, rule, _) in enumerate(faults)]
+    assert_same_rows(found, planted)
     assert rows_of(rules.where("column_name = 'site'").select("rule", "column_share")) == [("unexplained", 1.0)]

@@ -48,7 +48,8 @@ def test_candidate_keys(frames):
 def test_column_blame(frames):
     def blamed(rows, others, position):
         differing = model.unmatched(rows, others, comparable)
-        return len(differing) - len(model.unmatched(differing, others, lambda row: comparable(row[:position] + row[position + 1 :])))
+        still = model.unmatched(differing, others, lambda row: comparable(row[:position] + row[position + 1 :]))
+        return len(differing) - len(still)
 
     expected = [(name, blamed(*TABLES, n), blamed(*TABLES[::-1], n)) for n, name in enumerate(frames[0].columns)]
     assert_same_rows(locate.column_blame(*frames), expected)
@@ -91,7 +92,8 @@ def test_checksums_notice_copies_that_would_cancel_out(spark):
 
 
 def test_overlap_is_estimated_within_a_few_percent(overlapping):
-    assert tuple(sketches.approx_overlap(*overlapping).first()) == pytest.approx((300_000, 250_000, 350_000, 200_000), rel=0.03)
+    (estimates,) = rows_of(sketches.approx_overlap(*overlapping))
+    assert estimates == pytest.approx((300_000, 250_000, 350_000, 200_000), rel=0.03)
 
 
 def test_the_screen_lists_nearly_all_missing_rows_and_no_others(overlapping):
@@ -112,7 +114,8 @@ def test_the_sample_picks_the_same_tenth_on_both_sides(overlapping):
 
 def test_quantiles_are_close_in_rank(spark):
     table = spark.range(90_000).selectExpr(
-        "nullif(id % 2, 0) AS code", "CASE id % 7 WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE exp(sin(id) * 5) END AS x"
+        "nullif(id % 2, 0) AS code",
+        "CASE id % 7 WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE exp(sin(id) * 5) END AS x",
     )
     rows = rows_of(table)
     summaries = rows_of(profile.quantiles_by_group(table, table.where("x IS NULL"), "code", "x"))
@@ -120,4 +123,5 @@ def test_quantiles_are_close_in_rank(spark):
     for _, group, count, *quantiles in summaries:
         numbers = sorted(x for code, x in rows if code == group and x is not None and not math.isnan(x))
         assert count == len(numbers)
-        assert [bisect.bisect(numbers, value) / count for value in quantiles] == pytest.approx([0.05, 0.5, 0.95], abs=0.002)
+        ranks = [bisect.bisect(numbers, value) / count for value in quantiles]
+        assert ranks == pytest.approx([0.05, 0.5, 0.95], abs=0.002)

@@ -13,7 +13,10 @@ from rowtally.queries import estimates, exact, profiles, reports, similarity
 from rowtally.queries.sql import LABS, RECORDS
 from tests.support import assert_same_as_sql, assert_same_rows, bag, duckdb_over, physical_plan, rows_of
 
-MODULES = [importlib.import_module(f"rowtally.queries.{module.name}") for module in pkgutil.iter_modules(rowtally.queries.__path__)]
+MODULES = [
+    importlib.import_module(f"rowtally.queries.{module.name}")
+    for module in pkgutil.iter_modules(rowtally.queries.__path__)
+]
 WITH_SQL = [
     pytest.param(getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.removesuffix("_SQL").lower())
     for module in MODULES
@@ -46,7 +49,7 @@ def written_plans(monkeypatch):
 
 
 @pytest.mark.parametrize(("query", "statement"), WITH_SQL)
-def test_a_query_equals_its_sql_without_nested_loops_or_python_rows(spark, folder, database, written_plans, query, statement):
+def test_a_query_equals_its_sql_and_has_a_scalable_plan(spark, folder, database, written_plans, query, statement):
     result = query(spark, folder)
     assert assert_same_as_sql(result, database, statement) > 0
     for plan in [*written_plans, physical_plan(result)]:
@@ -82,7 +85,8 @@ def test_daily_checksums_agree_where_the_days_do(spark, folder, database):
 
 def test_approximate_lists_stay_within_their_allowances(spark, folder, database, monkeypatch):
     monkeypatch.setattr(set_join, "AUDIT_SETS", 200)
-    found, pairs = bag(estimates.approx_similar_pairs(spark, folder)), bag(database.sql(similarity.SIMILAR_PAIRS_SQL).fetchall())
+    pairs = bag(database.sql(similarity.SIMILAR_PAIRS_SQL).fetchall())
+    found = bag(estimates.approx_similar_pairs(spark, folder))
     assert found <= pairs and found.total() >= 0.9 * pairs.total()
     assert all(score < 2 / 3 for *_, score in pairs - found)
 

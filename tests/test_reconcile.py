@@ -95,7 +95,9 @@ def test_tables_that_cannot_be_compared_are_refused_by_name(spark):
             rowtally.compare(spark.sql(f"SELECT {source}"), spark.sql(f"SELECT {target}"))
 
 
-@pytest.mark.parametrize("settings", [{"threshold": 0}, {"pairing": "luck"}, {"pairing": "similarity", "keep_copies": True}])
+@pytest.mark.parametrize(
+    "settings", [{"threshold": 0}, {"pairing": "luck"}, {"pairing": "similarity", "keep_copies": True}]
+)
 def test_senseless_options_are_refused(settings):
     with pytest.raises(ValueError):
         Options(**settings)
@@ -103,7 +105,8 @@ def test_senseless_options_are_refused(settings):
 
 def test_every_column_survives_whatever_its_name_and_type(spark, tmp_path):
     names = ["hash", "identifier", "count", "a.b", "we`ird", "row", "side", "digest", "id", "two words", "source"]
-    kept = "x'00FF', named_struct('a', 1, 'b', array(1D)), 1.50BD, DATE '0800-01-01', INTERVAL 1 DAY, 1Y, 2.5F, 'p', 'q', NULL"
+    kept = """x'00FF', named_struct('a', 1, 'b', array(1D)), 1.50BD, DATE '0800-01-01', INTERVAL 1 DAY,
+              1Y, 2.5F, 'p', 'q', NULL"""
     source, target = (spark.sql(f"SELECT {kept}, {last}").toDF(*names) for last in ("true", "boolean(NULL)"))
     report = rowtally.reconcile(source, target, str(tmp_path), Options(identity=strict_digest))
     assert all(report.section(title).columns == names for title in TITLES)
@@ -126,7 +129,8 @@ def test_a_rerun_replaces_the_report_and_a_stopped_one_does_not(spark, tmp_path)
         Report.load(spark, path)
     save_report({"rows": spark.range(1)}, path)
     with pytest.raises(Exception, match="stopped"):
-        save_report({"rows": spark.range(2), "more": spark.range(1).selectExpr("string(raise_error('stopped')) x")}, path)
+        failing = spark.range(1).selectExpr("string(raise_error('stopped')) AS x")
+        save_report({"rows": spark.range(2), "more": failing}, path)
     assert Report.load(spark, path).section("rows").count() == 1
     save_report({"rows": spark.range(3)}, path)
     assert Report.load(spark, path).section("rows").count() == 3
@@ -134,7 +138,8 @@ def test_a_rerun_replaces_the_report_and_a_stopped_one_does_not(spark, tmp_path)
 
 @pytest.mark.parametrize("width", [1, 2])
 def test_csv_sections_read_back_unchanged(spark, tmp_path, width):
-    texts = [None, "", " ", " padded ", "a\nb", "a\r\nb", "a\rb", "end\r", 'say "hi"', '"', "\\", "\\N", "a,b", "#x", "NULL", "é😀"]
+    texts = [None, "", " ", " padded ", "a\nb", "a\r\nb", "a\rb", "end\r"]
+    texts += ['say "hi"', '"', "\\", "\\N", "a,b", "#x", "NULL", "é😀"]
     rows = [(text,) * width for text in texts]
     table = spark.createDataFrame(rows, ", ".join(f"c{n} string" for n in range(width)))
     assert_same_rows(save_report({"rows": table}, str(tmp_path), "csv").section("rows"), rows)
