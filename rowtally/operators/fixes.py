@@ -7,11 +7,12 @@ nothing has to be replayed in order.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtally.functions.cells import Cell, microseconds, quoted
+from rowtally.functions.cells import quoted
 from rowtally.functions.identity import strict_digest
 from rowtally.operators.exact import with_digest
 from rowtally.operators.lookup import lookup
@@ -57,13 +58,12 @@ def net_effects(fixes: DataFrame) -> DataFrame:
 
 
 def in_logged_order(fixes: DataFrame, batches: int) -> list[DataFrame]:
-    """Cuts a log into batches that cover equal spans of `logged_at`."""
-    logged = microseconds(Cell("logged_at", F.col("logged_at"), fixes.schema["logged_at"].dataType))
-    first, last = fixes.agg(F.min(logged), F.max(logged)).first()
-    if first is None:
-        return []
-    span = (last - first) // batches + 1
-    return [fixes.where(logged.between(start, start + span - 1)) for start in range(first, last + 1, span)]
+    """Cuts a log by `logged_at` into at most `batches` consecutive batches of about equal size."""
+    logged, kind = F.col("logged_at"), fixes.schema["logged_at"].dataType
+    shares = [number / batches for number in range(batches)]
+    starts = fixes.agg(F.array_distinct(F.percentile_approx(logged, shares)).cast("array<string>")).first()[0] or []
+    edges = [logged >= F.lit(start).cast(kind) for start in starts[1:]]
+    return [fixes.where(since & ~until) for since, until in pairwise([F.lit(True), *edges, F.lit(False)])]
 
 
 def _with_last_delete(rows: DataFrame, fixes: DataFrame) -> DataFrame:

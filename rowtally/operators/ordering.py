@@ -7,18 +7,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtally.functions.cells import cells_of
+from rowtally.session import shuffle_partitions
 from rowtally.sources.scratch import stage
 
 # An id from `monotonically_increasing_id` is the partition number, followed by this many bits of position.
 POSITION_BITS = 33
 
 
-def with_order_id(table: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+def with_order_id(table: DataFrame, keys: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
     """Adds a unique `id` that rises with `keys` but has gaps, so that ids can stand in for wide sort keys.
 
     Range boundaries are sampled anew for each evaluation: stage the result before using it twice.
     """
-    return table.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("id", F.monotonically_increasing_id())
+    ranges = table.repartitionByRange(partitions, *keys) if partitions else table.repartitionByRange(*keys)
+    return ranges.sortWithinPartitions(*keys).withColumn("id", F.monotonically_increasing_id())
 
 
 def row_order(table: DataFrame) -> list[Column]:
@@ -44,14 +46,14 @@ class RunningTotals:
         sums = ordered.groupBy(self._partition.alias("partition")).agg(
             *[F.sum(weight).alias(name) for name, weight in weights.items()]
         )
-        self._sums = {row["partition"]: row for row in sums.collect()}
+        self._sums = {row["partition"]: row.asDict() for row in sums.collect()}
 
     def total(self, name: str) -> int:
         return sum(row[name] or 0 for row in self._sums.values())
 
     def before_partition(self, name: str) -> Column:
         """The sum of a weight over all partitions before the current row's."""
-        sums = [self._sums[p][name] or 0 if p in self._sums else 0 for p in range(max(self._sums, default=0))]
+        sums = [self._sums.get(partition, {}).get(name) or 0 for partition in range(max(self._sums, default=0))]
         offsets = ", ".join(f"{offset}L" for offset in accumulate(sums, initial=0))
         return F.get(F.expr(f"array({offsets})"), self._partition)
 
@@ -64,10 +66,11 @@ class RunningTotals:
 def number_rows(table: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Adds `ordinal`, counting from 1 without gaps in the order of `keys`, at the cost of one shuffle.
 
-    Ties are broken by input partition, so that a huge group of equal rows spans many ranges.
+    Ties are broken by input partition, so that a huge group of equal rows spans many ranges. Their
+    number is fixed, or Spark would merge them again because copies compress so well.
     """
     tagged = table.withColumn("origin", F.spark_partition_id())
-    ordered = stage(with_order_id(tagged, [*keys, "origin"]).drop("origin")).df
+    ordered = stage(with_order_id(tagged, [*keys, "origin"], shuffle_partitions(table.sparkSession)).drop("origin")).df
     before = RunningTotals(ordered, rows=F.lit(1)).before_partition("rows")
     return ordered.withColumn("ordinal", before + position_in_partition(F.col("id")) + 1).drop("id")
 
