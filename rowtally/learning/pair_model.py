@@ -50,10 +50,8 @@ class PairModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PairModel":
-        latest = Editions(spark, path).latest()
-        if latest is None:
-            raise FileNotFoundError(f"No complete model under {path}")
-        return cls(RandomForestRegressionModel.load((latest.folder / "forest").path), latest.manifest["row_type"])
+        saved = Editions(spark, path).current()
+        return cls(RandomForestRegressionModel.load((saved.folder / "forest").path), saved.manifest["row_type"])
 
     def save(self, spark: SparkSession, path: str, **quality: float | None) -> None:
         """Saves the model for later comparisons, with figures on its `quality` in the manifest."""

@@ -22,8 +22,10 @@ from rowtally.session import shuffle_partitions
 from rowtally.sources.scratch import Staged, stage
 
 # A bucket is crowded beyond this many pairs or postings.
-BUCKET_PAIRS = 1_000_000
+BUCKET_PAIRS = 100_000
 BUCKET_POSTINGS = 200_000
+# Up to this many pairs in all crowded buckets together are compared sooner than they are treated.
+NEGLIGIBLE_PAIRS = 4_000_000
 # Splitting pays if a bucket has this many pairs per new posting; it is done at most this often in a row.
 SPLIT_GAIN = 50
 MAX_SPLITS = 4
@@ -33,9 +35,9 @@ TILE_POSTINGS = 2_000
 CHUNK_MEMBERS = 256
 
 
-def may_crowd(source_sets: int, target_sets: int) -> bool:
-    """Whether there are enough sets to crowd a bucket at all."""
-    return source_sets * target_sets > BUCKET_PAIRS or source_sets + target_sets > BUCKET_POSTINGS
+def needs_treatment(pairs: float, most_postings: int) -> bool:
+    """Whether buckets with `pairs` in total, the fullest with `most_postings`, are too much for a plain join."""
+    return pairs > NEGLIGIBLE_PAIRS or most_postings > BUCKET_POSTINGS
 
 
 def crowded_buckets(postings: DataFrame, *measures: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtally.functions.similarity import DEFAULT_THRESHOLD, exact_threshold, reaches, shared_tokens
-from rowtally.operators.crowded import TailMatches, best_offers, crowded_buckets, match_crowded, may_crowd
+from rowtally.operators.crowded import TailMatches, best_offers, crowded_buckets, match_crowded, needs_treatment
 from rowtally.operators.lookup import lookup
 from rowtally.operators.postings import first_postings, into_lanes, is_inner, join_postings
 from rowtally.operators.sides import SIDES, SOURCE, TARGET, labelled_union, on_side
@@ -77,13 +77,8 @@ def search(
     postings = postings.where(is_inner(fraction)) if inner_only else into_lanes(postings, fraction, F.col("frequent"))
 
     tail_matches = None
-    if may_crowd(source.count, target.count):
-        crowded = stage(crowded_buckets(postings.where("frequent")), two_sided=F.expr("count_if(pairs > 0)"))
-        if crowded.rows:
-            marked = lookup(postings, crowded, "bucket", "left", key_counts=crowded.df)
-            postings = marked.where("pairs IS NULL")
-            if crowded.metrics["two_sided"]:
-                tail_matches = match_crowded(marked.where("pairs > 0"), fraction)
+    if needs_treatment(source.count * target.count, source.count + target.count):
+        postings, tail_matches = _set_crowded_aside(postings, fraction)
     return Matches(_join_directly(postings, source, target, fraction), tail_matches)
 
 
@@ -108,6 +103,16 @@ def audited_pairs(source: OrderedSets, target: OrderedSets, threshold: float, mi
     return search(source, target, threshold).pairs()
 
 
+def _set_crowded_aside(postings: DataFrame, threshold: Fraction) -> tuple[DataFrame, TailMatches | None]:
+    """The postings that can be joined directly, and the matches among the others."""
+    crowded = stage(crowded_buckets(postings.where("frequent")), pairs=F.sum("pairs"), most=F.max("count"))
+    if not crowded.rows or not needs_treatment(crowded.metrics["pairs"], crowded.metrics["most"]):
+        return postings, None
+    marked = lookup(postings, crowded, "bucket", "left", key_counts=crowded.df)
+    tail_matches = match_crowded(marked.where("pairs > 0"), threshold) if crowded.metrics["pairs"] else None
+    return marked.where("pairs IS NULL"), tail_matches
+
+
 def _join_directly(postings: DataFrame, source: OrderedSets, target: OrderedSets, threshold: Fraction) -> DataFrame:
     has_long_sets = max(source.longest, target.longest) > CARRIED_TOKENS
     if has_long_sets:

@@ -45,10 +45,10 @@ class CorrectedTable:
         self.log.append(number, self._describe(keyed_fixes(fixes, self._columns)))
         touched = self.log.read_batch(number).drop("turn", "deletes").distinct()
         keys = stage(touched.select("row_key").distinct())
-        originals = sparse_lookup(self.rows.read().select("row_key", "original_copies"), keys, "row_key", balanced=True)
+        saved = self.rows.read(only=lambda rows: sparse_lookup(rows, keys, "row_key", balanced=True))
         recounted = (
             touched.join(net_effects(sparse_lookup(self.log.read(), keys, "row_key")), "row_key")
-            .join(originals, "row_key", "left")
+            .join(saved.select("row_key", "original_copies"), "row_key", "left")
             .fillna({"original_copies": 0})
             .withColumn("copies", F.expr("if(deleted, 0, original_copies) + inserted"))
         )

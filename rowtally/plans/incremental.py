@@ -1,6 +1,6 @@
 """Keeping the list of changed and one-sided rows current while the target is being corrected."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ class RunningComparison:
         self._source.append(0, distinct)
         self._target.start_from(target)
 
-        unmatched = stage(_unmatched_copies(self._ledger(copies=self._target.rows.read()), ["copies"])).df
+        unmatched = stage(_unmatched_copies(self._source.read(), copies=self._target.rows.read())).df
         sample = self._source.read().where(F.xxhash64("digest") % _TOKEN_SAMPLE == 0)
         counted = union_all(rows.select(split_tokens("identifier").alias("tokens")) for rows in (unmatched, sample))
         self._token_counts.append(0, frequent_tokens(counted))
@@ -90,8 +90,9 @@ class RunningComparison:
     def _touched(self, number: int, before: DataFrame) -> Staged:
         """The identifiers whose unmatched `copies` a batch changes, as they are after it, and whether each `is_new`."""
         digests = stage(self._target.log.read_batch(number).select("digest").distinct())
-        ledger = self._ledger(old=self._target.rows.read(before=number), new=self._target.rows.read())
-        shifts = _unmatched_copies(sparse_lookup(ledger, digests, "digest"), ["old", "new"]).where("old != new")
+        concerned = partial(sparse_lookup, facts=digests, key="digest", balanced=True)
+        old, new = self._target.rows.read(before=number, only=concerned), self._target.rows.read(only=concerned)
+        shifts = stage(_unmatched_copies(concerned(self._source.read()), old=old, new=new).where("old != new")).df
         return stage(
             self._as_sets(shifts)
             .join(before.select("id", "copies", "witness"), "id", "left")
@@ -106,12 +107,6 @@ class RunningComparison:
         partners = run_together(self._spark, lambda sides: search(*sides, self._threshold).best_partners(), searches)
         return union_all(partners).groupBy("id").agg(F.min("partner_id").alias("found"))
 
-    def _ledger(self, **targets: DataFrame) -> DataFrame:
-        """(`version`, `digest`, `identifier`, `copies`) of the source and of named versions of the target."""
-        source = self._source.read()
-        versions = {name: rows.select(source.columns) for name, rows in targets.items()}
-        return labelled_union("version", {SOURCE: source, **versions})
-
     def _as_sets(self, identifiers: DataFrame) -> DataFrame:
         keyed = identifiers.withColumn("id", digest_of(F.concat("side", "identifier")))
         sets = keyed.select("id", split_tokens("identifier").alias("tokens"))
@@ -122,9 +117,14 @@ class RunningComparison:
         return rows.withColumns({"digest": text_digest(cells), "identifier": identifier(cells)}).drop("row")
 
 
-def _unmatched_copies(ledger: DataFrame, versions: Sequence[str]) -> DataFrame:
-    """Per `side` and `identifier`: a column per version of the target, with the rows unmatched under it."""
-    names = [SOURCE, *versions]
+def _unmatched_copies(source: DataFrame, **versions: DataFrame) -> DataFrame:
+    """Per `side` and `identifier`: a column per version of the target, with the rows unmatched under it.
+
+    All tables have `digest`, `identifier` and `copies`.
+    """
+    tables = {SOURCE: source, **versions}
+    names = list(tables)
+    ledger = labelled_union("version", {name: rows.select(source.columns) for name, rows in tables.items()})
     copies = [F.expr(f"sum(if(version = '{name}', copies, 0)) AS {name}") for name in names]
     held = ledger.groupBy("digest", "identifier").agg(*copies)
     present = held.selectExpr("*", *[f"max({name}) OVER (PARTITION BY digest) > 0 AS in_{name}" for name in names])

@@ -40,8 +40,14 @@ class Editions:
             if (before is None or number < before) and manifest.exists():
                 yield Edition(number, self.root / name, json.loads(manifest.read_text()))
 
-    def latest(self) -> Edition | None:
-        return next(self.newest_first(), None)
+    def latest(self, before: int | None = None) -> Edition | None:
+        return next(self.newest_first(before), None)
+
+    def current(self) -> Edition:
+        """The latest edition, which must exist."""
+        if edition := self.latest():
+            return edition
+        raise FileNotFoundError(f"Nothing complete has been saved under {self.root.path}")
 
     @contextmanager
     def publishing(self, number: int | None = None) -> Iterator[Edition]:

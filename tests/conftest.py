@@ -54,9 +54,17 @@ def as_if_large(configure, monkeypatch):
         copies: {"CHUNK_COPIES": 3},
         token_order: {"RARE_COUNT": 2},
         set_join: {"CARRIED_TOKENS": 7},
-        crowded: {"BUCKET_PAIRS": 30, "SPLIT_GAIN": 1, "MAX_SPLITS": 2, "TILE_POSTINGS": 4, "CHUNK_MEMBERS": 3},
+        crowded: {
+            "BUCKET_PAIRS": 30,
+            "BUCKET_POSTINGS": 20,
+            "NEGLIGIBLE_PAIRS": 0,
+            "SPLIT_GAIN": 1,
+            "MAX_SPLITS": 2,
+            "TILE_POSTINGS": 4,
+            "CHUNK_MEMBERS": 3,
+        },
         components: {"CHUNK_EDGES": 5},
-        tables: {"CHANGES_PER_SNAPSHOT": 1},
+        tables: {"MOST_LAYERS": 2},
     }
     for module, values in limits.items():
         for name, value in values.items():

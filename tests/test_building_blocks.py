@@ -13,6 +13,7 @@ from rowtally.operators.lookup import likely_partners, lookup, sparse_lookup
 from rowtally.operators.ordering import RunningTotals, sort_rows, with_order_id
 from rowtally.operators.sides import pack
 from rowtally.session import run_together
+from rowtally.sources import tables
 from rowtally.sources.files import Location
 from rowtally.sources.scratch import scratch_scope, shared_folder, stage
 from rowtally.sources.tables import AppendTable, KeyedTable
@@ -84,7 +85,10 @@ def test_running_totals_cross_partitions_that_were_filtered_out(spark, as_if_lar
     assert_same_rows(ordered.select("n", totals.through_row("n")), zip(numbers, accumulate(numbers), strict=True))
 
 
-def test_a_keyed_table_follows_its_batches_and_ignores_repeats(spark, tmp_path, at_any_size):
+@pytest.mark.parametrize(("most_layers", "rewrite_share"), [(16, 0.25), (2, 0.25), (2, 100)])
+def test_a_keyed_table_follows_its_batches(spark, tmp_path, monkeypatch, most_layers, rewrite_share):
+    monkeypatch.setattr(tables, "MOST_LAYERS", most_layers)
+    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
     rng, table, versions = random.Random(9), KeyedTable(spark, str(tmp_path), "k", "k long, v long"), [{}]
     assert table.read().isEmpty()
     for number in range(1, 5):

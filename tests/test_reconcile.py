@@ -1,7 +1,9 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
+from threading import Timer
 
 import pandas as pd
 import pytest
@@ -65,6 +67,20 @@ def test_pairing_by_similarity_equals_brute_force(spark, tmp_path, at_any_size):
     assert bag(report.section(MATCHED_SAMPLE)) == bag(tables[0]) - bag(model.unmatched(*tables))
 
 
+def test_a_report_is_right_although_shuffle_files_are_lost(spark, tmp_path, as_if_large):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    lose_shuffles = partial(environment.mapOutputTracker().removeOutputsOnExecutor, environment.executorId())
+    losses = [Timer(seconds, lose_shuffles) for seconds in (0.5, 2, 4)]
+    tables = model.odd_tables(seed=18)
+    frames = [spark.createDataFrame(rows, model.ODD_SCHEMA) for rows in tables]
+    for loss in losses:
+        loss.start()
+    report = rowtally.reconcile(*frames, str(tmp_path), Options(pairing="similarity"))
+    for loss in losses:
+        loss.join()
+    assert_same_rows(report.as_text(), model.findings(*tables, pairing="similarity"))
+
+
 def test_pairing_by_position_with_and_without_copies(spark, as_if_large):
     first, second = (None, "a", "b", "c_d"), (1, "p", "q", "r")
     source = spark.createDataFrame([first] * 9 + [second] * 2, LETTERS)
