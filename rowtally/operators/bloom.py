@@ -19,8 +19,9 @@ class BloomLayout:
         """Adds the `word` to which each row's key belongs, and its `own_bits` there."""
         picks = [f"shiftleft(1L, int(shiftright(mixed, {6 * pick}) & 63))" for pick in range(self.bits_per_key)]
         hashed = rows.withColumn("hash", F.xxhash64(key)).withColumn("mixed", F.xxhash64("hash"))
-        located = hashed.selectExpr("*", f"pmod(hash, {self.words}) AS word", f"{' | '.join(picks)} AS own_bits")
-        return located.drop("hash", "mixed")
+        # Were the word nullable, Spark would compute the key a second time to test it before the join.
+        word = f"coalesce(pmod(hash, {self.words}), 0) AS word"
+        return hashed.selectExpr("*", word, f"{' | '.join(picks)} AS own_bits").drop("hash", "mixed")
 
     def build(self, rows: DataFrame, key: Column | str) -> DataFrame:
         """The filter (`word`, `bits`) of the rows' keys."""
