@@ -40,6 +40,11 @@ def digest_of(text: Column | str) -> Column:
     return _bytes_of(F.md5(text))
 
 
+def content_digest(*values: Column | str) -> Column:
+    """A 16-byte stand-in for values that hold no nulls."""
+    return _from_halves(F.xxhash64(F.lit(1), *values), F.xxhash64(F.lit(2), *values))
+
+
 def as_fingerprint(digest: Column | str) -> Column:
     """The lower-case hex form of a digest."""
     return F.translate(F.hex(digest), "ABCDEF", "abcdef")
@@ -52,7 +57,7 @@ def text_digest(cells: Sequence[Cell]) -> Column:
 
 def strict_digest(cells: Sequence[Cell]) -> Column:
     """Identity cell by cell: null equals only null, NaN equals NaN, and an empty list is not null."""
-    return _bytes_of(F.concat(*[F.lpad(F.hex(hash_cells(cells, seed)), 16, "0") for seed in (1, 2)]))
+    return _from_halves(hash_cells(cells, 1), hash_cells(cells, 2))
 
 
 def ignoring(columns: Iterable[str], identity: Identity = text_digest) -> Identity:
@@ -93,6 +98,10 @@ def composed(text: Column) -> Column:
     return F.when(F.octet_length(text) > F.length(text), by_icu).otherwise(text)
 
 
+def _from_halves(high: Column, low: Column) -> Column:
+    return _bytes_of(F.concat(F.lpad(F.hex(high), 16, "0"), F.lpad(F.hex(low), 16, "0")))
+
+
 def _bytes_of(hex_digits: Column) -> Column:
     """Declared never null, or Spark would compute the digest a second time to test that before every join."""
     return F.coalesce(F.unhex(hex_digits), F.lit(b""))

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtally.functions.identity import digest_of
+from rowtally.functions.identity import content_digest
 from rowtally.operators.lookup import lookup
 from rowtally.operators.postings import advance, into_lanes, join_postings, least_overlap, next_tokens
 from rowtally.operators.sides import SIDES, SOURCE, TARGET, count_sides, on_side
@@ -99,13 +99,9 @@ def best_offers(offers: DataFrame, *keys: str) -> DataFrame:
 
 def match_crowded(postings: DataFrame, threshold: Fraction) -> TailMatches:
     """Finds the similar pairs among both sides' postings of crowded buckets."""
-    content = F.expr("concat_ws(',', side, bucket, size, string(rest))")
-    members = stage(postings.select(digest_of(content).alias("tail"), "id", "side", "bucket", "size", "rest")).df
-    tails = stage(
-        members.groupBy("tail", "side", "bucket", "size", "rest").agg(
-            F.min("id").alias("first"), F.count("*").alias("count")
-        )
-    )
+    content = ["side", "bucket", "size", "rest"]
+    members = postings.withColumn("tail", content_digest(*content))
+    tails = stage(members.groupBy("tail", *content).agg(F.min("id").alias("first"), F.count("*").alias("count")))
     tail_postings = tails.df.selectExpr(
         "side",
         "struct(tail, first, count) AS id",

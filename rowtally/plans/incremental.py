@@ -45,6 +45,8 @@ class RunningComparison:
 
     def merge(self, number: int, fixes: DataFrame) -> None:
         """Merges batch `number`, counted from 1. Repeating a batch, whole or stopped halfway, changes nothing."""
+        if not self._open.has(number - 1):
+            raise ValueError(f"Batch {number - 1} must be merged before batch {number}")
         if not self._open.has(number):
             with scratch_scope(self._spark):
                 self._target.merge(number, fixes)
@@ -56,6 +58,7 @@ class RunningComparison:
         return self._open.read().selectExpr("side", "identifier", verdict, "copies")
 
     def _revise_verdicts(self, number: int) -> None:
+        """Saves the identifiers that a batch touched, those that lost their witness, and orphans that found one."""
         before = self._open.read()
         touched = self._touched(number, before)
         gone = touched.df.where("copies = 0")
@@ -108,11 +111,13 @@ class RunningComparison:
         return union_all(partners).groupBy("id").agg(F.min("partner_id").alias("found"))
 
     def _as_sets(self, identifiers: DataFrame) -> DataFrame:
+        """Adds an `id` and the tokens, in the order that was fixed before the first batch."""
         keyed = identifiers.withColumn("id", digest_of(F.concat("side", "identifier")))
         sets = keyed.select("id", split_tokens("identifier").alias("tokens"))
         return keyed.join(order_tokens(sets, stage(self._token_counts.read())), "id")
 
     def _describe(self, rows: DataFrame) -> DataFrame:
+        """Replaces each raw `row` by the `digest` and `identifier` that it has once converted."""
         cells = converted_cells(rows, self._schema, "row")
         return rows.withColumns({"digest": text_digest(cells), "identifier": identifier(cells)}).drop("row")
 

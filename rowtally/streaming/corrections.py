@@ -5,14 +5,15 @@ The columns of the stream are those of a log of fixes; see `rowtally.operators.f
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtally.functions.cells import as_struct, cells_of
-from rowtally.functions.identity import identifier
-from rowtally.functions.similarity import DEFAULT_THRESHOLD, row_tokens, split_tokens
+from rowtally.functions.identity import content_digest
+from rowtally.functions.similarity import DEFAULT_THRESHOLD, row_tokens
 from rowtally.operators.copies import expand_copies
 from rowtally.operators.exact import unmatched_rows, with_digest
+from rowtally.operators.lookup import lookup
 from rowtally.operators.schema import converted_cells
 from rowtally.operators.set_join import search
 from rowtally.operators.sides import SOURCE, TARGET, on_side
@@ -61,7 +62,7 @@ def daily_fix_quality(
         both = days.read().join(added, "issued_on", "left_semi").unionByName(added)
         days.upsert(number, both.groupBy("issued_on").agg(*[F.sum(name).alias(name) for name in _DAILY_COUNTS]))
 
-    return StreamJob(described.dropDuplicates(["fix_id"]), path, days, merge, days.read)
+    return StreamJob(_first_deliveries(described), path, days, merge, days.read, "update")
 
 
 def classify_arrivals(
@@ -75,25 +76,39 @@ def classify_arrivals(
     spark = source.sparkSession
     known = KnownRows(source)
     lost = unmatched_rows(source, target).where(on_side(SOURCE))
-    identifiers = lost.select(identifier(cells_of(lost, "row")).alias("identifier")).distinct()
-    tokens = identifiers.select(split_tokens("identifier").alias("tokens"))
-    sets = stage(tokens.withColumn("id", F.monotonically_increasing_id()))
+    sets = stage(lost.select(_short_tokens(lost)).distinct().withColumn("id", content_digest("tokens")))
     frequent = stage(frequent_tokens(sets.df))
     missing = stage_sets(order_tokens(sets.df, frequent))
 
     verdicts = AppendTable(spark, f"{path}/verdicts", "fix_id long, verdict string, best_jaccard double")
     inserts = _converted(fixes.where("fix_kind = 'insert'"), source)
-    arrivals = inserts.select(F.expr("fix_id AS id"), "digest", row_tokens(cells_of(inserts, "row")).alias("tokens"))
+    arrivals = inserts.select("fix_id", "digest", _short_tokens(inserts))
 
     def merge(number: int, batch: DataFrame) -> None:
-        marked = stage(known.mark(batch), read_with=spark).df
-        strangers = stage_sets(order_tokens(marked.where("NOT matched").select("id", "tokens"), frequent))
-        best = search(missing, strangers, threshold).best_partners().where(on_side(TARGET))
+        marked = stage(known.mark(batch).withColumn("id", content_digest("tokens")), read_with=spark).df
+        strangers = stage_sets(order_tokens(marked.where("NOT matched").select("id", "tokens").distinct(), frequent))
+        best = stage(search(missing, strangers, threshold).best_partners().where(on_side(TARGET)))
+        scored = lookup(marked, best, "id", "left")
         verdict = "CASE WHEN matched THEN 'matched' WHEN jaccard IS NULL THEN 'orphan' ELSE 'changed' END AS verdict"
-        judged = marked.join(best, "id", "left")
-        verdicts.append(number, judged.selectExpr("id AS fix_id", verdict, "jaccard AS best_jaccard"))
+        verdicts.append(number, scored.selectExpr("fix_id", verdict, "jaccard AS best_jaccard"))
 
-    return StreamJob(arrivals.dropDuplicates(["id"]), path, verdicts, merge, verdicts.read)
+    return StreamJob(_first_deliveries(arrivals), path, verdicts, merge, verdicts.read, "update")
+
+
+def _first_deliveries(fixes: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once: in the batch that first brings it.
+
+    Unlike `dropDuplicates`, an aggregation combines copies before the shuffle, so a flood of redeliveries
+    of one fix does not land on one task. The current time is fixed per batch, also when one is repeated.
+    """
+    timed = fixes.withColumn("batch_time", F.current_timestamp())
+    seen = timed.groupBy(fixes.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
+def _short_tokens(rows: DataFrame) -> Column:
+    """The `tokens` of each row as hashes, so that long texts do not end up in a stream's state."""
+    return F.transform(row_tokens(cells_of(rows, "row")), lambda token: F.xxhash64(token)).alias("tokens")
 
 
 def _converted(fixes: DataFrame, source: DataFrame) -> DataFrame:

@@ -109,6 +109,8 @@ def test_a_running_comparison_equals_a_fresh_one_after_every_batch(spark, frames
     with monkeypatch.context() as stopped, pytest.raises(AttributeError):
         stopped.delattr(RunningComparison, "_touched")
         comparison.merge(1, batches[0])
+    with pytest.raises(ValueError, match="Batch 1 must be merged"):
+        comparison.merge(2, batches[1])
 
     for number, batch in enumerate(batches, start=1):
         for _ in range(2):
@@ -162,7 +164,7 @@ def test_daily_fix_quality(frames, arrivals, tmp_path, at_any_size):
     assert_same_rows(result, [(day, *map(sum, zip(*flags, strict=True))) for day, flags in days.items()])
 
 
-def test_classify_arrivals(frames, arrivals, tmp_path):
+def test_classify_arrivals(frames, arrivals, tmp_path, as_if_large):
     known, missing = set(map(model.text, SOURCE)), set(map(model.identifier, model.unmatched(SOURCE, TARGET)))
 
     def verdict(row):

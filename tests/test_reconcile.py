@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import rowtally
 from rowtally import ColumnNamesDiffer, Options, Report, RowCountMismatch, UnsupportedTable
+from rowtally.__main__ import main
 from rowtally.functions.identity import strict_digest
 from rowtally.plans import batch
 from rowtally.sources.frames import as_dataframe, to_local_frame
@@ -92,6 +93,19 @@ def test_pairing_by_position_with_and_without_copies(spark, as_if_large):
         assert_same_rows(rowtally.cell_diff(classification, keep_copies), enumerate(changed, start=1))
 
 
+def test_forgiving_options_on_the_command_line(spark, tmp_path):
+    tables = {
+        "source": [(1, "Zoë", "b", "early"), (2, "x", None, "early"), (3, "p_q_r", "b", "c")],
+        "target": [(1, " ZOË", "b", "late"), (2, None, "x", "late"), (3, "s_t_u", "b", "c")],
+    }
+    for side, rows in tables.items():
+        spark.createDataFrame(rows, LETTERS).write.orc(str(tmp_path / side))
+    paths = [str(tmp_path / name) for name in (*tables, "report")]
+    assert main([*paths, "--format", "orc", "--strict", "--normalize-text", "--by-cell", "--ignore", "c"]) == 0
+    found = Report.load(spark, paths[-1]).as_text().select("section", "row.n")
+    assert_same_rows(found, [("Only in Source", "2"), ("Only In Target", "2"), (MISMATCHED, "3")])
+
+
 def test_unequal_counts_are_refused_before_anything_is_saved(spark, tmp_path):
     source = spark.createDataFrame([(1, "a", "b", "c")], LETTERS)
     target = spark.createDataFrame([(1, "a", "b", "d"), (1, "a", "b", "e"), (2, "x", "y", "z")], LETTERS)
