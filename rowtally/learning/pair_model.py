@@ -27,7 +27,8 @@ _EXAMPLES_PER_TASK = 20_000
 class PairModel:
     """A random forest over how the cells of two rows differ. It never sees the values themselves.
 
-    The trees regress on labels of 0 and 1, so their mean is the share of like pairs that were one record.
+    The trees estimate the share of like pairs that were one record, as its distance from one half, so that
+    a tree which happens to draw no example is neutral.
     """
 
     forest: RandomForestRegressionModel
@@ -64,7 +65,8 @@ class PairModel:
         if _row_type(pairs) != self.row_type:
             raise ReconciliationError(f"The model was trained on rows of {self.row_type}, not {_row_type(pairs)}")
         scored = self.forest.transform(_with_features(pairs).withColumn("features", array_to_vector("features")))
-        return scored.selectExpr(*pairs.columns, "prediction AS probability", "prediction >= 0.5 AS predicted")
+        probability = F.col("prediction") + 0.5
+        return scored.select(*pairs.columns, probability.alias("probability"), (probability >= 0.5).alias("predicted"))
 
     def accuracy(self, pairs: DataFrame) -> float | None:
         """The share of labelled pairs that the model gets right; None without any."""
@@ -77,7 +79,7 @@ def _row_type(pairs: DataFrame) -> str:
 
 def _examples(labelled: DataFrame) -> Staged:
     described = _with_features(labelled.withColumn("lot", F.xxhash64("*")))
-    return stage(described.select("lot", "features", F.col("label").cast("double")))
+    return stage(described.select("lot", "features", F.expr("double(label) - 0.5D AS label")))
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:
