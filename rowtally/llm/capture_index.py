@@ -43,7 +43,7 @@ def url_key(url: Column) -> Column:
     host, path, query = (F.regexp_extract(plain, pattern, group) for group in (1, 2, 3))
     port, path = F.regexp_extract(path, "^[^/]*", 0), F.regexp_replace(path, r"^[^/]*/?|/\z", "")
     arguments = F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(F.nullif(query, F.lit("")), "&")), "&"))
-    site = F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), port, F.lit(")/"), path)
+    site = F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), port, F.lit(")/"), path)
     return F.concat_ws("", site, arguments)
 
 
