@@ -1,7 +1,8 @@
 """Finding the pairs that matter among the entries that share a bucket, when only the linked classes are wanted.
 
-A *posting* is (`key`, `indexed`, `entry`). Two entries can be linked only if they share a key under which at least
-one of them is indexed. `entry` is a struct with a field `node`, and the greater of two entries is the more typical.
+A *posting* is (`key`, `indexed`, `entry`, `members`). Two entries can be linked only if they share a key under which
+at least one of them is indexed. `entry` is a struct with a field `node`, and the greater of two entries is the more
+typical. An entry may stand for several `members`, which share all its buckets.
 
 A flood of near copies fills its buckets, and all their pairs would be far too many. So entries are first tried
 against the *hub* of each bucket alone, its most typical indexed entry, which joins most of a flood into one class.
@@ -23,7 +24,8 @@ TILE_ROWS = 2_000
 
 def with_hubs(postings: DataFrame) -> Staged:
     """The postings of the buckets that can hold a pair, each with its bucket's `hub`."""
-    buckets = postings.groupBy("key").agg(F.expr("max(if(indexed, entry, NULL)) AS hub"), F.count("*").alias("count"))
+    hub = F.expr("max(if(indexed, entry, NULL)) AS hub")
+    buckets = postings.groupBy("key").agg(hub, F.sum("members").alias("count"))
     buckets = settle(buckets.where("count > 1 AND hub IS NOT NULL"))
     return settle(lookup(postings, buckets.narrowed(buckets.df.drop("count")), "key", key_counts=buckets.df))
 

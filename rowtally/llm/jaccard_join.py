@@ -167,6 +167,7 @@ class JaccardJoin:
             "col.prefix AS key",
             f"(n_shared - pos) * {top + bottom}L >= {2 * top} * size AS indexed",
             "struct(typicality, node, size, n_shared - pos AS rest, col.previous AS previous) AS entry",
+            "members",
         )
 
     def _may_link(self) -> Column:

@@ -100,7 +100,8 @@ class RepeatedLines:
     def _linked(self, lines: Staged) -> Staged:
         """(`node`, `component`) for the distinct lines that are near another."""
         entry = "struct(count, node, length(line) AS length, letters, pairs) AS entry"
-        postings = buckets.with_hubs(lines.df.selectExpr(entry, "keys").selectExpr("entry", "inline(keys)"))
+        entries = lines.df.selectExpr(entry, "keys")
+        postings = buckets.with_hubs(entries.selectExpr("entry", "inline(keys)", "1 AS members"))
         likely = settle(buckets.hub_pairs(postings, self._may_link()))
         components = connected_components(self._verified(likely, lines).df)
 
