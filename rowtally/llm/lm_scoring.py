@@ -45,7 +45,7 @@ def score_documents(docs: DataFrame, learn_from: Column, settings: Settings = Se
     scores = map_with_counts(
         corpus.df.select("row_id", "row.doc_id", "row.learns", valid_text("row.text")),
         corpus.size,
-        lambda chunk: _token_counts(chunk["text"].filter(chunk["learns"])),
+        lambda chunk: _token_counts(chunk["text"], to_numpy(chunk["learns"])),
         score,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double",
@@ -89,9 +89,11 @@ def _mean_update(start: MaxEntModel, texts: DataFrame, rate: float) -> np.ndarra
     return unpacked(mean.df.toArrow().sort_by("block")["change"], np.float32)[0].reshape(settings.shape)
 
 
-def _token_counts(texts: pa.Array) -> KeyCounts:
+def _token_counts(texts: pa.Array, counted: np.ndarray | None = None) -> KeyCounts:
+    """The tokens of all the texts, with their counts in those that are `counted`; by default in all."""
     tokens = Tokens.of(texts)
-    return KeyCounts(*sum_by_key(tokens.keys, np.bincount(tokens.codes, minlength=len(tokens.keys))))
+    codes = tokens.codes if counted is None else tokens.codes[np.repeat(counted, np.diff(tokens.bounds))]
+    return KeyCounts(*sum_by_key(tokens.keys, np.bincount(codes, minlength=len(tokens.keys))))
 
 
 def _vocabulary(texts: DataFrame, settings: Settings) -> Vocabulary:
