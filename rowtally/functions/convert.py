@@ -7,7 +7,8 @@ from pyspark.sql import types as T
 from rowtally.functions.cells import TIME_TYPES, Cell
 
 # A whole ISO date, perhaps with a time. A plain cast would also take "1980" or "1980-01-05 or so" for a date.
-_ISO_DATE = r"\A\s*\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d.*)?\s*\z"
+_ISO_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-](?:0\d|1[0-8])(?::?[0-5]\d)?)?"
+_ISO_DATE = rf"\A\s*\d{{4}}-\d\d-\d\d(?:[ T]{_ISO_TIME})?\s*\z"
 
 
 def same_type(left: T.DataType, right: T.DataType) -> bool:

@@ -49,8 +49,9 @@ def require_comparable(source: T.StructType, target: T.StructType) -> None:
     if only_in_source or only_in_target:
         raise ColumnNamesDiffer(only_in_source, only_in_target)
     for schema in (source, target):
-        if repeated := [name for name, count in Counter(schema.names).items() if count > 1]:
-            raise UnsupportedTable(f"Column names are repeated: {repeated}")
+        spellings = Counter(name.lower() for name in schema.names)
+        if repeated := sorted({name for name in schema.names if spellings[name.lower()] > 1}):
+            raise UnsupportedTable(f"Column names are repeated, or differ only in case: {repeated}")
     if unordered := [field.name for field in source if not _has_order(field.dataType)]:
         raise UnsupportedTable(f"Map and variant columns have no order; turn them into arrays or text: {unordered}")
 

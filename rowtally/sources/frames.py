@@ -9,9 +9,6 @@ from pyspark.sql import types as T
 
 Table = DataFrame | pd.DataFrame | pa.Table
 
-# The most rows that `to_local_frame` takes out of the cluster.
-LOCAL_FRAME_ROWS = 100_000
-
 
 def as_dataframe(table: Table, spark: SparkSession) -> DataFrame:
     """Passes a Spark table through and converts a pandas or Arrow one.
@@ -39,11 +36,11 @@ def session_of(*tables: Table) -> SparkSession:
     return next((table.sparkSession for table in tables if isinstance(table, DataFrame)), None) or SparkSession.active()
 
 
-def to_local_frame(table: DataFrame) -> pd.DataFrame:
-    """A small table as a pandas frame with the same column types. A larger one is refused, never cut."""
-    rows = table.limit(LOCAL_FRAME_ROWS + 1).toArrow()
-    if rows.num_rows > LOCAL_FRAME_ROWS:
-        raise ValueError(f"A local frame may hold at most {LOCAL_FRAME_ROWS} rows")
+def to_local_frame(table: DataFrame, most_rows: int = 100_000) -> pd.DataFrame:
+    """A small table as a pandas frame with the same column types. One beyond `most_rows` is refused, never cut."""
+    rows = table.limit(most_rows + 1).toArrow()
+    if rows.num_rows > most_rows:
+        raise ValueError(f"A local frame may hold at most {most_rows} rows")
     return rows.to_pandas(types_mapper=pd.ArrowDtype)
 
 

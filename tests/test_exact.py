@@ -159,3 +159,11 @@ def test_conversion_and_its_losses(spark, configure, ansi):
     assert_same_rows(conversion.duplicates_from_conversion(target, schema), [(good, 2, 2), (blank, 2, 2)])
     for audit in (conversion.conversion_losses, conversion.lossy_rows, conversion.duplicates_from_conversion):
         assert audit(target, target.schema).isEmpty()
+
+
+def test_only_a_whole_iso_date_or_time_becomes_a_date(spark):
+    sound = ["1980-01-31 23:59", "1980-01-31T10:00:59.25", "1980-01-31T10:00:00+01:00 "]
+    spoilt = ["1980-01-31 25:61", "1980-01-31T99:99 junk", "1980-01-31 10:00 or 1981", "1980-01-31 10:00:60"]
+    target = spark.createDataFrame([(text, text) for text in sound + spoilt], "text string, day string")
+    aligned = align_types(target, T.StructType.fromDDL("text string, day date"))
+    assert_same_rows(aligned, [(text, date(1980, 1, 31) if text in sound else None) for text in sound + spoilt])
