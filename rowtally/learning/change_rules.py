@@ -18,16 +18,12 @@ from rowtally.sources.scratch import stage
 
 UNEXPLAINED = "unexplained"
 ANY_ROW = "any row"
-# A rule must explain one in this many edited cells, or chance would yield rules without end in a large table.
-MOST_RULES = 10_000
 
 # A condition must hold for this share of a rule's cells, and make the rule this much more likely.
 _LEAST_COVERAGE = 0.8
 _LEAST_LIFT = 1.5
 # That chance alone gathered a rule's cells under a condition must be less likely than exp(-evidence).
 _LEAST_EVIDENCE = 15
-# Longer values make no readable condition.
-_LONGEST_CONDITION_VALUE = 40
 
 _RULE = ["column_name", "rule"]
 
@@ -38,16 +34,17 @@ def change_rules(pairs: DataFrame, source: DataFrame, least_cells: int = 3) -> D
     `cell_count` and `column_share` tell how many of the column's edited cells the rule explains; what no
     rule explains is listed as 'unexplained'. `applies_where` is a condition on the source row, which
     `rows_in_scope` source rows meet and of which the share `hit_rate` was edited by the rule.
+
+    A rule needs `least_cells` cells, whatever the size of the table. Raise that to be spared chance rules.
     """
     cells = _explained_cells(pairs, least_cells)
-    rules = cells.groupBy(_RULE).agg(
-        F.count("*").alias("cell_count"),
-        F.expr("min(struct(nvl(length(source_value), 0), source_value, target_value)) AS example"),
-    )
-    return _with_scopes(rules, cells, source).selectExpr(
+    example = F.expr("min(struct(nvl(length(source_value), 0), source_value, target_value)) AS example")
+    rules = stage(cells.groupBy(_RULE).agg(F.count("*").alias("cell_count"), example)).df
+    columns = stage(rules.groupBy("column_name").agg(F.sum("cell_count").alias("column_cells")))
+    return _with_scopes(lookup(rules, columns, "column_name"), cells, source).selectExpr(
         *_RULE,
         "cell_count",
-        "cell_count / sum(cell_count) OVER (PARTITION BY column_name) AS column_share",
+        "cell_count / column_cells AS column_share",
         "applies_where",
         "rows_in_scope",
         "hit_rate",
@@ -69,7 +66,7 @@ def _explained_cells(pairs: DataFrame, least_cells: int) -> DataFrame:
             _conditions(row).alias("conditions"),
         )
     )
-    enough = F.col("count") >= max(least_cells, cells.rows // MOST_RULES)
+    enough = F.col("count") >= least_cells
     votes = cells.df.select("id", "column_name", F.posexplode("proposals").alias("preference", "rule"))
     votes = votes.withColumn("rule_id", F.xxhash64(*_RULE))
     support = stage(votes.groupBy("rule_id").count().where(enough))
@@ -112,8 +109,7 @@ def _conditions(row: list[Cell]) -> Column:
     for cell in row:
         text = cell_text(cell)
         equals = F.concat(F.lit(f"{cell.name} = '"), text, F.lit("'"))
-        readable = F.length(text) <= _LONGEST_CONDITION_VALUE
-        conditions.append(F.when(cell.value.isNull(), f"{cell.name} is null").when(readable, equals))
+        conditions.append(F.when(cell.value.isNull(), f"{cell.name} is null").otherwise(equals))
         if isinstance(cell.type, TIME_TYPES):
             periods = [F.substring(text, 1, len(period)) for period in ("yyyy", "yyyy-MM")]
             conditions += [F.concat(F.lit(f"{cell.name} in "), period) for period in periods]

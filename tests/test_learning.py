@@ -144,3 +144,12 @@ def test_planted_rules_and_their_scopes_are_found(spark):
     planted = [(column, rule, 10, f"site = '{site}'", 0.5) for site, (column, rule, _) in enumerate(faults)]
     assert_same_rows(found, planted)
     assert rows_of(rules.where("column_name = 'site'").select("rule", "column_share")) == [("unexplained", 1.0)]
+
+
+def test_a_small_rule_with_a_long_scope_survives_a_flood_of_other_edits(spark):
+    clinic = "The clinic whose name is a good deal longer than forty characters"
+    source = spark.range(60_000).selectExpr(f"if(id < 5, '{clinic}', 'other') AS site", "concat('n', id) AS name", "id")
+    edited = "if(id < 5, struct(site, upper(name) AS name, id), struct(site, name, id + 1 AS id)) AS target"
+    rules = change_rules(source.selectExpr("struct(*) AS source", edited), source)
+    expected = [("upper-case", 5, f"site = '{clinic}'"), ("add 1.0", 59_995, "any row")]
+    assert_same_rows(rules.select("rule", "cell_count", "applies_where"), expected)
