@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from rowtally import Options, ReconciliationError, Report, reconcile, reconcile_csv_files
 from rowtally.functions.identity import ignoring, normalized, strict_digest, text_digest
 from rowtally.functions.similarity import DEFAULT_THRESHOLD, cell_facts, row_tokens
+from rowtally.plans.csv_files import quarantine_path
 from rowtally.sources.report import FORMATS
 
 
@@ -24,6 +25,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     for section in report.manifest().collect():
         print(f"{section.title}: {section.note or section.row_count}")
+    for side, count in report.malformed_records.items():
+        if count:
+            print(f"Malformed records in the {side}, not compared: {count} (see {quarantine_path(arguments.report)})")
     print(f"Saved in {report.folder}")
     return 0
 

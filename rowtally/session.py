@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,3 +28,8 @@ def run_together(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_all(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """`run_together` for jobs of different kinds."""
+    return run_together(spark, lambda job: job(), jobs)

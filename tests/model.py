@@ -145,3 +145,29 @@ def after_fixes(table: list[tuple], fixes: list[tuple]) -> list[tuple]:
         elif kind == "delete":
             rows = [row for row in rows if comparable(row) != comparable(cells)]
     return rows
+
+
+def csv_records(lines: list[str]) -> list[tuple]:
+    """(first line, text, number of fields) of the shortest sound runs of lines; a broken line has no fields."""
+    records, first = [], 0
+    while first < len(lines):
+        state, fields, record = "start", 1, (first + 1, lines[first], None)
+        for last in range(first, len(lines)):
+            for character in lines[last]:
+                fields += character == "," and state != "quoted"
+                state = _CSV_STEPS[state].get(character, _CSV_STEPS[state][None])
+            if state != "quoted":
+                record = record if state == "broken" else (first + 1, "\n".join(lines[first : last + 1]), fields)
+                break
+        records.append(record)
+        first += record[1].count("\n") + 1
+    return records
+
+
+_CSV_STEPS = {
+    "start": {'"': "quoted", ",": "start", None: "plain"},
+    "plain": {'"': "broken", ",": "start", None: "plain"},
+    "quoted": {'"': "closed", None: "quoted"},
+    "closed": {'"': "quoted", ",": "start", None: "broken"},
+    "broken": {None: "broken"},
+}

@@ -68,6 +68,28 @@ def test_pairing_by_similarity_equals_brute_force(spark, tmp_path, at_any_size):
     assert bag(report.section(MATCHED_SAMPLE)) == bag(tables[0]) - bag(model.unmatched(*tables))
 
 
+@pytest.mark.parametrize("pairing", ["position", "similarity"])
+def test_changed_rows_are_saved_in_sorted_order_across_files(spark, tmp_path, configure, pairing):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    source = spark.range(40).selectExpr("id", *[f"concat('{name}', id) AS {name}" for name in "abc"])
+    report = rowtally.reconcile(source, source.withColumn("c", F.upper("c")), str(tmp_path), Options(pairing=pairing))
+    files = sorted(Path(report.folder, MISMATCHED).glob("*.parquet"))
+    assert len(files) > 1
+    assert [n for file in files for n in pd.read_parquet(file)["id"]] == [str(n) for n in range(40)]
+
+
+def test_names_that_differ_only_in_case_are_refused_by_name(spark):
+    table = spark.sql("SELECT 1 AS id, 2 AS ID, 3 AS other")
+    with pytest.raises(UnsupportedTable, match=r"\['ID', 'id'\]"):
+        rowtally.compare(table, table)
+
+
+def test_the_caller_decides_how_large_a_local_frame_may_be(spark):
+    assert len(to_local_frame(spark.range(5), most_rows=5)) == 5
+    with pytest.raises(ValueError, match="at most 4 rows"):
+        to_local_frame(spark.range(5), most_rows=4)
+
+
 def test_a_report_is_right_although_shuffle_files_are_lost(spark, tmp_path, as_if_large):
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     lose_shuffles = partial(environment.mapOutputTracker().removeOutputsOnExecutor, environment.executorId())
