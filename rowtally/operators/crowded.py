@@ -80,6 +80,11 @@ class TailMatches:
             "source_id", "explode(target_ids) AS target_id", "sizes", "shared"
         )
 
+    def connections(self) -> DataFrame:
+        """The lowest members of each pair of tails, and every member with the lowest of one similar tail."""
+        firsts = self.pairs.select("source_id.first", "target_id.first")
+        return self.best_links().select("id", "partner_id").union(firsts)
+
     def best_links(self) -> DataFrame:
         """(`side`, `id`, `partner_id`, `jaccard`): each member with the lowest member of its best tail."""
         offers = self.pairs.selectExpr(
@@ -99,7 +104,7 @@ def best_offers(offers: DataFrame, *keys: str) -> DataFrame:
 
 def match_crowded(postings: DataFrame, threshold: Fraction) -> TailMatches:
     """Finds the similar pairs among both sides' postings of crowded buckets."""
-    content = ["side", "bucket", "size", "rest"]
+    content = ["side", "bucket", "size", "shared", "rest"]
     members = postings.withColumn("tail", content_digest(*content))
     tails = stage(members.groupBy("tail", *content).agg(F.min("id").alias("first"), F.count("*").alias("count")))
     tail_postings = tails.df.selectExpr(
@@ -107,10 +112,10 @@ def match_crowded(postings: DataFrame, threshold: Fraction) -> TailMatches:
         "struct(tail, first, count) AS id",
         "size",
         "bucket",
-        "1 AS shared",
+        "shared",
         "rest",
-        "array_size(rest) + 1 AS reach",
-        "array_size(rest) + 1 AS span",
+        "array_size(rest) + shared AS reach",
+        "array_size(rest) + shared AS span",
         "aggregate(rest, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63))) AS bits",
     )
     found = _split_and_join(tail_postings, threshold, MAX_SPLITS)

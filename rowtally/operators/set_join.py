@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 from rowtally.functions.similarity import DEFAULT_THRESHOLD, exact_threshold, reaches, shared_tokens
 from rowtally.operators.crowded import TailMatches, best_offers, crowded_buckets, match_crowded, needs_treatment
 from rowtally.operators.lookup import lookup
-from rowtally.operators.postings import first_postings, into_lanes, is_inner, join_postings
+from rowtally.operators.postings import first_postings, into_lanes, join_postings
 from rowtally.operators.sides import SIDES, SOURCE, TARGET, labelled_union, on_side
-from rowtally.operators.token_order import OrderedSets, frequent_tokens, order_tokens, stage_sets, stage_sides
-from rowtally.session import broadcast_limit, run_together
-from rowtally.sources.scratch import stage
+from rowtally.operators.token_order import (
+    SET_COLUMNS,
+    OrderedSets,
+    frequent_tokens,
+    order_tokens,
+    stage_sets,
+    stage_sides,
+)
+from rowtally.session import broadcast_limit
+from rowtally.sources.scratch import Staged, stage
 
 # Postings of longer sets do not carry their tokens, which would cost the square of their size.
 CARRIED_TOKENS = 128
-# How many source sets an approximate search checks exactly.
-AUDIT_SETS = 2_000
 
 _JACCARD = "shared / (sizes - shared) AS jaccard"
 
@@ -41,6 +46,11 @@ class Matches:
         pairs = found.groupBy("source_id", "target_id", "sizes").agg(F.max("shared").alias("shared"))
         return pairs.selectExpr("source_id", "target_id", "shared", _JACCARD)
 
+    def connections(self) -> DataFrame:
+        """Pairs of ids that connect the same sets as `pairs` does, without listing the pairs of look-alikes."""
+        found = self.found.select("source_id", "target_id")
+        return (found.union(self.crowded.connections()) if self.crowded else found).distinct()
+
     def best_partners(self) -> DataFrame:
         """(`side`, `id`, `partner_id`, `jaccard`) for each set that has a partner; ties go to the lowest id."""
         links = self.found.selectExpr(
@@ -66,41 +76,26 @@ def prepare_sides(sets: DataFrame) -> tuple[OrderedSets, OrderedSets]:
     return stage_sides(order_tokens(sets, stage(frequent_tokens(sets))))
 
 
-def search(
-    source: OrderedSets, target: OrderedSets, threshold: float = DEFAULT_THRESHOLD, inner_only: bool = False
-) -> Matches:
-    """Searches two sides whose tokens follow the same order; exactly, unless `inner_only` is set."""
+def search(source: OrderedSets, target: OrderedSets, threshold: float = DEFAULT_THRESHOLD) -> Matches:
+    """Searches two sides whose tokens were counted together."""
     fraction = exact_threshold(threshold)
-    columns = ["id", "tokens", "size", "rare", "bits"]
-    sets = labelled_union("side", {SOURCE: source.df.select(columns), TARGET: target.df.select(columns)})
-    postings = first_postings(sets, fraction)
-    postings = postings.where(is_inner(fraction)) if inner_only else into_lanes(postings, fraction, F.col("frequent"))
+    return search_postings(laned_postings(both_sides(source, target), fraction), source, target, fraction)
+
+
+def both_sides(source: OrderedSets, target: OrderedSets) -> DataFrame:
+    return labelled_union("side", {SOURCE: source.df.select(SET_COLUMNS), TARGET: target.df.select(SET_COLUMNS)})
+
 
+def laned_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    return into_lanes(first_postings(sets, threshold), threshold, F.col("frequent"))
+
+
+def search_postings(postings: DataFrame, source: OrderedSets, target: OrderedSets, threshold: Fraction) -> Matches:
+    """Joins both sides' postings. Only the buckets of `frequent` ones are measured; the others must be small."""
     tail_matches = None
     if needs_treatment(source.count * target.count, source.count + target.count):
-        postings, tail_matches = _set_crowded_aside(postings, fraction)
-    return Matches(_join_directly(postings, source, target, fraction), tail_matches)
-
-
-def audited_pairs(source: OrderedSets, target: OrderedSets, threshold: float, missing_share: float) -> DataFrame:
-    """Nearly all similar pairs, from inner postings alone, which leaves out most crowded buckets.
-
-    Every pair of equal sizes is found, and every pair with an index of at least 2t/(1+t) for threshold t.
-    What else is missed depends on the data, so it is measured: a sample of sets, picked by content, is also
-    searched exactly. If it shows a loss above half of `missing_share`, the exact search is run after all,
-    as it is for sides no larger than the sample.
-    """
-    if source.count > AUDIT_SETS:
-        sample = stage_sets(source.df.where(F.pmod(F.xxhash64("tokens"), F.lit(source.count)) < AUDIT_SETS))
-        quick, audited = run_together(
-            source.df.sparkSession,
-            lambda sets: stage(search(sets, target, threshold, inner_only=sets is source).pairs()),
-            [source, sample],
-        )
-        missed = audited.rows - quick.df.join(sample.df.selectExpr("id AS source_id"), "source_id").count()
-        if missed <= audited.rows * missing_share / 2:
-            return quick.df
-    return search(source, target, threshold).pairs()
+        postings, tail_matches = _set_crowded_aside(postings, threshold)
+    return Matches(_join_directly(postings, source, target, threshold), tail_matches)
 
 
 def _set_crowded_aside(postings: DataFrame, threshold: Fraction) -> tuple[DataFrame, TailMatches | None]:
@@ -135,11 +130,13 @@ def _join_directly(postings: DataFrame, source: OrderedSets, target: OrderedSets
 def _verify_long_sets(found: DataFrame, source: OrderedSets, target: OrderedSets, threshold: Fraction) -> DataFrame:
     """Fetches the tokens of the candidates whose postings came without them."""
     found = stage(found.distinct()).df
-    verified = (
-        found.where("shared IS NULL")
-        .join(source.df.selectExpr("id AS source_id", "tokens AS source_tokens"), "source_id")
-        .join(target.df.selectExpr("id AS target_id", "tokens AS target_tokens"), "target_id")
-        .withColumn("shared", shared_tokens("source_tokens", "target_tokens"))
-        .where(reaches(F.col("shared"), F.col("sizes"), threshold))
-    )
+    candidates = found.where("shared IS NULL")
+    verified = candidates
+    for side, sets in zip(SIDES, (source, target), strict=True):
+        end = f"{side}_id"
+        tokens = sets.df.selectExpr(f"id AS {end}", f"tokens AS {side}_tokens")
+        facts = Staged(tokens, sets.count, sets.posting_bytes, {})
+        verified = lookup(verified, facts, end, key_counts=candidates.groupBy(end).count())
+    verified = verified.withColumn("shared", shared_tokens("source_tokens", "target_tokens"))
+    verified = verified.where(reaches(F.col("shared"), F.col("sizes"), threshold))
     return found.where("shared IS NOT NULL").unionByName(verified.select(*found.columns))

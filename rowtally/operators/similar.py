@@ -14,8 +14,9 @@ from rowtally.operators.classify import token_sets
 from rowtally.operators.components import connected_components
 from rowtally.operators.exact import distinct_unmatched, unmatched_rows
 from rowtally.operators.lookup import lookup
+from rowtally.operators.minhash import search_bands
 from rowtally.operators.ordering import with_order_id
-from rowtally.operators.set_join import Matches, audited_pairs, match_sides, pairs_within, prepare_sides, search
+from rowtally.operators.set_join import Matches, match_sides, pairs_within, prepare_sides, search
 from rowtally.operators.sides import SIDES, count_sides
 from rowtally.operators.token_order import OrderedSets, stage_sides
 from rowtally.sources.scratch import Staged, stage
@@ -47,9 +48,9 @@ class SimilarityGraph:
         """Every similar pair: (`source_identifier`, `target_identifier`, `jaccard`)."""
         return self._named(self._edges()).select(_PAIR)
 
-    def approximate_pairs(self, missing_share: float = 0.1) -> DataFrame:
-        """Nearly every similar pair, with its exact index; see `set_join.audited_pairs`."""
-        return self._named(audited_pairs(self.source, self.target, self.threshold, missing_share)).select(_PAIR)
+    def approximate_pairs(self, miss_rate: float = 0.02) -> DataFrame:
+        """The similar pairs with their exact indexes, each missed with a probability of at most `miss_rate`."""
+        return self._named(search_bands(self.source, self.target, self.threshold, miss_rate).pairs()).select(_PAIR)
 
     def best_partners(self) -> DataFrame:
         """The pairs in which a member is the other's most similar partner; `picked_by` says whose."""
@@ -76,7 +77,7 @@ class SimilarityGraph:
 
     def clusters(self) -> DataFrame:
         """Each identifier that has a partner, with the id and size of the tangle that it belongs to."""
-        labels = connected_components(stage(self._edges()).df.select("source_id", "target_id"))
+        labels = connected_components(stage(self._search().connections()).df)
         members = self.identifiers.df.join(labels.df.withColumnRenamed("node", "id"), "id")
         sizes = stage(members.groupBy("component").agg(*count_sides("members")))
         counts = sizes.df.selectExpr("component", "source_members + target_members AS count")

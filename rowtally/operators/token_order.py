@@ -1,6 +1,6 @@
 """Prepares token sets for the similarity join: tokens become 64-bit hashes, listed rarest first."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from rowtally.sources.scratch import Staged, stage
 # A token found in at most this many sets is rare: its bucket is small, so its exact count does not matter.
 RARE_COUNT = 32
 
+SET_COLUMNS = ["id", "tokens", "size", "rare", "bits"]
+
 
 @dataclass(frozen=True)
 class OrderedSets:
@@ -20,8 +22,16 @@ class OrderedSets:
     df: DataFrame
     count: int
     longest: int
+    tokens: int
     posting_bytes: int
 
+    def where(self, condition: str) -> "OrderedSets":
+        """Some of the sets, for which the measures stay upper bounds."""
+        return replace(self, df=self.df.where(condition))
+
+    def with_postings_of(self, posting_bytes: int) -> "OrderedSets":
+        return replace(self, posting_bytes=posting_bytes)
+
 
 def frequent_tokens(sets: DataFrame) -> DataFrame:
     """(`token`, `count`) for each token of the array column `tokens` that is not rare."""
@@ -51,14 +61,23 @@ def stage_sets(ordered: DataFrame) -> OrderedSets:
 
 def stage_sides(ordered: DataFrame) -> tuple[OrderedSets, OrderedSets]:
     """Stages a result of `order_tokens` that has a `side` column; gives the source's and the target's sets."""
-    staged = stage(ordered, **{side: _measures(f"if(side = '{side}', size, NULL)") for side in SIDES})
+    return sides_of(stage_both_sides(ordered))
+
+
+def stage_both_sides(ordered: DataFrame) -> Staged:
+    return stage(ordered, **{side: _measures(f"if(side = '{side}', size, NULL)") for side in SIDES})
+
+
+def sides_of(staged: Staged) -> tuple[OrderedSets, OrderedSets]:
+    """The source's and the target's sets in a result of `stage_both_sides`."""
     source, target = (OrderedSets(staged.df.where(on_side(side)), *staged.metrics[side]) for side in SIDES)
     return source, target
 
 
 def _measures(size: str) -> Column:
-    """The number of sets, the longest, and a bound for their postings: two per token, each with half a set."""
-    return F.expr(f"array(count({size}), nvl(max({size}), 0), nvl(sum({size} * ({size} * 8L + 160)), 0))")
+    """The measures of `OrderedSets`. Postings take at most two per token, each with half a set."""
+    sums = f"nvl(sum({size}), 0), nvl(sum({size} * ({size} * 8L + 160)), 0)"
+    return F.expr(f"array(count({size}), nvl(max({size}), 0), {sums})")
 
 
 def _exploded(sets: DataFrame) -> DataFrame:

@@ -30,5 +30,5 @@ def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At least nine in ten of the similar pairs of unmatched laboratory results, and all the close ones."""
-    return SimilarityGraph.of(*labs(spark, data_dir)).approximate_pairs(missing_share=0.1)
+    """Nearly all similar pairs of unmatched laboratory results; the closer a pair, the surer it is found."""
+    return SimilarityGraph.of(*labs(spark, data_dir)).approximate_pairs(miss_rate=0.02)
