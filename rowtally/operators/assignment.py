@@ -1,9 +1,10 @@
 """One-to-one matchings over edges (`source_id`, `target_id`, `jaccard`) whose ids are unique across sides.
 
-Edges of different components never compete, so components of bounded size are solved inside tasks, many
-to a task. A component beyond `TASK_EDGES` is never gathered: joins wear it down, just as exactly.
+Edges of different components never compete, so small components are solved inside tasks, many to a task.
+No task gets more than `TASK_EDGES` edges of a larger one: joins wear it down, just as exactly.
 """
 
+import itertools
 import math
 from collections.abc import Callable
 
@@ -19,10 +20,12 @@ from rowtally.operators.ordering import number_rows
 from rowtally.operators.sides import union_all
 from rowtally.sources.scratch import Staged, stage
 
-# The largest component that one task solves, and how many edges of small components are solved together.
-TASK_EDGES = 1_000_000
+# The most edges of a component that one task gets, and how many edges of small components are solved together.
+TASK_EDGES = 400_000
 PACK_EDGES = 10_000
-# How many edges per node join the core of a large component in one pass.
+# The best total of a dense component takes more than linear time, so beyond this size it is found on a sparse core.
+DIRECT_EDGES = 40_000
+# How many edges per node join the core in the first pass. Each further pass adds as many more.
 CORE_EDGES_PER_NODE = 3
 # Indexes are summed as whole numbers of this unit, so that ties are exact.
 WEIGHT_UNIT = 1e-12
@@ -36,7 +39,7 @@ def greedy_matching(edges: Staged) -> DataFrame:
     """Keeps an edge exactly if no kept edge with a higher index, or the same and lower ids, touches it."""
     kept = []
     while True:
-        packs, large = _split_by_size(edges)
+        packs, large = _split_by_size(edges, TASK_EDGES)
         kept.append(_greedy_in_tasks(packs))
         if large is None:
             return union_all(kept)
@@ -44,23 +47,23 @@ def greedy_matching(edges: Staged) -> DataFrame:
         kept.append(winners.df)
         for end in _ENDS:
             large = lookup(large, winners.narrowed(winners.df.select(end)), end, "left_anti")
-        edges = stage(large)
+        edges = stage(large.select(_EDGE))
 
 
 def best_total_matching(edges: Staged) -> DataFrame:
     """The edges of a matching with the greatest sum of indexes."""
-    return _priced_matching(edges, _solve_on_a_core).select(_EDGE)
+    return _priced_matching(edges, min(DIRECT_EDGES, TASK_EDGES), _solve_on_a_core).select(_EDGE)
 
 
-def _split_by_size(edges: Staged) -> tuple[DataFrame, DataFrame | None]:
-    """The edges of small components, each component in one `pack`; and the staged edges of large ones, if any."""
+def _split_by_size(edges: Staged, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The edges of small components, each component in one `pack`; and those of larger ones, staged by `component`."""
     labels = connected_components(edges.df.select(_ENDS))
     small, large = lookup(edges.df, labels.narrowed(labels.df.toDF("source_id", "component")), "source_id"), None
-    if edges.rows > TASK_EDGES:
-        oversized = stage(small.groupBy("component").count().where(F.col("count") > TASK_EDGES))
+    if edges.rows > limit:
+        oversized = stage(small.groupBy("component").count().where(F.col("count") > limit))
         if oversized.rows:
             marked = lookup(small, oversized, "component", "left", key_counts=oversized.df)
-            small, large = marked.where("count IS NULL"), stage(marked.where("count IS NOT NULL").select(_EDGE)).df
+            small, large = marked.where("count IS NULL"), stage(marked.where("count IS NOT NULL").drop("count")).df
     packs = max(1, math.ceil(edges.rows / PACK_EDGES))
     return small.select(*_EDGE, F.pmod(F.xxhash64("component"), F.lit(packs)).alias("pack")), large
 
@@ -77,20 +80,21 @@ def _certain_winners(edges: DataFrame) -> DataFrame:
     """Edges that the greedy matching keeps whatever happens to the rest.
 
     These are the edges that rank first at both their ends, and the greedy choice among the `TASK_EDGES`
-    highest of all, which makes headway along chains where each edge waits for the one before.
+    highest of each component, which makes headway along chains where each edge waits for the one before.
     """
-    ranked = number_rows(edges, [F.desc("jaccard"), *_ENDS])
+    ranked = number_rows(edges, ["component", F.desc("jaccard"), *_ENDS])
     firsts = [ranked.groupBy(end).agg(F.min("ordinal").alias("ordinal")).select("ordinal") for end in _ENDS]
     mutual = ranked.join(firsts[0].join(firsts[1], "ordinal"), "ordinal", "left_semi").select(_EDGE)
-    leading = ranked.where(F.col("ordinal") <= TASK_EDGES).select(*_EDGE, F.lit(0).alias("pack"))
-    return mutual.unionByName(_greedy_in_tasks(leading)).distinct()
+    starts = stage(ranked.groupBy("component").agg(F.min("ordinal").alias("start"), F.count("*").alias("count")))
+    leading = lookup(ranked, starts, "component", key_counts=starts.df).where(f"ordinal < start + {TASK_EDGES}")
+    return mutual.unionByName(_greedy_in_tasks(leading.selectExpr(*_EDGE, "component AS pack"))).distinct()
 
 
-def _priced_matching(edges: Staged, solve_large: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _priced_matching(edges: Staged, limit: int, solve_large: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """A best matching with each edge's `weight`, and the `price` of its target that proves it best."""
-    packs, large = _split_by_size(edges)
+    packs, large = _split_by_size(edges, limit)
     solved = _in_tasks(_weighted(packs), graph_kernels.best_total, f"{_EDGE_SCHEMA}, weight long, price long")
-    return solved if large is None else solved.unionByName(solve_large(_weighted(large)))
+    return solved if large is None else solved.unionByName(solve_large(_weighted(large.select(_EDGE))))
 
 
 def _solve_on_a_core(edges: DataFrame) -> DataFrame:
@@ -100,9 +104,9 @@ def _solve_on_a_core(edges: DataFrame) -> DataFrame:
     edge outside the core is worth more than its two ends get now, the matching is best for all edges.
     """
     core, tempting = edges.select(_EDGE).limit(0), edges.withColumn("gain", F.col("weight"))
-    while True:
-        grown = stage(union_all([core, *[_most_tempting(tempting, end) for end in _ENDS]]).distinct())
-        matching = stage(_priced_matching(grown, augment_in_parallel))
+    for per_node in itertools.count(CORE_EDGES_PER_NODE, CORE_EDGES_PER_NODE):
+        grown = stage(union_all([core, *[_most_tempting(tempting, end, per_node) for end in _ENDS]]).distinct())
+        matching = stage(_priced_matching(grown, TASK_EDGES, augment_in_parallel))
         profits = matching.narrowed(matching.df.selectExpr("source_id", "weight - price AS profit"))
         prices = matching.narrowed(matching.df.select("target_id", "price"))
         priced = lookup(lookup(edges, profits, "source_id", "left"), prices, "target_id", "left")
@@ -112,10 +116,10 @@ def _solve_on_a_core(edges: DataFrame) -> DataFrame:
         core, tempting = grown.df, gainful.df
 
 
-def _most_tempting(edges: DataFrame, end: str) -> DataFrame:
+def _most_tempting(edges: DataFrame, end: str, per_node: int) -> DataFrame:
     """Each node's edges of highest `gain`. Spark cuts every partition to its own before the shuffle."""
     place = F.row_number().over(Window.partitionBy(end).orderBy(F.desc("gain"), F.xxhash64(*_ENDS)))
-    return edges.withColumn("place", place).where(F.col("place") <= CORE_EDGES_PER_NODE).select(_EDGE)
+    return edges.withColumn("place", place).where(F.col("place") <= per_node).select(_EDGE)
 
 
 def _weighted(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import heapq
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,6 +9,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 _UNPAIRED = -1
+_UNREACHED = np.iinfo(np.int64).max
 
 
 def local_roots(batches: Iterable[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
@@ -43,57 +43,88 @@ def best_total(edges: pa.Table) -> pa.Table:
     """
     edges = edges.sort_by([("source_id", "ascending"), ("target_id", "ascending")])
     market = _Market(edges)
-    for source in market.edges_of:
+    for source in market.admit_unrivalled():
         market.admit(source)
-    prices = pa.array([market.price[target] for target in market.edge_to], pa.int64())
-    return edges.take(list(market.edge_to.values())).append_column("price", prices)
+    chosen = market.edge_to[market.edge_to != _UNPAIRED]
+    return edges.take(chosen).append_column("price", pa.array(market.price[market.target[chosen]]))
 
 
 class _Market:
-    """The best matching of the sources admitted so far. An edge is known by its row number."""
+    """The best matching of the sources admitted so far. Nodes are numbered from 0, and edges by their sorted rows."""
 
     def __init__(self, edges: pa.Table):
-        self.source = edges["source_id"].to_pylist()
-        self.target = edges["target_id"].to_pylist()
-        self.weight = edges["weight"].to_pylist()
-        self.edges_of = defaultdict(list)
-        for edge, source in enumerate(self.source):
-            self.edges_of[source].append(edge)
-        self.price = defaultdict(int)
-        self.edge_from, self.edge_to = {}, {}
+        _, first, self.source = np.unique(edges["source_id"].to_numpy(), return_index=True, return_inverse=True)
+        targets, self.target = np.unique(edges["target_id"].to_numpy(), return_inverse=True)
+        self.first_edge, self.weight = np.append(first, len(edges)), edges["weight"].to_numpy()
+        self.edge_from, self.edge_to = np.full(len(first), _UNPAIRED), np.full(len(targets), _UNPAIRED)
+        self.price = np.zeros(len(targets), np.int64)
+        # During a search: the least loss at which each target has been reached, and by which edge.
+        self._loss, self._via = np.full(len(targets), _UNREACHED), np.zeros(len(targets), np.int64)
+
+    def admit_unrivalled(self) -> np.ndarray:
+        """Gives each target to one of the sources that like it best, and returns the other sources."""
+        by_liking = np.lexsort((_scrambled(np.arange(len(self.source))), -self.weight, self.source))
+        favourites = by_liking[self.first_edge[:-1]]
+        edges = favourites[np.unique(self.target[favourites], return_index=True)[1]]
+        self.edge_from[self.source[edges]] = self.edge_to[self.target[edges]] = edges
+        return np.flatnonzero(self.edge_from == _UNPAIRED)
 
     def admit(self, newcomer: int) -> None:
         """Finds the cheapest chain of displacements that ends at a free target or with someone going without."""
-        # A step is (loss so far, whether it displaces someone, the edge taken, the source that takes it).
-        steps, reached, mover, loss = [], {}, newcomer, 0
+        offers, reached, vacated, mover, loss = [], [], [], newcomer, 0
+        # The best way to end so far: (its loss, the edge taken, the source that takes it).
+        end = (0, _UNPAIRED, newcomer)
         while True:
-            heapq.heappush(steps, (loss, False, _UNPAIRED, mover))
-            for edge in self.edges_of[mover]:
-                if (target := self.target[edge]) not in reached:
-                    loss_there = loss + self.price[target] - self.weight[edge]
-                    heapq.heappush(steps, (loss_there, target in self.edge_to, edge, mover))
-            loss, displaces, edge, mover = heapq.heappop(steps)
-            while displaces and self.target[edge] in reached:
-                loss, displaces, edge, mover = heapq.heappop(steps)
-            if not displaces:
+            targets, losses = self._reach_from(mover, loss, end[0])
+            if len(targets):
+                reached.append(targets)
+                if len(free := np.flatnonzero(self.edge_to[targets] == _UNPAIRED)):
+                    best = free[losses[free].argmin()]
+                    end = (losses[best], self._via[targets[best]], mover)
+                heapq.heappush(offers, (losses.min(), mover, targets, losses))
+            if (target := self._next_target(offers, end[0])) is None:
                 break
-            target = self.target[edge]
-            reached[target] = (loss, edge)
+            vacated.append(target)
             lost_edge = self.edge_to[target]
-            mover, loss = self.source[lost_edge], loss + self.weight[lost_edge] - self.price[target]
+            mover, loss = self.source[lost_edge], self._loss[target] + self.weight[lost_edge] - self.price[target]
+            end = min(end, (loss, _UNPAIRED, mover))
 
-        for target, (loss_there, _) in reached.items():
-            self.price[target] += loss - loss_there
-        while (vacated := self._move(mover, edge)) is not None:
-            edge = reached[self.target[vacated]][1]
+        loss, edge, mover = end
+        self.price[vacated] += loss - self._loss[vacated]
+        while (given_up := self._move(mover, edge)) != _UNPAIRED:
+            edge = self._via[self.target[given_up]]
             mover = self.source[edge]
-
-    def _move(self, source: int, edge: int) -> int | None:
+        for targets in reached:
+            self._loss[targets] = _UNREACHED
+
+    def _reach_from(self, source: int, loss: int, bound: int) -> tuple[np.ndarray, np.ndarray]:
+        """The targets that a source reaches more cheaply than before and than `bound`, and at what loss."""
+        first, end = self.first_edge[source : source + 2]
+        targets = self.target[first:end]
+        losses = loss + self.price[targets] - self.weight[first:end]
+        better = np.flatnonzero(losses < np.minimum(self._loss[targets], bound))
+        targets, losses = targets[better], losses[better]
+        self._loss[targets], self._via[targets] = losses, first + better
+        return targets, losses
+
+    def _next_target(self, offers: list[tuple], bound: int) -> int | None:
+        """Takes the nearest target below `bound` from a heap that has one entry for all the offers of a source."""
+        while offers and offers[0][0] < bound:
+            _, source, targets, losses = heapq.heappop(offers)
+            unbeaten, nearest = self._loss[targets] == losses, losses.argmin()
+            is_current, unbeaten[nearest] = unbeaten[nearest], False
+            if len(rest := losses[unbeaten]):
+                heapq.heappush(offers, (rest.min(), source, targets[unbeaten], rest))
+            if is_current:
+                return targets[nearest]
+        return None
+
+    def _move(self, source: int, edge: int) -> int:
         """Gives a source another edge, or none, and returns the edge that it had."""
-        vacated = self.edge_from.pop(source, None)
+        given_up, self.edge_from[source] = self.edge_from[source], edge
         if edge != _UNPAIRED:
-            self.edge_from[source] = self.edge_to[self.target[edge]] = edge
-        return vacated
+            self.edge_to[self.target[edge]] = edge
+        return given_up
 
 
 def _roots(edges: pa.Table) -> pa.RecordBatch:

@@ -76,6 +76,23 @@ def test_kernels_equal_brute_force(scores):
     assert all(gets.get(s, 0) + gets.get(t, 0) >= weight for (s, t), weight in zip(scores, weights, strict=True))
 
 
+@pytest.mark.parametrize("weigh", [lambda s, t: 1000 + t, lambda s, t: s * t, lambda s, t: hash((s, t)) % 99])
+def test_prices_prove_a_dense_matching_best(weigh):
+    edges = [(s, t, weigh(s, t)) for s in range(70) for t in range(100, 160)]
+    table = pa.table(list(map(list, zip(*edges, strict=True))), names=["source_id", "target_id", "weight"])
+    chosen = rows_of(graph_kernels.best_total(table))
+    gets = {node: share for s, t, weight, price in chosen for node, share in ((s, weight - price), (t, price))}
+    assert len(gets) == 2 * len(chosen) and min(gets.values()) >= 0
+    assert all(gets.get(s, 0) + gets.get(t, 0) >= weight for s, t, weight in edges)
+
+
+def test_each_large_component_leads_with_its_own_edges(spark, monkeypatch):
+    monkeypatch.setattr(assignment, "TASK_EDGES", 3)
+    chains = [(g + (n + 1) // 2, g + 50 + n // 2, 0.9 - g / 1000 - n / 100, g) for g in (0, 100) for n in range(8)]
+    winners = assignment._certain_winners(spark.createDataFrame(chains, f"{EDGE}, component long"))
+    assert_same_rows(winners, [chains[n][:3] for n in (0, 2, 8, 10)])
+
+
 def test_components_of_long_chains_and_hubs(spark, configure, at_any_size):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     nodes = random.Random(4).sample(range(-(2**40), 2**40), 300)
