@@ -52,11 +52,16 @@ def lookup(
 
 
 def sparse_lookup(
-    rows: DataFrame, facts: Staged, key: str, key_counts: DataFrame | None = None, balanced: bool = False
+    rows: DataFrame,
+    facts: Staged,
+    key: str,
+    key_counts: DataFrame | None = None,
+    balanced: bool = False,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner `lookup` in which few rows find a fact, so that it pays to drop the others before a shuffle."""
+    """An inner or semi `lookup` in which few rows find a fact, so that it pays to drop the others before a shuffle."""
     candidates = rows if facts.fits_broadcast else likely_partners(rows, facts, key)
-    return lookup(candidates, facts, key, "inner", key_counts, balanced)
+    return lookup(candidates, facts, key, how, key_counts, balanced)
 
 
 def pick_keys(summary: DataFrame, key: str, count: str, wanted: str) -> tuple[Staged, DataFrame]:

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtally.operators.fixes import keyed_fixes, keyed_rows, net_effects
-from rowtally.operators.lookup import sparse_lookup
 from rowtally.operators.sides import pack
-from rowtally.sources.scratch import stage
-from rowtally.sources.tables import AppendTable, KeyedTable
+from rowtally.sources.scratch import Staged, stage
+from rowtally.sources.tables import KeyedTable
 
 
 class CorrectedTable:
     """The distinct rows of a table with their `copies`, kept current under fixes that come in any order.
 
-    A late fix can undo the effect of earlier ones, so all fixes are logged, and a batch recounts the rows
-    it touches from their original copies and their whole history. Untouched rows are never rewritten.
-    `describe` may replace the struct `row` by whatever else should be stored about each distinct row.
+    A late fix can undo the effect of earlier ones, so each row keeps the turns of its fixes, and a batch recounts
+    the rows it touches from their original copies and those. It reads only the parts that hold these rows, and
+    rewrites no others. `describe` may replace the struct `row` by whatever else should be stored about each
+    distinct row, and `found_by` may name one of those columns to partition the rows by.
     """
 
     def __init__(
@@ -26,30 +26,35 @@ class CorrectedTable:
         path: str,
         columns: list[str],
         describe: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        found_by: str = "row_key",
     ):
-        self.rows = KeyedTable(spark, f"{path}/rows", "row_key")
-        self.log = AppendTable(spark, f"{path}/fixes")
+        self.rows = KeyedTable(spark, f"{path}/rows", "row_key", found_by=found_by)
+        self._history = KeyedTable(spark, f"{path}/fixes", "turn", found_by="row_key")
+        self._spark = spark
         self._columns = columns
         self._describe = describe
 
     def start_from(self, table: DataFrame) -> None:
         """Saves the table as batch 0, unless that has been done."""
-        rows = self._describe(keyed_rows(pack(table)))
-        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("original_copies"))
-        self.rows.upsert(0, counted.withColumn("copies", F.col("original_copies")))
-
-    def merge(self, number: int, fixes: DataFrame) -> None:
-        """Merges batch `number`, counted from 1. Merging it again changes nothing."""
-        if self.rows.has(number):
-            return
-        self.log.append(number, self._describe(keyed_fixes(fixes, self._columns)))
-        touched = self.log.read_batch(number).drop("turn", "deletes").distinct()
-        keys = stage(touched.select("row_key").distinct())
-        saved = self.rows.read(only=lambda rows: sparse_lookup(rows, keys, "row_key", balanced=True))
-        recounted = (
-            touched.join(net_effects(sparse_lookup(self.log.read(), keys, "row_key")), "row_key")
-            .join(saved.select("row_key", "original_copies"), "row_key", "left")
-            .fillna({"original_copies": 0})
-            .withColumn("copies", F.expr("if(deleted, 0, original_copies) + inserted"))
-        )
-        self.rows.upsert(number, recounted.drop("deleted", "inserted").withColumn("removed", F.expr("copies = 0")))
+        if not self.rows.has(0):
+            rows = self._describe(keyed_rows(pack(table)))
+            counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("original_copies"))
+            self.rows.upsert(0, counted.withColumn("copies", F.col("original_copies")), table.count())
+
+    def merge(self, number: int, fixes: DataFrame) -> Staged:
+        """Merges batch `number`, counted from 1, and gives its distinct fixes. Merging it again changes nothing."""
+        keyed = self._describe(keyed_fixes(fixes, self._columns))
+        batch = stage(keyed.distinct(), read_with=self._spark)
+        if not self.rows.has(number):
+            self._history.upsert(number, batch.df.select("turn", "row_key", "deletes"), batch.rows)
+            recounted = (
+                batch.df.drop("turn", "deletes")
+                .distinct()
+                .join(net_effects(self._history.find(batch)), "row_key")
+                .join(self.rows.find(batch).select("row_key", "original_copies"), "row_key", "left")
+                .fillna({"original_copies": 0})
+                .withColumn("copies", F.expr("if(deleted, 0, original_copies) + inserted"))
+                .withColumn("removed", F.expr("copies = 0"))
+            )
+            self.rows.upsert(number, recounted.drop("deleted", "inserted"), batch.rows)
+        return batch

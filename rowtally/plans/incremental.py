@@ -1,33 +1,45 @@
 """Keeping the list of changed and one-sided rows current while the target is being corrected."""
 
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtally.functions.identity import digest_of, identifier, text_digest
+from rowtally.functions.identity import content_digest, digest_of, identifier, text_digest
 from rowtally.functions.similarity import DEFAULT_THRESHOLD, split_tokens
-from rowtally.operators.lookup import lookup, sparse_lookup
+from rowtally.operators.lookup import lookup
 from rowtally.operators.schema import converted_cells, require_comparable
 from rowtally.operators.set_join import search
-from rowtally.operators.sides import SOURCE, labelled_union, pack, union_all
-from rowtally.operators.token_order import OrderedSets, frequent_tokens, order_tokens, stage_sides
+from rowtally.operators.sides import SIDES, SOURCE, labelled_union, pack, union_all
+from rowtally.operators.token_order import (
+    SET_COLUMNS,
+    OrderedSets,
+    frequent_tokens,
+    order_tokens,
+    sides_of,
+    stage_both_sides,
+)
 from rowtally.plans.corrected import CorrectedTable
-from rowtally.session import run_together
+from rowtally.plans.set_index import SetIndex
+from rowtally.session import run_all
 from rowtally.sources.scratch import Staged, scratch_scope, stage
 from rowtally.sources.tables import AppendTable, KeyedTable
 
 # Any source row can become unmatched later, so the token order also looks at one in this many of them.
 _TOKEN_SAMPLE = 20
 
+_OPEN_COLUMNS = [*SET_COLUMNS, "side", "identifier", "copies", "witness"]
+
 
 class RunningComparison:
     """A saved comparison into which batches of fixes are merged, ending equal to a fresh comparison.
 
-    Each changed identifier remembers one similar partner as its *witness*. A batch searches only for the
-    identifiers that became unmatched or lost their witness; what it finds also turns the orphans that they
-    resemble into changed rows. Creating the object saves the comparison before any fix, or resumes from
-    what `path` already holds.
+    Each changed identifier remembers one similar partner as its *witness*. A batch searches the other side's
+    saved index only for the identifiers that became unmatched or lost their witness; what it finds also turns
+    the orphans that they resemble into changed rows. It reads only the parts of the saved tables that it
+    touches, and writes only what changes. Creating the object saves the comparison before any fix, or resumes
+    from what `path` already holds.
     """
 
     def __init__(self, source: DataFrame, target: DataFrame, path: str, threshold: float = DEFAULT_THRESHOLD):
@@ -35,9 +47,12 @@ class RunningComparison:
         self._spark = spark = source.sparkSession
         self._schema = source.schema
         self._threshold = threshold
-        self._source = AppendTable(spark, f"{path}/source")
-        self._target = CorrectedTable(spark, f"{path}/target", target.columns, self._describe)
+        self._source = KeyedTable(spark, f"{path}/source", "variant", found_by="digest")
+        self._target = CorrectedTable(spark, f"{path}/target", target.columns, self._describe, found_by="digest")
         self._token_counts = AppendTable(spark, f"{path}/token_counts")
+        self._indexes = [SetIndex(spark, f"{path}/{side}_index", threshold) for side in SIDES]
+        # Who has ever relied on whom. An entry may be out of date, so it only tells where to look.
+        self._reliances = KeyedTable(spark, f"{path}/reliances", "reliance", found_by="witness")
         self._open = KeyedTable(spark, f"{path}/open", "id")
         if not self._open.has(0):
             with scratch_scope(spark):
@@ -48,73 +63,77 @@ class RunningComparison:
         if not self._open.has(number - 1):
             raise ValueError(f"Batch {number - 1} must be merged before batch {number}")
         if not self._open.has(number):
+            token_order = self._token_order
             with scratch_scope(self._spark):
-                self._target.merge(number, fixes)
-                self._revise_verdicts(number)
+                self._revise_verdicts(number, self._touched(number, self._target.merge(number, fixes), token_order))
 
     def verdicts(self) -> DataFrame:
         """(`side`, `identifier`, `verdict`, `copies`) of the unmatched rows: 'changed' or 'orphan'."""
         verdict = "if(witness IS NULL, 'orphan', 'changed') AS verdict"
         return self._open.read().selectExpr("side", "identifier", verdict, "copies")
 
-    def _revise_verdicts(self, number: int) -> None:
-        """Saves the identifiers that a batch touched, those that lost their witness, and orphans that found one."""
-        before = self._open.read()
-        touched = self._touched(number, before)
-        gone = touched.df.where("copies = 0")
-        remaining = before.join(touched.df, "id", "left_anti").unionByName(
-            touched.df.where("copies > 0"), allowMissingColumns=True
-        )
-        lost_witnesses = touched.narrowed(gone.selectExpr("id AS witness", "true AS lost_witness"))
-        current = lookup(remaining, lost_witnesses, "witness", "left")
-
-        revised = (
-            current.join(self._witnesses(*stage_sides(current.drop("identifier"))), "id", "left")
-            .where("is_new IS NOT NULL OR lost_witness OR (witness IS NULL AND found IS NOT NULL)")
-            .withColumn("witness", F.expr("if(lost_witness, found, coalesce(witness, found))"))
-        )
-        changes = union_all(rows.select(before.columns) for rows in (revised, gone))
-        self._open.upsert(number, changes.withColumn("removed", F.expr("copies = 0")))
+    @cached_property
+    def _token_order(self) -> Staged:
+        """The counts that were fixed before the first batch."""
+        return stage(self._token_counts.read())
 
     def _compare_from_scratch(self, source: DataFrame, target: DataFrame) -> None:
         distinct = self._describe(pack(source)).groupBy("digest", "identifier").agg(F.count("*").alias("copies"))
-        self._source.append(0, distinct)
-        self._target.start_from(target)
+        variants = distinct.withColumn("variant", content_digest("digest", "identifier"))
+        run_all(
+            self._spark,
+            partial(self._source.upsert, 0, variants, source.count()),
+            partial(self._target.start_from, target),
+        )
 
         unmatched = stage(_unmatched_copies(self._source.read(), copies=self._target.rows.read())).df
         sample = self._source.read().where(F.xxhash64("digest") % _TOKEN_SAMPLE == 0)
         counted = union_all(rows.select(split_tokens("identifier").alias("tokens")) for rows in (unmatched, sample))
         self._token_counts.append(0, frequent_tokens(counted))
 
-        sides = stage_sides(self._as_sets(unmatched))
-        best = search(*sides, self._threshold).best_partners().selectExpr("id", "partner_id AS witness")
-        self._open.upsert(0, union_all(side.df for side in sides).join(best, "id", "left"))
-
-    def _touched(self, number: int, before: DataFrame) -> Staged:
-        """The identifiers whose unmatched `copies` a batch changes, as they are after it, and whether each `is_new`."""
-        digests = stage(self._target.log.read_batch(number).select("digest").distinct())
-        concerned = partial(sparse_lookup, facts=digests, key="digest", balanced=True)
-        old, new = self._target.rows.read(before=number, only=concerned), self._target.rows.read(only=concerned)
-        shifts = stage(_unmatched_copies(concerned(self._source.read()), old=old, new=new).where("old != new")).df
-        return stage(
-            self._as_sets(shifts)
-            .join(before.select("id", "copies", "witness"), "id", "left")
+        sets = stage_both_sides(_as_sets(unmatched, stage(self._token_counts.read())))
+
+        def judged() -> Staged:
+            best = search(*sides_of(sets), self._threshold).best_partners()
+            return stage(sets.df.join(best.selectExpr("id", "partner_id AS witness"), "id", "left"))
+
+        rows, *_ = run_all(self._spark, judged, *self._index_updates(0, sides_of(sets)))
+        self._reliances.upsert(0, _reliances(rows.df), rows.rows)
+        self._open.upsert(0, rows.df.select(_OPEN_COLUMNS), rows.rows)
+
+    def _touched(self, number: int, batch: Staged, token_order: Staged) -> Staged:
+        """The identifiers whose unmatched `copies` a batch changes, as they are after it; `is_new` or `removed`."""
+        old, new = self._target.rows.find(batch, before=number), self._target.rows.find(batch)
+        shifts = stage(_unmatched_copies(self._source.find(batch), old=old, new=new).where("old != new"))
+        return stage_both_sides(
+            _as_sets(shifts.df, token_order)
+            .join(self._open.find(shifts).select("id", "copies", "witness"), "id", "left")
             .withColumns({"is_new": F.expr("copies IS NULL"), "copies": F.expr("coalesce(copies, 0) + new - old")})
-            .drop("old", "new")
+            .selectExpr(*_OPEN_COLUMNS, "is_new", "copies = 0 AS removed")
         )
 
-    def _witnesses(self, sources: OrderedSets, targets: OrderedSets) -> DataFrame:
-        """(`id`, `found`): a partner for each set that needs a witness, and for each set that resembles one."""
-        source_probes, target_probes = stage_sides(sources.df.union(targets.df).where("is_new OR lost_witness"))
-        searches = [(source_probes, targets), (sources, target_probes)]
-        partners = run_together(self._spark, lambda sides: search(*sides, self._threshold).best_partners(), searches)
-        return union_all(partners).groupBy("id").agg(F.min("partner_id").alias("found"))
+    def _revise_verdicts(self, number: int, touched: Staged) -> None:
+        """Saves the identifiers that a batch touched, those that lost their witness, and orphans that found one."""
+        gone = touched.narrowed(touched.df.where("removed").selectExpr("id AS witness", "true AS lost_witness"))
+        moved = [side.where("is_new OR removed") for side in sides_of(touched)]
+        void, *_ = run_all(self._spark, lambda: stage(self._reliances.find(gone)), *self._index_updates(number, moved))
+        concerned = stage_both_sides(lookup(_with_others(touched.df, self._open.find(void)), gone, "witness", "left"))
+
+        probes = [side.where("NOT removed AND (is_new OR lost_witness)") for side in sides_of(concerned)]
+        searches = [partial(index.best_partners, own) for index, own in zip(self._indexes, probes[::-1], strict=True)]
+        found = stage(union_all(run_all(self._spark, *searches)).groupBy("id").agg(F.min("partner_id").alias("found")))
+        revised = stage(
+            _with_others(concerned.df, self._open.find(found).where("witness IS NULL"))
+            .join(found.df, "id", "left")
+            .withColumn("witness", F.expr("if(lost_witness, found, coalesce(witness, found))"))
+            .select(*_OPEN_COLUMNS, "removed")
+        )
+        reliances = _reliances(revised.df.where("NOT removed")).unionByName(void.df.withColumn("removed", F.lit(True)))
+        self._reliances.upsert(number, reliances, revised.rows + void.rows)
+        self._open.upsert(number, revised.df, revised.rows)
 
-    def _as_sets(self, identifiers: DataFrame) -> DataFrame:
-        """Adds an `id` and the tokens, in the order that was fixed before the first batch."""
-        keyed = identifiers.withColumn("id", digest_of(F.concat("side", "identifier")))
-        sets = keyed.select("id", split_tokens("identifier").alias("tokens"))
-        return keyed.join(order_tokens(sets, stage(self._token_counts.read())), "id")
+    def _index_updates(self, number: int, sides: Sequence[OrderedSets]) -> list[Callable[[], None]]:
+        return [partial(index.update, number, sets) for index, sets in zip(self._indexes, sides, strict=True)]
 
     def _describe(self, rows: DataFrame) -> DataFrame:
         """Replaces each raw `row` by the `digest` and `identifier` that it has once converted."""
@@ -122,14 +141,31 @@ class RunningComparison:
         return rows.withColumns({"digest": text_digest(cells), "identifier": identifier(cells)}).drop("row")
 
 
+def _as_sets(identifiers: DataFrame, token_order: Staged) -> DataFrame:
+    sets = identifiers.select("id", split_tokens("identifier").alias("tokens"))
+    return identifiers.join(order_tokens(sets, token_order), "id")
+
+
+def _with_others(rows: DataFrame, saved: DataFrame) -> DataFrame:
+    """The rows of a batch, and those of the saved rows that they do not replace."""
+    others = saved.join(rows, "id", "left_anti").withColumn("removed", F.lit(False))
+    return rows.unionByName(others, allowMissingColumns=True)
+
+
+def _reliances(rows: DataFrame) -> DataFrame:
+    reliance = content_digest("id", "witness").alias("reliance")
+    return rows.where("witness IS NOT NULL").select(reliance, "id", "witness", F.lit(False).alias("removed"))
+
+
 def _unmatched_copies(source: DataFrame, **versions: DataFrame) -> DataFrame:
-    """Per `side` and `identifier`: a column per version of the target, with the rows unmatched under it.
+    """Per `side` and `identifier`: an `id`, and a column per version of the target with its unmatched rows.
 
     All tables have `digest`, `identifier` and `copies`.
     """
     tables = {SOURCE: source, **versions}
     names = list(tables)
-    ledger = labelled_union("version", {name: rows.select(source.columns) for name, rows in tables.items()})
+    columns = ["digest", "identifier", "copies"]
+    ledger = labelled_union("version", {name: rows.select(columns) for name, rows in tables.items()})
     copies = [F.expr(f"sum(if(version = '{name}', copies, 0)) AS {name}") for name in names]
     held = ledger.groupBy("digest", "identifier").agg(*copies)
     present = held.selectExpr("*", *[f"max({name}) OVER (PARTITION BY digest) > 0 AS in_{name}" for name in names])
@@ -141,4 +177,5 @@ def _unmatched_copies(source: DataFrame, **versions: DataFrame) -> DataFrame:
         .where(" OR ".join(f"{name} > 0" for name in versions))
         .groupBy("side", "identifier")
         .agg(*[F.sum(name).alias(name) for name in versions])
+        .withColumn("id", digest_of(F.concat("side", "identifier")))
     )

@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def uri(self) -> str:
         """The full, percent-encoded address, which means the same on every machine."""
         system, path = self._resolve()
@@ -75,6 +79,9 @@ class Location:
             raise FileExistsError(folder.path)
         return folder
 
+    def _class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._class("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -15,11 +15,11 @@ from rowtally.operators.copies import expand_copies
 from rowtally.operators.exact import unmatched_rows, with_digest
 from rowtally.operators.lookup import lookup
 from rowtally.operators.schema import converted_cells
-from rowtally.operators.set_join import search
 from rowtally.operators.sides import SOURCE, TARGET, on_side
 from rowtally.operators.token_order import frequent_tokens, order_tokens, stage_sets
 from rowtally.plans.corrected import CorrectedTable
-from rowtally.sources.scratch import stage
+from rowtally.plans.set_index import SetIndex
+from rowtally.sources.scratch import new_scratch_path, stage
 from rowtally.sources.tables import AppendTable, KeyedTable
 from rowtally.streaming.job import StreamJob
 from rowtally.streaming.known_rows import KnownRows
@@ -71,14 +71,15 @@ def classify_arrivals(
     """Appends a verdict for each insert: (`fix_id`, `verdict`, `best_jaccard`).
 
     An insert is 'matched' if the source has its row, 'changed' if it resembles a source row that the target
-    lacks, and an 'orphan' otherwise. The missing source rows are tokenised once, for all batches.
+    lacks, and an 'orphan' otherwise. The missing source rows are indexed once, for all batches.
     """
     spark = source.sparkSession
     known = KnownRows(source)
     lost = unmatched_rows(source, target).where(on_side(SOURCE))
     sets = stage(lost.select(_short_tokens(lost)).distinct().withColumn("id", content_digest("tokens")))
     frequent = stage(frequent_tokens(sets.df))
-    missing = stage_sets(order_tokens(sets.df, frequent))
+    missing = SetIndex(spark, new_scratch_path(spark), threshold)
+    missing.update(0, stage_sets(order_tokens(sets.df, frequent)))
 
     verdicts = AppendTable(spark, f"{path}/verdicts", "fix_id long, verdict string, best_jaccard double")
     inserts = _converted(fixes.where("fix_kind = 'insert'"), source)
@@ -87,7 +88,7 @@ def classify_arrivals(
     def merge(number: int, batch: DataFrame) -> None:
         marked = stage(known.mark(batch).withColumn("id", content_digest("tokens")), read_with=spark).df
         strangers = stage_sets(order_tokens(marked.where("NOT matched").select("id", "tokens").distinct(), frequent))
-        best = stage(search(missing, strangers, threshold).best_partners().where(on_side(TARGET)))
+        best = stage(missing.best_partners(strangers).where(on_side(TARGET)))
         scored = lookup(marked, best, "id", "left")
         verdict = "CASE WHEN matched THEN 'matched' WHEN jaccard IS NULL THEN 'orphan' ELSE 'changed' END AS verdict"
         verdicts.append(number, scored.selectExpr("fix_id", verdict, "jaccard AS best_jaccard"))

@@ -4,27 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtally.operators.exact import with_digest
-from rowtally.operators.lookup import lookup, sparse_lookup
+from rowtally.operators.lookup import lookup
 from rowtally.operators.sides import pack
-from rowtally.sources.scratch import stage
+from rowtally.sources.scratch import new_scratch_path, stage
+from rowtally.sources.tables import KeyedTable
 
 
 class KnownRows:
-    """The digests of a table, computed once for all batches."""
+    """The digests of a table, computed once for all batches.
+
+    If they are too many to broadcast, they are saved in parts, and a batch reads only those that it touches.
+    """
 
     def __init__(self, table: DataFrame):
+        self._spark = spark = table.sparkSession
         self._digests = stage(with_digest(pack(table)).select("digest").distinct())
+        self._in_parts = KeyedTable(spark, new_scratch_path(spark), "digest")
+        if not self._digests.fits_broadcast:
+            self._in_parts.upsert(0, self._digests.df, self._digests.rows)
 
     def mark(self, batch: DataFrame) -> DataFrame:
-        """Adds `matched` to a batch that has a `digest`.
-
-        Digests too many to broadcast are first cut down to those in the batch. For a small batch that
-        costs a scan of the digests rather than a shuffle.
-        """
+        """Adds `matched` to a batch that has a `digest`."""
         known = self._digests
-        if not known.fits_broadcast:
-            staged = stage(batch, read_with=known.df.sparkSession)
-            batch, wanted = staged.df, stage(staged.df.select("digest").distinct())
-            known = stage(sparse_lookup(known.df, wanted, "digest", balanced=True))
+        if self._in_parts.has(0):
+            staged = stage(batch, read_with=self._spark)
+            batch, known = staged.df, stage(self._in_parts.find(staged))
         marked = lookup(batch, known.narrowed(known.df.withColumn("matched", F.lit(True))), "digest", "left")
         return marked.withColumn("matched", F.col("matched").isNotNull())

@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from rowtally.operators import components, copies, crowded, lookup, set_join, token_order
 from rowtally.sources import tables
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -35,12 +36,28 @@ def configure(spark):
     before = {}
 
     def change(key, value):
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that is written during a test."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def recording(writer, table):
+        plans.append(physical_plan(table))
+        start_writing(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
 
 
 @pytest.fixture
@@ -64,7 +81,7 @@ def as_if_large(configure, monkeypatch):
             "CHUNK_MEMBERS": 3,
         },
         components: {"CHUNK_EDGES": 5},
-        tables: {"MOST_LAYERS": 2},
+        tables: {"MOST_LAYERS": 2, "PART_ROWS": 40},
     }
     for module, values in limits.items():
         for name, value in values.items():

@@ -6,8 +6,11 @@ from collections import Counter
 from dataclasses import replace
 from datetime import datetime, timedelta
 
+import pyarrow.dataset
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from rowtally import ColumnNamesDiffer
 from rowtally.operators.fixes import apply_fixes, in_logged_order
@@ -120,6 +123,25 @@ def test_a_running_comparison_equals_a_fresh_one_after_every_batch(spark, frames
     assert_same_rows(seen, FIXES)
 
 
+def test_what_a_batch_writes_follows_the_batch_and_not_the_open_rows(spark, tmp_path, monkeypatch):
+    source = spark.range(0, 3_000, 1, 2).selectExpr(*[f"concat('{name}', id) AS {name}" for name in "abcd"])
+    target = source.withColumn("d", F.upper("d"))
+    comparison = RunningComparison(source, target, str(tmp_path))
+    fix = target.where("a = 'a5'").selectExpr("1 AS fix_id", "1 AS issued_at", "'delete' AS fix_kind", "*")
+
+    written, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path, **options):
+        write(writer, path, **options)
+        written.append(pyarrow.dataset.dataset(path.removeprefix("file:")).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    comparison.merge(1, fix)
+    assert 0 < max(written) < 10
+    counts = comparison.verdicts().groupBy("side", "verdict").count()
+    assert_same_rows(counts, [("source", "changed", 2_999), ("source", "orphan", 1), ("target", "changed", 2_999)])
+
+
 def test_unmatched_arrivals(frames, arrivals, tmp_path, at_any_size):
     result = run_with_stops(lambda: loads.unmatched_arrivals(frames[0], arrivals(TARGET), str(tmp_path)))
     assert_same_rows(result, model.unmatched(TARGET, SOURCE))

@@ -1,13 +1,19 @@
 import random
+from dataclasses import replace
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
-
-from rowtally.operators import set_join
-from rowtally.operators.set_join import audited_pairs, match_sides, pairs_within, prepare_sides
+from pyspark.sql import functions as F
+
+from rowtally.operators import crowded, set_join
+from rowtally.operators.minhash import search_bands
+from rowtally.operators.set_join import match_sides, pairs_within, prepare_sides
+from rowtally.operators.token_order import frequent_tokens, order_tokens, stage_sets
+from rowtally.plans.set_index import SetIndex
+from rowtally.sources.scratch import stage
 from tests.model import jaccard
-from tests.support import assert_same_rows, bag
+from tests.support import assert_same_rows, bag, rows_of
 
 SCHEMA = "side string, id long, tokens array<string>"
 
@@ -60,30 +66,55 @@ def test_best_partners_in_a_huge_group_of_look_alikes_do_not_cost_all_pairs(spar
         "if(id % 2 = 0, 'source', 'target') AS side", "id", "array(string(id), 'test', 'do', 'not', 'use') AS tokens"
     )
     matches = match_sides(sets)
-    assert matches.crowded.pairs.count() < 10
+    assert matches.crowded.pairs.count() < 10 and matches.connections().count() <= 120_000
     counts = matches.best_partners().groupBy("side", "partner_id", "jaccard").count()
     assert_same_rows(counts, [("source", 1, 4 / 6, 60_000), ("target", 0, 4 / 6, 60_000)])
 
 
-def hard_to_find(sources: int) -> tuple[list[set], list[set]]:
-    """Sources that share only their more frequent half with targets of half their size."""
-    common = {f"common-{k}" for k in range(5)}
-    return [common | {f"own-{n}-{k}" for k in range(5)} for n in range(sources)], [common] * 40
+def test_the_approximate_search_finds_the_same_exact_pairs_at_any_size(spark, request):
+    source, target = random_sets(1), random_sets(2)
+    expected = bag(brute_force(source, target, 0.5))
 
+    def found(sources):
+        return bag(search_bands(*prepare_sides(as_table(spark, source[:sources], target)), 0.5, miss_rate=0.02).pairs())
 
-def test_the_approximate_search_misses_few_pairs_and_no_close_one(spark, monkeypatch):
-    monkeypatch.setattr(set_join, "AUDIT_SETS", 100)
-    source, target = hard_to_find(sources=1)
-    source += [{f"{n}-{k}" for k in range(10)} for n in range(900)]
-    target += [{f"{n}-{k}" for k in range(7 + n % 4)} for n in range(900)]
-    found = bag(audited_pairs(*prepare_sides(as_table(spark, source, target)), 0.5, missing_share=0.1))
-    missing = bag(brute_force(source, target, 0.5)) - found
-    assert found.total() == 900
-    assert [score for *_, score in missing] == [0.5] * 40
+    whole = found(len(source))
+    assert whole <= expected and whole.total() >= 0.9 * expected.total()
+    assert all(score < 0.8 for *_, score in expected - whole)
+    request.getfixturevalue("as_if_large")
+    assert found(60) == bag(pair for pair in whole if pair[0] < 60)
 
 
-def test_the_approximate_search_turns_exact_where_it_would_miss_too_much(spark, monkeypatch):
-    monkeypatch.setattr(set_join, "AUDIT_SETS", 50)
-    source, target = hard_to_find(sources=200)
-    found = audited_pairs(*prepare_sides(as_table(spark, source, target)), 0.5, missing_share=0.1)
-    assert_same_rows(found, brute_force(source, target, 0.5))
+def test_the_approximate_search_keeps_the_many_pairs_of_one_small_set(spark):
+    common = {f"common-{k}" for k in range(5)}
+    source = [common, *[{f"{n}-{k}" for k in range(10)} for n in range(4_000)]]
+    target = [{f"{n}-{k}" for k in range(1, 11)} for n in range(4_000)]
+    target += [common | {f"own-{n}-{k}" for k in range(5)} for n in range(1_000)]
+    found = search_bands(*prepare_sides(as_table(spark, source, target)), 0.5, miss_rate=0.02).pairs()
+    counts = dict(rows_of(found.groupBy("jaccard").count()))
+    assert counts[9 / 11] >= 0.99 * 4_000 and sum(counts.values()) >= 0.9 * 5_000
+
+
+def test_a_saved_index_follows_additions_and_removals(spark, tmp_path, at_any_size):
+    source, target = random_sets(4), random_sets(5)
+    saved, probes = prepare_sides(as_table(spark, source, target))
+    index = SetIndex(spark, str(tmp_path), 0.5)
+    index.update(0, saved.where("id < 100"))
+    index.update(1, replace(saved, df=saved.df.where("id >= 100 OR id < 30").withColumn("removed", F.expr("id < 30"))))
+    best = {}
+    for i, j, _, score in brute_force(source[30:], target, 0.5):
+        best[j] = min(best.get(j, (0, 0)), (-score, i + 30))
+    found = index.best_partners(probes).where("side = 'target'").drop("side")
+    assert_same_rows(found, [(j, i, -loss) for j, (loss, i) in best.items()])
+
+
+def test_a_token_that_becomes_hot_after_the_counts_were_fixed_is_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(crowded, "BUCKET_POSTINGS", 1_000)
+    treated, treat = [], set_join.match_crowded
+    monkeypatch.setattr(set_join, "match_crowded", lambda rows, t: treated.append(rows.count()) or treat(rows, t))
+    sets = spark.range(3_001).selectExpr("id", "if(id = 0, array('new'), array('new', string(id))) AS tokens")
+    ordered = stage_sets(order_tokens(sets, stage(frequent_tokens(sets.limit(0)))))
+    index = SetIndex(spark, str(tmp_path), 0.5)
+    index.update(0, ordered.where("id = 0"))
+    assert index.best_partners(ordered.where("id > 0")).count() == 3_001
+    assert treated == [3_001]
