@@ -1,6 +1,6 @@
 """What changed within pairs of rows, cell by cell. Each function takes a table of pairs (`source`, `target`)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,10 +39,15 @@ def change_kinds(pairs: DataFrame) -> DataFrame:
     return changed_cells(pairs).groupBy("column_name", kind.alias("change_kind")).agg(F.count("*").alias("cell_count"))
 
 
+def changed_columns(pairs: DataFrame) -> Column:
+    """The names of the columns in which a pair differs, joined by commas."""
+    names = [F.when(~F.equal_null(source.value, target.value), source.name) for source, target in cell_pairs(pairs)]
+    return F.concat_ws(",", *names).alias("changed_columns")
+
+
 def change_patterns(pairs: DataFrame) -> DataFrame:
     """Counts pairs by the set of columns that differ, and gives each set's share of all pairs."""
-    names = [F.when(~F.equal_null(source.value, target.value), source.name) for source, target in cell_pairs(pairs)]
-    counts = pairs.groupBy(F.concat_ws(",", *names).alias("changed_columns")).agg(F.count("*").alias("pair_count"))
+    counts = pairs.groupBy(changed_columns(pairs)).agg(F.count("*").alias("pair_count"))
     patterns = stage(counts, pairs=F.sum("pair_count"))
     return patterns.df.withColumn("pair_share", F.col("pair_count") / (patterns.metrics["pairs"] or 1))
 

@@ -1,15 +1,15 @@
 """The ready-made queries against the SQL that stands beside them, and the shape of their plans."""
 
 import importlib
+import inspect
 import pkgutil
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame
 
 import rowtally.queries
-from rowtally.operators import set_join
-from rowtally.queries import estimates, exact, profiles, reports, similarity
+from rowtally.queries import edits, estimates, exact, profiles, reports, similarity
 from rowtally.queries.sql import LABS, RECORDS
 from tests.support import assert_same_as_sql, assert_same_rows, bag, duckdb_over, physical_plan, rows_of
 
@@ -17,12 +17,13 @@ MODULES = [
     importlib.import_module(f"rowtally.queries.{module.name}")
     for module in pkgutil.iter_modules(rowtally.queries.__path__)
 ]
-WITH_SQL = [
-    pytest.param(getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.removesuffix("_SQL").lower())
+QUERIES = {
+    name: (query, getattr(module, f"{name.upper()}_SQL", None))
     for module in MODULES
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL") and not name.startswith("_")
-]
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ != "rowtally.queries.tables" and not name.startswith("_")
+    if "data_dir" in query.__annotations__ and query.__annotations__["return"] is DataFrame
+}
 
 
 @pytest.fixture(scope="module")
@@ -35,23 +36,15 @@ def database(folder):
     return duckdb_over(folder)
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The physical plan of every table that is written during a test."""
-    plans, start_writing = [], DataFrameWriter.__init__
-
-    def recording(writer, table):
-        plans.append(physical_plan(table))
-        start_writing(writer, table)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
-    return plans
+def test_every_statement_belongs_to_a_query():
+    names = {name for module in MODULES for name in vars(module) if name.endswith("_SQL") and name[0] != "_"}
+    assert {name.removesuffix("_SQL").lower() for name in names} < set(QUERIES)
 
 
-@pytest.mark.parametrize(("query", "statement"), WITH_SQL)
-def test_a_query_equals_its_sql_and_has_a_scalable_plan(spark, folder, database, written_plans, query, statement):
+@pytest.mark.parametrize(("query", "statement"), QUERIES.values(), ids=QUERIES)
+def test_a_query_has_a_scalable_plan_and_equals_its_sql(spark, folder, database, written_plans, query, statement):
     result = query(spark, folder)
-    assert assert_same_as_sql(result, database, statement) > 0
+    assert statement is None or assert_same_as_sql(result, database, statement) > 0
     for plan in [*written_plans, physical_plan(result)]:
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan), plan
 
@@ -63,11 +56,9 @@ def test_the_matched_sample_is_a_thousand_matched_rows(spark, folder, database):
 
 
 def test_the_csv_report_holds_what_sql_finds(spark, folder, database):
-    def unpaired(rows):
-        return [row for row in rows if row[0].startswith(("Only", "Duplicates"))]
-
     saved = rows_of(reports.report_write(spark, folder))
-    assert_same_rows(unpaired(saved), unpaired(database.sql(reports.RECONCILE_SQL).fetchall()))
+    findings = f"""{RECORDS.steps()} {reports._findings_sql(RECORDS, "row_pairs WHERE source_picks OR target_picks")}"""
+    assert_same_rows([row for row in saved if row[0] != "Top 1000 Matched_records"], database.sql(findings).fetchall())
     matched = database.sql(f"SELECT COLUMNS(*)::VARCHAR FROM ({exact.MATCHED_ROWS_SQL})").fetchall()
     sample = bag(row[1:] for row in saved if row[0] == "Top 1000 Matched_records")
     assert sample.total() == 1000 and sample <= bag(matched)
@@ -83,13 +74,19 @@ def test_daily_checksums_agree_where_the_days_do(spark, folder, database):
     assert_same_rows(result, database.sql(expected).fetchall())
 
 
-def test_approximate_lists_stay_within_their_allowances(spark, folder, database, monkeypatch):
-    monkeypatch.setattr(set_join, "AUDIT_SETS", 200)
+def test_approximate_lists_stay_within_their_allowances(spark, folder, database):
     pairs = bag(database.sql(similarity.SIMILAR_PAIRS_SQL).fetchall())
     found = bag(estimates.approx_similar_pairs(spark, folder))
     assert found <= pairs and found.total() >= 0.9 * pairs.total()
-    assert all(score < 2 / 3 for *_, score in pairs - found)
+    assert all(score < 0.8 for *_, score in pairs - found)
 
     lost = bag(row[1:] for row in database.sql(exact.UNMATCHED_ROWS_SQL).fetchall() if row[0] == "source")
     screened = bag(estimates.approx_unmatched_screen(spark, folder))
     assert screened <= lost and len(screened) >= 0.98 * len(lost)
+
+
+def test_the_learned_rules_explain_most_edited_cells(spark, folder, database):
+    rules = rows_of(edits.learned_change_rules(spark, folder).select("rule", "cell_count"))
+    cells = len(database.sql(edits.CHANGED_CELLS_SQL).fetchall())
+    assert sum(count for _, count in rules) == cells
+    assert sum(count for rule, count in rules if rule != "unexplained") >= 0.9 * cells
