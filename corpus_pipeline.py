@@ -8,7 +8,6 @@ rows are treated as each stage says, and no rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtally.functions.cells import cells_of
-from rowtally.llm.corpus import settle
 from rowtally.llm.decontamination import BenchmarkIndex, split_at_last_sentence
 from rowtally.llm.jaccard_join import JaccardJoin
 from rowtally.llm.mixing import cycled_weights, mix_sources
@@ -16,6 +15,7 @@ from rowtally.llm.quality import keep_good
 from rowtally.llm.queries import SHARDS, SOURCE_WEIGHTS
 from rowtally.llm.sharding import shuffle_into_shards
 from rowtally.queries.tables import load
+from rowtally.sources.scratch import new_scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +58,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to `documents`. Each one's result is written as Parquet and read again by the next."""
     docs = load(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = settle(apply(spark, docs, sf_dir)).df
+        path = new_scratch_path(spark)
+        with scratch_scope(spark):
+            apply(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
