@@ -71,25 +71,24 @@ class _Market:
 
     def admit(self, newcomer: int) -> None:
         """Finds the cheapest chain of displacements that ends at a free target or with someone going without."""
-        offers, reached, vacated, mover, loss = [], [], [], newcomer, 0
+        offers, reached, vacated, movers, losses = [], [], [], np.array([newcomer]), np.array([0])
         # The best way to end so far: (its loss, the edge taken, the source that takes it).
         end = (0, _UNPAIRED, newcomer)
-        while True:
-            targets, losses = self._reach_from(mover, loss, end[0])
+        while len(movers):
+            end = min(end, (losses.min(), _UNPAIRED, movers[losses.argmin()]))
+            targets, losses = self._reach_from(movers, losses, end[0])
             if len(targets):
                 reached.append(targets)
-                if len(free := np.flatnonzero(self.edge_to[targets] == _UNPAIRED)):
-                    best = free[losses[free].argmin()]
-                    end = (losses[best], self._via[targets[best]], mover)
-                heapq.heappush(offers, (losses.min(), mover, targets, losses))
-            if (target := self._next_target(offers, end[0])) is None:
-                break
-            vacated.append(target)
-            lost_edge = self.edge_to[target]
-            mover, loss = self.source[lost_edge], self._loss[target] + self.weight[lost_edge] - self.price[target]
-            end = min(end, (loss, _UNPAIRED, mover))
+                heapq.heappush(offers, (losses.min(), len(reached), targets, losses))
+                if len(free := targets[self.edge_to[targets] == _UNPAIRED]):
+                    best = free[self._loss[free].argmin()]
+                    end = (self._loss[best], self._via[best], self.source[self._via[best]])
+            vacated.append(targets := self._nearest(offers, end[0]))
+            lost = self.edge_to[targets]
+            movers, losses = self.source[lost], self._loss[targets] + self.weight[lost] - self.price[targets]
 
         loss, edge, mover = end
+        vacated = np.concatenate(vacated)
         self.price[vacated] += loss - self._loss[vacated]
         while (given_up := self._move(mover, edge)) != _UNPAIRED:
             edge = self._via[self.target[given_up]]
@@ -97,27 +96,33 @@ class _Market:
         for targets in reached:
             self._loss[targets] = _UNREACHED
 
-    def _reach_from(self, source: int, loss: int, bound: int) -> tuple[np.ndarray, np.ndarray]:
-        """The targets that a source reaches more cheaply than before and than `bound`, and at what loss."""
-        first, end = self.first_edge[source : source + 2]
-        targets = self.target[first:end]
-        losses = loss + self.price[targets] - self.weight[first:end]
+    def _reach_from(self, sources: np.ndarray, losses: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+        """The targets that some sources reach more cheaply than before and than `bound`, and at what loss."""
+        ends = self.first_edge[sources + 1]
+        degrees = ends - self.first_edge[sources]
+        edges = np.arange(degrees.sum()) + (ends - degrees.cumsum()).repeat(degrees)
+        targets = self.target[edges]
+        losses = losses.repeat(degrees) + self.price[targets] - self.weight[edges]
         better = np.flatnonzero(losses < np.minimum(self._loss[targets], bound))
-        targets, losses = targets[better], losses[better]
-        self._loss[targets], self._via[targets] = losses, first + better
-        return targets, losses
-
-    def _next_target(self, offers: list[tuple], bound: int) -> int | None:
-        """Takes the nearest target below `bound` from a heap that has one entry for all the offers of a source."""
+        # Of several edges to one target, the cheapest is assigned last and stays.
+        better = better[np.argsort(-losses[better])]
+        edges, targets, losses = edges[better], targets[better], losses[better]
+        self._loss[targets], self._via[targets] = losses, edges
+        stayed = self._via[targets] == edges
+        return targets[stayed], losses[stayed]
+
+    def _nearest(self, offers: list[tuple], bound: int) -> np.ndarray:
+        """Takes all the targets that tie for the least loss below `bound` from a heap of arrays of offers."""
+        nearest = [np.empty(0, np.int64)]
         while offers and offers[0][0] < bound:
-            _, source, targets, losses = heapq.heappop(offers)
-            unbeaten, nearest = self._loss[targets] == losses, losses.argmin()
-            is_current, unbeaten[nearest] = unbeaten[nearest], False
-            if len(rest := losses[unbeaten]):
-                heapq.heappush(offers, (rest.min(), source, targets[unbeaten], rest))
-            if is_current:
-                return targets[nearest]
-        return None
+            least, number, targets, losses = heapq.heappop(offers)
+            unbeaten, tied = self._loss[targets] == losses, losses == least
+            if len(rest := losses[left := unbeaten & ~tied]):
+                heapq.heappush(offers, (rest.min(), number, targets[left], rest))
+            if len(taken := targets[unbeaten & tied]):
+                nearest.append(taken)
+                bound = least + 1
+        return np.concatenate(nearest)
 
     def _move(self, source: int, edge: int) -> int:
         """Gives a source another edge, or none, and returns the edge that it had."""
