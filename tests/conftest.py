@@ -8,12 +8,17 @@ from rowtally.operators import components, copies, crowded, lookup, set_join, to
 from rowtally.sources import tables
 from tests.support import physical_plan
 
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "3g")
+        # The tests run thousands of short jobs, for which the optimising compiler costs more than it saves.
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
