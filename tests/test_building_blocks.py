@@ -106,13 +106,16 @@ def test_a_small_batch_reads_no_more_as_a_keyed_table_ages(spark, tmp_path, monk
     table = KeyedTable(spark, str(tmp_path), "k")
     table.upsert(0, spark.range(10_000).selectExpr("id AS k", "0 AS v"), rows=10_000)
     wanted = stage(spark.sql("SELECT 7L AS k"))
-    assert (len(table.read().inputFiles()), len(table.find(wanted).inputFiles())) == (16, 1)
 
+    def files_read(rows):
+        return sum(str(tmp_path) in file for file in rows.inputFiles())
+
+    assert (files_read(table.read()), files_read(table.find(wanted))) == (16, 1)
     manifests, read_text = [], Location.read_text
     monkeypatch.setattr(Location, "read_text", lambda file: manifests.append(file) or read_text(file))
     for number in range(1, 51):
         table.upsert(number, spark.sql(f"SELECT {number % 10}L AS k, {number} AS v"))
-        assert len(table.find(wanted).inputFiles()) <= tables.MOST_LAYERS and len(manifests) == 2 * number
+        assert files_read(table.find(wanted)) <= tables.MOST_LAYERS and len(manifests) == 2 * number
     assert rows_of(table.find(wanted)) == [(7, 47)] and table.read().count() == 10_000
 
 
