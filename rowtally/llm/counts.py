@@ -25,14 +25,20 @@ CHUNK_BYTES = 8 << 20
 
 
 class KeyCounts(NamedTuple):
-    """Distinct 64-bit hashes in rising order, with a count for each."""
+    """Distinct 64-bit hashes in rising order, with a count for each.
+
+    Only their leading `key_bytes` are kept. Fewer than eight make for a smaller shuffle, where it does no harm that
+    a few keys share a count.
+    """
 
     keys: np.ndarray
     counts: np.ndarray
+    key_bytes: int = 8
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The counts of some keys; zero for those that are not listed."""
-        found, at = find_hashes(self.keys, keys)
+        dropped = np.uint64(64 - 8 * self.key_bytes)
+        found, at = find_hashes(self.keys, keys >> dropped << dropped)
         counts = np.zeros(len(keys), np.int64)
         counts[found] = self.counts[at]
         return counts
@@ -45,6 +51,7 @@ def map_with_counts(
     finish: Callable[[pa.RecordBatch, KeyCounts], pa.Table],
     schema: str,
     least: int = 1,
+    key_bytes: int = 8,
 ) -> Staged:
     """Stages `finish(chunk, totals)` for all chunks of a numbered table (`row_id`, `text`, ...).
 
@@ -54,22 +61,23 @@ def map_with_counts(
     buckets = max(shuffle_partitions(spark), math.ceil(text_bytes / chunk_bytes))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_questions(_name(chunk), count_keys(chunk), buckets) for chunk in sliced(batches, chunk_bytes))
+        for chunk in sliced(batches, chunk_bytes):
+            yield _questions(_name(chunk), count_keys(chunk), buckets, key_bytes)
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_compressed, sliced(batches, chunk_bytes))
 
     def answer(questions: pa.Table) -> pa.Table:
-        return _answers(questions, least)
+        return _answers(questions, least, key_bytes)
 
     def meet(parts: pa.Table) -> pa.Table:
         stored, answers = parts["rows"].drop_null(), parts.select(["keys", "counts"]).drop_null()
         if len(stored) != 1:
             raise RuntimeError("The table changed while it was being read")
-        keys, counts = unpacked(answers["keys"], np.uint64)[0], unpacked(answers["counts"], np.int64)[0]
+        keys, counts = _unpacked_keys(answers["keys"], key_bytes)[0], unpacked(answers["counts"], np.int64)[0]
         order = np.argsort(keys, kind="stable")
         chunk = pa.ipc.open_stream(stored[0].as_buffer()).read_next_batch()
-        return finish(chunk, KeyCounts(keys[order], counts[order]))
+        return finish(chunk, KeyCounts(keys[order], counts[order], key_bytes))
 
     counted = "chunk long, keys binary, counts binary"
     answers = texts.mapInArrow(ask, f"bucket long, {counted}").groupBy("bucket").applyInArrow(answer, counted)
@@ -83,29 +91,40 @@ def _name(chunk: pa.RecordBatch) -> int:
     return chunk["row_id"][0].as_py()
 
 
-def _questions(chunk: int, own: KeyCounts, buckets: int) -> pa.RecordBatch:
+def _questions(chunk: int, own: KeyCounts, buckets: int, key_bytes: int) -> pa.RecordBatch:
     bucket = ((own.keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
     bounds = run_bounds(bucket)
     return pa.record_batch(
         {
             "bucket": bucket[bounds[:-1]],
             "chunk": np.full(len(bounds) - 1, chunk),
-            "keys": packed(own.keys, bounds),
+            "keys": _packed_keys(own.keys, bounds, key_bytes),
             "counts": packed(own.counts.astype(np.uint32), bounds),
         }
     )
 
 
-def _answers(questions: pa.Table, least: int) -> pa.Table:
-    keys, bounds = unpacked(questions["keys"], np.uint64)
+def _answers(questions: pa.Table, least: int, key_bytes: int) -> pa.Table:
+    keys, bounds = _unpacked_keys(questions["keys"], key_bytes)
     index = np.unique(keys, return_inverse=True)[1]
     totals = np.bincount(index, unpacked(questions["counts"], np.uint32)[0]).astype(np.int64)[index]
     listed = np.flatnonzero(totals >= least)
     bounds = np.searchsorted(listed, bounds)
-    columns = {"keys": packed(keys[listed], bounds), "counts": packed(totals[listed], bounds)}
+    columns = {"keys": _packed_keys(keys[listed], bounds, key_bytes), "counts": packed(totals[listed], bounds)}
     return pa.table({"chunk": questions["chunk"], **columns}).filter(np.diff(bounds) > 0)
 
 
+def _packed_keys(keys: np.ndarray, bounds: np.ndarray, key_bytes: int) -> pa.Array:
+    return packed(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, -key_bytes:].ravel(), bounds * key_bytes)
+
+
+def _unpacked_keys(column: pa.ChunkedArray, key_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    leading, bounds = unpacked(column, np.uint8)
+    whole = np.zeros((len(leading) // key_bytes, 8), np.uint8)
+    whole[:, -key_bytes:] = leading.reshape(-1, key_bytes)
+    return whole.view("<u8").ravel(), bounds // key_bytes
+
+
 def _compressed(chunk: pa.RecordBatch) -> pa.RecordBatch:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

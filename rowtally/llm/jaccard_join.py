@@ -52,6 +52,8 @@ class JaccardJoin:
             lambda chunk, totals: _describe(chunk, _ShingleSets.of(chunk["text"], width), totals, ratio),
             f"row_id long, doc_id long, size long, digest binary, profile {_PROFILE_DDL}",
             least=2,
+            # A count that is too high only changes the order of the shingles, and any order gives the same links.
+            key_bytes=6,
         )
         # The distinct sets that might be linked. A set's `node` is the first of its rows.
         self._sets = settle(
