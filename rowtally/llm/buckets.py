@@ -23,11 +23,12 @@ TILE_ROWS = 2_000
 
 
 def with_hubs(postings: DataFrame) -> Staged:
-    """The postings of the buckets that can hold a pair, each with its bucket's `hub`."""
+    """The postings of the buckets that can hold a pair, each with its bucket's `hub` and whether it `is_hub`."""
     hub = F.expr("max(if(indexed, entry, NULL)) AS hub")
     buckets = postings.groupBy("key").agg(hub, F.sum("members").alias("count"))
     buckets = settle(buckets.where("count > 1 AND hub IS NOT NULL"))
-    return settle(lookup(postings, buckets.narrowed(buckets.df.drop("count")), "key", key_counts=buckets.df))
+    live = settle(lookup(postings, buckets.narrowed(buckets.df.drop("count")), "key", key_counts=buckets.df))
+    return live.narrowed(live.df.withColumn("is_hub", F.expr("entry.node = hub.node")))
 
 
 def hub_pairs(postings: Staged, may_link: Column) -> DataFrame:
@@ -42,7 +43,7 @@ def crossing_pairs(postings: Staged, may_link: Column) -> DataFrame:
     The members of a bucket's leading component are not even compared with each other.
     """
     buckets = postings.df.groupBy("key").agg(
-        F.expr("max_by(component, if(indexed, entry, NULL)) AS leading"),
+        F.expr("max(if(is_hub, component, NULL)) AS leading"),
         F.expr("min(component) != max(component) AS mixed"),
     )
     mixed = settle(buckets.where("mixed").drop("mixed"))

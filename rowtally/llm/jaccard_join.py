@@ -4,7 +4,7 @@
    documents must share one of the first few, their *prefix*. Shingles that no other document has can be left out,
    and a document whose prefix holds nothing else is finished. That is true of most.
 2. Equal sets become one. Sets of equal size and prefix become one *group*, which is posted under its prefix once.
-3. Pairs of groups that share a shingle are filtered by their sizes and the shingle's positions.
+3. Pairs of groups that share a shingle are filtered by their sizes, the shingle's positions, and bitmaps.
 4. The surviving pairs are expanded into their members, and those are verified by their true intersection.
 
 A document's set holds the distinct runs of `width` words, with A to Z in lower case and words parted by ASCII white
@@ -33,8 +33,11 @@ from rowtally.operators.components import connected_components
 from rowtally.operators.lookup import lookup
 from rowtally.sources.scratch import Staged
 
-_PROFILE = pa.struct([("group", pa.binary()), ("typicality", pa.float64()), ("shared", pa.list_(pa.int64()))])
-_PROFILE_DDL = "struct<group: binary, typicality: double, shared: array<long>>"
+# A set's bitmap has this many 64-bit words, and each of its shared shingles flips one bit (Sandes et al., 2020).
+_BITMAP_WORDS = 4
+_LONGS = pa.list_(pa.int64())
+_PROFILE = pa.struct({"group": pa.binary(), "typicality": pa.float64(), "shared": _LONGS, "bitmap": _LONGS})
+_PROFILE_DDL = "struct<group: binary, typicality: double, shared: array<long>, bitmap: array<long>>"
 
 
 class JaccardJoin:
@@ -119,17 +122,24 @@ class JaccardJoin:
         """(`node`, `component`) for the sets that have a link."""
         groups = self._groups()
         postings, members = buckets.with_hubs(self._postings(groups)), settle(self._members(groups))
-        to_leader = members.df.where("node != leader").selectExpr("node AS a", "leader AS b")
-        likely = settle(buckets.hub_pairs(postings, self._may_link()).union(to_leader))
+        # Every member is first tried against its own leader and the leaders of its group's hubs.
+        hubs = buckets.hub_pairs(postings, self._may_link()).union(groups.df.select("node", "node"))
+        likely = attach(members, settle(hubs.toDF("leader", "b")), "leader")
+        likely = settle(likely.where("node != b").selectExpr("node AS a", "b"))
         components = connected_components(settle(self._verified(likely).drop("jaccard")).df)
 
         # What is known to be linked within a group still acts as one; such a part of a group is a cell.
         members = settle(buckets.with_components(members, components))
-        cells = settle(members.df.groupBy("leader", "component").agg(F.min("node").alias("cell")))
-        by_leader = postings.narrowed(postings.df.selectExpr("entry.node AS leader", "key", "indexed", "entry"))
-        as_cell = F.col("entry").withField("node", F.col("cell")).alias("entry")
-        of_cells = settle(attach(cells, by_leader, "leader").select("key", "indexed", as_cell, "component"))
-        pairs = settle(buckets.crossing_pairs(of_cells, self._may_link() & _first_meeting()))
+        bitmaps = [
+            F.array(*[combine(F.col("bitmap")[word]) for word in range(_BITMAP_WORDS)]).alias(name)
+            for name, combine in (("in_all", F.bit_and), ("in_any", F.bit_or))
+        ]
+        outline = F.struct(F.max("n_shared").alias("n_shared"), *bitmaps).alias("outline")
+        cells = settle(members.df.groupBy("leader", "component").agg(F.min("node").alias("cell"), outline))
+        by_leader = postings.narrowed(postings.df.drop("hub").withColumn("leader", F.col("entry.node")))
+        as_cell = F.col("entry").withField("node", F.col("cell")).withField("outline", F.col("outline")).alias("entry")
+        of_cells = settle(attach(cells, by_leader, "leader").select("key", "indexed", "is_hub", as_cell, "component"))
+        pairs = settle(buckets.crossing_pairs(of_cells, self._may_link() & _first_meeting() & self._bitmaps_allow()))
         if not pairs.rows:
             return components
 
@@ -156,9 +166,10 @@ class JaccardJoin:
         return settle(sets.groupBy("group", "size", "n_shared").agg(*measures).select("*", "leader.*").drop("leader"))
 
     def _members(self, groups: Staged) -> DataFrame:
-        """(`node`, `leader`) for every set."""
+        """(`node`, `n_shared`, `bitmap`, `leader`) for every set."""
         leaders = groups.narrowed(groups.df.selectExpr("group", "node AS leader"))
-        return attach(self._sets.narrowed(self._sets.df.select("node", "group")), leaders, "group").drop("group")
+        sets = self._sets.df.selectExpr("group", "node", "array_size(shared) AS n_shared", "bitmap")
+        return attach(self._sets.narrowed(sets), leaders, "group").drop("group")
 
     def _postings(self, groups: Staged) -> DataFrame:
         """`rest` counts a group's shingles from the posted one on. The smaller of two linked sets is indexed."""
@@ -175,9 +186,18 @@ class JaccardJoin:
     def _may_link(self) -> Column:
         return self._reaches("least(a.rest, b.rest)", "a.size + b.size")
 
+    def _bitmaps_allow(self) -> Column:
+        """A bit that all members of one cell have, and none of the other, stands for a shingle of only one side."""
+        differing = " + ".join(
+            f"bit_count({own}.outline.in_all[{word}] & ~{other}.outline.in_any[{word}])"
+            for own, other in ("ab", "ba")
+            for word in range(_BITMAP_WORDS)
+        )
+        return self._reaches(f"(a.outline.n_shared + b.outline.n_shared - ({differing})) div 2", "a.size + b.size")
+
     def _reaches(self, overlap: str, sizes: str) -> Column:
         top, bottom = self._threshold.as_integer_ratio()
-        return F.expr(f"{overlap} * {top + bottom}L >= {top} * ({sizes})")
+        return F.expr(f"({overlap}) * {top + bottom}L >= {top} * ({sizes})")
 
     def _verified(self, pairs: Staged) -> DataFrame:
         """Those pairs of nodes (`a`, `b`) that are linked, with their `jaccard`."""
@@ -248,7 +268,9 @@ def _describe(chunk: pa.RecordBatch, sets: _ShingleSets, totals: KeyCounts, thre
         order = np.argsort(frequency[own], kind="stable")[-shared[text] :]
         keys = sets.keys[own][order].view(np.int64)
         group = xxhash.xxh3_128_digest(keys[: prefix_sizes[text]], seed=int(sizes[text]))
-        profiles.append((group, np.log(frequency[own][order]).sum() / sizes[text], keys))
+        flips = np.bincount(keys % (64 * _BITMAP_WORDS), minlength=64 * _BITMAP_WORDS)
+        typicality = np.log(frequency[own][order]).sum() / sizes[text]
+        profiles.append((group, typicality, keys, np.packbits(flips % 2).view(np.int64)))
 
     # Empty sets are not copies of each other, so each gets a digest of its own.
     row_ids = chunk["row_id"].to_pylist()

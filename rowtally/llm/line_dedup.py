@@ -105,7 +105,7 @@ class RepeatedLines:
         likely = settle(buckets.hub_pairs(postings, self._may_link()))
         components = connected_components(self._verified(likely, lines).df)
 
-        by_node = postings.narrowed(postings.df.selectExpr("entry.node AS node", "key", "indexed", "entry"))
+        by_node = postings.narrowed(postings.df.selectExpr("entry.node AS node", "key", "indexed", "is_hub", "entry"))
         classed = settle(buckets.with_components(by_node, components))
         rest = settle(buckets.crossing_pairs(classed, self._may_link()))
         return buckets.joined_by(components, self._verified(rest, lines)) if rest.rows else components
