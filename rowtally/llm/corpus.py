@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from rowtally.llm.arrays import bounds_of, to_numpy
 from rowtally.operators import lookup
+from rowtally.session import broadcast_limit
 from rowtally.sources.scratch import Staged, stage
 
+# A broadcast that spares all texts a shuffle is worth more than the session's limit for ordinary joins.
+ROW_FACTS_BYTES = 32 << 20
+
 
 class Numbered(NamedTuple):
     """A table as (`row_id`, `row`), with its number of rows and the sum of their sizes."""
@@ -21,6 +25,12 @@ class Numbered(NamedTuple):
     rows: int
     size: int
 
+    def join(self, facts: Staged, how: str) -> DataFrame:
+        """Joins facts by `row_id`. Up to `ROW_FACTS_BYTES` of them are broadcast; beyond that the rows are shuffled."""
+        if facts.bytes <= ROW_FACTS_BYTES and broadcast_limit(self.df.sparkSession) >= 0:
+            return self.df.join(F.broadcast(facts.df), "row_id", how)
+        return lookup.lookup(self.df, facts, "row_id", how, balanced=True)
+
 
 def numbered(table: DataFrame, size: Column | None = None) -> Numbered:
     """Numbers rows from 0 without gaps and without shuffling them, by their place in their Parquet files.

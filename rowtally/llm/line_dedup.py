@@ -65,7 +65,7 @@ class RepeatedLines:
             .groupBy("row_id")
             .agg(F.expr("sort_array(collect_list(int(line_no))) AS gone"), F.count_if("exact").alias("n_exact"))
         )
-        rows = lookup(self._corpus.df, settle(per_row), "row_id", "left", balanced=True)
+        rows = self._corpus.join(settle(per_row), "left")
         rows = rows.withColumn("lines", F.when(F.isnotnull("gone"), F.split("row.text", "\n")))
         kept = "transform(array_except(sequence(0, array_size(lines) - 1), gone), line_no -> lines[line_no])"
         return rows.selectExpr(
