@@ -16,15 +16,19 @@ from rowtally.sources.scratch import Staged, stage
 CHUNK_EDGES = 2_000_000
 
 
-def connected_components(edges: DataFrame) -> Staged:
-    """(`node`, `component`) for a saved table whose two columns are the integer ends of edges."""
-    chunk_edges = CHUNK_EDGES
-    roots = (
-        edges.toDF("left", "right")
-        .repartitionByRange("left", "right")
-        .sortWithinPartitions("left")
-        .mapInArrow(lambda batches: graph_kernels.local_roots(batches, chunk_edges), "node long, root long")
-    )
+def connected_components(edges: DataFrame, rows: int | None = None) -> Staged:
+    """(`node`, `component`) for a saved table whose two columns are the integer ends of edges.
+
+    If its measured number of `rows` is less than one chunk, the first pass is the last.
+    """
+    chunk_edges, edges = CHUNK_EDGES, edges.toDF("left", "right")
+
+    def contracted(part: DataFrame) -> DataFrame:
+        return part.mapInArrow(lambda batches: graph_kernels.local_roots(batches, chunk_edges), "node long, root long")
+
+    if rows is not None and rows < chunk_edges:
+        return stage(contracted(edges.coalesce(1)).toDF("node", "component"))
+    roots = contracted(edges.repartitionByRange("left", "right").sortWithinPartitions("left"))
     # A node has at most one root per chunk, which bounds the collected set.
     merged = stage(
         roots.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots")),

@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtally.functions.cells import quoted
-from rowtally.session import broadcast_limit
+from rowtally.session import broadcast_limit, shuffle_partitions
 from rowtally.sources.files import Location
 
+# A smaller file costs more to create than to fill.
+_SMALL_FILE_BYTES = 512 * 2**10
+
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -51,7 +54,7 @@ def stage(table: DataFrame, read_with: SparkSession | None = None, **metrics: Co
     path = new_scratch_path(spark)
     row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
     observation = Observation()
-    table.observe(
+    _gathered(table).observe(
         observation,
         F.expr("count(*) AS rows"),
         F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes"),
@@ -93,6 +96,21 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _gathered(table: DataFrame) -> DataFrame:
+    """Keeps what comes of small inputs from being written as a tiny file per shuffle partition.
+
+    Adaptive execution sees to that by itself, unless it is switched off. Only the writing is gathered, not the work.
+    """
+    spark = table.sparkSession
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    cores, partitions = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+    if partitions <= 4 * cores or all(spark.conf.get(name) == "true" for name in settings):
+        return table
+    inputs = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
+    return table.repartition(cores) if input_bytes < partitions * _SMALL_FILE_BYTES else table
+
+
 def _scratch_folder(spark: SparkSession) -> Location:
     return _scope.get() or _application_folder(spark, shared_folder(spark))
 
