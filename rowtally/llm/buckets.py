@@ -70,7 +70,7 @@ def joined_by(components: Staged, links: Staged) -> Staged:
     """The components (`node`, `component`) after further links."""
     if not links.rows:
         return components
-    return connected_components(components.df.select("node", "component").union(links.df))
+    return connected_components(components.df.select("node", "component").union(links.df), components.rows + links.rows)
 
 
 def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -77,7 +77,7 @@ class JaccardJoin:
     def representatives(self) -> DataFrame:
         """The first row of each component, with all its columns."""
         surplus = settle(self._classified().where("NOT is_first").select("row_id"))
-        return lookup(self._corpus.df, surplus, "row_id", "left_anti", balanced=True).select("row.*")
+        return self._corpus.join(surplus, "left_anti").select("row.*")
 
     def links(self) -> DataFrame:
         """(`doc_id`, `other_id`, `jaccard`): every link between two different sets, each named by its smallest id.
@@ -126,7 +126,8 @@ class JaccardJoin:
         hubs = buckets.hub_pairs(postings, self._may_link()).union(groups.df.select("node", "node"))
         likely = attach(members, settle(hubs.toDF("leader", "b")), "leader")
         likely = settle(likely.where("node != b").selectExpr("node AS a", "b"))
-        components = connected_components(settle(self._verified(likely).drop("jaccard")).df)
+        links = settle(self._verified(likely).drop("jaccard"))
+        components = connected_components(links.df, links.rows)
 
         # What is known to be linked within a group still acts as one; such a part of a group is a cell.
         members = settle(buckets.with_components(members, components))

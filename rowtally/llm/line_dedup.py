@@ -102,8 +102,8 @@ class RepeatedLines:
         entry = "struct(count, node, length(line) AS length, letters, pairs) AS entry"
         entries = lines.df.selectExpr(entry, "keys")
         postings = buckets.with_hubs(entries.selectExpr("entry", "inline(keys)", "1 AS members"))
-        likely = settle(buckets.hub_pairs(postings, self._may_link()))
-        components = connected_components(self._verified(likely, lines).df)
+        links = self._verified(settle(buckets.hub_pairs(postings, self._may_link())), lines)
+        components = connected_components(links.df, links.rows)
 
         by_node = postings.narrowed(postings.df.selectExpr("entry.node AS node", "key", "indexed", "is_hub", "entry"))
         classed = settle(buckets.with_components(by_node, components))
