@@ -6,8 +6,9 @@ how many tokens come before it.
 """
 
 import math
+import os
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, count, pairwise
+from itertools import batched, chain, count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,19 +22,24 @@ from rowtally.llm import storage
 from rowtally.llm.arrays import bounds_of, packed, run_bounds, to_numpy, unpacked
 from rowtally.llm.corpus import settle
 from rowtally.llm.seekable import FrameReader, FrameWriter
-from rowtally.llm.text import sliced, split_words, valid_text
+from rowtally.llm.text import Pieces, sliced, spans, split_words, valid_text
 from rowtally.operators.ordering import RunningTotals
 from rowtally.sources.editions import Editions
 
 # The text that one task sorts and encodes.
-TASK_TEXT_BYTES = 64 << 20
+TASK_TEXT_BYTES = 160 << 20
 # A file is closed once it holds this many bytes of ids before compression.
 FILE_BYTES = 256 << 20
-# The most words whose ids a task remembers.
-CACHED_WORDS = 600_000
-_BATCH_BYTES = 4 << 20
-# A text whose ids change with its white space unless a tokenizer treats each word by itself.
-_SPACING_PROBE = " It's  two\twords,\r\n\n3 é (or\x0bmore). "
+# Word by word, a task looks up the words of this many slices of text together, and remembers this many words' ids.
+WINDOW_SLICES = 12
+CACHED_WORDS = 1_000_000
+_BATCH_BYTES = 2 << 20
+# The tokenizer's own results are bulky, so it is given this much text at a time.
+_ENCODED_BYTES = 8 << 10
+# Punctuation that ends a word. Cutting it off leaves far fewer distinct words.
+_CLOSING_MARKS = "([A-Za-z])([.,;:!?]+)$"
+# A text whose ids show whether a tokenizer treats each word and its closing marks by themselves.
+_SPACING_PROBE = " It's  two\twords,\r\n\n3 é (or\x0bmore). End. Yes; no: why?! "
 
 
 class TokenFiles:
@@ -51,7 +57,7 @@ class TokenFiles:
         """Encodes every whole `text` without special tokens, appends `end_id`, and writes by rising `doc_id`.
 
         `by_word` encodes each distinct word only once per task. That is several times faster, and gives the same
-        ids if the tokenizer drops white space; other tokenizers are refused.
+        ids if the tokenizer drops white space and parts letters from punctuation; other tokenizers are refused.
 
         A null or empty text is the end id alone. Null ids come first. Rows that share an id are all written, in
         the order of a hash of their texts. No rows give no files.
@@ -103,38 +109,67 @@ class TokenFiles:
 
 class _Encoder:
     def __init__(self, definition: str, end_id: int, by_word: bool):
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
-        self._end, self._known = np.array(end_id, self.id_type).tobytes(), {}
-        self._encode = self._by_word if by_word else self._whole
-        if self._encode(pa.array([_SPACING_PROBE])) != self._whole(pa.array([_SPACING_PROBE])):
-            raise ValueError("This tokenizer keeps white space, so texts cannot be encoded word by word")
+        self._end, self._is_by_word = np.array(end_id, self.id_type).tobytes(), by_word
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        probe = pa.array([_SPACING_PROBE])
+        if by_word and next(self._by_word([split_words(probe)])) != self._ids(probe):
+            raise ValueError("This tokenizer keeps white space or joins punctuation, so it cannot go word by word")
 
     def documents(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
-        for batch in sliced(batches):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), self._encode(batch["text"]), strict=True):
-                yield doc_id, ids + self._end
-
-    def _whole(self, texts: pa.Array) -> list[bytes]:
-        return self._ids(texts.fill_null("").to_pylist())
-
-    def _by_word(self, texts: pa.Array) -> list[bytes]:
-        words = split_words(texts)
-        distinct = to_numpy(words.distinct).tolist()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._ids(new), strict=True))
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        # Frequent words are met early, so the latest ones make room.
-        while len(self._known) > CACHED_WORDS:
-            self._known.popitem()
-        data, word_bounds = unpacked(encoded.take(words.codes), np.uint8)
-        return [data[start:stop].tobytes() for start, stop in pairwise(word_bounds[words.bounds].tolist())]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
+        for doc_ids, encoded in self._slices(sliced(batches, _BATCH_BYTES)):
+            yield from zip(doc_ids, [ids + self._end for ids in encoded.to_pylist()], strict=True)
+
+    def _slices(self, slices: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, pa.Array]]:
+        if not self._is_by_word:
+            yield from ((rows["doc_id"].to_pylist(), self._ids(rows["text"])) for rows in slices)
+            return
+        split = ((rows["doc_id"].to_pylist(), split_words(rows["text"])) for rows in slices)
+        for window in batched(split, WINDOW_SLICES):
+            doc_ids, words = zip(*window, strict=True)
+            yield from zip(doc_ids, self._by_word(words), strict=True)
+
+    def _by_word(self, slices: Sequence[Pieces]) -> Iterator[pa.Array]:
+        vocabulary = pa.concat_arrays([words.distinct for words in slices]).dictionary_encode()
+        parts = split_words(pc.replace_substring_regex(vocabulary.dictionary, _CLOSING_MARKS, r"\1 \2"))
+        of_words = _joined(self._look_up(parts.distinct).take(parts.codes), parts.bounds)
+        for words, first in zip(slices, bounds_of([len(words.distinct) for words in slices]), strict=False):
+            yield _joined(of_words.take(vocabulary.indices[first:].take(words.codes)), words.bounds)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Each word's packed ids. Frequent words are met early, so the latest ones are the first to be forgotten."""
+        known = len(self._known)
+        numbered = pa.concat_arrays([self._known, words.cast(pa.string())]).dictionary_encode()
+        new = numbered.dictionary[known:]
+        ids = pa.concat_arrays([self._known_ids, *[self._word_ids(new[span]) for span in spans(new, _ENCODED_BYTES)]])
+        self._known, self._known_ids = numbered.dictionary[:CACHED_WORDS], ids[:CACHED_WORDS]
+        return ids.take(numbered.indices[known:])
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """As `_ids`, but in one call of the tokenizer. Its offsets tell which word each token came from."""
+        encoding = self._tokenizer.encode(" ".join(to_numpy(words)), add_special_tokens=False)
+        word_starts = bounds_of(to_numpy(pc.utf8_length(words)) + 1)
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        return packed(np.array(encoding.ids, self.id_type), bounds)
+
+    def _ids(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, packed."""
+        encoded = [pa.array([], pa.binary())]
+        for span in spans(texts, _ENCODED_BYTES):
+            some = to_numpy(texts[span].fill_null("")).tolist()
+            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            encoded.append(packed(np.fromiter(chain.from_iterable(ids), self.id_type), bounds_of(list(map(len, ids)))))
+        return pa.concat_arrays(encoded)
+
+
+def _joined(pieces: pa.Array, bounds: np.ndarray) -> pa.Array:
+    data, piece_bounds = unpacked(pieces, np.uint8)
+    return packed(data, piece_bounds[bounds])
 
 
 def _write_files(
