@@ -144,3 +144,11 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_small_table_is_staged_in_few_files_without_adaptive_merging(spark, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", str(5 * cores))
+    staged = stage(spark.range(3_000).selectExpr("id % 1000 AS k").distinct())
+    assert staged.rows == 1_000 and len(staged.df.inputFiles()) <= cores
