@@ -15,7 +15,7 @@ def as_if_large(as_if_large, monkeypatch):
         counts: {"CHUNK_BYTES": 20_000},
         decontamination: {"INDEX_WORDS": 250},
         mixing: {"FAN_IN": 8},
-        token_files: {"FILE_BYTES": 300},
+        token_files: {"FILE_BYTES": 300, "WINDOW_SLICES": 2, "CACHED_WORDS": 30, "_BATCH_BYTES": 100},
         warc: {"ARCHIVE_BYTES": 2_000},
     }
     for module, values in limits.items():
