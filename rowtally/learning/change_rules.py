@@ -37,7 +37,7 @@ def change_rules(pairs: DataFrame, source: DataFrame, least_cells: int = 3) -> D
 
     A rule needs `least_cells` cells, whatever the size of the table. Raise that to be spared chance rules.
     """
-    cells = _explained_cells(pairs, least_cells)
+    cells = explained_cells(pairs, least_cells, _conditions(cells_of(pairs, SOURCE)).alias("conditions"))
     example = F.expr("min(struct(nvl(length(source_value), 0), source_value, target_value)) AS example")
     rules = stage(cells.groupBy(_RULE).agg(F.count("*").alias("cell_count"), example)).df
     columns = stage(rules.groupBy("column_name").agg(F.sum("cell_count").alias("column_cells")))
@@ -53,17 +53,16 @@ def change_rules(pairs: DataFrame, source: DataFrame, least_cells: int = 3) -> D
     )
 
 
-def _explained_cells(pairs: DataFrame, least_cells: int) -> DataFrame:
-    """Each edited cell with its `rule` and the `conditions` that its source row meets."""
-    row = cells_of(pairs, SOURCE)
+def explained_cells(pairs: DataFrame, least_cells: int, *of_pair: Column) -> DataFrame:
+    """Each edited cell with its `rule`, and the columns `of_pair`, which are worked out from its pair of rows."""
     cells = stage(
-        proposals(changed_cells(pairs), row).select(
+        proposals(changed_cells(pairs), cells_of(pairs, SOURCE)).select(
             F.monotonically_increasing_id().alias("id"),
             "column_name",
             "source_value",
             "target_value",
             "proposals",
-            _conditions(row).alias("conditions"),
+            *of_pair,
         )
     )
     enough = F.col("count") >= least_cells

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtally.functions.cells import cells_of
 from rowtally.functions.identity import fingerprint
 from rowtally.learning.change_rules import change_rules
+from rowtally.learning.fault_scopes import fault_scopes
 from rowtally.operators import edits
 from rowtally.operators.classify import classify_unmatched
 from rowtally.operators.pairing import pair_with_best_target
 from rowtally.operators.sides import SIDES
 from rowtally.queries.sql import RECORDS
-from rowtally.queries.tables import records
+from rowtally.queries.tables import load, records
 
 _CELLS_SQL = f"""{RECORDS.steps()},
 cells AS (
@@ -92,3 +93,11 @@ def learned_change_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable rules, such as upper-casing or a time shift, that explain the edits, and where each applies."""
     source, target = records(spark, data_dir)
     return change_rules(pair_with_best_target(classify_unmatched(source, target)), source)
+
+
+def reload_fault_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of the reload, each with the facility and the admission days that must be loaded again."""
+    source, reload = (load(spark, data_dir, name) for name in ("records_source", "records_reload"))
+    pairs = pair_with_best_target(classify_unmatched(source, reload))
+    scopes = fault_scopes(pairs, source, group="facility_id", time="admitted_at")
+    return scopes.withColumn("group", scopes["group"].cast("long")).withColumnRenamed("group", "facility_id")

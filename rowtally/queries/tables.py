@@ -1,6 +1,7 @@
 """The migration's tables. A *source* table comes from the old system, and its *target* is the imperfect copy.
 
 - `records_*`: hospital visits. `labs_*`: laboratory results. `facilities_*`: the short list of facilities.
+- `records_reload`: a second copy of the visits, loaded facility by facility.
 - `patients_*_csv`: the patient register as raw CSV records (`file_name`, `line_no`, `csv_text`).
 - `target_fixes`: the log of corrections to `records_target`.
 - `pair_reviews`: clerks' verdicts (`same_result`) on pairs of laboratory results.
