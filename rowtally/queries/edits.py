@@ -96,7 +96,10 @@ def learned_change_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_fault_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The faults of the reload, each with the facility and the admission days that must be loaded again."""
+    """The faults of the reload, each with the facility and the admission days that must be loaded again.
+
+    Rows are compared once converted, so an edit that conversion undoes, such as an added fraction, is no fault here.
+    """
     source, reload = (load(spark, data_dir, name) for name in ("records_source", "records_reload"))
     pairs = pair_with_best_target(classify_unmatched(source, reload))
     scopes = fault_scopes(pairs, source, group="facility_id", time="admitted_at")
