@@ -1,10 +1,12 @@
 """Training a `MaxEntModel` on a corpus and scoring its documents.
 
 Training is one pass in a few turns. In each, tasks descend the gradient on their share of the texts from the same
-broadcast weights, and their updates are averaged (McDonald, Hall and Mann, 2010). Only the weights and the slots, whose
-sizes are fixed, are collected. The counts of all tokens stay in the cluster and meet the texts that need them.
+broadcast weights, and their updates are averaged (McDonald, Hall and Mann, 2010). The weights, whose size is fixed,
+are collected and broadcast, and so is the vocabulary, which grows with the number of distinct repeated tokens. The
+counts of all tokens stay in the cluster and meet the texts that need them.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtally.llm.arrays import packed, reduce_parts, sum_by_key, to_numpy, unpacked
+from rowtally.llm.arrays import bounds_of, packed, reduce_parts, sum_by_key, to_numpy, unpacked
 from rowtally.llm.corpus import numbered, settle
 from rowtally.llm.counts import CHUNK_BYTES, KeyCounts, map_with_counts
 from rowtally.llm.maxent import ENDINGS, SMOOTHING, MaxEntModel, Settings, Tokens, Vocabulary
@@ -36,10 +38,10 @@ def score_documents(docs: DataFrame, learn_from: Column, settings: Settings = Se
     learns = F.coalesce(learn_from, F.lit(False)).alias("learns")
     corpus = numbered(docs.select(F.col("doc_id").cast("long"), "text", learns), F.octet_length("text"))
     model = train(corpus.df.select("row.*").where("learns"), settings)
-    vocabulary, weights = model.vocabulary, docs.sparkSession.sparkContext.broadcast(model.weights)
+    vocabulary, weights = map(docs.sparkSession.sparkContext.broadcast, (tuple(model.vocabulary), model.weights))
 
     def score(chunk: pa.RecordBatch, totals: KeyCounts) -> pa.Table:
-        model = MaxEntModel(settings, vocabulary, weights.value)
+        model = MaxEntModel(settings, Vocabulary(*vocabulary.value), weights.value)
         return pa.Table.from_batches([_scored(chunk[span], totals, model) for span in spans(chunk["text"])])
 
     scores = map_with_counts(
@@ -67,12 +69,12 @@ def train(docs: DataFrame, settings: Settings = Settings()) -> MaxEntModel:
 
 def _mean_update(start: MaxEntModel, texts: DataFrame, rate: float) -> np.ndarray:
     """The tasks' changes of the weights, averaged by their numbers of tokens, block by block."""
-    settings, vocabulary = start.settings, start.vocabulary
-    weights = texts.sparkSession.sparkContext.broadcast(start.weights)
+    settings = start.settings
+    vocabulary, weights = map(texts.sparkSession.sparkContext.broadcast, (tuple(start.vocabulary), start.weights))
     bounds = np.linspace(0, start.weights.size, _UPDATE_BLOCKS + 1).astype(np.int64)
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen = MaxEntModel(settings, vocabulary, weights.value.copy()), 0
+        model, seen = MaxEntModel(settings, Vocabulary(*vocabulary.value), weights.value.copy()), 0
         for batch in sliced(batches):
             tokens = Tokens.of(batch["text"])
             model.descend(tokens, rate)
@@ -83,6 +85,7 @@ def _mean_update(start: MaxEntModel, texts: DataFrame, rate: float) -> np.ndarra
 
     changes = texts.mapInArrow(learn, "block long, tokens long, change binary")
     mean = settle(changes.groupBy("block").applyInArrow(_average, "block long, change binary"))
+    vocabulary.unpersist()
     weights.unpersist()
     if not mean.rows:
         return np.zeros_like(start.weights)
@@ -97,7 +100,7 @@ def _token_counts(texts: pa.Array, counted: np.ndarray | None = None) -> KeyCoun
 
 
 def _vocabulary(texts: DataFrame, settings: Settings) -> Vocabulary:
-    """Counts all tokens, and collects the most frequent ones and the sums for each shared slot."""
+    """Counts all tokens, and collects the repeated ones and the number of the others in each shared slot."""
     shared = settings.shared_slots
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,25 +110,64 @@ def _vocabulary(texts: DataFrame, settings: Settings) -> Vocabulary:
 
     table = texts.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
     table = settle(table, tokens=F.sum("count"))
-    frequent = table.df.orderBy(F.desc("count"), "key").limit(settings.width**2 - shared).toArrow()
-    keys, own_counts = sum_by_key(to_numpy(frequent["key"]).view(np.uint64), to_numpy(frequent["count"]))
-
-    # Each shared slot holds one unknown token, and the known ones of its endings that have no slot of their own.
-    occurrences, members = np.zeros(shared, np.int64), np.ones(shared, np.int64)
-    sums = table.df.groupBy(F.pmod("key", F.lit(ENDINGS)) % shared).agg(F.sum("count"), F.count("*"))
-    for slot, total, distinct in sums.collect():
-        occurrences[slot], members[slot] = total, distinct + 1
-    np.subtract.at(occurrences, keys % ENDINGS % shared, own_counts)
-    np.subtract.at(members, keys % ENDINGS % shared, 1)
-
-    smoothed = np.zeros(settings.width**2)
-    smoothed[: shared + len(keys)] = np.concatenate([occurrences + SMOOTHING * members, own_counts + SMOOTHING])
-    by_frequency = np.argsort(-smoothed, kind="stable")
-    slots = np.argsort(by_frequency)
-    ending_slots, frequent_slots = slots[:shared], slots[shared : shared + len(keys)]
-    return Vocabulary(
-        keys, frequent_slots, ending_slots, smoothed[by_frequency], table.metrics["tokens"] or 0, table.rows
-    )
+    repeated = table.df.where("count > 1").toArrow()
+    keys, counts = sum_by_key(to_numpy(repeated["key"]).view(np.uint64), to_numpy(repeated["count"]))
+
+    # Each shared slot holds one unknown token, and the tokens of its endings that were met once.
+    rare = np.full(shared, SMOOTHING)
+    once = table.df.where("count = 1").groupBy(F.pmod("key", F.lit(ENDINGS)) % shared).count()
+    for ending, members in once.collect():
+        rare[ending] += members * (1 + SMOOTHING)
+
+    tree = _class_tree(counts, (keys % ENDINGS % shared).astype(np.int16), rare, settings.width)
+    return Vocabulary(keys, *tree, table.metrics["tokens"] or 0, table.rows)
+
+
+def _class_tree(counts: np.ndarray, endings: np.ndarray, rare: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The slots of the tokens, of each ending's `rare` ones and of the classes, and the smoothed count of every slot.
+
+    The two top levels hold a subtree for each ending and, in the slots that this leaves, the most frequent tokens.
+    """
+    frequent, deeper = np.split(np.argsort(-counts, kind="stable"), [width**2 - len(rare)])
+    deeper = deeper[np.argsort(endings[deeper], kind="stable")]
+    groups = np.split(deeper, bounds_of(np.bincount(endings[deeper], minlength=len(rare)))[1:-1])
+    smoothed, top = counts + SMOOTHING, np.zeros(width**2)
+    top[: len(rare)] = rare + [smoothed[group].sum() for group in groups]
+    top[len(rare) :][: len(frequent)] = smoothed[frequent]
+    by_frequency = np.argsort(-top, kind="stable")
+    top, top_slots = top[by_frequency], np.argsort(by_frequency)
+
+    key_slots, ending_slots = np.zeros(len(counts), np.int64), np.zeros(len(rare), np.int64)
+    key_slots[frequent] = top_slots[len(rare) :][: len(frequent)]
+    class_slots, slot_counts = [width**2 + np.arange(width), [-1]], [top, top.reshape(width, width).sum(axis=1)]
+    free_slot = width**2 + width
+    for ending, group in enumerate(groups):
+        slots, filled = _huffman_tree(np.append(rare[ending], smoothed[group]), width)
+        slots += free_slot
+        slots[-1] = top_slots[ending]
+        ending_slots[ending], key_slots[group] = slots[0], slots[1 : len(group) + 1]
+        class_slots.append(slots[len(group) + 1 :])
+        slot_counts.append(filled)
+        free_slot += len(filled)
+    return key_slots, ending_slots, np.concatenate(class_slots), np.concatenate(slot_counts)
+
+
+def _huffman_tree(counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of the leaves and then of the classes, and the count in each slot. The root comes last, unplaced."""
+    leaves, classes = len(counts), math.ceil((len(counts) - 1) / (width - 1))
+    slots, filled = np.zeros(leaves + classes, np.int64), np.zeros((classes, width))
+    waiting, made, unused = np.arange(leaves), 0, classes * (width - 1) + 1 - leaves
+    while made < classes:
+        order = np.argsort(counts, kind="stable")
+        waiting, counts = waiting[order], counts[order]
+        # All that are no heavier than the next class can be grouped at once. Only the first class has unused slots.
+        new = (np.searchsorted(counts, counts[: width - unused].sum(), side="right") + unused) // width
+        taken = np.arange(made * width + unused, (made + new) * width)
+        slots[waiting[: len(taken)]], filled.flat[taken] = taken, counts[: len(taken)]
+        waiting = np.append(waiting[len(taken) :], leaves + made + np.arange(new))
+        counts = np.append(counts[len(taken) :], filled[made : made + new].sum(axis=1))
+        made, unused = made + new, 0
+    return slots, filled.ravel()
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,14 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
-    P(token | history) = P(class | history) * P(slot | class, history) * P(token | slot)
+    P(token | history) = P(class | history) * P(subclass | class, history) * ... * P(token | its class, history)
 
-The most frequent tokens have a *slot* each. All others share slots by their last two characters, and divide a slot's
-probability by their smoothed counts over the whole training text, so the vocabulary has no limit. Slots of similar
-frequency form a *class*. Both softmaxes start from the unigram frequencies, and add a row of weights for each n-gram
-and skip feature of the slots before. Rows are found by hashing, so the weights have a fixed size.
+Classes form a tree that deepens as the vocabulary grows. Each has a fixed number of *slots*, for tokens or subclasses,
+and every token that training meets more than once has a slot of its own. The most frequent ones lie two choices from
+the root, the others further down, grouped by their last two characters. Tokens met only once stand in for those never
+met: both share one slot per ending, and divide its probability by their smoothed counts.
+
+Every softmax starts from the unigram frequencies, and adds a row of weights for each n-gram and skip feature of the
+tokens before, however rare. Rows are found by hashing, so the weights have a fixed size.
 
 Tokens are the runs between ASCII white space, with A to Z in lower case, and then one end token.
 """
@@ -32,12 +35,16 @@ ENDINGS = 1 << 10
 
 @dataclass(frozen=True)
 class Settings:
-    """`width` classes of `width` slots. Each feature names the distances of its tokens, and has 2^`bits` rows."""
+    """A class has `width` slots. Each feature names the distances of its tokens, and has 2^`bits` rows.
+
+    `ending_features` see only the tokens' last two characters, which still tell something after an unfamiliar word.
+    """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
     width: int = 32
     bits: int = 15
     learning_rates: tuple[float, ...] = (0.2, 0.05)
+    ending_features: tuple[tuple[int, ...], ...] = ((1,),)
 
     def __post_init__(self):
         if 4 * math.prod(self.shape) > MAX_WEIGHT_BYTES:
@@ -45,7 +52,7 @@ class Settings:
 
     @property
     def shape(self) -> tuple[int, int]:
-        return len(self.features) << self.bits, self.width
+        return len(self.features + self.ending_features) << self.bits, self.width
 
     @property
     def shared_slots(self) -> int:
@@ -53,19 +60,23 @@ class Settings:
 
 
 class Vocabulary(NamedTuple):
-    """The slots of the frequent tokens and of the endings, and each slot's smoothed count. Its size is fixed."""
+    """The slots of the repeated tokens, of the endings and of the classes, and each slot's smoothed count.
+
+    Slot n lies in class n // width. The root class has the slot -1.
+    """
 
-    frequent_keys: np.ndarray
-    frequent_slots: np.ndarray
+    keys: np.ndarray
+    key_slots: np.ndarray
     ending_slots: np.ndarray
+    class_slots: np.ndarray
     slot_counts: np.ndarray
     tokens: int
     distinct_tokens: int
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         slots = self.ending_slots[keys % ENDINGS % len(self.ending_slots)]
-        found, at = find_hashes(self.frequent_keys, keys)
-        slots[found] = self.frequent_slots[at]
+        found, at = find_hashes(self.keys, keys)
+        slots[found] = self.key_slots[at]
         return slots
 
 
@@ -91,10 +102,10 @@ class Tokens(NamedTuple):
 class MaxEntModel:
     def __init__(self, settings: Settings, vocabulary: Vocabulary, weights: np.ndarray):
         self.settings, self.vocabulary, self.weights = settings, vocabulary, weights
-        by_class = vocabulary.slot_counts.reshape(settings.width, settings.width)
-        # A row for the slots of each class, and a last one for the classes. Unused slots get next to nothing.
-        unigram = np.maximum(np.vstack([by_class, by_class.sum(axis=1)]), 1e-12)
-        self._bias = np.log(unigram / unigram.sum(axis=1, keepdims=True)).astype(np.float32)
+        # Unused slots get next to nothing.
+        unigram = np.maximum(vocabulary.slot_counts.reshape(-1, settings.width), 1e-12, dtype=np.float32)
+        unigram /= unigram.sum(axis=1, keepdims=True)
+        self._bias = np.log(unigram, out=unigram)
 
     def log10_probabilities(self, tokens: Tokens, key_counts: np.ndarray) -> np.ndarray:
         """Of each token given those before it. `key_counts` says how often training met each of `tokens.keys`."""
@@ -126,23 +137,34 @@ class MaxEntModel:
         odds /= np.einsum("ij->i", odds)[:, None]
         return odds
 
-    def _decisions(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Batches of choices of a class or of a slot: the tokens, their softmaxes, the outcomes, the features' rows."""
+    def _decisions(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of choices, from the tokens' slots up to the root: the tokens, classes, outcomes, features' rows."""
         width, bits = self.settings.width, self.settings.bits
-        slots = self.vocabulary.slots(tokens.keys)[tokens.codes]
-        place = np.arange(len(slots)) - tokens.bounds[owners(tokens.bounds)]
-        contexts = np.zeros((len(self.settings.features), len(slots)), np.uint64)
-        for context, distances in zip(contexts, self.settings.features, strict=True):
-            for distance in distances:
-                context += np.where(place >= distance, np.roll(slots, distance) + 2, 1).view(np.uint64)
-                context *= MULTIPLIER
-
-        own_class, member = np.divmod(slots, width)
+        slots, contexts = self.vocabulary.slots(tokens.keys)[tokens.codes], self._contexts(tokens)
         first_rows = np.arange(len(contexts))[:, None] << bits
-        for node, choice in ((np.full(len(slots), width), own_class), (own_class, member)):
-            hashes = (contexts + node.view(np.uint64)) * MULTIPLIER
+        # Strides make each step a mix of many texts.
+        stride = math.ceil(len(slots) / _STEP_TOKENS)
+        pending = np.arange(stride * _STEP_TOKENS).reshape(_STEP_TOKENS, stride).T.ravel()
+        pending = pending[pending < len(slots)]
+        slots = slots[pending]
+        while len(pending):
+            node, choice = np.divmod(slots, width)
+            hashes = (contexts.take(pending, axis=1) + node.view(np.uint64)) * MULTIPLIER
             rows = (hashes >> np.uint64(64 - bits)).view(np.int64) + first_rows
-            # Strides make each step a mix of many texts.
-            steps = math.ceil(len(slots) / _STEP_TOKENS)
-            for span in (slice(step, None, steps) for step in range(steps)):
-                yield span, node[span], choice[span], rows[:, span]
+            for span in (slice(start, start + _STEP_TOKENS) for start in range(0, len(pending), _STEP_TOKENS)):
+                yield pending[span], node[span], choice[span], rows[:, span]
+            slots = self.vocabulary.class_slots[node]
+            pending, slots = pending[slots >= 0], slots[slots >= 0]
+
+    def _contexts(self, tokens: Tokens) -> np.ndarray:
+        """For each feature, a hash of what it sees before each token."""
+        keys = tokens.keys[tokens.codes]
+        place = np.arange(len(keys)) - tokens.bounds[owners(tokens.bounds)]
+        features = [(keys, distances) for distances in self.settings.features]
+        features += [(keys % ENDINGS, distances) for distances in self.settings.ending_features]
+        contexts = np.zeros((len(features), len(keys)), np.uint64)
+        for context, (seen, distances) in zip(contexts, features, strict=True):
+            for distance in distances:
+                context += np.where(place >= distance, np.roll(seen, distance) + 2, 1)
+                context *= MULTIPLIER
+        return contexts

@@ -83,6 +83,20 @@ def test_a_skip_feature_learns_what_the_word_before_cannot_tell(spark):
     assert unigram + 0.1 < bigram < with_skip - 0.1
 
 
+def test_phrases_are_learned_among_many_words_of_one_ending(spark):
+    phrases = [f"first{n}xy second{n}xy" for n in range(1_500)]
+    model = train(documents(spark, random.Random(0).sample(phrases * 20, 30_000), partitions=1))
+    keys = Tokens.of(pa.array(phrases)).keys
+    assert len(set(model.vocabulary.slots(keys))) == len(keys) > model.settings.width**2
+
+    def of_second_words(texts):
+        tokens = Tokens.of(pa.array(texts))
+        return model.log10_probabilities(tokens, np.full(len(tokens.keys), 20))[1::3]
+
+    swapped = [f"first{(n + 700) % 1_500}xy second{n}xy" for n in range(1_500)]
+    assert np.mean(of_second_words(phrases) > of_second_words(swapped)) > 0.99
+
+
 def test_the_query_has_an_exact_base_and_beats_it_on_held_out_documents(spark, folder):
     result = queries.language_model_scores(spark, folder)
     docs = stored(folder, "documents")
