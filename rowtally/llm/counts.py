@@ -52,12 +52,14 @@ def map_with_counts(
     schema: str,
     least: int = 1,
     key_bytes: int = 8,
+    most_bytes: int | None = None,
 ) -> Staged:
     """Stages `finish(chunk, totals)` for all chunks of a numbered table (`row_id`, `text`, ...).
 
     `totals` lists those keys of `count_keys(chunk)` whose counts over all chunks add up to `least` or more.
+    `most_bytes` makes the chunks smaller, for texts that have many keys.
     """
-    spark, chunk_bytes = texts.sparkSession, CHUNK_BYTES
+    spark, chunk_bytes = texts.sparkSession, min(CHUNK_BYTES, most_bytes or CHUNK_BYTES)
     buckets = max(shuffle_partitions(spark), math.ceil(text_bytes / chunk_bytes))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

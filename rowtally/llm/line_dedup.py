@@ -1,12 +1,12 @@
 """Removing repeated and nearly repeated lines, by a segment-partition edit join (Li, Deng, Wang and Feng, 2011).
 
 A line is cut into one more segment than there may be edits, so a line that near holds one of them unchanged, close to
-its old place. Each line is indexed under its segments, by its length and their number, and probes with the few
-substrings that could be a segment of an equally long or shorter line. These keys are counted over the whole corpus
-first, and only lines that share one go on to the join. Candidates are verified by `within_edits`.
+its old place. Longer lines allow more edits and so have more segments; all lines in a narrow *band* of lengths are cut
+alike. Each line is indexed under its segments, by its band and their rough place, and probes with every substring that
+could be a segment of an equally long or shorter line. These keys are counted over the whole corpus first, and only
+lines that share an indexed one go on to the join. Candidates are verified by `within_edits`.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtally.llm import buckets
-from rowtally.llm.arrays import MULTIPLIER, as_lists, bounds_of, owners, reduce_parts, scattered, sum_by_key, to_numpy
+from rowtally.llm.arrays import (
+    MULTIPLIER,
+    as_lists,
+    bounds_of,
+    owners,
+    ranges,
+    reduce_parts,
+    run_bounds,
+    scattered,
+    to_numpy,
+)
 from rowtally.llm.corpus import attach, numbered, seniority, settle
 from rowtally.llm.counts import KeyCounts, map_with_counts
 from rowtally.llm.text import code_points, has_word, spans, split_lines, valid_text
@@ -26,21 +36,30 @@ from rowtally.operators.lookup import lookup
 from rowtally.sources.scratch import Staged
 
 _PROFILE_DDL = "struct<line: string, letters: long, pairs: long, keys: array<struct<key: long, indexed: boolean>>>"
+# Keys are counted by this many leading bytes. The few that share a count by chance are parted again in the join.
+_KEY_BYTES = 6
+# What a line's own segment counts for, against 1 for a probe. So a greater total tells that an indexed key is shared.
+_INDEXED_COUNT = 1 << 14
+# There is about one key for each character, so keys are counted in small chunks of text and made in small slices.
+_CHUNK_BYTES, _SLICE_BYTES = 2 << 20, 64 << 10
 
 
 class RepeatedLines:
-    """The lines of a table (`doc_id`, `text`) in classes, linked where at most `max_edits` edits part them.
+    """The lines of a table (`doc_id`, `text`) in classes, linked where few edits part them.
 
+    Two lines may differ by `edit_percent` edits per hundred characters of the longer, and by `max_edits` in any case.
     An edit inserts, deletes or replaces a character. Lines are the pieces between line feeds, of any length. A line
     of fewer than `min_chars` characters is linked only to exact copies, as a few edits would make it another line
     altogether. Blank lines are linked with nothing. A class's *first* line is the earliest one in the document with
     the smallest id; null ids come last, and rows that share an id go by their place in the table.
     """
 
-    def __init__(self, docs: DataFrame, max_edits: int = 2, min_chars: int = 20):
+    def __init__(self, docs: DataFrame, max_edits: int = 2, min_chars: int = 20, edit_percent: int = 5):
         if not 0 <= max_edits < min_chars:
             raise ValueError("The number of edits must be at least 0 and less than min_chars")
-        self._max_edits, segments = max_edits, _Segments(max_edits, min_chars)
+        if not 0 <= edit_percent <= 25:
+            raise ValueError("The share of edits must lie between 0 and 25 percent")
+        self._segments = segments = _Segments(max_edits, min_chars, edit_percent)
         self._corpus = numbered(docs, F.octet_length("text"))
         self._suspects = map_with_counts(
             self._corpus.df.select("row_id", F.col("row.doc_id").cast("long").alias("doc_id"), valid_text("row.text")),
@@ -48,7 +67,9 @@ class RepeatedLines:
             segments.key_counts,
             segments.suspects,
             f"row_id long, doc_id long, line_no long, digest binary, profile {_PROFILE_DDL}",
-            least=2,
+            least=_INDEXED_COUNT + 1,
+            key_bytes=_KEY_BYTES,
+            most_bytes=_CHUNK_BYTES,
         )
 
     def repeats(self) -> DataFrame:
@@ -112,19 +133,20 @@ class RepeatedLines:
 
     def _may_link(self) -> Column:
         """One edit changes the counts of at most two characters and of four pairs of neighbours."""
-        edits = self._max_edits
+        max_edits, _, percent = self._segments
+        edits = f"greatest({max_edits}, greatest(a.length, b.length) * {percent}L div 100)"
         return F.expr(
-            f"abs(a.length - b.length) <= {edits} AND bit_count(a.letters ^ b.letters) <= {2 * edits}"
-            f" AND bit_count(a.pairs ^ b.pairs) <= {4 * edits}"
+            f"abs(a.length - b.length) <= {edits} AND bit_count(a.letters ^ b.letters) <= 2 * {edits}"
+            f" AND bit_count(a.pairs ^ b.pairs) <= 4 * {edits}"
         )
 
     def _verified(self, pairs: Staged, lines: Staged) -> Staged:
-        max_edits = self._max_edits
+        segments = self._segments
 
         @F.arrow_udf("boolean")
         def near(first: pa.Array, second: pa.Array) -> pa.Array:
-            texts = zip(first.to_pylist(), second.to_pylist(), strict=True)
-            return pa.array([within_edits(a, b, max_edits) for a, b in texts], pa.bool_())
+            limits = segments.edits(np.maximum(_lengths(first), _lengths(second))).tolist()
+            return pa.array(map(_is_near, first.to_pylist(), second.to_pylist(), limits), pa.bool_())
 
         for end in "ab":
             texts = lines.narrowed(lines.df.selectExpr(f"node AS {end}", f"line AS {end}_line"))
@@ -162,58 +184,99 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return True
 
 
+def _is_near(first: str, second: str, limit: int) -> bool:
+    """Like `within_edits`. Its work grows with the limit, so a large one is tried only after smaller ones."""
+    return (limit > 256 and _is_near(first, second, limit // 8)) or within_edits(first, second, limit)
+
+
 class _Segments(NamedTuple):
     """The keys under which lines meet."""
 
     max_edits: int
     min_chars: int
+    edit_percent: int
+
+    def edits(self, length: np.ndarray) -> np.ndarray:
+        """How many may part a line of this length from one that is no longer."""
+        return np.maximum(self.max_edits, length * self.edit_percent // 100)
+
+    def bands(self, longest: int) -> np.ndarray:
+        """The bounds of the bands of lengths, each an eighth longer than the last."""
+        bounds = [self.min_chars]
+        while bounds[-1] <= longest:
+            bounds.append(bounds[-1] + bounds[-1] // 8 + 1)
+        return np.array(bounds)
 
-    def probes(self) -> Iterator[tuple[int, int, int]]:
-        """(how much shorter the other line is, the number of its segment, how far that has moved).
+    def probes(self, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Runs of substrings: (line, first start, number of starts, width, label, whether the band is the line's own).
 
-        Some unchanged segment has no more edits before it than segments, and likewise after it.
+        Some unchanged segment has no more edits before it than segments, and likewise after it. Neighbouring segments
+        share a label, the more of them the further they can move, which keeps the probes in proportion to the length.
         """
-        for shorter in range(self.max_edits + 1):
-            for before in range(self.max_edits + 1):
-                after = self.max_edits - before
-                for shift in range(max(-before, shorter - after), min(before, shorter + after) + 1):
-                    yield shorter, before, shift
-
-    def keys(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A row of keys per line, one for each of the `probes`, and whether each one applies."""
-        probes = np.array(list(self.probes()))
-        shorter, segment, shift = probes.T
-        keys = np.zeros((len(lines), len(probes)), np.uint64)
-        length = to_numpy(pc.utf8_length(lines)).astype(np.int64)[:, None] - shorter
-        applies = length >= self.min_chars
-        # Where a line is too short, all keys stand for the whole of it, and the first applies.
-        start = np.where(applies, segment * length // (self.max_edits + 1) + shift, 0)
-        stop = np.where(applies, (segment + 1) * length // (self.max_edits + 1) + shift, length + shorter)
-        applies[:, 0] = True
-        for span in spans(lines):
-            keys[span] = _substring_hashes(lines[span], start[span], stop[span])
+        bands = self.bands(lengths.max(initial=0))
+        shortest = np.maximum(lengths - self.edits(lengths), self.min_chars)
+        lowest, own = (np.searchsorted(bands, length, side="right") - 1 for length in (shortest, lengths))
+        line, band = owners(bounds_of(own - lowest + 1)), ranges(lowest, own - lowest + 1)
+
+        # The edits between a band's longest line and the longest line that can be near it.
+        most = np.maximum(self.max_edits, (bands[1:] - 1) * self.edit_percent // (100 - self.edit_percent))
+        together = most // 8 + 1
+        labels = (most // together + 1)[band]
+        line, band, label = np.repeat(line, labels), np.repeat(band, labels), ranges(np.zeros_like(labels), labels)
+
+        length, edits, width = lengths[line], most[band], bands[band] // (most[band] + 1)
+        first, last = label * together[band], np.minimum((label + 1) * together[band] - 1, edits)
+        least_excess, most_excess = np.maximum(length - bands[band + 1] + 1, 0), length - bands[band]
+        start = first * width + np.maximum(-first, least_excess - (edits - first))
+        end = np.minimum(last * width + np.minimum(last, most_excess + edits - last), length - width)
+        return line, start, np.maximum(end - start + 1, 0), width, band << 32 | label, band == own[line]
+
+    def keys(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(line, key, whether the line is indexed under it). A short line's only key stands for the whole of it."""
+        lengths = _lengths(lines) * to_numpy(has_word(lines))
+        short = np.flatnonzero((lengths > 0) & (lengths < self.min_chars))
+        whole = np.broadcast_arrays(short, 0, 1, lengths[short], -lengths[short], True)
+        line, start, starts, width, label, own = map(np.append, self.probes(lengths), whole)
+        line, width, label, own = (np.repeat(values, starts) for values in (line, width, label, own))
+        start = ranges(start, starts)
+        keys = _substring_hashes(lines, line, start, width)
         keys ^= keys >> np.uint64(32)
-        keys = (keys * MULTIPLIER + (length * len(probes) + segment).view(np.uint64)) * MULTIPLIER
-        return keys, applies & to_numpy(has_word(lines))[:, None]
+        return line, (keys * MULTIPLIER + label.view(np.uint64)) * MULTIPLIER, own & (start % width == 0)
 
     def key_counts(self, chunk: pa.RecordBatch) -> KeyCounts:
-        lines = split_lines(chunk["text"])
-        keys, applies = self.keys(lines.distinct)
-        copies = np.bincount(lines.codes, minlength=len(keys))
-        return KeyCounts(*sum_by_key(keys[applies], np.repeat(copies, applies.sum(axis=1))))
+        lines, spare = split_lines(chunk["text"]), np.uint64((1 << 64 - 8 * _KEY_BYTES) - 1)
+        copies = np.minimum(np.bincount(lines.codes, minlength=len(lines.distinct)), 2).astype(np.uint64)
+        # Each key carries its count in its spare bytes, which saves an indirect sort.
+        counted = [np.empty(0, np.uint64)]
+        for span in spans(lines.distinct, _SLICE_BYTES):
+            line, keys, indexed = self.keys(lines.distinct[span])
+            counted.append(keys & ~spare | np.where(indexed, copies[span][line] * _INDEXED_COUNT, 1))
+        counted = np.sort(np.concatenate(counted))
+        runs = run_bounds(keys := counted & ~spare)
+        counts = reduce_parts((counted & spare).view(np.int64), runs)
+        return KeyCounts(keys[runs[:-1]], np.minimum(counts, _INDEXED_COUNT + 1), _KEY_BYTES)
+
+    def shared_keys(self, lines: pa.Array, totals: KeyCounts) -> pa.Table:
+        """The distinct (`line`, `key`, `indexed`) that `totals` lists, by rising line."""
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))]
+        for span in spans(lines, _SLICE_BYTES):
+            line, keys, indexed = self.keys(lines[span])
+            shared = np.flatnonzero(totals.of(keys))
+            found.append((line[shared] + span.start, keys[shared].view(np.int64), indexed[shared]))
+        table = pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["line", "key", "indexed"])
+        return table.group_by(table.column_names, use_threads=False).aggregate([]).sort_by("line")
 
     def suspects(self, chunk: pa.RecordBatch, totals: KeyCounts) -> pa.Table:
         """The lines that share a key. The first copy of each in the chunk has a `profile`."""
         lines = split_lines(chunk["text"])
-        keys, shared = self.keys(lines.distinct)
-        shared[shared] = totals.of(keys[shared]) > 0
-        places = np.flatnonzero(shared.any(axis=1)[lines.codes])
+        shared = self.shared_keys(lines.distinct, totals)
+        sizes = np.bincount(to_numpy(shared["line"]), minlength=len(lines.distinct))
+        places = np.flatnonzero(sizes[lines.codes])
         chosen, first_copies, which = np.unique(lines.codes[places], return_index=True, return_inverse=True)
-        texts, keys, shared = lines.distinct.take(chosen).cast(pa.string()), keys[chosen], shared[chosen]
+        texts = lines.distinct.take(chosen).cast(pa.string())
 
-        is_own = np.array([shorter == shift == 0 for shorter, _, shift in self.probes()])
-        listed = [keys[shared].view(np.int64), np.broadcast_to(is_own, shared.shape)[shared]]
-        listed = as_lists(pa.StructArray.from_arrays(listed, ["key", "indexed"]), bounds_of(shared.sum(axis=1)))
+        listed = pa.StructArray.from_arrays([to_numpy(shared["key"]), to_numpy(shared["indexed"])], ["key", "indexed"])
+        listed = as_lists(listed, bounds_of(sizes[chosen]))
         profiles = pa.StructArray.from_arrays([texts, *_parities(texts), listed], ["line", "letters", "pairs", "keys"])
         digests = pa.array(map(xxhash.xxh3_128_digest, to_numpy(texts.cast(pa.binary()))), pa.binary())
         text = owners(lines.bounds)[places]
@@ -228,16 +291,20 @@ class _Segments(NamedTuple):
         )
 
 
-def _substring_hashes(lines: pa.Array, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of several substrings per line, from one running sum over all characters."""
+def _lengths(lines: pa.Array) -> np.ndarray:
+    return to_numpy(pc.utf8_length(lines)).astype(np.int64)
+
+
+def _substring_hashes(lines: pa.Array, line: np.ndarray, start: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of substrings of the lines, from one running sum over all characters."""
     points, bounds = code_points(lines)
     powers = np.full(len(points) + 1, MULTIPLIER).cumprod()
     sums = np.zeros(len(points) + 1, np.uint64)
     np.cumsum(points * powers[:-1], out=sums[1:])
-    start, stop = start + bounds[:-1, None], stop + bounds[:-1, None]
+    start = start + bounds[line]
     # Every substring is raised to the same power, and that power is then divided out.
     inverse = np.uint64(pow(int(MULTIPLIER), -len(points), 1 << 64))
-    return (sums[stop] - sums[start]) * powers[len(points) - start] * inverse
+    return (sums[start + width] - sums[start]) * powers[len(points) - start] * inverse
 
 
 def _parities(lines: pa.Array) -> np.ndarray:

@@ -115,8 +115,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one of the corpus, give or take two edits."""
-    cleaned = RepeatedLines(load(spark, data_dir, "documents"), max_edits=2, min_chars=20).removed()
+    """Each document without the lines that repeat an earlier one, give or take 5% of the characters or two edits."""
+    cleaned = RepeatedLines(load(spark, data_dir, "documents"), max_edits=2, min_chars=20, edit_percent=5).removed()
     return cleaned.select("row.doc_id", "text", "removed_lines", "n_exact", "n_near")
 
 

@@ -1,14 +1,15 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtally.llm import queries
-from rowtally.llm.line_dedup import RepeatedLines, within_edits
+from rowtally.llm.line_dedup import RepeatedLines, _Segments, within_edits
 from rowtally.operators import components
-from tests.llm.samples import ODD_TEXTS, documents, prose, stored, with_clashing_columns, words_of
+from tests.llm.samples import ODD_TEXTS, documents, edited, prose, stored, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of
 
 
@@ -28,12 +29,17 @@ def mistyped(line, rng, edits, letters="abé🙂"):
     return line
 
 
+def allowed(first, second, max_edits=2, percent=5):
+    return max(max_edits, max(len(first), len(second)) * percent // 100)
+
+
 def brute_force(texts, max_edits, min_chars):
     lines = [(n, k, line) for n, text in enumerate(texts) for k, line in enumerate((text or "").split("\n"))]
     lines = [entry for entry in lines if words_of(entry[2])]
     classes = {line: {line} for *_, line in lines}
     for a, b in combinations([line for line in classes if len(line) >= min_chars], 2):
-        if abs(len(a) - len(b)) <= max_edits and b not in classes[a] and edit_distance(a, b) <= max_edits:
+        limit = allowed(a, b, max_edits)
+        if abs(len(a) - len(b)) <= limit and b not in classes[a] and edit_distance(a, b) <= limit:
             for member in (merged := classes[a] | classes[b]):
                 classes[member] = merged
     firsts = [next(first for first in lines if first[2] in classes[line]) for *_, line in lines]
@@ -82,7 +88,7 @@ def test_texts_lose_their_repeats_and_keep_everything_else(spark):
         (2, f"own\n\n{line}!\n\nown\n", "own\n\n\n", [2, 4], 1, 1),
         (1, f"{line}\n{long_line}", f"{line}\n{long_line}", [], 0, 0),
         (1, f"{line}\n{long_line}", "", [0, 1], 2, 0),
-        (3, f"x{long_line}x\n{long_line}yyy", f"{long_line}yyy", [0], 0, 1),
+        (3, f"x{long_line}x\n{long_line}yyy\n{line}yyyyy", f"{line}yyyyy", [0, 1], 0, 2),
         (4, "Own\n ", "Own\n ", [], 0, 0),
         (5, None, None, [], 0, 0),
         (6, "", "", [], 0, 0),
@@ -91,6 +97,30 @@ def test_texts_lose_their_repeats_and_keep_everything_else(spark):
     assert_same_rows(RepeatedLines(docs).removed(), [(whole, *row[2:]) for whole, row in zip(rows_of(docs), rows)])
 
 
+def test_long_lines_may_differ_by_a_twentieth(spark):
+    first, second, third, fourth = (prose(seed, 200)[:950] for seed in range(4))
+    near = [edited(first, 0, 1), second.replace(second.split()[70] + " ", "", 1), "#" * 50 + third]
+    texts = ["\n".join([first, second, third, fourth]), "\n".join([*near, "#" * 51 + fourth])]
+    assert_same_rows(RepeatedLines(documents(spark, texts)).repeats(), [(1, n, 0, n, False) for n in range(3)])
+
+
+@pytest.mark.parametrize("percent", [0, 5, 25])
+def test_near_lines_of_any_length_share_an_indexed_key(percent):
+    rng, segments = random.Random(0), _Segments(2, 20, percent)
+    for length in [*range(20, 400), 1_000, 5_000] * 4:
+        line = other = "".join(rng.choices("abcdefghijklmné🙂", k=length))
+        edits = allowed(line, line, percent=percent)
+        kinds = rng.sample([("#", 0), ("#", 1), ("", 1)], rng.randint(1, 3))
+        # Evenly spread edits leave the fewest segments unchanged.
+        step = rng.randint(length // (edits + 1) * 7 // 8, length // edits)
+        offset = rng.randrange(length - step * (edits - 1))
+        for place in reversed(range(offset, offset + step * edits, step)):
+            added, dropped = rng.choice(kinds)
+            other = other[:place] + added + other[place + dropped :]
+        owner, keys, indexed = segments.keys(pa.array(sorted([line, other], key=len)))
+        assert len(other) < 20 or set(keys[(owner == 0) & indexed]) & set(keys[owner == 1])
+
+
 def test_no_rows_give_no_rows(spark):
     assert RepeatedLines(documents(spark, [])).removed().isEmpty()
 
@@ -101,5 +131,6 @@ def test_the_query_keeps_one_line_of_each_kind(spark, data_root):
     texts = rows_of(queries.deduplicated_lines(spark, folder).select("text"))
     after = [line for (text,) in texts for line in text.split("\n") if words_of(line)]
     assert len(after) == len(set(after)) and set(after) <= before
-    assert not any(within_edits(a, b, 2) for a, b in combinations([line for line in after if len(line) >= 20], 2))
-    assert all(any(within_edits(gone, line, 2) for line in before - {gone}) for gone in before - set(after))
+    long_enough = [line for line in after if len(line) >= 20]
+    assert not any(within_edits(a, b, allowed(a, b)) for a, b in combinations(long_enough, 2))
+    assert all(any(within_edits(a, b, allowed(a, b)) for b in before - {a}) for a in before - set(after))
