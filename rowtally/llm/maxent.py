@@ -117,17 +117,20 @@ class MaxEntModel:
         return result
 
     def descend(self, tokens: Tokens, rate: float) -> None:
-        """Takes gradient steps. Where one step touches a row several times, one of those updates is kept.
+        """Takes gradient steps. A row moves by the mean gradient of all the tokens that touch it in a step.
 
-        That is what lock-free descent does, and it keeps frequent features from overshooting.
+        Their sum would make frequent features overshoot.
         """
+        cells, columns = self.weights.reshape(-1), np.arange(self.settings.width)
+        touches = np.zeros(len(self.weights), np.float32)
         for _, node, choice, rows in self._decisions(tokens):
-            weights = self.weights.take(rows, axis=0)
-            gradient = self._softmax(node, weights)
+            gradient = self._softmax(node, self.weights.take(rows, axis=0))
             gradient[np.arange(len(choice)), choice] -= 1
-            gradient *= rate
-            weights -= gradient
-            self.weights[rows] = weights
+            for own in rows:
+                np.add.at(touches, own, np.float32(1))
+                change = gradient * (-rate / touches[own])[:, None]
+                np.add.at(cells, (own[:, None] * len(columns) + columns).ravel(), change.ravel())
+                touches[own] = 0
 
     def _softmax(self, node: np.ndarray, weights: np.ndarray) -> np.ndarray:
         odds = self._bias.take(node, axis=0)

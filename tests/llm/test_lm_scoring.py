@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowtally.llm import queries
 from rowtally.llm.lm_scoring import score_documents, train
-from rowtally.llm.maxent import Settings, Tokens
+from rowtally.llm.maxent import MaxEntModel, Settings, Tokens, Vocabulary
 from tests.llm.samples import ODD_TEXTS, documents, prose, stored, with_clashing_columns, words_of
 from tests.support import rows_of
 
@@ -97,6 +97,18 @@ def test_phrases_are_learned_among_many_words_of_one_ending(spark):
     assert np.mean(of_second_words(phrases) > of_second_words(swapped)) > 0.99
 
 
+def test_a_step_learns_from_every_token_that_shares_a_context():
+    settings, tokens = Settings(width=3), Tokens.of(pa.array(["a", "a", "a", "b"]))
+    order = np.argsort(tokens.keys)
+    one_class = Vocabulary(tokens.keys[order], order, np.array([0]), np.array([-1]), np.ones(3), 8, 3)
+    model = MaxEntModel(settings, one_class, np.zeros(settings.shape, np.float32))
+    model.descend(tokens, 0.5)
+    # Three features see the start before the first words alone, and the skip feature before the end tokens too.
+    odds = np.exp(0.5 * (3 * np.array([3, 1, 0]) / 4 + np.array([3, 1, 4]) / 8))
+    chances = 10 ** model.log10_probabilities(tokens, np.full(3, 0.9))[::2]
+    assert chances == pytest.approx(odds[[0, 0, 0, 1]] / odds.sum(), rel=1e-5)
+
+
 def test_the_query_has_an_exact_base_and_beats_it_on_held_out_documents(spark, folder):
     result = queries.language_model_scores(spark, folder)
     docs = stored(folder, "documents")
