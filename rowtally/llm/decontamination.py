@@ -4,6 +4,7 @@ The items are indexed, and every passage of every text is a query. The *entries*
 item and of its question alone, and its terms are pairs of neighbouring words. Scores are shares of what an entry
 would score against itself, so one threshold suits items of any length. Passages overlap by the length of a piece,
 so a leaked piece lies wholly within one of them. All entries that reach the threshold are retrieved and verified.
+A short quotation may score next to nothing, so the items' runs of words are looked up as well, whatever the score.
 
 Case, punctuation and Unicode form are ignored. The corpus is never shuffled. A benchmark too large for one
 broadcast is cut into parts that share their BM25 statistics, and the corpus is read once for each.
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtally.llm.arrays import as_lists, bounds_of, find_hashes, ranges, to_numpy, unpacked, window_hashes
+from rowtally.llm.arrays import as_lists, bounds_of, find_hashes, ranges, run_bounds, to_numpy, unpacked, window_hashes
 from rowtally.llm.corpus import settle
 from rowtally.llm.text import map_texts, split_words, valid_text
 from rowtally.llm.wand import InvertedIndex
@@ -47,12 +48,18 @@ class LeakRule:
     """An item is retrieved at `min_score`. It has leaked if `min_overlap` of it, or of its question, is found.
 
     That takes `min_words` found words, or all of a shorter item. `ample_words` are enough for an item of any length.
+    At any score, it has also leaked if a text quotes `run_words` in a row, or a whole answer of `min_words` or more.
     """
 
     min_score: float = 0.3
     min_overlap: float = 0.5
     min_words: int = 10
     ample_words: int = 50
+    run_words: int = 13
+
+    @property
+    def shortest_quote(self) -> int:
+        return max(min(self.run_words, self.min_words), MATCH_WORDS)
 
     def is_met(self, found: np.ndarray, question_words: int) -> bool:
         in_item, in_question = found.sum(), found[:question_words].sum()
@@ -79,6 +86,8 @@ class BenchmarkIndex:
     def __init__(self, items: DataFrame, rule: LeakRule = LeakRule()):
         if not 0 < rule.min_score <= 1:
             raise ValueError("The score to retrieve at must lie above 0 and at most at 1")
+        if rule.run_words < MATCH_WORDS:
+            raise ValueError(f"A quoted run must have at least {MATCH_WORDS} words")
         self._searches = [_search(items.sparkSession, index, texts, rule) for index, texts in _parts(items, rule)]
 
     def leaks(self, docs: DataFrame) -> DataFrame:
@@ -109,6 +118,29 @@ class _ItemTexts(NamedTuple):
     question_words: np.ndarray
 
 
+class _Quotes(NamedTuple):
+    """The runs of item words that are leaks by themselves, as a ragged array by the hash of their opening words."""
+
+    openings: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, items: _ItemTexts, rule: LeakRule) -> "_Quotes":
+        lengths = np.diff(items.bounds)
+        runs = ranges(items.bounds[:-1], np.maximum(lengths - rule.run_words + 1, 0))
+        answers = lengths - items.question_words
+        # A longer answer holds one of the runs.
+        short = (answers >= rule.shortest_quote) & (answers < rule.run_words)
+        starts = np.append(runs, (items.bounds[1:] - answers)[short])
+        sizes = np.append(np.full(len(runs), rule.run_words), answers[short])
+        openings = window_hashes(items.words, rule.shortest_quote)[starts]
+        order = np.argsort(openings, kind="stable")
+        bounds = run_bounds(openings[order])
+        return cls(openings[order[bounds[:-1]]], bounds, starts[order], sizes[order])
+
+
 def _parts(items: DataFrame, rule: LeakRule) -> Iterator[tuple[InvertedIndex, _ItemTexts]]:
     """Weighs the postings in Spark, and collects them in parts of bounded size."""
     texts = items.select(F.col("item_id").cast("long"), *[valid_text(n).alias(n) for n in ("question", "answer")])
@@ -176,24 +208,30 @@ def _assemble(items: pa.Table, postings: pa.Table) -> tuple[InvertedIndex, _Item
 
 def _search(spark: SparkSession, index: InvertedIndex, items: _ItemTexts, rule: LeakRule) -> Column:
     """The list of leaks in the column `text`."""
-    fields = spark.sparkContext.broadcast((tuple(index), tuple(items)))
+    fields = spark.sparkContext.broadcast((tuple(index), tuple(items), tuple(_Quotes.of(items, rule))))
 
     def leaks(texts: pa.Array) -> pa.Array:
-        return _leaks(texts, InvertedIndex(*fields.value[0]), _ItemTexts(*fields.value[1]), rule)
+        index, items, quotes = fields.value
+        return _leaks(texts, InvertedIndex(*index), _ItemTexts(*items), _Quotes(*quotes), rule)
 
     return map_texts(leaks, _LEAKS_DDL)
 
 
-def _leaks(texts: pa.Array, index: InvertedIndex, items: _ItemTexts, rule: LeakRule) -> pa.Array:
+def _leaks(texts: pa.Array, index: InvertedIndex, items: _ItemTexts, quotes: _Quotes, rule: LeakRule) -> pa.Array:
     words, bounds = _plain_words(texts)
+    retrieved = _retrieve(words, bounds, index, math.ceil(rule.min_score * _FULL_SCORE))
+    candidates = [(text, start, items.item_of_entry[entry], score, False) for text, start, entry, score in retrieved]
+    for text, start, item in _quoted(words, bounds, items, quotes, rule):
+        passage = words[start : min(start + 2 * PIECE_WORDS, bounds[text + 1])]
+        candidates.append((text, start, item, _best_score(passage, index, items.item_of_entry == item), True))
+
     best = {}
-    for text, start, entry, score in _retrieve(words, bounds, index, math.ceil(rule.min_score * _FULL_SCORE)):
-        item = items.item_of_entry[entry]
+    for text, start, item, score, is_quoted in candidates:
         wanted, question_words = items.words[items.bounds[item] : items.bounds[item + 1]], items.question_words[item]
         first, end = start - len(wanted), start + 2 * PIECE_WORDS + len(wanted)
         found = _found_words(wanted, words[max(first, bounds[text]) : min(end, bounds[text + 1])])
         key, rank = (text, items.item_ids[item]), (found.mean(), score)
-        if rule.is_met(found, question_words) and (key not in best or rank > best[key][0]):
+        if (is_quoted or rule.is_met(found, question_words)) and (key not in best or rank > best[key][0]):
             overlaps = [part.mean() if len(part) else None for part in np.split(found, [question_words])]
             best[key] = rank, (key[1], min(score / _FULL_SCORE, 1.0), *overlaps)
 
@@ -215,6 +253,29 @@ def _retrieve(words: np.ndarray, bounds: np.ndarray, index: InvertedIndex, thres
     return np.column_stack([np.searchsorted(bounds, hits[:, 0], side="right") - 1, hits]).tolist()
 
 
+def _quoted(
+    words: np.ndarray, bounds: np.ndarray, items: _ItemTexts, quotes: _Quotes, rule: LeakRule
+) -> list[list[int]]:
+    """The distinct (text, first word of the passage, item) for all quotations."""
+    position, opening = find_hashes(quotes.openings, window_hashes(words, rule.shortest_quote))
+    alike = quotes.bounds[opening + 1] - quotes.bounds[opening]
+    position, quote = np.repeat(position, alike), ranges(quotes.bounds[opening], alike)
+    text, start, size = np.searchsorted(bounds, position, side="right") - 1, quotes.starts[quote], quotes.sizes[quote]
+    differing = bounds_of(words.take(ranges(position, size), mode="clip") != items.words[ranges(start, size)])
+    whole = (np.diff(differing[bounds_of(size)]) == 0) & (position + size <= bounds[text + 1])
+    passage = position - (position - bounds[text]) % PIECE_WORDS
+    item = np.searchsorted(items.bounds, start, side="right") - 1
+    return np.unique(np.column_stack([text, passage, item])[whole], axis=0).tolist()
+
+
+def _best_score(passage: np.ndarray, index: InvertedIndex, is_wanted: np.ndarray) -> int:
+    """The highest score of a passage among the wanted entries."""
+    terms = np.unique(find_hashes(index.terms, window_hashes(passage, TERM_WORDS))[1])
+    postings = terms << 32 | np.flatnonzero(is_wanted)[:, None]
+    at = np.searchsorted(index.postings, postings)
+    return int((index.impacts[at] * (index.postings[at] == postings)).sum(axis=1).max())
+
+
 def _found_words(wanted: np.ndarray, near: np.ndarray) -> np.ndarray:
     runs = set(window_hashes(near, MATCH_WORDS).tolist())
     matched = [run in runs for run in window_hashes(wanted, MATCH_WORDS).tolist()]

@@ -61,6 +61,18 @@ def test_leaks_are_found_and_look_alikes_left_alone(spark, at_any_size):
     assert_same_rows(index.keep_clean(docs), [row for row in rows_of(docs) if row[1] not in leaking])
 
 
+def test_a_quoted_run_or_a_whole_answer_leaks_at_any_score(spark):
+    question, answer, short_answer = prose(1, 200).split(), prose(2, 11).split(), prose(3, 9)
+    items = [(1, " ".join(question), " ".join(answer)), (2, prose(4, 50), short_answer)]
+    leaking = [question[:13], question[45:58], answer]
+    clean = [question[45:57], answer[:10], [short_answer], [*question[:10], "other", *question[11:20]]]
+    texts = [f"{prose(5, 60)} {' '.join(quote)} {prose(6, 90)}" for quote in leaking + clean]
+    texts += [" ".join(question[:11]), " ".join(question[11:22])]
+    leaks = BenchmarkIndex(spark.createDataFrame(items, ITEM_SCHEMA)).leaks(documents(spark, texts, partitions=1))
+    expected = [(0, 1, 13 / 200, 0.0), (1, 1, 13 / 200, 0.0), (2, 1, 0.0, 1.0)]
+    assert_same_rows(leaks.where("score > 0").drop("score"), expected)
+
+
 def test_without_items_or_rows_nothing_leaks(spark):
     index = BenchmarkIndex(spark.createDataFrame([], ITEM_SCHEMA))
     assert index.keep_clean(documents(spark, ODD_TEXTS)).count() == len(ODD_TEXTS)
