@@ -121,7 +121,8 @@ class MaxEntModel:
 
         Their sum would make frequent features overshoot.
         """
-        cells, columns = self.weights.reshape(-1), np.arange(self.settings.width)
+        # Unpickled weights carry their own copy of the dtype, which slows `add.at` fivefold. The view sheds it.
+        cells, columns = self.weights.reshape(-1).view(np.float32), np.arange(self.settings.width)
         touches = np.zeros(len(self.weights), np.float32)
         for _, node, choice, rows in self._decisions(tokens):
             gradient = self._softmax(node, self.weights.take(rows, axis=0))
