@@ -62,6 +62,14 @@ def test_facts_are_broadcast_only_within_the_limit(spark, configure):
     assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
 
 
+@pytest.mark.parametrize("key", ["k", "word", "hash"])
+def test_a_sparse_lookup_takes_columns_of_any_name(spark, configure, key):
+    configure("spark.sql.autoBroadcastJoinThreshold", "400")
+    rows = spark.range(1_000).selectExpr(*[f"id AS {name}" for name in "k bits own_bits word hash mixed".split()])
+    found = sparse_lookup(rows, stage(spark.range(0, 1_000, 10).toDF(key)), key)
+    assert_same_rows(found, [(n,) * 6 for n in range(0, 1_000, 10)])
+
+
 def test_copies_collapse_and_expand_again(spark, as_if_large):
     rows, _ = model.odd_tables(seed=7)
     collapsed = collapse_copies(pack(spark.createDataFrame(rows, model.ODD_SCHEMA)))

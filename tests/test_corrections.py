@@ -142,6 +142,20 @@ def test_what_a_batch_writes_follows_the_batch_and_not_the_open_rows(spark, tmp_
     assert_same_rows(counts, [("source", "changed", 2_999), ("source", "orphan", 1), ("target", "changed", 2_999)])
 
 
+def edited_tables(spark):
+    """A source of 60 rows, a target with one cell of each in upper case, and fixes that insert other edits of them."""
+    source = spark.range(0, 60, 1, 1).selectExpr(*[f"concat('{name}', id) AS {name}" for name in "abcd"])
+    header = ["bigint(substr(a, 2)) AS fix_id", "1 AS issued_at", "'insert' AS fix_kind"]
+    return source, source.withColumn("d", F.upper("d")), source.withColumn("c", F.upper("c")).selectExpr(*header, "*")
+
+
+def test_arrivals_too_many_to_broadcast_are_classified(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "2000")
+    source, target, fixes = edited_tables(spark)
+    job = corrections.classify_arrivals(source, target, replay(fixes, str(tmp_path / "arrivals"), 1), str(tmp_path))
+    assert_same_rows(job.catch_up(1), [(number, "changed", 0.6) for number in range(60)])
+
+
 def test_unmatched_arrivals(frames, arrivals, tmp_path, at_any_size):
     result = run_with_stops(lambda: loads.unmatched_arrivals(frames[0], arrivals(TARGET), str(tmp_path)))
     assert_same_rows(result, model.unmatched(TARGET, SOURCE))
