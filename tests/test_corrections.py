@@ -156,6 +156,16 @@ def test_arrivals_too_many_to_broadcast_are_classified(spark, configure, tmp_pat
     assert_same_rows(job.catch_up(1), [(number, "changed", 0.6) for number in range(60)])
 
 
+def test_a_batch_too_large_to_broadcast_is_merged(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "2000")
+    source, target, fixes = edited_tables(spark)
+    comparison = RunningComparison(source, target, str(tmp_path))
+    comparison.merge(1, fixes)
+    kinds = [("source", "abcd"), ("target", "abcD"), ("target", "abCd")]
+    expected = [(side, "_".join(f"{name}{n}" for name in names)) for side, names in kinds for n in range(60)]
+    assert_same_rows(comparison.verdicts(), [(*row, "changed", 1) for row in expected])
+
+
 def test_unmatched_arrivals(frames, arrivals, tmp_path, at_any_size):
     result = run_with_stops(lambda: loads.unmatched_arrivals(frames[0], arrivals(TARGET), str(tmp_path)))
     assert_same_rows(result, model.unmatched(TARGET, SOURCE))
