@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rowtally.llm.arrays import find_hashes, packed, run_bounds, unpacked
+from rowtally.llm.arrays import MULTIPLIER, find_hashes, packed, run_bounds, to_numpy, unpacked
 from rowtally.llm.corpus import setting, settle
 from rowtally.llm.text import sliced
 from rowtally.session import shuffle_partitions
@@ -22,6 +22,14 @@ from rowtally.sources.scratch import Staged
 
 # The bytes of text in a chunk. There are as many buckets as chunks, so each gets about one chunk's worth of keys.
 CHUNK_BYTES = 8 << 20
+# The marks of a key in `map_with_shared_keys`: some holder is indexed under it, and it has several holders.
+INDEXED, SEVERAL = 1, 2
+_MARKS = INDEXED | SEVERAL
+_MESSAGE_COLUMNS = ["turn", "bucket", "chunk", "keys"]
+_CHUNKS_PER_TASK = 4
+
+# Gives the positions of the shared ones among some keys.
+FindShared = Callable[[np.ndarray], np.ndarray]
 
 
 class KeyCounts(NamedTuple):
@@ -52,14 +60,12 @@ def map_with_counts(
     schema: str,
     least: int = 1,
     key_bytes: int = 8,
-    most_bytes: int | None = None,
 ) -> Staged:
     """Stages `finish(chunk, totals)` for all chunks of a numbered table (`row_id`, `text`, ...).
 
     `totals` lists those keys of `count_keys(chunk)` whose counts over all chunks add up to `least` or more.
-    `most_bytes` makes the chunks smaller, for texts that have many keys.
     """
-    spark, chunk_bytes = texts.sparkSession, min(CHUNK_BYTES, most_bytes or CHUNK_BYTES)
+    spark, chunk_bytes = texts.sparkSession, CHUNK_BYTES
     buckets = max(shuffle_partitions(spark), math.ceil(text_bytes / chunk_bytes))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,13 +79,10 @@ def map_with_counts(
         return _answers(questions, least, key_bytes)
 
     def meet(parts: pa.Table) -> pa.Table:
-        stored, answers = parts["rows"].drop_null(), parts.select(["keys", "counts"]).drop_null()
-        if len(stored) != 1:
-            raise RuntimeError("The table changed while it was being read")
+        answers = parts.select(["keys", "counts"]).drop_null()
         keys, counts = _unpacked_keys(answers["keys"], key_bytes)[0], unpacked(answers["counts"], np.int64)[0]
         order = np.argsort(keys, kind="stable")
-        chunk = pa.ipc.open_stream(stored[0].as_buffer()).read_next_batch()
-        return finish(chunk, KeyCounts(keys[order], counts[order], key_bytes))
+        return finish(_restored(parts), KeyCounts(keys[order], counts[order], key_bytes))
 
     counted = "chunk long, keys binary, counts binary"
     answers = texts.mapInArrow(ask, f"bucket long, {counted}").groupBy("bucket").applyInArrow(answer, counted)
@@ -89,6 +92,91 @@ def map_with_counts(
         return settle(parts.groupBy("chunk").applyInArrow(meet, schema))
 
 
+def map_with_shared_keys(
+    texts: DataFrame,
+    text_bytes: int,
+    list_keys: Callable[..., Iterable[tuple[np.ndarray, np.ndarray]]],
+    finish: Callable[..., pa.Table],
+    schema: str,
+    passes: int = 1,
+) -> Staged:
+    """Like `map_with_counts`, at four bytes a key, where it only matters which indexed keys have several holders.
+
+    In each pass, `list_keys(chunk, *shared)` gives arrays of keys with their marks. It gets a `FindShared` for every
+    pass before, and so does `finish(chunk, *shared)`. These miss no such key, and find a few others by chance.
+    """
+    spark, chunk_bytes = texts.sparkSession, CHUNK_BYTES
+    buckets = max(shuffle_partitions(spark), math.ceil(text_bytes / chunk_bytes))
+    tasks = max(shuffle_partitions(spark), buckets // _CHUNKS_PER_TASK)
+    message, answers = "turn long, bucket long, chunk long, keys binary", []
+
+    def ask(chunk: pa.RecordBatch, *shared: FindShared) -> pa.Table:
+        marked = [_placed(keys, buckets) | marks for keys, marks in list_keys(chunk, *shared)]
+        keys = _merged(np.concatenate([np.empty(0, np.uint64), *marked]))
+        bounds = run_bounds(bucket := (keys >> 32).view(np.int64))
+        columns = np.broadcast_arrays(len(shared), bucket[bounds[:-1]], _name(chunk))
+        return pa.table([*map(np.array, columns), packed(keys.astype(np.uint32), bounds)], _MESSAGE_COLUMNS)
+
+    def ask_first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in sliced(batches, chunk_bytes):
+            yield from ask(chunk).to_batches()
+
+    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_compressed, sliced(batches, chunk_bytes))
+
+    def with_answers(step: Callable[..., pa.Table], returns: str) -> DataFrame:
+        turns = range(len(answers))
+
+        def meet(parts: pa.Table) -> pa.Table:
+            own = parts.select(_MESSAGE_COLUMNS).drop_null()
+            return step(_restored(parts), *[_finder(own.filter(to_numpy(own["turn"]) == n), buckets) for n in turns])
+
+        parts = texts.mapInArrow(compress, "chunk long, rows binary")
+        for answered in answers:
+            parts = parts.unionByName(answered, allowMissingColumns=True)
+        return parts.repartition(tasks, "chunk").groupBy("chunk").applyInArrow(meet, returns)
+
+    # All scans must split the files alike. Saving the answers frees the shuffles of one pass before the next.
+    with setting(spark, "spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism)):
+        for _ in range(passes):
+            questions = with_answers(ask, message) if answers else texts.mapInArrow(ask_first, message)
+            by_bucket = questions.repartition(tasks, "bucket").groupBy("bucket")
+            answers.append(settle(by_bucket.applyInArrow(_shared, message)).df)
+        return settle(with_answers(finish, schema))
+
+
+def _placed(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Each key's bucket in the high half, and in the low half 30 other bits of it, with room for the marks."""
+    return (keys >> 32) * np.uint64(buckets) >> 32 << 32 | keys & (0xFFFFFFFF ^ _MARKS)
+
+
+def _merged(marked: np.ndarray) -> np.ndarray:
+    """The distinct keys in rising order, with the marks of all their holders."""
+    marked = np.sort(marked)
+    is_last = np.ones(len(marked), bool)
+    is_last[:-1] = marked[1:] ^ marked[:-1] > _MARKS
+    repeated = np.flatnonzero(~is_last)
+    np.bitwise_or.at(merged := marked[is_last], repeated - np.arange(len(repeated)), marked[repeated] | SEVERAL)
+    return merged
+
+
+def _shared(questions: pa.Table) -> pa.Table:
+    asked, bounds = unpacked(questions["keys"], np.uint32)
+    merged, asked = _merged(asked), asked | _MARKS
+    known = merged[merged & _MARKS == _MARKS]
+    listed = find_hashes(known.astype(np.uint64) << 32, asked.astype(np.uint64) << 32)[0]
+    bounds = np.searchsorted(listed, bounds)
+    answers = questions.drop_columns("keys").append_column("keys", packed(asked[listed] ^ _MARKS, bounds))
+    return answers.filter(np.diff(bounds) > 0)
+
+
+def _finder(answers: pa.Table, buckets: int) -> FindShared:
+    listed, bounds = unpacked(answers["keys"], np.uint32)
+    bucket = np.repeat(to_numpy(answers["bucket"]).astype(np.uint64), np.diff(bounds))
+    known = np.sort((bucket << 32 | listed) * MULTIPLIER)
+    return lambda keys: find_hashes(known, _placed(keys, buckets) * MULTIPLIER)[0]
+
+
 def _name(chunk: pa.RecordBatch) -> int:
     return chunk["row_id"][0].as_py()
 
@@ -133,3 +221,10 @@ def _compressed(chunk: pa.RecordBatch) -> pa.RecordBatch:
     with pa.ipc.new_stream(sink, chunk.schema, options=options) as stream:
         stream.write_batch(chunk)
     return pa.record_batch({"chunk": [_name(chunk)], "rows": [sink.getvalue().to_pybytes()]})
+
+
+def _restored(parts: pa.Table) -> pa.RecordBatch:
+    stored = parts["rows"].drop_null()
+    if len(stored) != 1:
+        raise RuntimeError("The table changed while it was being read")
+    return pa.ipc.open_stream(stored[0].as_buffer()).read_next_batch()

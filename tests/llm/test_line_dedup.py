@@ -1,13 +1,14 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtally.llm import queries
-from rowtally.llm.line_dedup import RepeatedLines, _Segments, within_edits
+from rowtally.llm.line_dedup import RepeatedLines, _Segments, all_within_edits, within_edits
 from rowtally.operators import components
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, stored, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of
@@ -68,6 +69,18 @@ def test_the_band_agrees_on_long_lines_a_few_edits_apart():
         assert [within_edits(line, other, limit) for limit in range(6)] == [distance <= limit for limit in range(6)]
 
 
+def test_pairs_verified_side_by_side_agree_with_the_full_table():
+    rng, cases = random.Random(0), []
+    for length in [*range(70), 150, 300] * 4:
+        line = "".join(rng.choices("abé🙂", k=length))
+        other = mistyped(line, rng, rng.randint(0, length // 2 + 2))
+        other = rng.choice([other, other[3:], other[4:] + other[:4], "ab" + other])
+        distance = edit_distance(line, other)
+        cases += [(line, other, limit, distance <= limit) for limit in (0, max(distance - 1, 0), distance, 70)]
+    first, second, limits, expected = zip(*cases)
+    assert all_within_edits(pa.array(first), pa.array(second), np.array(limits)).tolist() == list(expected)
+
+
 @pytest.mark.parametrize(("max_edits", "min_chars"), [(0, 1), (3, 8)])
 def test_repeats_equal_brute_force(spark, max_edits, min_chars):
     texts = tangled_texts()
@@ -119,6 +132,14 @@ def test_near_lines_of_any_length_share_an_indexed_key(percent):
             other = other[:place] + added + other[place + dropped :]
         owner, keys, indexed = segments.keys(pa.array(sorted([line, other], key=len)))
         assert len(other) < 20 or set(keys[(owner == 0) & indexed]) & set(keys[owner == 1])
+        parts = np.flatnonzero(np.isin(keys, np.intersect1d(keys[(owner == 0) & indexed], keys[owner == 1])))
+        owner, keys, indexed = segments.keys(pa.array(sorted([line, other], key=len)), lambda _, parts=parts: parts)
+        assert len(other) < 20 or set(keys[(owner == 0) & indexed]) & set(keys[owner == 1])
+
+
+def test_long_lines_send_far_fewer_keys_than_they_have_characters():
+    lines = [prose(seed, 30 + seed) for seed in range(200)]
+    assert len(_Segments(2, 20, 5).keys(pa.array(lines))[1]) < 0.4 * sum(map(len, lines))
 
 
 def test_no_rows_give_no_rows(spark):
