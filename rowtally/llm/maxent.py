@@ -121,17 +121,24 @@ class MaxEntModel:
 
         Their sum would make frequent features overshoot.
         """
-        # Unpickled weights carry their own copy of the dtype, which slows `add.at` fivefold. The view sheds it.
-        cells, columns = self.weights.reshape(-1).view(np.float32), np.arange(self.settings.width)
-        touches = np.zeros(len(self.weights), np.float32)
+        width = self.settings.width
+        # Unpickled weights carry their own copy of the dtype, which slows numpy down. The view sheds it.
+        weights, first_touch = self.weights.view(np.float32), np.zeros(len(self.weights), np.int32)
+        whole_rows = weights.view(f"V{weights.itemsize * width}").ravel()
         for _, node, choice, rows in self._decisions(tokens):
-            gradient = self._softmax(node, self.weights.take(rows, axis=0))
+            moved = weights.take(rows, axis=0)
+            gradient = self._softmax(node, moved)
             gradient[np.arange(len(choice)), choice] -= 1
-            for own in rows:
-                np.add.at(touches, own, np.float32(1))
-                change = gradient * (-rate / touches[own])[:, None]
-                np.add.at(cells, (own[:, None] * len(columns) + columns).ravel(), change.ravel())
-                touches[own] = 0
+            rows, touches = rows.ravel(), np.arange(rows.size)
+            first_touch[rows[::-1]] = touches[::-1]
+            first = first_touch.take(rows).astype(np.int64)
+            scales = -rate / np.bincount(first).astype(np.float32).take(first)
+            changes = np.einsum("ft,tw->ftw", scales.reshape(len(moved), -1), gradient).reshape(-1, width)
+            # All first touches are applied at once. Only the later touches of a row are added one by one.
+            moved, later = moved.reshape(-1, width), np.flatnonzero(first != touches)
+            moved += changes
+            _add_rows(moved, first[later], changes.take(later, axis=0))
+            whole_rows.put(rows, moved.view(whole_rows.dtype).take(first))
 
     def _softmax(self, node: np.ndarray, weights: np.ndarray) -> np.ndarray:
         odds = self._bias.take(node, axis=0)
@@ -172,3 +179,11 @@ class MaxEntModel:
                 context += np.where(place >= distance, np.roll(seen, distance) + 2, 1)
                 context *= MULTIPLIER
         return contexts
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    """Adds to rows that may repeat. `add.at` is slow per cell, so two neighbours go as one complex number."""
+    if table.shape[1] % 2 == 0:
+        table, changes = table.view(np.complex64), changes.view(np.complex64)
+    cells = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
+    np.add.at(table.ravel(), cells.ravel(), changes.ravel())

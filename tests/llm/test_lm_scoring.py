@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rowtally.llm import queries
+from rowtally.llm import maxent, queries
 from rowtally.llm.lm_scoring import score_documents, train
 from rowtally.llm.maxent import MaxEntModel, Settings, Tokens, Vocabulary
 from tests.llm.samples import ODD_TEXTS, documents, prose, stored, with_clashing_columns, words_of
@@ -109,6 +109,19 @@ def test_a_step_learns_from_every_token_that_shares_a_context():
     assert chances == pytest.approx(odds[[0, 0, 0, 1]] / odds.sum(), rel=1e-5)
 
 
+@pytest.mark.parametrize("width", [3, 4])
+def test_only_the_later_touches_of_a_row_are_added_one_by_one(monkeypatch, width):
+    settings, tokens = Settings(((1,),), width, ending_features=()), Tokens.of(pa.array(["a", "a", "a", "b"]))
+    order = np.argsort(tokens.keys)
+    one_class = Vocabulary(tokens.keys[order], order, np.array([0]), np.array([-1]), np.ones(width), 8, 3)
+    model, added, add_rows = MaxEntModel(settings, one_class, np.zeros(settings.shape, "f4")), [], maxent._add_rows
+    monkeypatch.setattr(maxent, "_add_rows", lambda *arrays: added.append(len(arrays[1])) or add_rows(*arrays))
+    model.descend(tokens, 1.0)
+    # Eight tokens touch the rows of three contexts, and each row moves towards the shares of what follows.
+    shares = model.weights[model.weights.any(axis=1), :3] + 1 / width
+    assert added == [5] and sorted(shares.round(5).tolist()) == [[0, 0, 1], [0, 0, 1], [0.75, 0.25, 0]]
+
+
 def test_the_query_has_an_exact_base_and_beats_it_on_held_out_documents(spark, folder):
     result = queries.language_model_scores(spark, folder)
     docs = stored(folder, "documents")
