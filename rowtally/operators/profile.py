@@ -3,6 +3,7 @@
 Values that are only told apart, not shown, are shuffled as 128-bit hashes (`high`, `low`).
 """
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -13,6 +14,10 @@ from pyspark.sql import types as T
 from rowtally.functions.cells import cell_text, cells_of, hash_cells, quoted
 from rowtally.operators.sides import SIDES, count_sides, stack
 from rowtally.sources.frames import positions
+from rowtally.sources.scratch import stage
+
+# In the search for keys, a task counts about this many value combinations at most.
+TASK_VALUES = 2_000_000
 
 
 def column_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -94,7 +99,11 @@ def map_columns_by_values(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def candidate_keys(table: DataFrame, max_columns: int = 2) -> DataFrame:
-    """How well each combination of up to `max_columns` columns identifies the table's distinct rows."""
+    """How well each combination of up to `max_columns` columns identifies the table's distinct rows.
+
+    A row has a value for every combination, so the number of tasks follows the number of values. Each slice of the
+    rows is counted by itself first, and sends on a frequent value only once.
+    """
     names = table.columns
     keys = [key for size in range(1, max_columns + 1) for key in combinations(range(len(names)), size)]
     hashes = {
@@ -102,16 +111,21 @@ def candidate_keys(table: DataFrame, max_columns: int = 2) -> DataFrame:
         for position, cell in enumerate(cells_of(table))
         for seed, half in enumerate(("high", "low"))
     }
-    distinct = table.select(*hashes.values()).toDF(*hashes).distinct()
+    distinct = stage(table.select(*hashes.values()).toDF(*hashes).distinct())
+    tasks = max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(distinct.rows * len(keys) / TASK_VALUES))
+    slices = distinct.df.withColumn("slice", F.pmod(F.hash(*hashes), F.lit(tasks))).repartitionById(tasks, "slice")
 
     def combined(half: str, key: Sequence[int]) -> str:
         return " ^ ".join(f"{half}{position}" for position in key)
 
     values = ", ".join(f"{number}, {combined('high', key)}, {combined('low', key)}" for number, key in enumerate(keys))
     counts = (
-        distinct.selectExpr(f"stack({len(keys)}, {values}) AS (position, high, low)")
-        .groupBy("position", "high", "low")
+        slices.selectExpr("slice", f"stack({len(keys)}, {values}) AS (position, high, low)")
+        .groupBy("slice", "position", "high", "low")
         .count()
+        .repartition(tasks, "position", "high", "low")
+        .groupBy("position", "high", "low")
+        .agg(F.sum("count").alias("count"))
         .unionByName(positions(table.sparkSession, len(keys)), allowMissingColumns=True)
         .groupBy("position")
         .agg(F.count("count").alias("combinations"), F.expr("count_if(count = 1) AS identified_rows"))

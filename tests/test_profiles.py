@@ -2,6 +2,7 @@
 
 import bisect
 import math
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowtally.operators import locate, profile, sketches
 from tests import model
-from tests.support import assert_same_rows, bag, comparable, rows_of
+from tests.support import assert_same_rows, bag, comparable, physical_plan, rows_of
 
 TABLES = model.odd_tables(seed=14)
 
@@ -45,6 +46,15 @@ def test_candidate_keys(frames):
     assert_same_rows(profile.candidate_keys(frames[0]), expected)
 
 
+@pytest.mark.parametrize("rows", [1_000, 2_000])
+def test_the_search_for_keys_takes_more_tasks_for_more_rows(spark, monkeypatch, rows):
+    monkeypatch.setattr(profile, "TASK_VALUES", 200, raising=False)
+    keys = profile.candidate_keys(spark.range(-50, rows).selectExpr("greatest(id, 0) AS n", "n % 7 AS code"))
+    tasks = max(spark.sparkContext.defaultParallelism, 3 * rows // 200)
+    assert len(re.findall(rf"Exchange \w+\(.*, {tasks}\), REPARTITION_BY_NUM", physical_plan(keys))) == 2
+    assert_same_rows(keys, [("n", rows, rows, True), ("code", 7, 0, False), ("n,code", rows, rows, True)])
+
+
 def test_column_blame(frames):
     def blamed(rows, others, position):
         differing = model.unmatched(rows, others, comparable)
