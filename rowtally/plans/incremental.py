@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from rowtally.functions.identity import content_digest, digest_of, identifier, text_digest
 from rowtally.functions.similarity import DEFAULT_THRESHOLD, split_tokens
-from rowtally.operators.lookup import lookup
+from rowtally.operators.lookup import likely_partners, lookup
 from rowtally.operators.schema import converted_cells, require_comparable
 from rowtally.operators.set_join import search
-from rowtally.operators.sides import SIDES, SOURCE, labelled_union, pack, union_all
+from rowtally.operators.sides import SIDES, SOURCE, TARGET, labelled_union, pack, union_all
 from rowtally.operators.token_order import (
     SET_COLUMNS,
     OrderedSets,
@@ -24,7 +24,7 @@ from rowtally.plans.corrected import CorrectedTable
 from rowtally.plans.set_index import SetIndex
 from rowtally.session import run_all
 from rowtally.sources.scratch import Staged, scratch_scope, stage
-from rowtally.sources.tables import AppendTable, KeyedTable
+from rowtally.sources.tables import AppendTable, KeyedTable, values_of
 
 # Any source row can become unmatched later, so the token order also looks at one in this many of them.
 _TOKEN_SAMPLE = 20
@@ -86,7 +86,8 @@ class RunningComparison:
             partial(self._target.start_from, target),
         )
 
-        unmatched = stage(_unmatched_copies(self._source.read(), copies=self._target.rows.read())).df
+        source_rows, target_rows = _likely_unmatched(self._source.read(), self._target.rows.read())
+        unmatched = stage(_unmatched_copies(source_rows, copies=target_rows)).df
         sample = self._source.read().where(F.xxhash64("digest") % _TOKEN_SAMPLE == 0)
         counted = union_all(rows.select(split_tokens("identifier").alias("tokens")) for rows in (unmatched, sample))
         self._token_counts.append(0, frequent_tokens(counted))
@@ -103,8 +104,9 @@ class RunningComparison:
 
     def _touched(self, number: int, batch: Staged, token_order: Staged) -> Staged:
         """The identifiers whose unmatched `copies` a batch changes, as they are after it; `is_new` or `removed`."""
-        old, new = self._target.rows.find(batch, before=number), self._target.rows.find(batch)
-        shifts = stage(_unmatched_copies(self._source.find(batch), old=old, new=new).where("old != new"))
+        digests = values_of(batch, "digest")
+        old, new = self._target.rows.find(digests, before=number), self._target.rows.find(digests)
+        shifts = stage(_unmatched_copies(self._source.find(digests), old=old, new=new).where("old != new"))
         return stage_both_sides(
             _as_sets(shifts.df, token_order)
             .join(self._open.find(shifts).select("id", "copies", "witness"), "id", "left")
@@ -157,6 +159,14 @@ def _reliances(rows: DataFrame) -> DataFrame:
     return rows.where("witness IS NOT NULL").select(reliance, "id", "witness", F.lit(False).alias("removed"))
 
 
+def _likely_unmatched(source: DataFrame, target: DataFrame) -> list[DataFrame]:
+    """Both tables without most of the digests that they share. A digest is dropped from both or from neither."""
+    digests = labelled_union("side", {SOURCE: source.select("digest"), TARGET: target.select("digest")})
+    sides = digests.groupBy("digest").agg(*[F.bool_or(F.col("side") == side).alias(side) for side in SIDES])
+    one_sided = stage(sides.where("source != target").select("digest"))
+    return [likely_partners(rows, one_sided, "digest") for rows in (source, target)]
+
+
 def _unmatched_copies(source: DataFrame, **versions: DataFrame) -> DataFrame:
     """Per `side` and `identifier`: an `id`, and a column per version of the target with its unmatched rows.
 

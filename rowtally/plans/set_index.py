@@ -41,13 +41,14 @@ class SetIndex:
     def best_partners(self, probes: OrderedSets) -> DataFrame:
         """As `Matches.best_partners`, with the saved sets as the source and the probes as the target."""
         probing = stage(self._posted(probes.df.select(SET_COLUMNS), TARGET))
-        postings = [probing.df, self._postings.find(probing).drop("posting")]
+        met = stage(self._postings.find(probing).drop("posting"))
+        postings = [probing.df, met.df]
         long_sets, longest = probes.df.limit(0), 0
         if self._long_sets.stored_rows():
             long_sets, longest = self._long_sets.read(), sys.maxsize
             postings.append(self._posted(long_sets, SOURCE))
         # The size of the saved side is not measured, so it must never be broadcast.
-        most = self._postings.stored_rows() + self._long_sets.stored_rows()
+        most = met.rows + self._long_sets.stored_rows()
         saved = OrderedSets(long_sets, most, longest, tokens=sys.maxsize, posting_bytes=sys.maxsize)
         # A token that was rare when the order was fixed may be hot by now, so every bucket is measured.
         postings = union_all(postings).withColumn("frequent", F.lit(True))

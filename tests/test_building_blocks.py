@@ -127,6 +127,25 @@ def test_a_small_batch_reads_no_more_as_a_keyed_table_ages(spark, tmp_path, monk
     assert rows_of(table.find(wanted)) == [(7, 47)] and table.read().count() == 10_000
 
 
+def test_finding_many_keys_drops_other_rows_before_they_are_shuffled(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "2000")
+    table = KeyedTable(spark, str(tmp_path), "k")
+    table.upsert(0, spark.range(10_000).selectExpr("id AS k", "-id AS v"))
+    found = table.find(stage(spark.range(2_000).selectExpr("id % 1000 * 10 AS k")))
+    plan = physical_plan(found)
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert_same_rows(found, [(k, -k) for k in range(0, 10_000, 10)])
+
+
+def test_a_few_keys_of_wide_rows_are_found_without_a_shuffle(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "2000")
+    table = KeyedTable(spark, str(tmp_path), "k")
+    table.upsert(0, spark.range(10_000).selectExpr("id AS k", "-id AS v"))
+    found = table.find(stage(spark.range(40).selectExpr("id % 20 AS k", "repeat('x', 500) AS wide")))
+    assert "Exchange hashpartitioning" not in physical_plan(found)
+    assert_same_rows(found, [(k, -k) for k in range(20)])
+
+
 def test_an_append_table_ignores_stopped_and_repeated_batches(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     table.append(1, spark.range(2))
