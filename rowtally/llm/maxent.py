@@ -14,7 +14,7 @@ Tokens are the runs between ASCII white space, with A to Z in lower case, and th
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rowtally.llm.arrays import MULTIPLIER, find_hashes, owners, to_numpy
+from rowtally.llm.arrays import MULTIPLIER, owners, to_numpy
 from rowtally.llm.text import hash_strings, split_words
 
 # What is added to every count, and to that of one unknown token.
@@ -75,8 +75,12 @@ class Vocabulary(NamedTuple):
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         slots = self.ending_slots[keys % ENDINGS % len(self.ending_slots)]
-        found, at = find_hashes(self.keys, keys)
-        slots[found] = self.key_slots[at]
+        # Most keys are known, and searching for them in rising order keeps to the processor's caches.
+        order = np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        found = np.flatnonzero(at < len(self.keys))
+        found = found[self.keys[at[found]] == keys[order[found]]]
+        slots[order[found]] = self.key_slots[at[found]]
         return slots
 
 
@@ -111,9 +115,9 @@ class MaxEntModel:
         """Of each token given those before it. `key_counts` says how often training met each of `tokens.keys`."""
         slots = self.vocabulary.slots(tokens.keys)
         result = np.log10((key_counts + SMOOTHING) / self.vocabulary.slot_counts[slots])[tokens.codes]
-        for span, node, choice, rows in self._decisions(tokens):
-            chances = self._softmax(node, self.weights.take(rows, axis=0))
-            result[span] += np.log10(chances[np.arange(len(choice)), choice], dtype=np.float64)
+        for span, node, choice, rows in self._decisions(tokens, slots):
+            odds, totals = self._odds(node, (self.weights.take(of_feature, axis=0) for of_feature in rows))
+            result[span] += np.log10(odds[np.arange(len(choice)), choice] / totals, dtype=np.float64)
         return result
 
     def descend(self, tokens: Tokens, rate: float) -> None:
@@ -123,49 +127,51 @@ class MaxEntModel:
         """
         width = self.settings.width
         # Unpickled weights carry their own copy of the dtype, which slows numpy down. The view sheds it.
-        weights, first_touch = self.weights.view(np.float32), np.zeros(len(self.weights), np.int32)
+        weights = self.weights.view(np.float32)
         whole_rows = weights.view(f"V{weights.itemsize * width}").ravel()
-        for _, node, choice, rows in self._decisions(tokens):
+        most_touches = (len(weights) >> self.settings.bits) * _STEP_TOKENS
+        first_touch = np.zeros(len(weights), np.min_scalar_type(most_touches))
+        for _, node, choice, rows in self._decisions(tokens, self.vocabulary.slots(tokens.keys)):
             moved = weights.take(rows, axis=0)
-            gradient = self._softmax(node, moved)
+            gradient, totals = self._odds(node, moved)
+            gradient /= totals[:, None]
             gradient[np.arange(len(choice)), choice] -= 1
-            rows, touches = rows.ravel(), np.arange(rows.size)
-            first_touch[rows[::-1]] = touches[::-1]
-            first = first_touch.take(rows).astype(np.int64)
-            scales = -rate / np.bincount(first).astype(np.float32).take(first)
-            changes = np.einsum("ft,tw->ftw", scales.reshape(len(moved), -1), gradient).reshape(-1, width)
-            # All first touches are applied at once. Only the later touches of a row are added one by one.
-            moved, later = moved.reshape(-1, width), np.flatnonzero(first != touches)
-            moved += changes
-            _add_rows(moved, first[later], changes.take(later, axis=0))
-            whole_rows.put(rows, moved.view(whole_rows.dtype).take(first))
-
-    def _softmax(self, node: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            rows = rows.ravel()
+            shared, averaged = _shared_steps(rows, moved.reshape(-1, width), gradient, rate, first_touch)
+            # A token moves all the rows that it alone touches by the same step.
+            gradient *= np.float32(-rate)
+            moved += gradient
+            whole_rows.put(rows, moved.view(whole_rows.dtype))
+            whole_rows.put(shared, averaged.view(whole_rows.dtype))
+
+    def _odds(self, node: np.ndarray, weights: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The numerators of each softmax, and their sums."""
         odds = self._bias.take(node, axis=0)
         for of_feature in weights:
             odds += of_feature
-        np.exp(np.clip(odds, -40, 40, out=odds), out=odds)
-        odds /= np.einsum("ij->i", odds)[:, None]
-        return odds
+        np.exp(odds.clip(np.float32(-40), np.float32(40), out=odds), out=odds)
+        return odds, np.einsum("ij->i", odds)
 
-    def _decisions(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    def _decisions(self, tokens: Tokens, key_slots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of choices, from the tokens' slots up to the root: the tokens, classes, outcomes, features' rows."""
         width, bits = self.settings.width, self.settings.bits
-        slots, contexts = self.vocabulary.slots(tokens.keys)[tokens.codes], self._contexts(tokens)
-        first_rows = np.arange(len(contexts))[:, None] << bits
         # Strides make each step a mix of many texts.
-        stride = math.ceil(len(slots) / _STEP_TOKENS)
+        stride = math.ceil(len(tokens.codes) / _STEP_TOKENS)
         pending = np.arange(stride * _STEP_TOKENS).reshape(_STEP_TOKENS, stride).T.ravel()
-        pending = pending[pending < len(slots)]
-        slots = slots[pending]
+        pending = pending[pending < len(tokens.codes)]
+        slots, contexts = key_slots.take(tokens.codes.take(pending)), self._contexts(tokens).take(pending, axis=1)
+        first_rows = np.arange(len(contexts))[:, None] << bits
         while len(pending):
-            node, choice = np.divmod(slots, width)
-            hashes = (contexts.take(pending, axis=1) + node.view(np.uint64)) * MULTIPLIER
-            rows = (hashes >> np.uint64(64 - bits)).view(np.int64) + first_rows
+            node = slots // width
+            choice = slots - node * width
             for span in (slice(start, start + _STEP_TOKENS) for start in range(0, len(pending), _STEP_TOKENS)):
-                yield pending[span], node[span], choice[span], rows[:, span]
-            slots = self.vocabulary.class_slots[node]
-            pending, slots = pending[slots >= 0], slots[slots >= 0]
+                hashes = (contexts[:, span] + node[span].view(np.uint64)) * MULTIPLIER
+                rows = (hashes >> np.uint64(64 - bits)).view(np.int64) + first_rows
+                yield pending[span], node[span], choice[span], rows
+            slots = self.vocabulary.class_slots.take(node)
+            below_root = np.flatnonzero(slots >= 0)
+            if len(below_root) < len(slots):
+                pending, slots, contexts = (values.take(below_root, axis=-1) for values in (pending, slots, contexts))
 
     def _contexts(self, tokens: Tokens) -> np.ndarray:
         """For each feature, a hash of what it sees before each token."""
@@ -181,6 +187,29 @@ class MaxEntModel:
         return contexts
 
 
+def _shared_steps(
+    rows: np.ndarray, weights: np.ndarray, gradient: np.ndarray, rate: float, first_touch: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that several tokens touch in a step, and their weights after it.
+
+    `rows` and their `weights` go feature by feature over the tokens. `first_touch` is working room for every row.
+    """
+    touches = np.arange(len(rows), dtype=first_touch.dtype)
+    first_touch.put(rows[::-1], touches[::-1])
+    first = first_touch.take(rows)
+    later = np.flatnonzero(first != touches)
+    followers = np.bincount(first.take(later), minlength=len(rows))
+    leading = np.flatnonzero(followers > 0)
+    place = np.empty(len(rows), np.int64)
+    place[leading] = np.arange(len(leading))
+    which, scales = place.take(first.take(later)), -rate / (followers.take(leading) + 1).astype(np.float32)
+    changes = gradient.take(np.concatenate([leading, later]), axis=0, mode="wrap")
+    changes *= np.concatenate([scales, scales.take(which)])[:, None]
+    averaged = weights.take(leading, axis=0) + changes[: len(leading)]
+    _add_rows(averaged, which, changes[len(leading) :])
+    return rows.take(leading), averaged
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
     """Adds to rows that may repeat. `add.at` is slow per cell, so two neighbours go as one complex number."""
     if table.shape[1] % 2 == 0:

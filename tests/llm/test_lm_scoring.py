@@ -122,6 +122,18 @@ def test_only_the_later_touches_of_a_row_are_added_one_by_one(monkeypatch, width
     assert added == [5] and sorted(shares.round(5).tolist()) == [[0, 0, 1], [0, 0, 1], [0.75, 0.25, 0]]
 
 
+def test_only_rows_that_tokens_share_get_a_step_of_their_own(monkeypatch):
+    settings, tokens = Settings(((1,),), 4, ending_features=()), Tokens.of(pa.array(["a b", "c"]))
+    order = np.argsort(tokens.keys)
+    one_class = Vocabulary(tokens.keys[order], order, np.array([0]), np.array([-1]), np.ones(4), 5, 4)
+    model, sizes, add_rows = MaxEntModel(settings, one_class, np.zeros(settings.shape, "f4")), [], maxent._add_rows
+    monkeypatch.setattr(maxent, "_add_rows", lambda *arrays: sizes.append(len(arrays[0])) or add_rows(*arrays))
+    model.descend(tokens, 1.0)
+    # Both texts begin in the same context. Each word is the context of a single token.
+    shares = sorted((model.weights[model.weights.any(axis=1)] + 1 / 4).round(5).tolist())
+    assert sizes == [1] and shares == [[0, 0, 0, 1], [0, 0, 0, 1], [0, 1, 0, 0], [0.5, 0, 0.5, 0]]
+
+
 def test_the_query_has_an_exact_base_and_beats_it_on_held_out_documents(spark, folder):
     result = queries.language_model_scores(spark, folder)
     docs = stored(folder, "documents")
