@@ -61,6 +61,33 @@ def crossing_pairs(postings: Staged, may_link: Column) -> DataFrame:
     return crossing.selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b").distinct()
 
 
+def crossing_tiles(postings: Staged, weight: Column) -> DataFrame:
+    """The postings of the buckets with several components, each with a `tile` and its `party` in that tile.
+
+    Two postings of a bucket that differ in `component` are in different parties of exactly one tile, so a task can go
+    through the pairs without their being shuffled. A side of a tile has a `weight` of about `TILE_ROWS` at most.
+    A bucket's heaviest component is always the last party, and no tile pairs it with itself.
+    """
+    parts = postings.df.groupBy("key", "component").agg(F.sum(weight).alias("weight"))
+    sizes = parts.groupBy("key").agg(F.expr("max(struct(weight, component)) AS most"), F.sum("weight").alias("count"))
+    grids = sizes.where("count > most.weight").selectExpr(
+        "key",
+        "count",
+        "most.component AS heaviest",
+        f"ceil((count - most.weight) / {TILE_ROWS}) AS light",
+        f"if(count > {TILE_ROWS}, ceil(most.weight / {TILE_ROWS}), 0) AS heavy",
+    )
+    grids, spread = settle(grids), "xxhash64(entry.node)"
+    side = f"if(component = heaviest AND heavy > 0, light + pmod({spread}, heavy), pmod({spread}, light))"
+    placed = lookup(postings.df, grids, "key", key_counts=grids.df).withColumn("side", F.expr(side))
+    placed = placed.withColumn("other", F.expr("explode(sequence(0L, if(side < light, light + heavy, light) - 1))"))
+    return placed.selectExpr(
+        *postings.df.columns,
+        "xxhash64(key, least(side, other), greatest(side, other)) AS tile",
+        f"CASE WHEN side != other THEN side WHEN component = heaviest THEN {2**63 - 1}L ELSE component END AS party",
+    )
+
+
 def with_components(nodes: Staged, components: Staged) -> DataFrame:
     """Adds the `component` of each row's `node`. A node without links is a component of its own."""
     return attach(nodes, components, "node", "left").withColumn("component", F.coalesce("component", "node"))

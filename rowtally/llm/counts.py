@@ -12,9 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rowtally.llm.arrays import MULTIPLIER, find_hashes, packed, run_bounds, to_numpy, unpacked
+from rowtally.llm.arrays import find_hashes, packed, reduce_parts, run_bounds, to_numpy, unpacked
 from rowtally.llm.corpus import setting, settle
 from rowtally.llm.text import sliced
 from rowtally.session import shuffle_partitions
@@ -25,7 +26,7 @@ CHUNK_BYTES = 8 << 20
 # The marks of a key in `map_with_shared_keys`: some holder is indexed under it, and it has several holders.
 INDEXED, SEVERAL = 1, 2
 _MARKS = INDEXED | SEVERAL
-_MESSAGE_COLUMNS = ["turn", "bucket", "chunk", "keys"]
+_MESSAGE_COLUMNS = ["bucket", "chunk", "keys", "ranks"]
 _CHUNKS_PER_TASK = 4
 
 # Gives the positions of the shared ones among some keys.
@@ -52,6 +53,17 @@ class KeyCounts(NamedTuple):
         return counts
 
 
+class Holdings(NamedTuple):
+    """The `ranks` of the holders of shared keys in rising order, each with the `highest` among such a key's holders.
+
+    No pair comes twice. It is `indexed` if the holder, or maybe another in its chunk, is indexed under such a key.
+    """
+
+    ranks: np.ndarray
+    highest: np.ndarray
+    indexed: np.ndarray
+
+
 def map_with_counts(
     texts: DataFrame,
     text_bytes: int,
@@ -95,54 +107,49 @@ def map_with_counts(
 def map_with_shared_keys(
     texts: DataFrame,
     text_bytes: int,
-    list_keys: Callable[..., Iterable[tuple[np.ndarray, np.ndarray]]],
-    finish: Callable[..., pa.Table],
+    list_parts: Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]],
+    list_keys: Callable[[pa.RecordBatch, FindShared], Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]],
+    finish: Callable[[pa.RecordBatch, Holdings], pa.Table],
     schema: str,
-    passes: int = 1,
 ) -> Staged:
-    """Like `map_with_counts`, at four bytes a key, where it only matters which indexed keys have several holders.
+    """Like `map_with_counts`, where it only matters which indexed keys have several holders, and which ranks highest.
 
-    In each pass, `list_keys(chunk, *shared)` gives arrays of keys with their marks. It gets a `FindShared` for every
-    pass before, and so does `finish(chunk, *shared)`. These miss no such key, and find a few others by chance.
+    A first pass screens the arrays of (keys, marks) of `list_parts`, at four bytes a key. `list_keys` learns which of
+    those are shared, and gives arrays of (keys, marks, their holders' 32-bit ranks) for the second. Neither pass
+    misses a shared key, and both find a few others by chance.
     """
     spark, chunk_bytes = texts.sparkSession, CHUNK_BYTES
     buckets = max(shuffle_partitions(spark), math.ceil(text_bytes / chunk_bytes))
     tasks = max(shuffle_partitions(spark), buckets // _CHUNKS_PER_TASK)
-    message, answers = "turn long, bucket long, chunk long, keys binary", []
+    message = "bucket long, chunk long, keys binary, ranks binary"
 
-    def ask(chunk: pa.RecordBatch, *shared: FindShared) -> pa.Table:
-        marked = [_placed(keys, buckets) | marks for keys, marks in list_keys(chunk, *shared)]
-        keys = _merged(np.concatenate([np.empty(0, np.uint64), *marked]))
-        bounds = run_bounds(bucket := (keys >> 32).view(np.int64))
-        columns = np.broadcast_arrays(len(shared), bucket[bounds[:-1]], _name(chunk))
-        return pa.table([*map(np.array, columns), packed(keys.astype(np.uint32), bounds)], _MESSAGE_COLUMNS)
-
-    def ask_first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in sliced(batches, chunk_bytes):
-            yield from ask(chunk).to_batches()
+            marked = [_placed(keys, buckets) | marks for keys, marks in list_parts(chunk)]
+            keys = _merged(np.concatenate([np.empty(0, np.uint64), *marked]))
+            yield from _to_buckets(_name(chunk), keys, np.empty(0, np.uint32)).to_batches()
+
+    def ask_keys(chunk: pa.RecordBatch, answers: pa.Table) -> pa.Table:
+        listed = [(np.empty(0, np.uint64), np.empty(0, np.uint32))]
+        for keys, marks, ranks in list_keys(chunk, _finder(answers, buckets)):
+            listed.append((_placed(keys, buckets) | marks, ranks))
+        return _ranked_questions(_name(chunk), *map(np.concatenate, zip(*listed, strict=True)))
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_compressed, sliced(batches, chunk_bytes))
 
-    def with_answers(step: Callable[..., pa.Table], returns: str) -> DataFrame:
-        turns = range(len(answers))
-
+    def answered(questions: DataFrame, step: Callable[[pa.RecordBatch, pa.Table], pa.Table], returns: str) -> DataFrame:
         def meet(parts: pa.Table) -> pa.Table:
-            own = parts.select(_MESSAGE_COLUMNS).drop_null()
-            return step(_restored(parts), *[_finder(own.filter(to_numpy(own["turn"]) == n), buckets) for n in turns])
+            return step(_restored(parts), parts.select(_MESSAGE_COLUMNS).drop_null())
 
-        parts = texts.mapInArrow(compress, "chunk long, rows binary")
-        for answered in answers:
-            parts = parts.unionByName(answered, allowMissingColumns=True)
+        answers = settle(questions.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_shared, message))
+        parts = texts.mapInArrow(compress, "chunk long, rows binary").unionByName(answers.df, allowMissingColumns=True)
         return parts.repartition(tasks, "chunk").groupBy("chunk").applyInArrow(meet, returns)
 
     # All scans must split the files alike. Saving the answers frees the shuffles of one pass before the next.
     with setting(spark, "spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism)):
-        for _ in range(passes):
-            questions = with_answers(ask, message) if answers else texts.mapInArrow(ask_first, message)
-            by_bucket = questions.repartition(tasks, "bucket").groupBy("bucket")
-            answers.append(settle(by_bucket.applyInArrow(_shared, message)).df)
-        return settle(with_answers(finish, schema))
+        questions = answered(texts.mapInArrow(ask_parts, message), ask_keys, message)
+        return settle(answered(questions, lambda chunk, answers: finish(chunk, _holdings(answers)), schema))
 
 
 def _placed(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -160,21 +167,80 @@ def _merged(marked: np.ndarray) -> np.ndarray:
     return merged
 
 
+def _to_buckets(chunk: int, keys: np.ndarray, ranks: np.ndarray) -> pa.Table:
+    """The messages for some `_merged` keys, with a rank for each or for none."""
+    bounds = run_bounds(bucket := (keys >> 32).view(np.int64))
+    payload = packed(keys.astype(np.uint32), bounds), packed(ranks, np.minimum(bounds, len(ranks)))
+    return pa.table([bucket[bounds[:-1]], np.full(len(bounds) - 1, chunk), *payload], _MESSAGE_COLUMNS)
+
+
+def _ranked_questions(chunk: int, marked: np.ndarray, ranks: np.ndarray) -> pa.Table:
+    """Only a key's highest holder asks, so no key is hot. The others wait in a negative bucket, the chunk's own."""
+    order = np.argsort(marked)
+    marked, ranks = marked[order], ranks[order]
+    holders = run_bounds(marked | _MARKS)
+    highest = reduce_parts(ranks, holders, np.maximum, np.uint32)
+    lower = np.flatnonzero(ranks != np.repeat(highest, np.diff(holders)))
+    waiting = [[-1 - chunk], [chunk], *[packed(values[lower], np.array([0, len(lower)])) for values in (marked, ranks)]]
+    return pa.concat_tables([_to_buckets(chunk, _merged(marked), highest), pa.table(waiting, _MESSAGE_COLUMNS)])
+
+
 def _shared(questions: pa.Table) -> pa.Table:
-    asked, bounds = unpacked(questions["keys"], np.uint32)
-    merged, asked = _merged(asked), asked | _MARKS
+    """The questions about shared keys. Where they have ranks, each gets its key's highest as a low half."""
+    if questions["bucket"][0].as_py() < 0:
+        return questions
+    (asked, bounds), ranks = unpacked(questions["keys"], np.uint32), unpacked(questions["ranks"], np.uint32)[0]
+    merged = _merged(asked)
     known = merged[merged & _MARKS == _MARKS]
-    listed = find_hashes(known.astype(np.uint64) << 32, asked.astype(np.uint64) << 32)[0]
+    likely = _screen(known)(asked)
+    at = to_numpy(pc.index_in(asked[likely] | _MARKS, pa.array(known)).fill_null(-1))
+    listed, at = likely[at >= 0], at[at >= 0]
+    if len(ranks):
+        np.maximum.at(highest := np.zeros(len(known), np.uint32), at, ranks[listed])
+        ranks = ranks[listed].astype(np.uint64) << 32 | highest[at]
     bounds = np.searchsorted(listed, bounds)
-    answers = questions.drop_columns("keys").append_column("keys", packed(asked[listed] ^ _MARKS, bounds))
-    return answers.filter(np.diff(bounds) > 0)
+    payload = packed(asked[listed], bounds), packed(ranks, np.minimum(bounds, len(ranks)))
+    return pa.table([questions["bucket"], questions["chunk"], *payload], _MESSAGE_COLUMNS).filter(np.diff(bounds) > 0)
 
 
-def _finder(answers: pa.Table, buckets: int) -> FindShared:
+def _screen(known: np.ndarray) -> FindShared:
+    """Finds the keys whose low bits, marks aside, are those of a known key, which turns most others away."""
+    mask = (1 << min(len(known).bit_length() + 4, 24)) - 1
+    occupied = np.zeros(mask + 1, bool)
+    occupied[known >> 2 & mask] = True
+    return lambda keys: np.flatnonzero(occupied.take(keys.astype(np.uint32, copy=False) >> 2 & mask))
+
+
+def _answered_keys(answers: pa.Table) -> np.ndarray:
     listed, bounds = unpacked(answers["keys"], np.uint32)
-    bucket = np.repeat(to_numpy(answers["bucket"]).astype(np.uint64), np.diff(bounds))
-    known = np.sort((bucket << 32 | listed) * MULTIPLIER)
-    return lambda keys: find_hashes(known, _placed(keys, buckets) * MULTIPLIER)[0]
+    return np.repeat(to_numpy(answers["bucket"]).astype(np.uint64), np.diff(bounds)) << 32 | listed
+
+
+def _finder(answers: pa.Table, buckets: int) -> FindShared:
+    known = np.sort(_answered_keys(answers) | _MARKS)
+    screen = _screen(known)
+
+    def find(keys: np.ndarray) -> np.ndarray:
+        wanted = _placed(keys[likely := screen(keys)], buckets) | _MARKS
+        return likely[known[np.searchsorted(known[:-1], wanted)] == wanted]
+
+    return find
+
+
+def _holdings(messages: pa.Table) -> Holdings:
+    waited = to_numpy(messages["bucket"]) < 0
+    answers, waiting = messages.filter(~waited).sort_by("bucket"), messages.filter(waited)
+    keys, pairs = _answered_keys(answers), unpacked(answers["ranks"], np.uint64)[0]
+    lower_keys, lower_ranks = unpacked(waiting["keys"], np.uint64)[0], unpacked(waiting["ranks"], np.uint32)[0]
+    at, after = (np.searchsorted(keys | _MARKS, lower_keys | _MARKS, side) for side in ("left", "right"))
+    shared = np.flatnonzero(at < after)
+    pairs = np.append(pairs, lower_ranks[shared].astype(np.uint64) << 32 | pairs[at[shared]] & 0xFFFFFFFF)
+    indexed_pairs = np.sort(pairs[np.append(keys, lower_keys[shared]) & INDEXED > 0])
+    pairs.sort()
+    pairs = pairs[run_bounds(pairs)[:-1]]
+    indexed = np.zeros(len(pairs), bool)
+    indexed[np.searchsorted(pairs, indexed_pairs)] = True
+    return Holdings((pairs >> 32).astype(np.uint32), pairs.astype(np.uint32), indexed)
 
 
 def _name(chunk: pa.RecordBatch) -> int:

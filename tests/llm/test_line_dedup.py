@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -6,8 +7,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from rowtally.llm import queries
+from rowtally.llm import buckets, corpus, counts, line_dedup, queries
 from rowtally.llm.line_dedup import RepeatedLines, _Segments, all_within_edits, within_edits
 from rowtally.operators import components
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, stored, with_clashing_columns, words_of
@@ -54,6 +56,30 @@ def tangled_texts():
     return [*ODD_TEXTS, *["\n".join(lines[n::60]) for n in range(60)], *ODD_TEXTS]
 
 
+def flood():
+    """Made-up near copies of one line, then lines just beyond its reach, of which every third is near a single copy."""
+    rng, line = random.Random(0), prose(0, 60)[:300]
+    places = [rng.sample(range(len(line)), 16) for _ in range(400)]
+
+    def spoilt(some):
+        return "".join("#$%"[place % 3] if place in some else letter for place, letter in enumerate(line))
+
+    def swapped(some):
+        letters = list(line)
+        for place in some:
+            letters[place - 1], letters[place] = letters[place], letters[place - 1]
+        return "".join(letters)
+
+    copies = list(dict.fromkeys(spoilt(some[:3]) for some in places))
+    strays = [spoilt(places[n]) if n % 3 == 0 else swapped(rng.sample(range(1, 300, 5), 12)) for n in range(90)]
+    return [line, line, *copies, *strays]
+
+
+def flood_repeats(texts):
+    near = [n for n, text in enumerate(texts) if n and (n == 1 or set(text) & set("#$%"))]
+    return [(n, 0, 0, 0, n == 1) for n in near]
+
+
 @settings(max_examples=1_500, deadline=None)
 @given(st.text("abé", max_size=12), st.text("abé", max_size=12), st.integers(0, 6))
 def test_the_band_agrees_with_the_full_table(first, second, limit):
@@ -81,6 +107,57 @@ def test_pairs_verified_side_by_side_agree_with_the_full_table():
     assert all_within_edits(pa.array(first), pa.array(second), np.array(limits)).tolist() == list(expected)
 
 
+@pytest.mark.parametrize(("least", "most"), [(0, 6), (7, 14), (15, 30), (31, 62)])
+def test_many_pairs_in_machine_words_agree_with_single_pairs(least, most):
+    rng, cases = random.Random(0), []
+    for _ in range(600):
+        line, limit = "".join(rng.choices("abcé🙂", k=rng.randrange(6 * most))), rng.randint(least, most)
+        other, shift = mistyped(line, rng, rng.randint(0, 3 * limit)), rng.randint(0, limit + 1)
+        other = rng.choice([other, line[shift:] + "#" * shift, "#" * shift + other, other + "#" * shift])
+        cases.append((*rng.sample([line, other], 2), limit))
+    first, second, limits = zip(*cases)
+    expected = [within_edits(*case) for case in cases]
+    assert all_within_edits(pa.array(first), pa.array(second), np.array(limits)).tolist() == expected
+
+
+def test_a_flood_of_near_copies_is_not_saved_pair_by_pair(spark, monkeypatch):
+    texts, saved, stage = flood(), [], corpus.stage
+
+    def recording(table, **metrics):
+        saved.append(stage(table, **metrics))
+        return saved[-1]
+
+    monkeypatch.setattr(corpus, "stage", recording)
+    assert_same_rows(RepeatedLines(documents(spark, texts)).repeats(), flood_repeats(texts))
+    assert max(table.rows for table in saved if table.df.columns == ["a", "b"]) < 20 * len(texts)
+    assert max(table.rows for table in saved) < 20 * len(texts)
+
+
+def test_a_flood_loses_no_link_when_cut_into_chunks_and_tiles(spark, monkeypatch):
+    monkeypatch.setattr(counts, "CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(buckets, "TILE_ROWS", 50)
+    texts = flood()
+    assert_same_rows(RepeatedLines(documents(spark, texts)).repeats(), flood_repeats(texts))
+
+
+def test_each_pair_across_components_meets_in_one_bounded_tile(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "TILE_ROWS", 10)
+    rows = [(key, (node,), min(node // 2, 15)) for key, size in enumerate([2, 7, 150]) for node in range(size)]
+    postings = corpus.settle(spark.createDataFrame(rows, "key long, entry struct<node: long>, component long"))
+    tiles = buckets.crossing_tiles(postings, F.lit(1)).collect()
+    met = [sorted([a[:3], b[:3]]) for a, b in combinations(tiles, 2) if a.tile == b.tile and a.party != b.party]
+    expected = [[a, b] for a, b in combinations(rows, 2) if a[0] == b[0] and a[2] != b[2]]
+    assert sorted([a, b] for a, b in met if a[2] != b[2]) == expected
+    assert not any(a[2] == b[2] == 15 for a, b in met)
+    assert max(Counter(row.tile for row in tiles).values()) < 40
+
+
+def test_a_blank_line_takes_no_keys_from_a_line_of_equal_rank():
+    chunk = pa.record_batch({"row_id": [0], "doc_id": [0], "text": [" \n "]})
+    ranks = line_dedup._ranks(pa.array([" "]))
+    assert not len(line_dedup._suspects(chunk, counts.Holdings(ranks, ranks, np.array([True]))))
+
+
 @pytest.mark.parametrize(("max_edits", "min_chars"), [(0, 1), (3, 8)])
 def test_repeats_equal_brute_force(spark, max_edits, min_chars):
     texts = tangled_texts()
