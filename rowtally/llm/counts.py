@@ -8,14 +8,24 @@ chunk however often it occurs, so there are no hot keys, and both chunks and buc
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rowtally.llm.arrays import find_hashes, packed, reduce_parts, run_bounds, to_numpy, unpacked
+from rowtally.llm.arrays import (
+    MULTIPLIER,
+    bounds_of,
+    find_hashes,
+    owners,
+    packed,
+    reduce_parts,
+    run_bounds,
+    to_numpy,
+    unpacked,
+)
 from rowtally.llm.corpus import setting, settle
 from rowtally.llm.text import sliced
 from rowtally.session import shuffle_partitions
@@ -23,14 +33,23 @@ from rowtally.sources.scratch import Staged
 
 # The bytes of text in a chunk. There are as many buckets as chunks, so each gets about one chunk's worth of keys.
 CHUNK_BYTES = 8 << 20
-# The marks of a key in `map_with_shared_keys`: some holder is indexed under it, and it has several holders.
-INDEXED, SEVERAL = 1, 2
-_MARKS = INDEXED | SEVERAL
+# The marks of a key in `map_with_shared_keys`: it has several holders, and some holder is indexed under it.
+SEVERAL, INDEXED = 1, 2
+# In the first pass a *tag*, any one of these bits, stands for `INDEXED`, and tells in which way.
+TAG_BITS = 0b111110
+_MARKS = SEVERAL | TAG_BITS
+_KEY_BITS = 0xFFFFFFFF ^ _MARKS
+# The holders of a key are screened pair by pair if there are at most so many. Beyond that they are all kept.
+_FEW_HOLDERS, _FEW_IN_CHUNK = 48, 4
 _MESSAGE_COLUMNS = ["bucket", "chunk", "keys", "ranks"]
 _CHUNKS_PER_TASK = 4
 
 # Gives the positions of the shared ones among some keys.
 FindShared = Callable[[np.ndarray], np.ndarray]
+# Gives, for each of some shared keys, at least the bits of all its holders' tags.
+FindTags = Callable[[np.ndarray], np.ndarray]
+# Tells for each pair of rows in two arrays of sketches whether their holders may be linked.
+MayLink = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class KeyCounts(NamedTuple):
@@ -108,107 +127,187 @@ def map_with_shared_keys(
     texts: DataFrame,
     text_bytes: int,
     list_parts: Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]],
-    list_keys: Callable[[pa.RecordBatch, FindShared], Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]],
+    list_keys: Callable[[pa.RecordBatch, FindShared, FindTags], tuple[np.ndarray, np.ndarray, np.ndarray]],
+    may_link: MayLink,
     finish: Callable[[pa.RecordBatch, Holdings], pa.Table],
     schema: str,
 ) -> Staged:
     """Like `map_with_counts`, where it only matters which indexed keys have several holders, and which ranks highest.
 
-    A first pass screens the arrays of (keys, marks) of `list_parts`, at four bytes a key. `list_keys` learns which of
-    those are shared, and gives arrays of (keys, marks, their holders' 32-bit ranks) for the second. Neither pass
-    misses a shared key, and both find a few others by chance.
+    A first pass screens the arrays of (keys, tags) of `list_parts`, at four bytes a key. `list_keys` learns which of
+    those are shared and their tags, and gives (keys, marks, holders) for the second. A holder is a row of 64-bit words:
+    its rank, and then its sketch. A key counts as shared only between holders of different rank that `may_link`.
+    Neither pass misses a shared key, and both find some others.
     """
     spark, chunk_bytes = texts.sparkSession, CHUNK_BYTES
     buckets = max(shuffle_partitions(spark), math.ceil(text_bytes / chunk_bytes))
-    tasks = max(shuffle_partitions(spark), buckets // _CHUNKS_PER_TASK)
+    tasks = max(min(buckets, spark.sparkContext.defaultParallelism), buckets // _CHUNKS_PER_TASK)
     message = "bucket long, chunk long, keys binary, ranks binary"
 
     def ask_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in sliced(batches, chunk_bytes):
-            marked = [_placed(keys, buckets) | marks for keys, marks in list_parts(chunk)]
-            keys = _merged(np.concatenate([np.empty(0, np.uint64), *marked]))
-            yield from _to_buckets(_name(chunk), keys, np.empty(0, np.uint32)).to_batches()
+            yield from _part_questions(_name(chunk), list_parts(chunk), buckets).to_batches()
 
     def ask_keys(chunk: pa.RecordBatch, answers: pa.Table) -> pa.Table:
-        listed = [(np.empty(0, np.uint64), np.empty(0, np.uint32))]
-        for keys, marks, ranks in list_keys(chunk, _finder(answers, buckets)):
-            listed.append((_placed(keys, buckets) | marks, ranks))
-        return _ranked_questions(_name(chunk), *map(np.concatenate, zip(*listed, strict=True)))
+        keys, marks, holders = list_keys(chunk, *_finders(answers, buckets))
+        return _ranked_questions(_name(chunk), _placed(keys, buckets) | marks, holders)
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_compressed, sliced(batches, chunk_bytes))
 
-    def answered(questions: DataFrame, step: Callable[[pa.RecordBatch, pa.Table], pa.Table], returns: str) -> DataFrame:
+    def answered(questions: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> Staged:
+        return settle(questions.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(answer, message))
+
+    def met(answers: Staged, step: Callable[[pa.RecordBatch, pa.Table], pa.Table], returns: str) -> DataFrame:
         def meet(parts: pa.Table) -> pa.Table:
             return step(_restored(parts), parts.select(_MESSAGE_COLUMNS).drop_null())
 
-        answers = settle(questions.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_shared, message))
         parts = texts.mapInArrow(compress, "chunk long, rows binary").unionByName(answers.df, allowMissingColumns=True)
         return parts.repartition(tasks, "chunk").groupBy("chunk").applyInArrow(meet, returns)
 
     # All scans must split the files alike. Saving the answers frees the shuffles of one pass before the next.
     with setting(spark, "spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism)):
-        questions = answered(texts.mapInArrow(ask_parts, message), ask_keys, message)
-        return settle(answered(questions, lambda chunk, answers: finish(chunk, _holdings(answers)), schema))
+        shared_parts = answered(texts.mapInArrow(ask_parts, message), _shared_parts)
+        shared_keys = answered(met(shared_parts, ask_keys, message), lambda asked: _shared_keys(asked, may_link))
+        return settle(met(shared_keys, lambda chunk, answers: finish(chunk, _holdings(answers)), schema))
 
 
-def _placed(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Each key's bucket in the high half, and in the low half 30 other bits of it, with room for the marks."""
-    return (keys >> 32) * np.uint64(buckets) >> 32 << 32 | keys & (0xFFFFFFFF ^ _MARKS)
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (keys >> 32) * np.uint64(buckets) >> 32
 
 
-def _merged(marked: np.ndarray) -> np.ndarray:
-    """The distinct keys in rising order, with the marks of all their holders."""
-    marked = np.sort(marked)
-    is_last = np.ones(len(marked), bool)
-    is_last[:-1] = marked[1:] ^ marked[:-1] > _MARKS
-    repeated = np.flatnonzero(~is_last)
-    np.bitwise_or.at(merged := marked[is_last], repeated - np.arange(len(repeated)), marked[repeated] | SEVERAL)
-    return merged
+def _placed(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Each key's bucket in the high half, and in the low half 30 other bits of it, with room for the marks."""
+    return _bucket(keys, buckets) << 32 | keys & _KEY_BITS
+
+
+def _messages(bucket: np.ndarray, chunk: np.ndarray, bounds: np.ndarray, keys: np.ndarray, ranks=None) -> pa.Table:
+    """A row for each filled part of a ragged array of keys. `ranks` has a row of words for each key."""
+    ranks = np.empty((len(keys), 0), np.uint64) if ranks is None else ranks
+    payload = packed(keys.astype(np.uint32, copy=False), bounds), packed(ranks.ravel(), bounds * ranks.shape[1])
+    messages, filled = pa.table([bucket, chunk, *payload], _MESSAGE_COLUMNS), np.diff(bounds) > 0
+    return messages if filled.all() else messages.filter(filled)
+
+
+def _dealt(parts: Iterable[tuple[np.ndarray, np.ndarray]], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The low halves of the `_placed` keys with their tags, as a ragged array with a part for each bucket."""
+    pieces = [pa.array([], pa.large_binary())]
+    for keys, tags in parts:
+        bucket, marked = _bucket(keys, buckets).view(np.int64), keys.astype(np.uint32) & _KEY_BITS | tags
+        marked = marked.take(np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable"))
+        pieces.append(packed(marked, bounds_of(np.bincount(bucket, minlength=buckets))).cast(pa.large_binary()))
+    pieces, by_bucket = pa.concat_arrays(pieces), np.arange(buckets)[:, None] + np.arange(len(pieces) - 1) * buckets
+    marked, bounds = unpacked(pieces.take(by_bucket.ravel()), np.uint32)
+    return np.require(marked, requirements="W"), bounds[np.arange(buckets + 1) * by_bucket.shape[1]]
+
+
+def _part_questions(chunk: int, parts: Iterable[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.Table:
+    """Each distinct key with the marks of all its holders. Dealing keys out first leaves only short, narrow sorts."""
+    marked, bounds = _dealt(parts, buckets)
+    for start, stop in pairwise(bounds.tolist()):
+        marked[start:stop].sort()
+    is_first = np.ones(len(marked) + 1, bool)
+    is_first[1:-1] = marked[1:] ^ marked[:-1] > _MARKS
+    is_first[bounds] = True
+    merged, later = marked[is_first[:-1]], np.flatnonzero(~is_first)
+    np.bitwise_or.at(merged, later - 1 - np.arange(len(later)), marked[later] | SEVERAL)
+    return _messages(np.arange(buckets), np.full(buckets, chunk), bounds - np.searchsorted(later, bounds), merged)
+
+
+def _shared_parts(questions: pa.Table) -> pa.Table:
+    """The questions of the first pass that are about shared keys, and a few others, with the tags of all holders."""
+    asked, bounds = unpacked(questions["keys"], np.uint32)
+    marked = np.sort(asked)
+    twice, shared = marked[1:] ^ marked[:-1] <= _MARKS, marked & SEVERAL > 0
+    shared[1:] |= twice
+    shared[:-1] |= twice
+    known = marked[np.flatnonzero(shared & (marked & TAG_BITS > 0))]
+    likely = _screen(known)(asked)
+    tags = _tag_table(known)(asked[likely])
+    listed, tags = likely[tags > 0], tags[tags > 0]
+    return _messages(questions["bucket"], questions["chunk"], np.searchsorted(listed, bounds), asked[listed] | tags)
 
 
-def _to_buckets(chunk: int, keys: np.ndarray, ranks: np.ndarray) -> pa.Table:
-    """The messages for some `_merged` keys, with a rank for each or for none."""
-    bounds = run_bounds(bucket := (keys >> 32).view(np.int64))
-    payload = packed(keys.astype(np.uint32), bounds), packed(ranks, np.minimum(bounds, len(ranks)))
-    return pa.table([bucket[bounds[:-1]], np.full(len(bounds) - 1, chunk), *payload], _MESSAGE_COLUMNS)
+def _among_holders(values: np.ndarray, holders: np.ndarray, how: np.ufunc) -> np.ndarray:
+    """For each holder, a reduction over all those of its key. `holders` are the bounds of the keys."""
+    return np.repeat(reduce_parts(values, holders, how, values.dtype), np.diff(holders))
 
 
-def _ranked_questions(chunk: int, marked: np.ndarray, ranks: np.ndarray) -> pa.Table:
-    """Only a key's highest holder asks, so no key is hot. The others wait in a negative bucket, the chunk's own."""
+def _ranked_questions(chunk: int, marked: np.ndarray, holders: np.ndarray) -> pa.Table:
+    """Of many holders only the highest asks, so no key is hot. The rest wait in a negative bucket, the chunk's own."""
     order = np.argsort(marked)
-    marked, ranks = marked[order], ranks[order]
-    holders = run_bounds(marked | _MARKS)
-    highest = reduce_parts(ranks, holders, np.maximum, np.uint32)
-    lower = np.flatnonzero(ranks != np.repeat(highest, np.diff(holders)))
-    waiting = [[-1 - chunk], [chunk], *[packed(values[lower], np.array([0, len(lower)])) for values in (marked, ranks)]]
-    return pa.concat_tables([_to_buckets(chunk, _merged(marked), highest), pa.table(waiting, _MESSAGE_COLUMNS)])
+    sizes = np.diff(run_bounds((marked := marked[order]) | _MARKS))
+    crowded, crowds = np.flatnonzero(np.repeat(sizes > _FEW_IN_CHUNK, sizes)), bounds_of(sizes[sizes > _FEW_IN_CHUNK])
+    ranks = holders[order[crowded], 0]
+    waits = ranks < _among_holders(ranks, crowds, np.maximum)
+    marked[crowded[~waits]] = _among_holders(marked[crowded], crowds, np.bitwise_or)[~waits] | SEVERAL
+    waiting = [packed(values, np.array([0, len(values)])) for values in (marked[crowded[waits]], ranks[waits])]
 
+    marked, order = (np.delete(values, crowded[waits]) for values in (marked, order))
+    bounds = run_bounds(bucket := (marked >> 32).view(np.int64))
+    asking = _messages(bucket[bounds[:-1]], np.full(len(bounds) - 1, chunk), bounds, marked, holders.take(order, 0))
+    return pa.concat_tables([asking, pa.table([[-1 - chunk], [chunk], *waiting], _MESSAGE_COLUMNS)])
 
-def _shared(questions: pa.Table) -> pa.Table:
-    """The questions about shared keys. Where they have ranks, each gets its key's highest as a low half."""
+
+def _shared_keys(questions: pa.Table, may_link: MayLink) -> pa.Table:
+    """The questions of the second pass that are about shared keys, each with its own rank and its key's highest."""
     if questions["bucket"][0].as_py() < 0:
         return questions
-    (asked, bounds), ranks = unpacked(questions["keys"], np.uint32), unpacked(questions["ranks"], np.uint32)[0]
-    merged = _merged(asked)
-    known = merged[merged & _MARKS == _MARKS]
-    likely = _screen(known)(asked)
-    at = to_numpy(pc.index_in(asked[likely] | _MARKS, pa.array(known)).fill_null(-1))
-    listed, at = likely[at >= 0], at[at >= 0]
-    if len(ranks):
-        np.maximum.at(highest := np.zeros(len(known), np.uint32), at, ranks[listed])
-        ranks = ranks[listed].astype(np.uint64) << 32 | highest[at]
-    bounds = np.searchsorted(listed, bounds)
-    payload = packed(asked[listed], bounds), packed(ranks, np.minimum(bounds, len(ranks)))
-    return pa.table([questions["bucket"], questions["chunk"], *payload], _MESSAGE_COLUMNS).filter(np.diff(bounds) > 0)
+    asked, bounds = unpacked(questions["keys"], np.uint32)
+    holders = unpacked(questions["ranks"], np.uint64)[0].reshape(len(asked), -1)
+    numbers = np.arange(len(asked), dtype=np.uint64)
+    order = np.sort(asked.astype(np.uint64) << 32 | numbers).view(np.int64) & 0xFFFFFFFF
+    order = order[_partnered(asked[order], holders.take(order, 0), may_link)]
+    highest = np.zeros(len(asked), np.uint64)
+    highest[order] = _among_holders(holders[order, 0], run_bounds(asked[order] | _MARKS), np.maximum)
+    listed = np.sort(order)
+    answers = np.searchsorted(listed, bounds), asked[listed], np.column_stack([holders[listed, 0], highest[listed]])
+    return _messages(questions["bucket"], questions["chunk"], *answers)
+
+
+def _partnered(marked: np.ndarray, holders: np.ndarray, may_link: MayLink) -> np.ndarray:
+    """For sorted keys, whether each one's holder may be linked with another, one of the two being indexed."""
+    bounds, ranks, sketches = run_bounds(marked | _MARKS), holders[:, 0].copy(), holders[:, 1:].copy()
+    sizes, key, indexed = np.diff(bounds), owners(bounds), marked & INDEXED > 0
+
+    def any_holder(flags: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(sizes), bool)
+        found[key[np.flatnonzero(flags)]] = True
+        return found
+
+    varied = any_holder((key[1:] == key[:-1]) & (ranks[1:] != ranks[:-1]))
+    crowded = any_holder(marked & SEVERAL > 0) | varied & (sizes > _FEW_HOLDERS)
+    kept, others = (crowded & any_holder(indexed))[key], np.flatnonzero((varied & ~crowded)[key])
+    # Sorted by how many holders follow under the same key, those with a partner at some distance are a tail.
+    following = (bounds[key[others] + 1] - others - 1).astype(np.min_scalar_type(_FEW_HOLDERS))
+    others = others[np.argsort(following, kind="stable")]
+    for step, since in enumerate(np.cumsum(np.bincount(following))[:-1].tolist(), start=1):
+        a, b = others[since:], others[since:] + step
+        a = a.compress((indexed[a] | indexed[b]) & ~(kept[a] & kept[b]))
+        a = a[may_link(sketches.take(a, 0), sketches.take(a + step, 0))]
+        a = a[ranks[a] != ranks[a + step]]
+        kept[a] = kept[a + step] = True
+    return kept
 
 
 def _screen(known: np.ndarray) -> FindShared:
-    """Finds the keys whose low bits, marks aside, are those of a known key, which turns most others away."""
-    mask = (1 << min(len(known).bit_length() + 4, 24)) - 1
-    occupied = np.zeros(mask + 1, bool)
-    occupied[known >> 2 & mask] = True
-    return lambda keys: np.flatnonzero(occupied.take(keys.astype(np.uint32, copy=False) >> 2 & mask))
+    """Finds the keys whose low half begins like that of a known key, which turns most others away."""
+    shift = 32 - min(len(known).bit_length() + 3, 24)
+    occupied = np.zeros(1 << 32 - shift, bool)
+    occupied[known.astype(np.uint32) >> shift] = True
+    return lambda keys: np.flatnonzero(occupied.take(keys.astype(np.uint32, copy=False) >> shift))
+
+
+def _tag_table(known: np.ndarray) -> FindTags:
+    """Keys that fall on the same slot pool their tags. Most of those that passed a `_screen` by chance find none."""
+    bits = min(len(known).bit_length() + 4, 24)
+
+    def slots(marked: np.ndarray) -> np.ndarray:
+        return ((marked | _MARKS) * MULTIPLIER >> 64 - bits).view(np.int64)
+
+    tags = np.zeros(1 << bits, np.uint8)
+    np.bitwise_or.at(tags, slots(known), known.astype(np.uint8) & TAG_BITS)
+    return lambda marked: tags.take(slots(marked))
 
 
 def _answered_keys(answers: pa.Table) -> np.ndarray:
@@ -216,31 +315,26 @@ def _answered_keys(answers: pa.Table) -> np.ndarray:
     return np.repeat(to_numpy(answers["bucket"]).astype(np.uint64), np.diff(bounds)) << 32 | listed
 
 
-def _finder(answers: pa.Table, buckets: int) -> FindShared:
-    known = np.sort(_answered_keys(answers) | _MARKS)
-    screen = _screen(known)
-
-    def find(keys: np.ndarray) -> np.ndarray:
-        wanted = _placed(keys[likely := screen(keys)], buckets) | _MARKS
-        return likely[known[np.searchsorted(known[:-1], wanted)] == wanted]
-
-    return find
+def _finders(answers: pa.Table, buckets: int) -> tuple[FindShared, FindTags]:
+    known = _answered_keys(answers)
+    tags_of = _tag_table(known)
+    return _screen(known), lambda keys: tags_of(_placed(keys, buckets))
 
 
 def _holdings(messages: pa.Table) -> Holdings:
     waited = to_numpy(messages["bucket"]) < 0
     answers, waiting = messages.filter(~waited).sort_by("bucket"), messages.filter(waited)
-    keys, pairs = _answered_keys(answers), unpacked(answers["ranks"], np.uint64)[0]
-    lower_keys, lower_ranks = unpacked(waiting["keys"], np.uint64)[0], unpacked(waiting["ranks"], np.uint32)[0]
+    keys, (ranks, highest) = _answered_keys(answers), unpacked(answers["ranks"], np.uint64)[0].reshape(-1, 2).T
+    lower_keys, lower_ranks = (unpacked(waiting[name], np.uint64)[0] for name in ("keys", "ranks"))
     at, after = (np.searchsorted(keys | _MARKS, lower_keys | _MARKS, side) for side in ("left", "right"))
     shared = np.flatnonzero(at < after)
-    pairs = np.append(pairs, lower_ranks[shared].astype(np.uint64) << 32 | pairs[at[shared]] & 0xFFFFFFFF)
-    indexed_pairs = np.sort(pairs[np.append(keys, lower_keys[shared]) & INDEXED > 0])
-    pairs.sort()
-    pairs = pairs[run_bounds(pairs)[:-1]]
-    indexed = np.zeros(len(pairs), bool)
-    indexed[np.searchsorted(pairs, indexed_pairs)] = True
-    return Holdings((pairs >> 32).astype(np.uint32), pairs.astype(np.uint32), indexed)
+    held = {
+        "rank": np.append(ranks, lower_ranks[shared]),
+        "highest": np.append(highest, highest[at[shared]]),
+        "indexed": np.append(keys, lower_keys[shared]) & INDEXED > 0,
+    }
+    pairs = pa.table(held).group_by(["rank", "highest"], use_threads=False).aggregate([("indexed", "any")])
+    return Holdings(*map(to_numpy, pairs.sort_by("rank").select(["rank", "highest", "indexed_any"]).columns))
 
 
 def _name(chunk: pa.RecordBatch) -> int:

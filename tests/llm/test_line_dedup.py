@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -133,6 +134,52 @@ def test_a_flood_of_near_copies_is_not_saved_pair_by_pair(spark, monkeypatch):
     assert max(table.rows for table in saved) < 20 * len(texts)
 
 
+def test_exact_copies_and_lines_with_a_phrase_in_common_are_not_saved_as_texts(spark, monkeypatch):
+    rng, saved, stage = random.Random(0), [], corpus.stage
+
+    def recording(table, **metrics):
+        staged = stage(table, **metrics)
+        if "line" in table.columns:
+            saved.extend(line for (line,) in rows_of(staged.df.select("line").dropna()))
+        return staged
+
+    # Made-up lines of random letters, of which every two open with the same phrase.
+    phrases = ["".join(rng.choices(ascii_lowercase, k=40)) for _ in range(30)]
+    lines = [phrase + "".join(rng.choices(ascii_lowercase, k=160)) for phrase in phrases * 2]
+    texts = [*lines, *lines, lines[0] + "!"]
+    monkeypatch.setattr(corpus, "stage", recording)
+    monkeypatch.setattr(counts, "CHUNK_BYTES", 4_000)
+    expected = [(60 + n, 0, n % 60, 0, n < 60) for n in range(61)]
+    assert_same_rows(RepeatedLines(documents(spark, texts)).repeats(), expected)
+    assert sorted(saved) == [lines[0], lines[0] + "!"]
+
+
+@pytest.mark.parametrize("percent", [0, 5, 25])
+def test_lines_with_each_edit_in_another_segment_are_linked(spark, monkeypatch, percent):
+    monkeypatch.setattr(counts, "CHUNK_BYTES", 20_000)
+    rng, segments, lines, others = random.Random(0), _Segments(2, 20, percent), [], []
+    for length in range(20, 420):
+        line = other = "".join(rng.choices(ascii_lowercase + "éĩ語🙂", k=length))
+        edits, width = allowed(line, line, percent=percent), int(segments.widths(segments.bands(length))[-1])
+        for segment in sorted(rng.sample(range(edits + 1), edits), reverse=True):
+            place, (added, dropped) = segment * width + 1, rng.choice([("#", 0), ("#", 1)])
+            other = other[:place] + added + other[place + dropped :]
+        lines.append(line)
+        others.append(other)
+    repeats = RepeatedLines(documents(spark, lines + others), edit_percent=percent).repeats()
+    assert_same_rows(repeats, [(400 + n, 0, n, 0, False) for n in range(400)])
+
+
+def test_outlines_never_part_near_lines():
+    rng, pairs = random.Random(0), []
+    for length in [*range(20, 200), 5_000, 65_530, 65_535, 70_000]:
+        line = "".join(rng.choices("abcé🙂", k=length))
+        edits = allowed(line, line)
+        pairs += [(line, other) for other in (line[edits:], line + "#" * edits, "#" * edits + line[edits:])]
+    first, second = (line_dedup._outlines(pa.array(side)) for side in zip(*pairs))
+    assert _Segments(2, 20, 5).outlines_allow(first, second).all()
+
+
 def test_a_flood_loses_no_link_when_cut_into_chunks_and_tiles(spark, monkeypatch):
     monkeypatch.setattr(counts, "CHUNK_BYTES", 20_000)
     monkeypatch.setattr(buckets, "TILE_ROWS", 50)
