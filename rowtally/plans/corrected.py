@@ -1,6 +1,7 @@
 """A saved copy of a keyless table into which batches of corrections are merged."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,15 @@ from pyspark.sql import functions as F
 from rowtally.operators.fixes import keyed_fixes, keyed_rows, net_effects
 from rowtally.operators.sides import pack
 from rowtally.sources.scratch import Staged, stage
-from rowtally.sources.tables import KeyedTable
+from rowtally.sources.tables import KeyedTable, values_of
+
+
+class Recount(NamedTuple):
+    """The values of `found_by` that a batch `touched`, and all rows that have them, `before` and `after` it."""
+
+    touched: Staged
+    before: DataFrame
+    after: DataFrame
 
 
 class CorrectedTable:
@@ -33,6 +42,7 @@ class CorrectedTable:
         self._spark = spark
         self._columns = columns
         self._describe = describe
+        self._found_by = found_by
 
     def start_from(self, table: DataFrame) -> None:
         """Saves the table as batch 0, unless that has been done."""
@@ -41,20 +51,27 @@ class CorrectedTable:
             counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("original_copies"))
             self.rows.upsert(0, counted.withColumn("copies", F.col("original_copies")), table.count())
 
-    def merge(self, number: int, fixes: DataFrame) -> Staged:
-        """Merges batch `number`, counted from 1, and gives its distinct fixes. Merging it again changes nothing."""
+    def merge(self, number: int, fixes: DataFrame) -> Recount:
+        """Merges batch `number`, counted from 1. Merging it again changes nothing.
+
+        Gives the rows that it looked up, without the struct `row`, so that callers need not search for them again.
+        """
         keyed = self._describe(keyed_fixes(fixes, self._columns))
         batch = stage(keyed.distinct(), read_with=self._spark)
-        if not self.rows.has(number):
-            self._history.upsert(number, batch.df.select("turn", "row_key", "deletes"), batch.rows)
-            recounted = (
-                batch.df.drop("turn", "deletes")
-                .distinct()
-                .join(net_effects(self._history.find(batch)), "row_key")
-                .join(self.rows.find(batch).select("row_key", "original_copies"), "row_key", "left")
-                .fillna({"original_copies": 0})
-                .withColumn("copies", F.expr("if(deleted, 0, original_copies) + inserted"))
-                .withColumn("removed", F.expr("copies = 0"))
-            )
-            self.rows.upsert(number, recounted.drop("deleted", "inserted"), batch.rows)
-        return batch
+        self._history.upsert(number, batch.df.select("turn", "row_key", "deletes"), batch.rows)
+        history = stage(self._history.find(batch, before=number + 1)).df
+        touched = values_of(batch, self._found_by)
+        before = stage(self.rows.find(touched, before=number).drop("row")).df
+        recounted = stage(
+            batch.df.drop("turn", "deletes")
+            .distinct()
+            .join(net_effects(history), "row_key")
+            .join(before.select("row_key", "original_copies"), "row_key", "left")
+            .fillna({"original_copies": 0})
+            .withColumn("copies", F.expr("if(deleted, 0, original_copies) + inserted"))
+            .withColumn("removed", F.expr("copies = 0"))
+            .drop("deleted", "inserted")
+        ).df
+        self.rows.upsert(number, recounted, batch.rows)
+        unchanged = before.join(recounted, "row_key", "left_anti")
+        return Recount(touched, before, recounted.where("NOT removed").select(before.columns).unionByName(unchanged))

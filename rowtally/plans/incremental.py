@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtally.functions.identity import content_digest, digest_of, identifier, text_digest
@@ -20,11 +20,11 @@ from rowtally.operators.token_order import (
     sides_of,
     stage_both_sides,
 )
-from rowtally.plans.corrected import CorrectedTable
+from rowtally.plans.corrected import CorrectedTable, Recount
 from rowtally.plans.set_index import SetIndex
 from rowtally.session import run_all
 from rowtally.sources.scratch import Staged, scratch_scope, stage
-from rowtally.sources.tables import AppendTable, KeyedTable, values_of
+from rowtally.sources.tables import AppendTable, KeyedTable
 
 # Any source row can become unmatched later, so the token order also looks at one in this many of them.
 _TOKEN_SAMPLE = 20
@@ -47,7 +47,8 @@ class RunningComparison:
         self._spark = spark = source.sparkSession
         self._schema = source.schema
         self._threshold = threshold
-        self._source = KeyedTable(spark, f"{path}/source", "variant", found_by="digest")
+        # Copies are counted, and the identifiers of one text differ only in which of its commas separate values.
+        self._source = KeyedTable(spark, f"{path}/source", "variant", found_by="digest", balanced=True)
         self._target = CorrectedTable(spark, f"{path}/target", target.columns, self._describe, found_by="digest")
         self._token_counts = AppendTable(spark, f"{path}/token_counts")
         self._indexes = [SetIndex(spark, f"{path}/{side}_index", threshold) for side in SIDES]
@@ -65,7 +66,7 @@ class RunningComparison:
         if not self._open.has(number):
             token_order = self._token_order
             with scratch_scope(self._spark):
-                self._revise_verdicts(number, self._touched(number, self._target.merge(number, fixes), token_order))
+                self._revise_verdicts(number, self._touched(self._target.merge(number, fixes), token_order))
 
     def verdicts(self) -> DataFrame:
         """(`side`, `identifier`, `verdict`, `copies`) of the unmatched rows: 'changed' or 'orphan'."""
@@ -102,10 +103,9 @@ class RunningComparison:
         self._reliances.upsert(0, _reliances(rows.df), rows.rows)
         self._open.upsert(0, rows.df.select(_OPEN_COLUMNS), rows.rows)
 
-    def _touched(self, number: int, batch: Staged, token_order: Staged) -> Staged:
+    def _touched(self, recount: Recount, token_order: Staged) -> Staged:
         """The identifiers whose unmatched `copies` a batch changes, as they are after it; `is_new` or `removed`."""
-        digests = values_of(batch, "digest")
-        old, new = self._target.rows.find(digests, before=number), self._target.rows.find(digests)
+        digests, old, new = recount
         shifts = stage(_unmatched_copies(self._source.find(digests), old=old, new=new).where("old != new"))
         return stage_both_sides(
             _as_sets(shifts.df, token_order)
@@ -116,10 +116,11 @@ class RunningComparison:
 
     def _revise_verdicts(self, number: int, touched: Staged) -> None:
         """Saves the identifiers that a batch touched, those that lost their witness, and orphans that found one."""
-        gone = touched.narrowed(touched.df.where("removed").selectExpr("id AS witness", "true AS lost_witness"))
+        gone = touched.narrowed(touched.df.where("removed").selectExpr("id AS witness"))
         moved = [side.where("is_new OR removed") for side in sides_of(touched)]
-        void, *_ = run_all(self._spark, lambda: stage(self._reliances.find(gone)), *self._index_updates(number, moved))
-        concerned = stage_both_sides(lookup(_with_others(touched.df, self._open.find(void)), gone, "witness", "left"))
+        updates = self._index_updates(number, moved)
+        void, *_ = run_all(self._spark, lambda: stage(self._reliances.find(gone, before=number)), *updates)
+        concerned = stage_both_sides(_with_lost_witness(_with_others(touched.df, self._open.find(void)), void))
 
         probes = [side.where("NOT removed AND (is_new OR lost_witness)") for side in sides_of(concerned)]
         searches = [partial(index.best_partners, own) for index, own in zip(self._indexes, probes[::-1], strict=True)]
@@ -154,9 +155,18 @@ def _with_others(rows: DataFrame, saved: DataFrame) -> DataFrame:
     return rows.unionByName(others, allowMissingColumns=True)
 
 
+def _with_lost_witness(rows: DataFrame, void: Staged) -> DataFrame:
+    """Marks the rows whose reliance is `void`. Many rows may share a witness, but no two share a reliance."""
+    lost = void.narrowed(void.df.selectExpr("reliance", "true AS lost_witness"))
+    return lookup(rows.select("*", _reliance()), lost, "reliance", "left", balanced=True).drop("reliance")
+
+
+def _reliance() -> Column:
+    return content_digest("id", "witness").alias("reliance")
+
+
 def _reliances(rows: DataFrame) -> DataFrame:
-    reliance = content_digest("id", "witness").alias("reliance")
-    return rows.where("witness IS NOT NULL").select(reliance, "id", "witness", F.lit(False).alias("removed"))
+    return rows.where("witness IS NOT NULL").select(_reliance(), "id", "witness", F.lit(False).alias("removed"))
 
 
 def _likely_unmatched(source: DataFrame, target: DataFrame) -> list[DataFrame]:

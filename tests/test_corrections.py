@@ -17,6 +17,7 @@ from rowtally.operators.fixes import apply_fixes, in_logged_order
 from rowtally.plans.incremental import RunningComparison
 from rowtally.plans.repair import repair_target
 from rowtally.sources.replay import replay
+from rowtally.sources.tables import KeyedTable
 from rowtally.streaming import corrections, loads
 from tests import model
 from tests.support import assert_same_rows, bag, rows_of
@@ -166,6 +167,39 @@ def test_a_batch_too_large_to_broadcast_is_merged(spark, configure, tmp_path):
     assert_same_rows(comparison.verdicts(), [(*row, "changed", 1) for row in expected])
 
 
+def test_a_batch_scans_the_saved_source_and_target_once(spark, configure, tmp_path, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "500")
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    source, target, fixes = edited_tables(spark)
+    comparison = RunningComparison(source, target, str(tmp_path))
+    written_plans.clear()
+    comparison.merge(1, fixes)
+    scans = [line for plan in written_plans for line in plan.splitlines() if "FileScan" in line]
+    tables = ["source/00000000", "target/rows/00000000", "target/fixes/00000001"]
+    assert [sum(f"{tmp_path}/{table}" in scan for scan in scans) for table in tables] == [1, 1, 1]
+
+
+def test_a_batch_that_stopped_before_its_last_write_is_repeated_in_full(spark, tmp_path, monkeypatch):
+    # Rows without any value, repeated fixes, and two target rows with one text, of which one is deleted.
+    schema, empty = "a string, b string, c string, d string", (None,) * 4
+    source = spark.createDataFrame([tuple("abcd"), empty, empty, ("x", "y", None, None)], schema)
+    target = spark.createDataFrame([tuple("abce"), empty, ("x", None, "y", None), (None, "x", "y", None)], schema)
+    deletes = [(number, 1, "delete", *row) for number, row in enumerate(["abce", empty, ("x", None, "y", None)])]
+    fixes = spark.createDataFrame(deletes * 2, f"fix_id long, issued_at long, fix_kind string, {schema}")
+    comparison, upsert = RunningComparison(source, target, str(tmp_path)), KeyedTable.upsert
+
+    def stopping(table, *arguments):
+        if table is comparison._open:
+            raise InterruptedError
+        upsert(table, *arguments)
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(KeyedTable, "upsert", stopping)
+        comparison.merge(1, fixes)
+    comparison.merge(1, fixes)
+    assert_same_rows(comparison.verdicts(), [("source", "a_b_c_d", "orphan", 1), ("source", "", "orphan", 2)])
+
+
 def test_unmatched_arrivals(frames, arrivals, tmp_path, at_any_size):
     result = run_with_stops(lambda: loads.unmatched_arrivals(frames[0], arrivals(TARGET), str(tmp_path)))
     assert_same_rows(result, model.unmatched(TARGET, SOURCE))
