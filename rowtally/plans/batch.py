@@ -75,13 +75,14 @@ def _reconcile_pair(name: str, source: DataFrame, target: DataFrame, report_path
         logger.warning("%s: %s", name, refusal)
         verdict = "row_count_mismatch"
 
-    classification = comparison.classification
+    exact, classification = comparison.exact, comparison.classification
+    source_rows = source.count() if exact.source_rows is None else exact.source_rows
     unmatched_source = classification.changed_counts(keep_copies=True)[0] + classification.orphan_counts()[0]
     return Verdict(
         name,
         verdict,
         *classification.changed_counts(options.keep_copies),
         *classification.orphan_counts(),
-        source.count() - unmatched_source,
-        *comparison.exact.duplicate_counts(),
+        source_rows - unmatched_source,
+        *exact.duplicate_counts(),
     )

@@ -16,7 +16,7 @@ from rowtally.functions.identity import strict_digest
 from rowtally.plans import batch
 from rowtally.sources.frames import as_dataframe, to_local_frame
 from rowtally.sources.report import MATCHED_SAMPLE, MISMATCHED, TITLES, save_report
-from rowtally.sources.tables import load_table
+from rowtally.sources.tables import load_table, save_table
 from tests import model
 from tests.support import assert_same_rows, bag, rows_of
 
@@ -255,3 +255,37 @@ def test_a_batch_outlives_refusals_and_resumes_after_a_stop(spark, tmp_path, mon
             ("same", "reported", 0, 0, 0, 0, 2, 0, 0),
         ],
     )
+
+
+def pair_with_nulls_and_copies(spark):
+    """Two tables with repeated and empty rows, and the verdict on them."""
+    kept, empty = (1, "a", "b", "c"), (None,) * 4
+    source = [kept, kept, kept, empty, empty, (2, "d", "e", "f"), (3, "g", None, None), (4, "h", "i", "j")]
+    target = [kept, empty, empty, (2, "d", "e", "x"), (4, "h", "i", "j")]
+    return [spark.createDataFrame(rows, LETTERS) for rows in (source, target)], ("reported", 1, 1, 1, 0, 6, 5, 2)
+
+
+def test_a_batch_counts_its_verdicts_without_reading_the_source_again(spark, tmp_path):
+    (source, target), verdict = pair_with_nulls_and_copies(spark)
+    rows_read = spark.sparkContext.accumulator(0)
+    watched = spark.createDataFrame(source.rdd.map(lambda row: rows_read.add(1) or row), source.schema)
+    assert_same_rows(rowtally.reconcile_batch(spark, {"pair": (watched, target)}, str(tmp_path)), [("pair", *verdict)])
+    assert rows_read.value <= 2 * source.count()
+
+
+def test_duplicates_are_counted_without_a_job(spark):
+    exact = rowtally.compare(*pair_with_nulls_and_copies(spark)[0]).exact
+    jobs = spark.sparkContext._jsc.sc().dagScheduler().nextJobId
+    before = str(jobs())
+    assert exact.duplicate_counts() == (5, 2) and str(jobs()) == before
+
+
+@pytest.mark.parametrize("coalescing", ["true", "false"])
+def test_a_batch_counts_empty_tables_and_copies(spark, configure, tmp_path, coalescing):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", coalescing)
+    configure("spark.sql.shuffle.partitions", str(4 * spark.sparkContext.defaultParallelism + 1))
+    (source, target), verdict = pair_with_nulls_and_copies(spark)
+    source, target = (save_table(table, str(tmp_path / name)) for name, table in (("old", source), ("new", target)))
+    empty = {"known_empty": (source.limit(0), target.limit(0)), "found_empty": (source.where("n > 9"), target.limit(0))}
+    verdicts = rowtally.reconcile_batch(spark, {"pair": (source, target), **empty}, str(tmp_path / "run"))
+    assert_same_rows(verdicts, [("pair", *verdict), *[(name, "reported", *[0] * 7) for name in empty]])
