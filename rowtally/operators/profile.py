candidate_keys: shuffle rows instead of all their value combinations

Symptom: The search for keys shuffled 775 MB for a table of 0.02 GB.
Evidence: 619 MB of it were 25.9 million hashed value combinations; they hardly repeat within a slice of random rows, so counting there first saved little.
Fix: Rows are dealt by each column that has many values, which settles all its combinations within one task. Only hot values and combinations of code columns are sent on, and numbers and times travel as they are rather than as hashes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 773 -> 475 s, shuffle 8.20 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.79 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 369 -> 271 MB; at 6 GB of input CPU 4120 -> 1968 s, shuffle 49.61 -> 17.38 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.71 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 821 -> 476 s, shuffle 8.11 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.79 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -4,20 +4,34 @@ Values that are only told apart, not shown, are shuffled as 128-bit hashes (`hig
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtally.functions.cells import cell_text, cells_of, hash_cells, quoted
+from rowtally.functions.cells import TIME_TYPES, Cell, cell_text, cells_of, hash_cells, quoted
+from rowtally.operators.lookup import MAX_HOT_KEYS
 from rowtally.operators.sides import SIDES, count_sides, stack
 from rowtally.sources.frames import positions
-from rowtally.sources.scratch import stage
+from rowtally.sources.scratch import Staged, stage
 
 # In the search for keys, a task counts about this many value combinations at most.
 TASK_VALUES = 2_000_000
+# Rows are dealt by a column only if it has this many values per task.
+LEAD_VALUES = 10
+# A column crowds a task if it sends it more than this many times the average number of rows.
+CROWDED_LOAD = 1.25
+# A task buffers the rows that it deals out, so it is given about this many bytes of them at most.
+DEALT_BYTES = 256 * 2**20
+
+# The positions of some columns.
+Key = tuple[int, ...]
+# For each column, the names of the fields that stand for it.
+Fields = Sequence[list[str]]
+# Stands for the lead of all keys in a table where no column has enough values.
+_NO_LEAD = -1
 
 
 def column_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -101,34 +115,38 @@ def map_columns_by_values(source: DataFrame, target: DataFrame) -> DataFrame:
 def candidate_keys(table: DataFrame, max_columns: int = 2) -> DataFrame:
     """How well each combination of up to `max_columns` columns identifies the table's distinct rows.
 
-    A row has a value for every combination, so the number of tasks follows the number of values. Each slice of the
-    rows is counted by itself first, and sends on a frequent value only once.
+    A row has a value for every combination, so the number of tasks follows the number of values. Rows are dealt to
+    slices by each column that has many values, its *lead*. That settles all combinations with the lead within one
+    slice. The others, and those of a lead's hot values, are counted by slice first and then sent on, each once.
     """
     names = table.columns
     keys = [key for size in range(1, max_columns + 1) for key in combinations(range(len(names)), size)]
-    hashes = {
-        f"{half}{position}": hash_cells([cell], 2 * position + seed)
-        for position, cell in enumerate(cells_of(table))
-        for seed, half in enumerate(("high", "low"))
-    }
-    distinct = stage(table.select(*hashes.values()).toDF(*hashes).distinct())
+    narrow = [_narrow(cell, position) for position, cell in enumerate(cells_of(table))]
+    fields = [list(cell) for cell in narrow]
+    distinct = stage(
+        table.select(*[value.alias(name) for cell in narrow for name, value in cell.items()]).distinct(),
+        variety=F.array(*[F.approx_count_distinct(F.xxhash64(*own)) for own in fields]),
+    )
     tasks = max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(distinct.rows * len(keys) / TASK_VALUES))
-    slices = distinct.df.withColumn("slice", F.pmod(F.hash(*hashes), F.lit(tasks))).repartitionById(tasks, "slice")
-
-    def combined(half: str, key: Sequence[int]) -> str:
-        return " ^ ".join(f"{half}{position}" for position in key)
+    led = _keys_by_lead(keys, distinct.metrics["variety"], distinct.rows, tasks)
 
-    values = ", ".join(f"{number}, {combined('high', key)}, {combined('low', key)}" for number, key in enumerate(keys))
+    # A slice's settled values lose their hashes, and so leave it as one row per combination of columns.
+    unsettled = [F.expr(f"if(settled, NULL, {half}) AS {half}") for half in ("high", "low")]
     counts = (
-        slices.selectExpr("slice", f"stack({len(keys)}, {values}) AS (position, high, low)")
-        .groupBy("slice", "position", "high", "low")
+        _key_values(_deal_by_leads(distinct, fields, led, tasks), fields, keys, led)
+        .groupBy("slice", "position", "settled", "high", "low")
         .count()
+        .groupBy("slice", "position", *unsettled)
+        .agg(F.count("*").alias("found"), F.expr("count_if(count = 1) AS once"))
         .repartition(tasks, "position", "high", "low")
         .groupBy("position", "high", "low")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("found").alias("found"), F.sum("once").alias("once"))
         .unionByName(positions(table.sparkSession, len(keys)), allowMissingColumns=True)
         .groupBy("position")
-        .agg(F.count("count").alias("combinations"), F.expr("count_if(count = 1) AS identified_rows"))
+        .agg(
+            F.expr("coalesce(sum(if(high IS NULL, found, 1)), 0) AS combinations"),
+            F.expr("coalesce(sum(if(high IS NULL OR found = 1, once, 0)), 0) AS identified_rows"),
+        )
     )
     labels = F.lit([",".join(names[position] for position in key) for key in keys])
     return counts.select(
@@ -164,3 +182,87 @@ def _present_values(table: DataFrame, first_position: int) -> DataFrame:
     texts = table.select(F.posexplode(F.array(*[cell_text(cell) for cell in cells_of(table)]))).where("col IS NOT NULL")
     hashes = ["xxhash64(1, col) AS high", "xxhash64(2, col) AS low"]
     return texts.selectExpr(f"pos + {first_position} AS position", *hashes)
+
+
+def _narrow(cell: Cell, position: int) -> dict[str, Column]:
+    """The fields that stand for a cell: a value of fixed width, which compresses well, or else its two hashes."""
+    if isinstance(cell.type, (T.NumericType, T.BooleanType, *TIME_TYPES)):
+        return {f"value{position}": cell.value}
+    return {f"high{position}": hash_cells([cell], 1), f"low{position}": hash_cells([cell], 2)}
+
+
+def _keys_by_lead(keys: Sequence[Key], variety: Sequence[int], rows: int, tasks: int) -> dict[int, list[Key]]:
+    """Gives each key to its most varied column, if that is worth a shuffle. This affects the cost, never the result.
+
+    It is if the column can fill the slices evenly, and counting a slice by itself would not shrink one of its keys.
+    The remaining keys go along with the least varied lead, whose rows carry their columns anyway.
+    """
+    ranked = sorted(range(len(variety)), key=variety.__getitem__)
+    owners = {key: max(key, key=ranked.index) for key in keys}
+    leads = {
+        owner
+        for key, owner in owners.items()
+        if variety[owner] >= LEAD_VALUES * tasks and math.prod(variety[position] for position in key) > rows / tasks
+    }
+    last, led = min(leads, key=ranked.index, default=_NO_LEAD), {}
+    for key, owner in owners.items():
+        led.setdefault(owner if owner in leads else last, []).append(key)
+    return led
+
+
+def _deal_by_leads(distinct: Staged, fields: Fields, led: Mapping[int, Sequence[Key]], tasks: int) -> DataFrame:
+    """Sends each row to a `slice` for each `lead`, with only the fields that the lead's keys need.
+
+    Rows go by the lead's value, and are then `together` with all others that have it. Where that would crowd a
+    slice, they go by their whole content instead.
+    """
+    rows = distinct.df
+    anywhere = F.pmod(F.hash(*rows.columns), F.lit(tasks))
+
+    def home(lead: int) -> Column:
+        return anywhere if lead == _NO_LEAD else F.pmod(F.hash(F.lit(lead), *fields[lead]), F.lit(tasks))
+
+    def is_needed(position: int) -> Column:
+        return F.col("lead").isin([lead for lead, keys in led.items() if any(position in key for key in keys)])
+
+    homes = F.inline(F.array(*[F.struct(F.lit(lead).alias("lead"), home(lead).alias("home")) for lead in led]))
+    loads = rows.select(homes).groupBy("lead", "home").count()
+    too_full = loads.where(F.col("count") > CROWDED_LOAD * distinct.rows / tasks)
+    crowded = stage(too_full.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)).df
+
+    if (senders := math.ceil(distinct.bytes * len(led) / DEALT_BYTES)) > max(1, rows.rdd.getNumPartitions()):
+        rows = rows.repartition(senders, *rows.columns)
+    carried = [F.when(is_needed(at), F.col(name)).alias(name) for at, own in enumerate(fields) for name in own]
+    return (
+        rows.select("*", anywhere.alias("anywhere"), homes)
+        .join(F.broadcast(crowded), ["lead", "home"], "left")
+        .withColumn("together", F.isnull("count"))
+        .select(F.expr("if(together, home, anywhere) AS slice"), "lead", "together", *carried)
+        .repartitionById(tasks, "slice")
+    )
+
+
+def _key_values(dealt: DataFrame, fields: Fields, keys: Sequence[Key], led: Mapping[int, Sequence[Key]]) -> DataFrame:
+    """The `position` and hashed value of each key of a row's lead; `settled` if no other slice can hold the value."""
+    cells, numbers = [cells_of(dealt.select(own)) for own in fields], {key: number for number, key in enumerate(keys)}
+    hashes = [
+        F.array(*[hash_cells(own, 2 * position + seed) for position, own in enumerate(cells)]).alias(half)
+        for seed, half in enumerate(("high", "low"))
+    ]
+    own_keys = F.coalesce(*[F.when(F.col("lead") == lead, F.lit([numbers[key] for key in led[lead]])) for lead in led])
+    columns = F.get(F.lit([list(key) for key in keys]), "position")
+
+    def combined(half: str) -> str:
+        return " ^ ".join(f"coalesce(get({half}, get(columns, {n})), 0)" for n in range(max(map(len, keys))))
+
+    return (
+        dealt.select("slice", "lead", "together", *hashes)
+        .withColumn("position", F.explode(own_keys))
+        .withColumn("columns", columns)
+        .selectExpr(
+            "slice",
+            "position",
+            "together AND array_contains(columns, lead) AS settled",
+            *[f"{combined(half)} AS {half}" for half in ("high", "low")],
+        )
+    )

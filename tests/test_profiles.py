@@ -55,6 +55,61 @@ def test_the_search_for_keys_takes_more_tasks_for_more_rows(spark, monkeypatch,
     assert_same_rows(keys, [("n", rows, rows, True), ("code", 7, 0, False), ("n,code", rows, rows, True)])
 
 
+def keys_by_brute_force(names, rows, max_columns):
+    rows = model.distinct(rows)
+    for key in (key for size in range(1, max_columns + 1) for key in combinations(range(len(names)), size)):
+        sizes = list(bag([row[position] for position in key] for row in rows).values())
+        yield ",".join(names[position] for position in key), len(sizes), sizes.count(1), max(sizes) == 1
+
+
+@pytest.mark.parametrize("max_columns", [1, 2, 3])
+def test_keys_among_hot_values_nulls_and_copies(spark, monkeypatch, max_columns):
+    monkeypatch.setattr(profile, "TASK_VALUES", 10_000)
+    table = spark.range(0, 6_000, 1, 3).selectExpr(
+        "if(id % 5 = 0, NULL, id DIV 3) AS n",
+        "if(id % 4 = 0, 'common', if(id % 101 = 0, NULL, string(id DIV 7))) AS name",
+        "if(id % 3 = 0, array(0D, -0D, double('NaN'), NULL)[int(id % 4)], double(id % 900)) AS reading",
+        "array(array(), NULL, array(NULL), array('a', NULL), array(NULL, 'a'))[int(id % 5)] AS flags",
+        "id % 7 = 0 AS done",
+    )
+    table = table.union(table.where("done"))
+    expected = list(keys_by_brute_force(table.columns, rows_of(table), max_columns))
+    assert_same_rows(profile.candidate_keys(table, max_columns), expected)
+
+
+def shuffles_of(table):
+    """Runs a query, and gives the rows that each of its shuffles moved and the bytes of their partitions."""
+    table.collect()
+    nodes, shuffles = [table._jdf.queryExecution().executedPlan().executedPlan()], []
+    for node in nodes:
+        if node.nodeName() == "ShuffleQueryStage":
+            sizes = list(node.mapStats().get().bytesByPartitionId())
+            shuffles.append((node.plan().metrics().apply("shuffleRecordsWritten").value(), sizes))
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return shuffles
+
+
+def test_the_search_for_keys_shuffles_rows_rather_than_all_their_combinations(spark):
+    columns = ["id", "id DIV 2 AS half", *[f"pmod(xxhash64(id, {n}), 3) AS code{n}" for n in range(6)]]
+    shuffles = shuffles_of(profile.candidate_keys(spark.range(20_000).selectExpr(*columns)))
+    assert sum(rows for rows, _ in shuffles) < 4 * 20_000
+
+
+def test_the_search_for_keys_spreads_a_hot_value(spark, monkeypatch):
+    monkeypatch.setattr(profile, "TASK_VALUES", 2_000)
+    table = spark.range(20_000).selectExpr("if(id % 5 = 0, NULL, id) AS n", "xxhash64(id DIV 2) AS other")
+    _, sizes = max(shuffles_of(profile.candidate_keys(table)))
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
+def test_no_task_deals_out_more_rows_than_it_can_buffer(spark, monkeypatch):
+    monkeypatch.setattr(profile, "DEALT_BYTES", 1_000)
+    keys = profile.candidate_keys(spark.range(1_000).selectExpr("id", "id DIV 2 AS half"))
+    assert re.search(r"Exchange hashpartitioning\(value0\S*, value1\S*, \d\d\)", physical_plan(keys))
+    assert_same_rows(keys, [("id", 1_000, 1_000, True), ("half", 500, 0, False), ("id,half", 1_000, 1_000, True)])
+
+
 def test_column_blame(frames):
     def blamed(rows, others, position):
         differing = model.unmatched(rows, others, comparable)
